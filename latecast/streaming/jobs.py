@@ -1,0 +1,102 @@
+"""Jobs that follow arriving files. Each can be stopped and started again on the same `store_dir`.
+
+By default a job takes in what has arrived, at most `files_per_batch` files at a time, and returns its
+table. With an `interval` it keeps following the input.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from latecast.domain import DAILY, DELAY_SEVERITIES
+from latecast.functions.delivery import delay_rate, risk_level
+from latecast.ml.two_stage import prediction_rows
+from latecast.operators import alerts, logs
+from latecast.operators.diagnosis import delayed_only
+from latecast.plans.scoring import saved_model
+from latecast.session import on_all_cores
+from latecast.sources.store import TableStore
+from latecast.sources.tables import stream_table
+from latecast.sources.warehouse import prediction_table
+from latecast.streaming.runner import await_all, start_stream
+
+LIVE_SUMMARY = "live_mode_weather_summary"
+OUTBOX = "alert_outbox"
+USAGE = "request_usage"
+
+
+def stream_daily_summaries(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None, interval: str | None = None
+) -> DataFrame:
+    """Append arriving predictions, and keep each day's mode and weather summary and its risk levels current."""
+    store, daily = TableStore(spark, store_dir), _daily_predictions(spark, data_dir, files_per_batch)
+    keys = ["batch_date", "delivery_mode", "weather_condition"]
+    total, delayed = F.count("*"), F.expr("count_if(predict_delay = 1)")
+    summary = (
+        daily.where("delivery_mode IS NOT NULL")
+        .groupBy(*keys)
+        .agg(
+            total.alias("total_deliveries"),
+            delayed.alias("delayed_count"),
+            *[F.expr(f"count_if(predict_severity = {code}) AS severity_{name}_count") for name, code in DELAY_SEVERITIES.items()],
+            delay_rate(delayed, total).alias("delay_rate"),
+            F.avg("distance_km").alias("avg_distance_km"),
+        )
+        .withColumn("risk_level", risk_level(F.col("delay_rate")))
+    )
+    await_all(
+        start_stream(daily.drop("epoch"), store, "arrivals", prediction_table(DAILY), interval=interval),
+        start_stream(summary, store, "summaries", LIVE_SUMMARY, keys, interval=interval),
+    )
+    return store.read(LIVE_SUMMARY)
+
+
+def stream_score_orders(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    model_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
+) -> DataFrame:
+    """Score orders as they arrive with the saved two-stage model, and append the predictions."""
+    store, table = TableStore(spark, store_dir), prediction_table(DAILY)
+    model = saved_model(store, data_dir, model_dir)
+
+    def score(orders: DataFrame) -> DataFrame:
+        return prediction_rows(model, on_all_cores(orders), "batch_date", "received_at")
+
+    orders = stream_table(spark, data_dir, "daily_orders", files_per_batch)
+    await_all(start_stream(orders, store, "scoring", table, finish=score, interval=interval))
+    return store.read(table).select("delivery_id", "batch_date", "received_at", "delay_probability", "predict_delay", "predict_severity")
+
+
+def stream_delay_alerts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep an outbox with one alert per delivery and severity, however often its prediction comes again.
+
+    An alert's text and its `queued_at`, by which a sender finds new ones, never change. A late row
+    can only move `first_scored_at` back.
+    """
+    store, keys = TableStore(spark, store_dir), ["delivery_id", "email_template_name"]
+    delayed = delayed_only(_daily_predictions(spark, data_dir, files_per_batch))
+    stamped = delayed.withColumns({"email_template_name": alerts.template_name(), "queued_at": F.current_timestamp()})
+    first = stamped.groupBy(*keys).agg(
+        F.min("scored_at").alias("first_scored_at"), F.min(F.struct("queued_at", "scored_at", *alerts.TRIP_COLUMNS)).alias("cause")
+    )
+    outbox = alerts.with_messages(first.select(*keys, "first_scored_at", "cause.*")).drop("scored_at", *alerts.TRIP_COLUMNS)
+    await_all(start_stream(outbox, store, "alerts", OUTBOX, keys, interval=interval))
+    return store.read(OUTBOX).select(*keys, "first_scored_at", "email_subject")
+
+
+def stream_request_usage(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None, interval: str | None = None
+) -> DataFrame:
+    """Follow the application log, and keep each request's token totals and outcome."""
+    store, lines = TableStore(spark, store_dir), stream_table(spark, data_dir, "app_log_lines", files_per_batch)
+    await_all(start_stream(logs.request_usage(lines), store, "usage", USAGE, ["request_id"], interval=interval))
+    return store.read(USAGE)
+
+
+def _daily_predictions(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    return stream_table(spark, data_dir, "scored_deliveries", files_per_batch).where(F.col("epoch") == DAILY)
