@@ -8,12 +8,12 @@ QUOTED = r'(?:[^"]++|"")*+'
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of a line, still quoted. An unclosed quote runs to the end of the line."""
+    """The texts of a line's fields. An unclosed quote runs to the end of the line."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:"{QUOTED})?[^,]*+)'), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", -1))
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(line, ",", -1))
 
 
-def unquoted(field: Column) -> Column:
+def _unquoted(field: Column) -> Column:
     """A field's text without its enclosing quotes, two quotes inside them meaning one."""
     inside = F.regexp_replace(field, f'\\A"({QUOTED})"?', "$1")
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

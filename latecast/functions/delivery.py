@@ -20,24 +20,29 @@ def mapped(key: Column, mapping: Mapping) -> Column:
     return F.try_element_at(F.create_map(*[F.lit(part) for entry in mapping.items() for part in entry]), key)
 
 
+def coded(column: str, codes: Mapping[str, int]) -> Column:
+    """The code of a value however it is spelled. Most are stored clean, so that is tried first."""
+    return F.coalesce(mapped(F.col(column), codes), mapped(folded(column), codes))
+
+
 def delayed_flag(label: str = "delayed") -> Column:
     """1 for yes and 0 for no, however they are spelled; else null."""
-    return mapped(folded(label), domain.DELAYED_FLAG)
+    return coded(label, domain.DELAYED_FLAG)
 
 
 def weather_severity(weather: str = "weather_condition") -> Column:
     """0 to 4; unknown weather counts as clear."""
-    return F.ifnull(mapped(folded(weather), domain.WEATHER_SEVERITY), F.lit(0))
+    return F.ifnull(coded(weather, domain.WEATHER_SEVERITY), F.lit(0))
 
 
 def mode_urgency(mode: str = "delivery_mode") -> Column:
     """1 to 4; an unknown mode counts as standard."""
-    return F.ifnull(mapped(folded(mode), domain.MODE_URGENCY), F.lit(1))
+    return F.ifnull(coded(mode, domain.MODE_URGENCY), F.lit(1))
 
 
 def vehicle_capacity(vehicle: str = "vehicle_type") -> Column:
     """1 to 4; an unknown vehicle counts as a light one, between bike and van."""
-    return F.ifnull(mapped(folded(vehicle), domain.VEHICLE_CAPACITY), F.lit(2))
+    return F.ifnull(coded(vehicle, domain.VEHICLE_CAPACITY), F.lit(2))
 
 
 def distance_band(distance: Column) -> Column:

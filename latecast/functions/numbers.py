@@ -38,9 +38,11 @@ def round_mean(mean: Column, decimals: int) -> Column:
     return F.bround(F.round(mean, 10), decimals)
 
 
-def fixed(number: Column | str, decimals: int) -> Column:
+def fixed(number: Column, decimals: int) -> Column:
     """Text with exactly this many decimals, rounded half to even by decimal value."""
-    return F.format_string(f"%.{decimals}f", F.bround(number, decimals))
+    usual = F.bround(number.try_cast("decimal(38,18)"), decimals).cast("string")
+    too_large_for_decimal = F.format_string(f"%.{decimals}f", number)
+    return F.when(number.isNotNull(), F.coalesce(usual, too_large_for_decimal))
 
 
 def equal_width_bin(value: Column, low: Column, high: Column, bins: int) -> Column:

@@ -12,7 +12,10 @@ def record(fields: Mapping[str, object]) -> Column:
 
 
 def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:
-    """One output row per variant, so that a single scan can feed several groupings."""
+    """One output row per variant, so that a single scan can feed several groupings.
+
+    With a single variant, this is `computed_once` for several columns.
+    """
     return F.inline(F.array(*[record(variant) for variant in variants]))
 
 

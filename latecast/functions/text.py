@@ -38,12 +38,17 @@ def shortened(text: Column, length: int) -> Column:
     return F.when(F.length(text) > length, F.concat(F.substring(text, 1, length - 3), F.lit("..."))).otherwise(text)
 
 
+def without_heading(text: Column | str) -> Column:
+    """Trimmed Markdown without its opening '## ' or '### ' line, if more follows; '' for null."""
+    return trimmed(F.regexp_replace(trimmed(or_empty(text)), r"\A#{2,3} [^\n]*\n", ""))
+
+
 def word_set(text: Column | str) -> Column:
     """The distinct lower-cased runs of letters, digits and underscores; none for null."""
     return F.array_distinct(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(f"[{WORD_CHARS}]+"), 0))
 
 
-def slug(text: Column) -> Column:
+def slug(text: Column | str) -> Column:
     """The text's lower-cased runs of ASCII letters and digits, joined by underscores."""
     return F.btrim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_"), F.lit("_"))
 

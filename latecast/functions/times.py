@@ -21,5 +21,7 @@ def duration_hours(text: Column) -> Column:
     timestamp would lose. Without them, the time counts from 1970-01-01. Anything else is null.
     """
     digits = F.substring_index(text, ".", -1)
+    # Reading a whole number is several times faster than reading a double, and nearly always enough.
+    number = F.coalesce(digits.try_cast("bigint"), finite(digits.try_cast("double")))
     since_1970 = F.unix_seconds(utc_time(text)) / SECONDS_PER_HOUR
-    return F.when(text.contains(".") & digits.rlike(r"\A\d+\z"), finite(digits.try_cast("double"))).otherwise(since_1970)
+    return F.when(text.contains(".") & digits.rlike(r"\A\d+\z"), number).otherwise(since_1970)

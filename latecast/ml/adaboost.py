@@ -10,7 +10,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +18,11 @@ from latecast.domain import CATEGORIES
 from latecast.errors import UnusableInput
 from latecast.ml.encoder import NUMERIC_INPUTS, OrderEncoder
 from latecast.session import on_all_cores
+from latecast.sources.scratch import materialize
 
 BINS = 64
+# As in Spark's own trees, the candidate thresholds come from a sample; all rows choose among them.
+THRESHOLD_SAMPLE = 10_000
 BIN_COLUMNS = [f"_bin_{name}" for name in NUMERIC_INPUTS]
 # Stands in for an error of 0, whose vote would be infinite.
 SMALLEST_ERROR = 1e-12
@@ -37,8 +40,10 @@ class Slots:
     @classmethod
     def fit(cls, train: DataFrame) -> "Slots":
         encoder = OrderEncoder.fit(train)
-        binning = QuantileDiscretizer(numBuckets=BINS, inputCols=list(NUMERIC_INPUTS), outputCols=BIN_COLUMNS)
-        return cls(encoder, binning.fit(encoder.inputs(train)))
+        sample = encoder.inputs(train.orderBy(F.xxhash64("delivery_id")).limit(THRESHOLD_SAMPLE)).select(*NUMERIC_INPUTS)
+        thresholds = [np.quantile(column, np.arange(1, BINS) / BINS) for column in sample.toArrow().columns]
+        edges = [[-math.inf, *np.unique(inner).tolist(), math.inf] for inner in thresholds]
+        return cls(encoder, Bucketizer(splitsArray=edges, inputCols=list(NUMERIC_INPUTS), outputCols=BIN_COLUMNS))
 
     @property
     def count(self) -> int:
@@ -74,17 +79,14 @@ class BoostedStumps:
             raise UnusableInput("there are no rows to fit a model on")
         slots = Slots.fit(train)
         model, splits = cls(slots, np.zeros(slots.count)), slots.candidate_splits()
-        coded = slots.attach(on_all_cores(train)).selectExpr("2 * label - 1 AS sign", "slots").persist()
-        try:
-            for _ in range(max_stumps):
-                side, answer, error = model._best_stump(coded, splits)
-                if error >= 0.5:
-                    break
-                model._add(side, answer, math.log((1 - error) / max(error, SMALLEST_ERROR)))
-                if error < SMALLEST_ERROR:
-                    break
-        finally:
-            coded.unpersist()
+        coded = materialize(slots.attach(on_all_cores(train)).selectExpr("2 * label - 1 AS sign", "slots"))
+        for _ in range(max_stumps):
+            side, answer, error = model._best_stump(coded, splits)
+            if error >= 0.5:
+                break
+            model._add(side, answer, math.log((1 - error) / max(error, SMALLEST_ERROR)))
+            if error < SMALLEST_ERROR:
+                break
         return model
 
     def with_vote_share(self, orders: DataFrame) -> DataFrame:
@@ -93,10 +95,9 @@ class BoostedStumps:
         return self._with_margin(self.slots.attach(orders)).withColumn("vote_share", F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
 
     def _with_margin(self, coded: DataFrame) -> DataFrame:
-        # As one array constant, new votes are data to the generated code and need no recompiling.
-        table = F.from_json(F.lit(json.dumps([*self.votes, self.base])), "array<double>")
-        lookups = " + ".join(f"votes[slots[{number}]]" for number in range(len(NUMERIC_INPUTS) + len(CATEGORIES)))
-        return coded.withColumn("votes", table).withColumn("margin", F.expr(f"votes[{len(self.votes)}] + {lookups}")).drop("votes")
+        # As one JSON text, the votes reach Spark in a single call and not number by number.
+        votes = F.from_json(F.lit(json.dumps(self.votes.tolist())), "array<double>")
+        return coded.withColumn("margin", F.aggregate("slots", F.lit(self.base), lambda total, slot: total + votes[slot]))
 
     def _best_stump(self, coded: DataFrame, splits: list[slice]) -> tuple[slice, int, float]:
         """The split with the lowest weighted error, its answer of 1 or -1 on that side, and the error.

@@ -17,6 +17,7 @@ from latecast.operators.ranking import top_k
 from latecast.session import together
 from latecast.sources.files import Location
 from latecast.sources.scratch import PLAIN_PARQUET, Sized
+from latecast.sources.tables import with_finite_numbers
 
 # All that a model may know about an order: nothing here is learned only at delivery.
 ORDER_INPUTS = (*CATEGORIES, *ORDER_MEASURES, "expected_time_hours")
@@ -66,7 +67,7 @@ class OrderEncoder:
 
     def inputs(self, orders: DataFrame) -> DataFrame:
         """Fill the gaps, and add the derived inputs and the names of the row's `indicators`."""
-        rows = with_expected_hours(orders)
+        rows = with_expected_hours(with_finite_numbers(orders))
         require_columns(rows, FILLED_COLUMNS)
         derived = self.means.serve(with_row_features(rows.fillna(self.fills))).drop("cost_per_km", *KNOWN_FLAGS.values())
         numbers = {name: F.zeroifnull(finite(F.col(name))) for name in DERIVED_INPUTS}

@@ -69,3 +69,8 @@ def with_balanced_weights(rows: DataFrame) -> DataFrame:
     fair_share = sum(counts.values()) / len(counts)
     weights = {label: round(fair_share / count / WEIGHT_STEP) * WEIGHT_STEP for label, count in counts.items()}
     return rows.withColumn("weight", mapped(F.col("label"), weights))
+
+
+def with_classes(rows: DataFrame, classes: int) -> DataFrame:
+    """Declare how many classes `label` has, so that a model has them all even if the rows lack some."""
+    return rows.withColumn("label", F.col("label").cast("double")).withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import ClassificationModel, LinearSVCModel, NaiveBayesModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.domain import CATEGORIES
@@ -35,10 +35,17 @@ def with_output(model: Model, encoded: DataFrame, column: str) -> DataFrame:
         raw = vector_to_array("rawPrediction")
         output = raw[1] - raw[0]
     else:
-        output = F.zeroifnull(F.get(vector_to_array("probability"), 1))
+        output = vector_to_array("probability")[1]
     return scored.withColumn(column, output).drop("rawPrediction", "probability", "prediction")
 
 
+def verdict(model: Model, output: str) -> Column:
+    """The prediction that follows from `with_output`: 0 or 1 for a classifier, else the estimate itself."""
+    if not isinstance(model, ClassificationModel):
+        return F.col(output)
+    return (F.col(output) > (0.0 if _scores_by_margin(model) else DELAY_THRESHOLD)).cast("int")
+
+
 def _scores_by_margin(model: Model) -> bool:
     return isinstance(model, (LinearSVCModel, NaiveBayesModel))
 
@@ -61,9 +68,8 @@ class Fitted:
         """A stored row per example and `model`, with `dataset`, `actual`, `score` and `predicted`."""
         rows, outputs = self.encoder.transform(on_all_cores(examples)), []
         for name, model in self.models.items():
-            rows, score = with_output(model, rows, f"_{name}"), F.col(f"_{name}")
-            verdict = (score > (0.0 if _scores_by_margin(model) else DELAY_THRESHOLD)).cast("int")
-            outputs.append({"model": name, "score": score, "predicted": verdict if self.classifies else score})
+            rows = with_output(model, rows, f"_{name}")
+            outputs.append({"model": name, "score": F.col(f"_{name}"), "predicted": verdict(model, f"_{name}")})
         return materialize(rows.select("delivery_id", "dataset", F.col("label").alias("actual"), fan_out(outputs)))
 
     def metrics(self, predictions: DataFrame) -> DataFrame:

@@ -1,25 +1,28 @@
 """Severity as an ordered outcome (Frank and Hall, 2001): one forest for each threshold it can exceed."""
 
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.ml.examples import encoded_for_fitting
-from latecast.ml.families import forest
+from latecast.ml.families import forest, with_classes
 from latecast.ml.fitted import Fitted, with_output
 from latecast.session import concurrently
 
-# What each forest learns from a severity of 1 to 3. The last is the plain alternative.
-TARGETS = {"p_above_short": "int(label > 1)", "p_above_medium": "int(label > 2)", "three_class": "label - 1"}
+# What each forest learns from a severity of 1 to 3, and its classes. The last is the plain alternative.
+TARGETS = {"p_above_short": ("label > 1", 2), "p_above_medium": ("label > 2", 2), "three_class": ("label - 1", 3)}
 
 
 def fit(examples: DataFrame) -> Fitted:
     """Fit both threshold forests, and a three-class forest to compare them with, on the train side."""
     with encoded_for_fitting(examples) as (encoder, train):
 
-        def fit_target(target: str):
-            return forest(numTrees=50, maxDepth=8, featureSubsetStrategy="sqrt").fit(train.withColumn("label", F.expr(target)))
+        def fit_target(name: str) -> Model:
+            target, classes = TARGETS[name]
+            rows = with_classes(train.withColumn("label", F.expr(target)), classes)
+            return forest(numTrees=50, maxDepth=8, featureSubsetStrategy="sqrt").fit(rows)
 
-        return Fitted(encoder, dict(zip(TARGETS, concurrently(examples.sparkSession, fit_target, TARGETS.values()))))
+        return Fitted(encoder, dict(zip(TARGETS, concurrently(examples.sparkSession, fit_target, TARGETS))))
 
 
 def predict(fitted: Fitted, orders: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,12 @@ from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType,
 
 from latecast.errors import UnusableInput, require_columns
 from latecast.functions.numbers import percent
+from latecast.functions.shapes import fan_out
 from latecast.functions.times import duration_hours
 from latecast.operators.joins import lookup_join
 from latecast.operators.quantiles import MEDIAN, quantiles_of_counts
 from latecast.operators.ranking import first_per_key
+from latecast.session import small_table
 from latecast.sources.scratch import Sized
 
 log = logging.getLogger(__name__)
@@ -56,14 +58,14 @@ SCORING_POLICY = GapPolicy(drop_rows=False)
 
 @dataclass(frozen=True)
 class Cleaned:
-    """Cleaned rows, in which a dropped column is all null, and what was done to each column."""
+    """Cleaned rows, in which a dropped column is all null, and a report of what was done to each column."""
 
     rows: DataFrame
     strategies: DataFrame
 
-    def columns_treated(self, strategy: str) -> list[str]:
-        """The columns that got this treatment, in any batch."""
-        return _columns_treated(self.strategies, strategy)
+    def columns_where(self, condition: str) -> set[str]:
+        """The columns whose line in the report meets a SQL condition, in any batch."""
+        return _columns_where(self.strategies, condition)
 
 
 def column_kind(data_type: DataType) -> str:
@@ -88,10 +90,20 @@ def drop_columns(rows: DataFrame, unwanted: Iterable[str]) -> DataFrame:
 def decode_durations(rows: DataFrame) -> DataFrame:
     """Replace the duration texts by hours and add `slack_time`, the promised minus the actual hours."""
     require_columns(rows, DURATIONS)
-    decoded = rows.withColumns({hours: duration_hours(F.col(text)) for text, hours in DURATIONS.items()})
+    decoded = rows.select("*", fan_out([{hours: duration_hours(F.col(text)) for text, hours in DURATIONS.items()}]))
     return decoded.drop(*DURATIONS).withColumn("slack_time", F.expr("expected_time_hrs_num - delivery_time_hrs_num"))
 
 
+def table_shape(rows: DataFrame) -> DataFrame:
+    """One row with the numbers of rows, distinct delivery ids and rows without a gap, and the columns by kind."""
+    kinds = [
+        F.lit([field.name for field in rows.schema if column_kind(field.dataType) == kind]).cast("array<string>").alias(f"{kind}_columns")
+        for kind in ("numeric", "categorical", "datetime")
+    ]
+    complete = F.expr(f"count({', '.join(f'`{name}`' for name in rows.columns)}) AS complete_rows")
+    return rows.agg(F.count("*").alias("n_rows"), F.count_distinct("delivery_id").alias("distinct_ids"), complete, *kinds)
+
+
 def gap_profile(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """One row per group and column, with the column's type and kind and its count and share of nulls."""
     columns = ", ".join(
@@ -134,52 +146,63 @@ def fill_values(rows: DataFrame, groups: Sequence[str], columns: Sequence[str],
     )
 
 
-def treat_gaps(rows: DataFrame, policy: GapPolicy, batch: str | None = None) -> Cleaned:
-    """Apply a gap policy to the whole table, or to each value of the non-null column `batch` on its own.
-
-    Shares and fill values are all measured on the rows as they come, before any is removed.
-    """
-    key = batch or "_batch"
-    keyed = rows if batch else rows.withColumn(key, F.lit("all"))
-    plan = Sized.of(gap_profile(keyed, [key]).withColumn("strategy", policy.strategy()))
-    to_fill = _columns_treated(plan.rows, "impute")
-    if to_fill:
-        fills = fill_values(keyed, [key], to_fill, policy).withColumn("strategy", F.lit("impute"))
-        plan = Sized.of(plan.rows.join(fills, [key, "column_name", "strategy"], "left"))
-    else:
-        no_fill = ("string(NULL) AS fill_text", "double(NULL) AS fill_number", "string(NULL) AS method")
-        plan = plan.narrowed(lambda all_: all_.selectExpr("*", *no_fill))
-
-    fields = [field for field in rows.schema if field.name != key]
-    settings, treated, incomplete = [], [], []
-    for number, field in enumerate(fields):
-        own, value = f"column_name = '{field.name}'", f"`{field.name}`"
-        fill = "fill_number" if column_kind(field.dataType) == "numeric" else "fill_text"
+def treat_gaps(rows: DataFrame, policy: GapPolicy) -> Cleaned:
+    """Apply a gap policy to a whole table. Shares and fill values are measured before any row is removed."""
+    profile = gap_profile(rows).withColumn("strategy", policy.strategy())
+    plan = _with_fills(small_table(rows.sparkSession, profile.collect(), profile.schema.toDDL()), rows, [], policy)
+    treatments, replaced = plan.collect(), {}
+    for column in treatments:
+        if column.strategy == "drop_column":
+            replaced[column.column_name] = F.lit(None).cast(column.data_type)
+        elif column.strategy == "impute":
+            fill = F.lit(column[_fill_column(column.kind)]).cast(column.data_type)
+            replaced[column.column_name] = F.ifnull(column.column_name, fill)
+    required = [column.column_name for column in treatments if column.strategy == "drop_rows"]
+    report = small_table(rows.sparkSession, treatments, plan.schema.toDDL())
+    return Cleaned(rows.dropna(subset=required).withColumns(replaced), report)
+
+
+def treat_batch_gaps(rows: DataFrame, batch: str, policy: GapPolicy) -> Cleaned:
+    """Fill and drop columns for each value of the non-null column `batch` on its own; no row is removed."""
+    profile = Sized.of(gap_profile(rows, [batch]).withColumn("strategy", replace(policy, drop_rows=False).strategy()))
+    plan = Sized.of(_with_fills(profile.rows, rows, [batch], policy))
+    settings, treated = [], []
+    for number, field in enumerate(rows.drop(batch).schema):
+        own, fill = f"FILTER (WHERE column_name = '{field.name}')", _fill_column(column_kind(field.dataType))
         settings += [
-            f"CAST(max({fill}) FILTER (WHERE {own}) AS {field.dataType.simpleString()}) AS _fill{number}",
-            f"max(strategy) FILTER (WHERE {own}) AS _strategy{number}",
+            f"CAST(max({fill}) {own} AS {field.dataType.simpleString()}) AS _fill{number}",
+            f"every(strategy != 'drop_column') {own} AS _keep{number}",
         ]
-        treated.append(f"CASE WHEN _strategy{number} != 'drop_column' THEN coalesce({value}, _fill{number}) END AS {value}")
-        incomplete.append(f"({value} IS NULL AND _strategy{number} = 'drop_rows')")
-    planned = lookup_join(keyed, plan.narrowed(lambda all_: all_.groupBy(key).agg(*map(F.expr, settings))), [key])
-    kept = planned.where(f"NOT ({' OR '.join(incomplete)})") if policy.drop_rows else planned
-    return Cleaned(kept.selectExpr(key, *treated).drop("_batch"), plan.rows.drop("_batch"))
+        treated.append(f"if(_keep{number}, coalesce(`{field.name}`, _fill{number}), NULL) AS `{field.name}`")
+    per_batch = plan.narrowed(lambda all_: all_.groupBy(batch).agg(*map(F.expr, settings)))
+    return Cleaned(lookup_join(rows, per_batch, [batch], "inner").selectExpr(batch, *treated), plan.rows)
 
 
 def clean_history(deliveries: DataFrame, unwanted: Iterable[str] = (), policy: GapPolicy = HISTORY_POLICY) -> Cleaned:
     """Clean finished deliveries for training. Fails if there are rows but no readable duration."""
     cleaned = treat_gaps(decode_durations(drop_columns(standardise_names(deliveries), unwanted)), policy)
-    unreadable = cleaned.strategies.where(F.col("column_name").isin(*DURATIONS.values())).where("missing_count = n_rows")
-    if len(unreadable.take(len(DURATIONS))) == len(DURATIONS):
+    if cleaned.columns_where("missing_count = n_rows AND n_rows > 0") >= set(DURATIONS.values()):
         raise UnusableInput(f"no duration can be read from {' or '.join(DURATIONS)}")
     return cleaned
 
 
-def clean_batches(orders: DataFrame, batch: str | None = "batch_date", policy: GapPolicy = SCORING_POLICY) -> Cleaned:
+def clean_batches(orders: DataFrame, batch: str = "batch_date", policy: GapPolicy = SCORING_POLICY) -> Cleaned:
     """Clean each batch of open orders on its own, keeping every order."""
-    return treat_gaps(decode_durations(standardise_names(orders)), policy, batch)
+    return treat_batch_gaps(decode_durations(standardise_names(orders)), batch, policy)
+
+
+def _with_fills(profile: DataFrame, rows: DataFrame, groups: list[str], policy: GapPolicy) -> DataFrame:
+    """Add the fill values to a profile, working them out only for the columns that need any."""
+    columns = sorted(_columns_where(profile, "strategy = 'impute'"))
+    if not columns:
+        return profile.selectExpr("*", "string(NULL) AS fill_text", "double(NULL) AS fill_number", "string(NULL) AS method")
+    fills = fill_values(rows, groups, columns, policy).withColumn("strategy", F.lit("impute"))
+    return profile.join(fills, [*groups, "column_name", "strategy"], "left")
+
+
+def _fill_column(kind: str) -> str:
+    return "fill_number" if kind == "numeric" else "fill_text"
 
 
-def _columns_treated(strategies: DataFrame, strategy: str) -> list[str]:
-    names = strategies.where(F.col("strategy") == strategy).select("column_name").distinct()
-    return sorted(name for (name,) in names.collect())
+def _columns_where(profile: DataFrame, condition: str) -> set[str]:
+    return {name for (name,) in profile.where(condition).select("column_name").distinct().collect()}

@@ -14,6 +14,7 @@ from latecast.functions.text import folded, slug
 from latecast.operators.joins import lookup_join
 from latecast.operators.profiling import moments, value_counts
 from latecast.operators.ranking import number_rows
+from latecast.session import concurrently
 from latecast.sources.scratch import Sized, materialize
 
 # The columns that are turned into codes, each with the values that have a code of their own.
@@ -27,7 +28,7 @@ CODED_COLUMNS = {
 
 def indicator_name(column: Column, value: Column | str) -> Column:
     """The name that all spellings of a category value share, such as `delivery_mode_two_day`."""
-    return slug(F.concat(column, F.lit("_"), value))
+    return F.rtrim(F.concat(column, F.lit("_"), slug(value)), F.lit("_"))
 
 
 def indicator_counts(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -46,7 +47,7 @@ class Indicators:
     def fit(cls, history: DataFrame, drop_first: bool = True) -> "Indicators":
         """Number the names from 0, column by column and ascending, without each column's first."""
         skipped = int(drop_first)
-        names = Sized.of(indicator_counts(history).drop("n_rows"))
+        names = Sized.of(indicator_counts(history))
         sizes = dict(names.rows.groupBy("column_name").count().collect())
         kept = [max(sizes.get(column, 0) - skipped, 0) for column in CATEGORIES]
         starts = dict(zip(CATEGORIES, accumulate(kept, initial=0)))
@@ -78,8 +79,8 @@ def alignment(history: DataFrame, orders: DataFrame) -> DataFrame:
 
     The lists in between hold distinct days, so their length follows the calendar and not the rows.
     """
-    trained = materialize(indicator_counts(history).select("indicator"))
-    seen = materialize(indicator_counts(orders, ["batch_date"]))
+    counts = [indicator_counts(history), indicator_counts(orders, ["batch_date"])]
+    trained, seen = concurrently(history.sparkSession, materialize, counts)
     extra = seen.join(trained, "indicator", "left_anti").selectExpr("batch_date", "indicator", "'extra' AS status", "n_rows")
     all_days = orders.select("batch_date").distinct().agg(F.collect_list("batch_date")).scalar()
     days_seen = seen.groupBy("indicator").agg(F.collect_list("batch_date").alias("days"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.session import HOT_KEY_ROWS
-from latecast.sources.scratch import Sized
+from latecast.sources.scratch import Sized, materialize
 
 # Only this many of the hottest keys are split; all other keys are joined whole.
 MAX_SPLIT_KEYS = 10_000
@@ -29,13 +29,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str],
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     tasks_needed = F.ceil(F.count("*") / HOT_KEY_ROWS.of(rows.sparkSession)).cast("int")
-    # As a struct, a null key is found too: it matches nothing, but it can be as hot as any other.
-    key = F.struct(*keys)
+    # Hot keys, null ones included, are listed by their hash, so the list has a fixed largest size.
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
     counts = rows.groupBy(key.alias("_hot_key")).agg(tasks_needed.alias("_ways"))
-    hot = Sized.of(counts.where("_ways > 1").orderBy(F.desc("_ways")).limit(MAX_SPLIT_KEYS))
+    hot = F.broadcast(materialize(counts.where("_ways > 1").orderBy(F.desc("_ways")).limit(MAX_SPLIT_KEYS)))
 
     def with_ways(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hot_key", key).join(hot.as_join_side(), "_hot_key", "left").fillna({"_ways": 1})
+        return side.withColumn("_hot_key", key).join(hot, "_hot_key", "left").fillna({"_ways": 1})
 
     # The input partition tells apart even identical rows, and is the same when a task is retried.
     salted = with_ways(rows).withColumn("_salt", F.spark_partition_id() % F.col("_ways"))

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.functions.delivery import mapped
+from latecast.functions.numbers import bin_edge, equal_width_bin
+from latecast.operators.profiling import BINS, value_ranges
 from latecast.operators.ranking import running_totals
 
 CLASS_SCORES = ("precision_score", "recall_score", "f1_score")
@@ -126,3 +128,19 @@ def error_metrics(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     }
     errors = rows.withColumn("error", F.expr("predicted - actual"))
     return errors.groupBy(*groups).agg(*[F.expr(f"{sql} AS {name}") for name, sql in figures.items()])
+
+
+def residual_profile(rows: DataFrame, groups: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Actual values and residuals along the estimate, in equal bins that all groups share."""
+    span = value_ranges(rows, ["predicted"]).first()
+    low, high = (F.lit(end).cast("double") for end in (span.low, span.high))
+    number = F.col("bin")
+    binned = rows.withColumn("bin", equal_width_bin(F.col("predicted"), low, high, bins))
+    return binned.groupBy(*groups, "bin").agg(
+        bin_edge(number - 1, low, high, bins).alias("bin_low"),
+        bin_edge(number, low, high, bins).alias("bin_high"),
+        F.expr("count(*) AS n_rows"),
+        F.expr("avg(actual) AS mean_actual"),
+        F.expr("avg(actual - predicted) AS mean_residual"),
+        F.expr("stddev_samp(actual - predicted) AS std_residual"),
+    )

@@ -73,11 +73,29 @@ def fences() -> dict[str, Column]:
     return {"lower_bound": first - reach, "upper_bound": third + reach}
 
 
+def exact_fences() -> dict[str, Column]:
+    """`fences` to 6 decimals, so that binary noise does not decide about a value that lies on one."""
+    return {name: F.round(fence, 6) for name, fence in fences().items()}
+
+
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The moments and exact quartiles of each column."""
     return moments(rows, columns).join(quartiles(rows, columns), "column_name", "left")
 
 
+def box_plots(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column with values: the quartiles, the outermost values within the fences, and how many lie beyond."""
+    values = lookup_join(long_values(rows, columns), quartiles(rows, columns).withColumns(exact_fences()), ["column_name"])
+    value = F.col("value")
+    within = value.between(F.col("lower_bound"), F.col("upper_bound"))
+    return values.groupBy("column_name", *QUARTILES).agg(
+        F.min(F.when(within, value)).alias("low_whisker"),
+        F.max(F.when(within, value)).alias("high_whisker"),
+        F.count_if(value < F.col("lower_bound")).alias("n_below"),
+        F.count_if(value > F.col("upper_bound")).alias("n_above"),
+    )
+
+
 def describe_roughly(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Quartiles and fences from one scan, each off by at most `1 / accuracy` of the ranks."""
     sketched = per_column(
@@ -97,9 +115,8 @@ def distinct_ids_roughly(orders: DataFrame) -> DataFrame:
     sketches = orders.groupBy(F.col("batch_date").cast("string").alias("batch")).agg(
         F.count("*").alias("n_rows"), F.hll_sketch_agg("delivery_id", 16).alias("ids")
     )
-    merged = sketches.withColumn("batch", F.explode(F.array("batch", F.lit("all")))).groupBy("batch")
-    estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg("ids")), F.sum("n_rows"))
-    return merged.agg(F.sum("n_rows").alias("n_rows"), estimate.alias("distinct_ids"))
+    overall = sketches.selectExpr("'all' AS batch", "zeroifnull(sum(n_rows)) AS n_rows", "hll_union_agg(ids) AS ids")
+    return sketches.unionByName(overall).selectExpr("batch", "n_rows", "least(hll_sketch_estimate(ids), n_rows) AS distinct_ids")
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:

@@ -19,6 +19,8 @@ Order = Sequence[Column | str]
 def top_k(rows: DataFrame, groups: Sequence[str], order: Order, k: int, position: str = "position") -> DataFrame:
     """Each group's first `k` rows, numbered from 1. Spark keeps only `k` per task before shuffling."""
     number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    if not groups:
+        return rows.orderBy(*order).limit(k).withColumn(position, number)
     return rows.withColumn(position, number).where(F.col(position) <= k)
 
 
@@ -29,16 +31,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 def number_rows(rows: DataFrame | Sized, groups: Sequence[str], order: Order) -> DataFrame:
     """Add `position`, from 1 and gapless within the group, and `group_size`, both bigint."""
     sized = Sized.of(rows)
-    columns = sized.rows.columns
-    if sized.fits_one_task:
-        in_order = Window.partitionBy(_group_key(groups)).orderBy(*order)
-        position, size = F.row_number().over(in_order).cast("bigint"), F.count("*").over(_whole(in_order))
-        return sized.rows.withColumns({"position": position, "group_size": size})
-    sliced = _sorted_slices(sized.rows, groups, order)
+    if not sized.fits_one_task:
+        return number_many_rows(sized.rows, groups, order)
+    in_order = Window.partitionBy(_group_key(groups)).orderBy(*order)
+    position, size = F.row_number().over(in_order).cast("bigint"), F.count("*").over(_whole(in_order))
+    return sized.rows.withColumns({"position": position, "group_size": size})
+
+
+def number_many_rows(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
+    """`number_rows` for input that is not worth measuring, such as a whole table."""
+    sliced = _sorted_slices(rows, groups, order)
     slices = sliced.groupBy("_group", "_slice").agg(F.count("*").alias("_n"), F.min("_serial").alias("_first_serial"))
     placed = lookup_join(sliced, _with_offsets(slices, ["_n"]), ["_group", "_slice"], "inner")
     position = F.col("_before__n") + (F.col("_serial") - F.col("_first_serial")) + 1
-    return placed.select(*columns, position.alias("position"), F.col("total__n").alias("group_size"))
+    return placed.select(*rows.columns, position.alias("position"), F.col("total__n").alias("group_size"))
 
 
 def running_totals(rows: DataFrame | Sized, groups: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:

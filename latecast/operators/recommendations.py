@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.functions.shapes import computed_once, fan_out, record
-from latecast.functions.text import SPACE_CHARS, folded, is_blank, or_empty, render, trimmed
+from latecast.functions.text import SPACE_CHARS, folded, is_blank, render, trimmed, without_heading
 from latecast.operators.chunking import latest_snapshots
 from latecast.operators.joins import lookup_join
 from latecast.operators.replies import HORIZONS, TOOLS, parse_replies
@@ -14,13 +14,12 @@ HORIZON_TITLES = dict(zip(HORIZONS, ("Right away", "Within weeks", "Over months"
 
 def recommendation_replies(outputs: DataFrame) -> DataFrame:
     """The parsed replies that recommend something, with their `narrative` and numbered records."""
-    summary = trimmed(or_empty("summary"))
     numbered = F.transform("records", lambda action, index: action.withField("position", index + 1))
     return (
         parse_replies(outputs, ["recommend"])
         .select("output_id", "doc_id", "summary", computed_once(numbered).alias("records"))
         .where("size(records) > 0")
-        .withColumn("narrative", trimmed(F.regexp_replace(summary, r"\A#{2,3} [^\n]*\n", "")))
+        .withColumn("narrative", without_heading("summary"))
         .drop("summary")
     )
 

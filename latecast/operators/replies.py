@@ -10,11 +10,13 @@ from latecast.functions.delivery import RISK_LEVELS, mapped
 from latecast.functions.json_text import embedded_object, json_entries
 from latecast.functions.numbers import whole_id
 from latecast.functions.shapes import computed_once, fan_out
-from latecast.functions.text import contains_any, folded, is_blank, or_empty, render, shortened
+from latecast.functions.text import contains_any, folded, is_blank, or_empty, render, shortened, trimmed, without_heading
 from latecast.operators.joins import lookup_join
 from latecast.operators.ranking import first_per_key
 
 HORIZONS = ("quick-win", "short-term", "long-term")
+# A complete reply has at least so many valid records.
+MIN_RECORDS = {"predict": 1, "diagnose": 1, "simulate": 1, "recommend": 9, "email": 3}
 MIN_INSIGHT_LENGTH = 10
 MIN_EMAIL_LENGTH = 100
 # An insight has to name one of these model inputs.
@@ -122,7 +124,7 @@ def valid_records(replies: DataFrame, tool: str) -> DataFrame:
     """The valid records of a tool as a typed table."""
     spec, record = TOOLS[tool], F.col("record")
     fields = [
-        (record[name].try_cast("decimal(38,12)").try_cast(NUMBER_FIELDS[name]) if name in NUMBER_FIELDS else record[name]).alias(name)
+        (record[name].try_cast("double").try_cast(NUMBER_FIELDS[name]) if name in NUMBER_FIELDS else record[name]).alias(name)
         for name in spec.required + spec.optional
     ]
     valid = records_of(replies, tool).where(spec.is_valid(record))
@@ -136,6 +138,17 @@ def validation_counts(replies: DataFrame) -> DataFrame:
     return counted.withColumn("dropped_records", F.expr("total_records - kept_records"))
 
 
+def completeness(replies: DataFrame) -> DataFrame:
+    """Per tool, how many of its parsed replies can be read, and how many have enough valid records."""
+    counts = validation_counts(replies).withColumn("min_records", mapped(F.col("tool"), MIN_RECORDS))
+    return counts.groupBy("tool", "min_records").agg(
+        F.expr("count(*) AS replies"),
+        F.expr("count_if(status = 'parsed') AS readable"),
+        F.expr("count_if(kept_records >= min_records) AS complete"),
+        F.expr("100 * avg(int(kept_records >= min_records)) AS complete_pct"),
+    )
+
+
 def content_checks(replies: DataFrame) -> DataFrame:
     """Per parsed reply and check of its tool, the records that could be checked and those that fail."""
 
@@ -162,6 +175,14 @@ def with_reasons(relabelled: DataFrame, outputs: DataFrame) -> DataFrame:
     return lookup_join(relabelled.drop(reason), _latest_notes(reasons, keys).select(*keys, reason), keys).fillna({reason: ""})
 
 
+def scenario_narratives(outputs: DataFrame) -> DataFrame:
+    """The latest summary of each scenario, without its heading and its own count of the orders."""
+    summaries = parse_replies(outputs, ["simulate"]).where(F.isnotnull("scenario_id") & ~is_blank("summary"))
+    latest = first_per_key(summaries, ["scenario_id"], [F.desc("finished_at"), F.desc("output_id")])
+    narrative = trimmed(F.regexp_replace(without_heading("summary"), r"Analyzed \d+ simulated[^.\n]*\.\s*", ""))
+    return latest.select("scenario_id", narrative.alias("narrative"))
+
+
 def call_briefs(outputs: DataFrame, value_length: int = 80, brief_length: int = 120) -> DataFrame:
     """A short form of each call's arguments, its fingerprint, and how many calls share that."""
 

@@ -29,16 +29,20 @@ QUERY_LINES = 40
 QUERY_LENGTH = 2000
 
 
+def question() -> Column:
+    """A row's `query_text`, or the default query if that is blank."""
+    return F.when(is_blank("query_text"), DEFAULT_QUERY).otherwise(F.col("query_text"))
+
+
 def blended_candidates(queries: DataFrame, passages: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Each query's best passages among its nearest, by `hybrid_score`, with both texts.
+    """Each query's best passages among its nearest, by `hybrid_score`, with the query's text.
 
-    The vector search reads no text. Texts are fetched afterwards, for the passages it found.
+    The vector search reads no text. A passage's other columns are fetched once it was found.
     """
     nearest = Sized.of(nearest_exact(queries, passages, NEAREST, dimensions).drop("position"))
     found = nearest.narrowed(lambda all_: all_.select("passage_id").distinct())
-    texts = passages.select("passage_id", "text").join(found.as_join_side(), "passage_id", "left_semi")
-    question = F.when(is_blank("query_text"), DEFAULT_QUERY).otherwise(F.col("query_text"))
-    questions = queries.select("query_id", question.alias("query_text"), word_set(question).alias("query_words"))
+    texts = passages.drop("embedding").join(found.as_join_side(), "passage_id", "left_semi")
+    questions = queries.select("query_id", question().alias("query_text"), word_set(question()).alias("query_words"))
     pairs = lookup_join(nearest.rows, texts, ["passage_id"]).join(questions, "query_id")
 
     shared_words = F.size(F.array_intersect("query_words", word_set("text")))

@@ -12,7 +12,7 @@ from latecast.errors import InvalidSetting, UnusableInput
 from latecast.functions.delivery import mapped
 from latecast.functions.shapes import fan_out
 from latecast.operators.joins import lookup_join
-from latecast.operators.ranking import number_rows
+from latecast.operators.ranking import number_many_rows, number_rows
 from latecast.sources.scratch import Sized
 
 # A shuffled group is counted in 2 ** BUCKET_BITS stretches.
@@ -89,8 +89,7 @@ def draw_batches(deliveries: DataFrame, class_sizes: Mapping[str, int], seeds: S
     """
     spark = deliveries.sparkSession
     pool = deliveries.where(F.col("delayed").isin(*class_sizes))
-    ids = Sized.of(pool.select("delayed", "delivery_id"))
-    available = dict(ids.rows.groupBy("delayed").count().collect())
+    available = dict(pool.groupBy("delayed").count().collect())
     if absent := sorted(set(class_sizes) - set(available)):
         raise UnusableInput(f"no deliveries to draw for delayed = {', '.join(absent)}")
 
@@ -102,7 +101,7 @@ def draw_batches(deliveries: DataFrame, class_sizes: Mapping[str, int], seeds: S
         (F.pmod(F.xxhash64("seed", "delayed", "id"), mapped(F.col("delayed"), available)) + 1).alias("position"),
         F.xxhash64("seed", "delayed", "id", F.lit("place")).alias("_place"),
     )
-    numbered = number_rows(ids, ["delayed"], ["delivery_id"])
+    numbered = number_many_rows(pool.select("delayed", "delivery_id"), ["delayed"], ["delivery_id"])
     picks = numbered.join(Sized.of(draws).as_join_side(), ["delayed", "position"])
     picks = Sized.of(picks.select("batch_no", "_place", "delivery_id"))
     sources = pool.join(picks.as_join_side(), "delivery_id", "left_semi").dropDuplicates(["delivery_id"])

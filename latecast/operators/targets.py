@@ -25,7 +25,7 @@ def with_hours(deliveries: DataFrame) -> DataFrame:
         "actual_hours": duration_hours(F.col("delivery_time_hours")),
         "expected_hours": duration_hours(F.col("expected_time_hours")),
     }
-    return deliveries.withColumns(hours).withColumn("slack_time", F.expr("expected_hours - actual_hours"))
+    return deliveries.select("*", fan_out([hours])).withColumn("slack_time", F.expr("expected_hours - actual_hours"))
 
 
 def with_targets(deliveries: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def with_targets(deliveries: DataFrame) -> DataFrame:
 
 def _median_delays(rows: DataFrame) -> tuple[Sized, float | None]:
     """The median positive delay per repair group and overall, from one scan."""
-    delays = rows.select(*REPAIR_GROUP, computed_once(F.col("delay_hours")).alias("hours")).where("hours > 0")
+    delays = rows.selectExpr(*REPAIR_GROUP, "delay_hours AS hours").where("hours > 0")
     groups = ["overall", *REPAIR_GROUP]
     scoped = delays.selectExpr(
         "hours", f"stack(2, false, {', '.join(REPAIR_GROUP)}, true, NULL, NULL) AS ({', '.join(groups)})"

@@ -8,6 +8,7 @@ two word-based models here need none, and `OnnxPairScorer` runs a pretrained one
 import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -43,6 +44,11 @@ def embedding_of(text: Column | str, embedder: Embedder, batch_size: int = BATCH
     return embed.asNondeterministic()(or_empty(text))
 
 
+def dimensions_of(embedder: Embedder) -> int:
+    """The length of the embedder's vectors. A copy is asked, so that the embedder stays unloaded and picklable."""
+    return len(copy(embedder)(["probe"])[0])
+
+
 def pair_score(left: Column | str, right: Column | str, scorer: PairScorer, batch_size: int = BATCH_SIZE) -> Column:
     """How well two texts go together, from calls of the scorer with at most `batch_size` pairs each."""
 

@@ -44,17 +44,12 @@ class VectorIndex:
         usable = with_usable_vectors(passages, dimensions).select("passage_id", "embedding")
         count = usable.count()
         n_cells = min(math.isqrt(count), MAX_CELLS)
-        if n_cells < 2:
-            centres, width = np.ones((1, dimensions)), 1
-            vectors = store.save(VECTORS, _with_cell(usable, centres))
-        else:
-            share = min(1.0, n_cells * TRAINING_PER_CELL / count)
-            drawn = usable.withColumn("draw", F.pmod(F.xxhash64("passage_id"), F.lit(1 << 40)))
-            sample = materialize(drawn.where(F.col("draw") < share * (1 << 40)))
-            centres = _learn_centres(sample, n_cells)
-            placed = _with_cell(usable, centres).repartitionByRange("cell", "passage_id").sortWithinPartitions("cell")
-            vectors = store.save(VECTORS, placed)
-            width = _search_width(vectors, centres, _trial_queries(sample), k, recall)
+        sample = _distinct_directions(usable, n_cells * TRAINING_PER_CELL / max(count, 1))
+        n_cells = min(n_cells, sample.count())
+        centres = _learn_centres(sample, n_cells) if n_cells > 1 else np.ones((1, dimensions))
+        placed = _with_cell(usable, centres).repartitionByRange("cell", "passage_id").sortWithinPartitions("cell")
+        vectors = store.save(VECTORS, placed)
+        width = _search_width(vectors, centres, _trial_queries(sample), k, recall) if n_cells > 1 else 1
         sizes = dict(vectors.groupBy("cell").count().collect())
         cells = [(cell, centre.tolist(), sizes.get(cell, 0), width) for cell, centre in enumerate(centres)]
         store.write(CELLS, small_table(store.spark, cells, "cell int, centre array<double>, size bigint, search_width int"))
@@ -91,17 +86,24 @@ def _with_cell(passages: DataFrame, centres: np.ndarray) -> DataFrame:
     return passages.mapInArrow(place, f"{passages.schema.toDDL()}, cell int")
 
 
+def _distinct_directions(passages: DataFrame, share: float) -> DataFrame:
+    """The distinct `features` of length 1 in a repeatable sample, each with a random `draw` to order by."""
+    drawn = passages.withColumn("draw", F.pmod(F.xxhash64("passage_id"), F.lit(1 << 52)) / (1 << 52))
+    sample = drawn.where(F.col("draw") < share).withColumn("vector", array_to_vector("embedding"))
+    directions = Normalizer(inputCol="vector", outputCol="features").transform(sample)
+    return materialize(directions.groupBy("features").agg(F.min("draw").alias("draw")))
+
+
 def _learn_centres(sample: DataFrame, n_cells: int) -> np.ndarray:
     """Centres of length 1. The sample is put in a fixed order first, so that they are repeatable."""
-    ordered = sample.repartition(1 + n_cells // 64, "passage_id").sortWithinPartitions("passage_id")
-    directions = Normalizer(inputCol="vector", outputCol="features").transform(ordered.select(array_to_vector("embedding").alias("vector")))
-    centres = np.array(KMeans(k=n_cells, seed=SEED, maxIter=6, initMode="random").fit(directions).clusterCenters())
+    ordered = sample.repartition(1 + n_cells // 64, "draw").sortWithinPartitions("draw")
+    centres = np.array(KMeans(k=n_cells, seed=SEED, maxIter=6, initMode="random").fit(ordered).clusterCenters())
     return (centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)).round(6)
 
 
 def _trial_queries(sample: DataFrame) -> np.ndarray:
     """Blends of two passages each. Like real questions they fall between clusters, not on a passage."""
-    picked = unit_vectors(sample.orderBy("draw", "passage_id").limit(TRIAL_QUERIES).toArrow()["embedding"].combine_chunks())
+    picked = np.array([row.features.toArray() for row in sample.orderBy("draw").take(TRIAL_QUERIES)])
     return picked + 0.9 * np.roll(picked, 1, axis=0)
 
 

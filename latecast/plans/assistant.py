@@ -22,6 +22,11 @@ def agent_result_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.content_checks(replies.parse_replies(read_table(spark, data_dir, "tool_outputs")))
 
 
+def reply_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each tool how often its replies hold as many valid records as a usable answer needs."""
+    return replies.completeness(replies.parse_replies(read_table(spark, data_dir, "tool_outputs")))
+
+
 def tool_call_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shorten each tool call for the audit trail, and fingerprint it to show repeated requests."""
     return replies.call_briefs(read_table(spark, data_dir, "tool_outputs"))
@@ -75,6 +80,11 @@ def tool_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.tool_latencies(read_table(spark, data_dir, "app_log_lines"))
 
 
+def request_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each finished request against the ceiling for a whole run, with the time spent in tools."""
+    return logs.run_latencies(read_table(spark, data_dir, "app_log_lines"))
+
+
 def request_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each request whether the prediction and the diagnosis were under an hour old."""
     return logs.output_freshness(read_table(spark, data_dir, "app_log_lines"))

@@ -36,14 +36,22 @@ def severity_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the errors of the estimated hours of delay."""
-    hours = _history(spark, data_dir).selectExpr("dataset", "actual_delay_hours AS actual", "predict_delay_hours AS predicted")
-    return metrics.error_metrics(hours.dropna(), BY_SIDE)
+    return metrics.error_metrics(_hours(spark, data_dir), BY_SIDE)
+
+
+def delay_hours_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the estimated hours run high or low: the residuals per bin of the estimate."""
+    return metrics.residual_profile(_hours(spark, data_dir), BY_SIDE)
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_predictions(spark, data_dir, HIST).where("dataset IS NOT NULL")
 
 
+def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _history(spark, data_dir).selectExpr("dataset", "actual_delay_hours AS actual", "predict_delay_hours AS predicted").dropna()
+
+
 def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
     known = _history(spark, data_dir).where("actual_delayed IN (0, 1)")
     return known.selectExpr("dataset", "actual_delayed AS actual", "predict_delay AS predicted", "delay_probability AS score")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from latecast.domain import CATEGORIES, MEASURES, ORDER_MEASURES
 from latecast.functions.delivery import delayed_flag
 from latecast.operators import cleaning, correlation, encoding, features, outliers, profiling, targets
-from latecast.operators.ranking import number_rows
+from latecast.operators.ranking import number_many_rows
 from latecast.session import together
 from latecast.sources.store import TableStore
 from latecast.sources.tables import read_table
@@ -75,6 +75,12 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.outlying_values(read_table(spark, data_dir, "deliveries"), "delivery_id", MEASURES)
 
 
+def raw_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each raw table's shape: its rows, distinct ids and complete rows, and its columns by kind."""
+    shapes = [cleaning.table_shape(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in RAW_TABLES]
+    return reduce(DataFrame.unionByName, shapes)
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the raw tables' columns by their gaps, and name the cleaning strategy that each calls for."""
     profiles = [
@@ -94,7 +100,7 @@ def unmapped_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_delivery_index(spark: SparkSession, data_dir: str, preview: int = 5) -> DataFrame:
     """Give every history row a gapless index in id order, and mark the first and last rows for a preview."""
-    numbered = number_rows(read_table(spark, data_dir, "deliveries").select("delivery_id"), [], ["delivery_id"])
+    numbered = number_many_rows(read_table(spark, data_dir, "deliveries").select("delivery_id"), [], ["delivery_id"])
     return numbered.selectExpr(
         "position - 1 AS row_index", "delivery_id", f"position <= {preview} AS in_head", f"position > group_size - {preview} AS in_tail"
     )
@@ -120,6 +126,11 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.histograms(read_table(spark, data_dir, "deliveries"), MEASURES)
 
 
+def numeric_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the box, the whiskers and the number of values beyond them for each measure."""
+    return profiling.box_plots(read_table(spark, data_dir, "deliveries"), MEASURES)
+
+
 def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten most frequent values of each category, with their cumulative share."""
     return profiling.pareto(read_table(spark, data_dir, "deliveries"), TEXT_COLUMNS)
@@ -135,9 +146,11 @@ def late_delivery_correlations(
 def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the numeric features by correlation with the delay, each with the feature it most repeats."""
     deliveries = read_table(spark, data_dir, "deliveries")
-    rows = features.with_row_features(deliveries)
-    means, with_targets = together(spark, lambda: features.GroupMeans.fit(rows), lambda: targets.with_targets(rows))
-    return correlation.target_correlations(means.attach(with_targets), (*ORDER_MEASURES, *features.ENGINEERED), "delay_hours")
+    means, with_targets = together(
+        spark, lambda: features.GroupMeans.fit(features.with_row_features(deliveries)), lambda: targets.with_targets(deliveries)
+    )
+    rows = means.attach(features.with_row_features(with_targets))
+    return correlation.target_correlations(rows, (*ORDER_MEASURES, *features.ENGINEERED), "delay_hours")
 
 
 def delay_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:

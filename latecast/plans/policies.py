@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from latecast.operators import retrieval
 from latecast.operators.chunking import chunk_documents, latest_snapshots
 from latecast.operators.neighbours import nearest_exact
-from latecast.operators.text_models import Embedder, HashedWords, PairScorer, pair_score, phrase_coverage
+from latecast.operators.text_models import Embedder, HashedWords, PairScorer, dimensions_of, embedding_of, pair_score, phrase_coverage
 from latecast.operators.vector_index import VectorIndex
 from latecast.sources.policy_index import PolicyIndex
 from latecast.sources.store import TableStore
@@ -45,6 +45,16 @@ def embed_policy_chunks(spark: SparkSession, data_dir: str, store_dir: str | Non
     return index.chunks()
 
 
+def policy_chunk_retrieval(spark: SparkSession, data_dir: str, store_dir: str | None = None, embedder: Embedder | None = None) -> DataFrame:
+    """Answer each question from the policy documents themselves: chunk, embed, search, keep the best eight."""
+    embedder = embedder or HashedWords()
+    chunks = embed_policy_chunks(spark, data_dir, store_dir, embedder)
+    passages = chunks.withColumnRenamed("chunk_text", "text").withColumn("passage_id", F.xxhash64("doc_id", "chunk_idx"))
+    questions = read_table(spark, data_dir, "policy_queries").withColumn("embedding", embedding_of(retrieval.question(), embedder))
+    best = retrieval.reranked(retrieval.blended_candidates(questions, passages, dimensions_of(embedder)))
+    return best.select("query_id", "position", "doc_id", "chunk_idx", "breadcrumb", "hybrid_score")
+
+
 def passage_cosine_top15(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each question's 15 nearest passages by exact cosine similarity."""
     return nearest_exact(*_questions_and_passages(spark, data_dir), retrieval.NEAREST)

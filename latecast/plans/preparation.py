@@ -31,7 +31,7 @@ def clean_delivery_history(spark: SparkSession, data_dir: str, store_dir: str |
     cleaned = cleaning.clean_history(read_table(spark, data_dir, "deliveries"), unwanted)
     store.write_all(
         {
-            "cleaned_history": cleaned.rows.drop(*cleaned.columns_treated("drop_column")),
+            "cleaned_history": cleaned.rows.drop(*cleaned.columns_where("strategy = 'drop_column'")),
             "history_cleaning_strategies": cleaned.strategies,
             "history_columns_to_analyse": cleaned.strategies.where("strategy = 'manual_analysis_required'"),
         }

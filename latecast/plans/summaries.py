@@ -48,12 +48,13 @@ def refresh_daily_store(spark: SparkSession, data_dir: str, store_dir: str | Non
     store, daily = TableStore(spark, store_dir), read_predictions(spark, data_dir, DAILY)
     newest = daily.agg(F.max("batch_date")).first()[0]
     history, in_batch = read_predictions(spark, data_dir, HIST), F.col("batch_date") == F.lit(newest)
-    together(
-        spark,
-        lambda: store.write(prediction_table(HIST), history.drop("epoch")),
-        lambda: warehouse.write_summaries(store, history, [HIST]),
-        lambda: warehouse.write_predictions(store, DAILY, daily.where(~in_batch)),
-    )
+
+    def add_history_if_absent() -> None:
+        if not store.exists(prediction_table(HIST)):
+            warehouse.write_summaries(store, history, [HIST])
+            store.write(prediction_table(HIST), history.drop("epoch"))
+
+    together(spark, add_history_if_absent, lambda: warehouse.write_predictions(store, DAILY, daily.where(~in_batch)))
 
     def load(mode: str) -> DataFrame:
         warehouse.load_daily(store, daily.where(in_batch), mode, f"batch-{newest}")

@@ -7,7 +7,7 @@ therefore read as lines, and each line is laid out by the header of its own file
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latecast.functions.csv_text import csv_fields, unquoted
+from latecast.functions.csv_text import csv_fields
 from latecast.functions.numbers import finite, is_decimal
 from latecast.functions.shapes import computed_once
 from latecast.functions.text import folded, is_blank
@@ -41,15 +41,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:
-    """Each record with its `status`, its typed fields if that is 'ok', and its raw `line`.
+    """Each record with its `status`, and its typed fields if that is 'ok', else its raw `line`.
 
     The status is the first that applies of 'missing_column' (in the file's header), 'bad_shape'
     (another number of fields than the header's), 'bad_id' and 'bad_number'. Blank lines are skipped.
     """
     records = lines.where((F.col("line_no") > 1) & ~is_blank("line"))
     split = lookup_join(records, _layouts(lines), ["file_name"]).withColumn("fields", computed_once(csv_fields(F.col("line"))))
-    texts = {name: F.expr(f"get(fields, get(places, {number}))") for number, name in enumerate(ORDER_COLUMNS)}
-    laid_out = split.withColumns(texts).withColumns({name: F.nullif(unquoted(F.col(name)), F.lit("")) for name in ORDER_COLUMNS})
+    texts = {name: F.expr(f"nullif(get(fields, get(places, {number})), '')") for number, name in enumerate(ORDER_COLUMNS)}
+    laid_out = split.withColumns(texts)
 
     bad_numbers = [~is_decimal(F.col(name)) for name, kind in ORDER_COLUMNS.items() if kind == "double"]
     status = (
@@ -61,7 +61,8 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     )
     is_ok = F.col("status") == "ok"
     fields = [F.when(is_ok, _typed(F.col(name), kind)).alias(name) for name, kind in ORDER_COLUMNS.items()]
-    return laid_out.withColumn("status", status).select(*LINE_KEY, "status", *fields, "line")
+    raw = F.when(~is_ok, F.col("line")).alias("line")
+    return laid_out.withColumn("status", computed_once(status)).select(*LINE_KEY, "status", *fields, raw)
 
 
 def load_orders(store: TableStore, lines: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def load_orders(store: TableStore, lines: DataFrame) -> DataFrame:
 
 def _layouts(lines: DataFrame) -> DataFrame:
     """For each file whose header is complete: its `width`, and the `places` of the order columns."""
-    names = F.transform(csv_fields(F.col("line")), lambda field: F.translate(folded(unquoted(field)), " ", "_"))
+    names = F.transform(csv_fields(F.col("line")), lambda field: F.translate(folded(field), " ", "_"))
     headers = lines.where("line_no = 1").select("file_name", computed_once(names).alias("names"))
     places = f"transform(array{tuple(ORDER_COLUMNS)}, name -> int(array_position(names, name)) - 1)"
     return headers.selectExpr("file_name", "size(names) AS width", f"{places} AS places").where("array_min(places) >= 0")

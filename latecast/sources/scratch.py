@@ -21,12 +21,13 @@ def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise InvalidSetting("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="latecast-"))
-    return context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise InvalidSetting("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="latecast-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
 
 
 def new_folder(spark: SparkSession, purpose: str) -> Location:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latecast.errors import InvalidSetting, MissingUpstream
+from latecast.errors import InvalidSetting, MissingUpstream, UnusableInput
 from latecast.operators.ranking import first_per_key
 from latecast.session import concurrently
 from latecast.sources.files import Location
@@ -146,6 +146,9 @@ class TableStore:
         load_id = load_id or uuid.uuid4().hex[:12]
         check_name(name)
         check_name(load_id)
+        adds_to_table = kind in ("append", "upsert") and self.file_format == "parquet" and self.exists(name)
+        if adds_to_table and (foreign := set(rows.dtypes) - {(field.name, field.dataType.simpleString()) for field in self.schema(name)}):
+            raise UnusableInput(f"table {name} has no place for these columns: {sorted(foreign)}")
         table = self.root / name
         number = 1 + max((int(match[1]) for match in map(LOAD_FOLDER.fullmatch, table.names()) if match), default=0)
         path = f"{table.path}/{number:08d}-{kind}-{load_id}"

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from latecast.domain import DAILY, DELAY_SEVERITIES
 from latecast.functions.delivery import delay_rate, risk_level
-from latecast.ml.two_stage import prediction_rows
+from latecast.ml import two_stage
 from latecast.operators import alerts, logs
 from latecast.operators.diagnosis import delayed_only
 from latecast.plans.scoring import saved_model
-from latecast.session import on_all_cores
 from latecast.sources.store import TableStore
 from latecast.sources.tables import stream_table
 from latecast.sources.warehouse import prediction_table
@@ -63,7 +62,7 @@ def stream_score_orders(
     model = saved_model(store, data_dir, model_dir)
 
     def score(orders: DataFrame) -> DataFrame:
-        return prediction_rows(model, on_all_cores(orders), "batch_date", "received_at")
+        return two_stage.daily_rows(two_stage.predict(model, orders))
 
     orders = stream_table(spark, data_dir, "daily_orders", files_per_batch)
     await_all(start_stream(orders, store, "scoring", table, finish=score, interval=interval))

@@ -1,8 +1,9 @@
 """Helpers for building input tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -30,6 +31,20 @@ LARGE_DATA_METHODS = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*arguments, **options):
+    raise Stopped
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}
