@@ -51,7 +51,9 @@ def run(args: argparse.Namespace) -> None:
     settings |= {name: getattr(args, name) for name in ("store_dir", "model_dir") if getattr(args, name)}
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := sorted(set(settings) - set(accepted)):
-        raise InvalidSetting(f"{args.job} does not take {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}")
+        raise InvalidSetting(
+            f"{args.job} does not take {', '.join(unknown)}; it takes: {', '.join(accepted) or 'nothing'}"
+        )
     job(_session(), args.data_dir, **settings).show(args.rows, truncate=60)
 
 
@@ -77,7 +79,9 @@ def score(args: argparse.Namespace) -> None:
 
 def analyse(args: argparse.Namespace) -> None:
     """Run the steps of the daily analysis, or finish a run that was stopped."""
-    full_daily_analysis(_session(), args.data_dir, args.store_dir, args.model_dir, args.steps, args.run_id).show(truncate=False)
+    full_daily_analysis(_session(), args.data_dir, args.store_dir, args.model_dir, args.steps, args.run_id).show(
+        truncate=False
+    )
 
 
 def show(args: argparse.Namespace) -> None:
@@ -130,13 +134,23 @@ def _parser() -> argparse.ArgumentParser:
                 "--data-dir": data_dir,
                 "--store-dir": {**store_dir, "required": False},
                 "--model-dir": model_dir,
-                "--set": {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "another argument of the job, as text or JSON"},
+                "--set": {
+                    "type": _setting,
+                    "action": "append",
+                    "default": [],
+                    "metavar": "NAME=VALUE",
+                    "help": "another argument of the job, as text or JSON",
+                },
                 "--rows": rows,
             },
         ),
         "ingest": (
             ingest,
-            {"--input": files, "--store-dir": store_dir, "--history-dir": {"help": "also write the orders as this folder's training history"}},
+            {
+                "--input": files,
+                "--store-dir": store_dir,
+                "--history-dir": {"help": "also write the orders as this folder's training history"},
+            },
         ),
         "score": (
             score,
@@ -145,7 +159,11 @@ def _parser() -> argparse.ArgumentParser:
                 "--store-dir": store_dir,
                 "--model-dir": model_dir,
                 "--mode": {"choices": MODES, "default": "replace", "help": "what happens to earlier daily predictions"},
-                "--batch-date": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today"},
+                "--batch-date": {
+                    "type": date.fromisoformat,
+                    "default": datetime.now(UTC).date(),
+                    "help": "default: today",
+                },
             },
         ),
         "analyse": (

@@ -8,7 +8,9 @@ from latecast.functions.text import SPACE_CHARS, WORD_CHARS, labels_where
 
 # Messages that are nothing but a go-ahead or small talk, and the words that open a question.
 CONFIRMATIONS = "yes|y|go|go ahead|proceed|sure|ok|okay|confirm|do it|run it|let's go|lets go|yep|yup"
-GREETINGS = "hi|hello|hey|thanks|thank you|ok|okay|bye|good morning|good evening|how are you|what can you do|help|who are you"
+GREETINGS = (
+    "hi|hello|hey|thanks|thank you|ok|okay|bye|good morning|good evening|how are you|what can you do|help|who are you"
+)
 QUESTION_OPENERS = (
     "what|which|why|how|when|where|who|whose|is|are|was|were|do|does|did|can|could|will|would|should|shall"
     "|tell me|show me|explain|describe|summarize|compare"
@@ -17,11 +19,17 @@ QUESTION_OPENERS = (
 # Patterns that ask for analysis steps, by the steps they ask for.
 STEP_CUES = {
     ("predict",): "predict|delay|late|metric|how.*deliver|missed|overdue|backlog|behind schedule",
-    ("diagnose",): "diagnos|pattern|root cause|why delays|compare historical|trend|breakdown|analysis|insight|driver|factor",
+    (
+        "diagnose",
+    ): "diagnos|pattern|root cause|why delays|compare historical|trend|breakdown|analysis|insight|driver|factor",
     ("simulate",): "simulat|what.if|weather change|scenario|hypothetical|if we",
     ("recommend",): "recommend|optimiz|improve|reduce delays|action|suggestion|fix|mitigat|resolve|what should",
     ("email",): "email|alert|notify customers|customer communication|send.*message|inform customer|outreach",
-    ("predict", "diagnose", "recommend"): "sla|on.?time|adherence|meet.*target|kpi|delivery performance|performance review",
+    (
+        "predict",
+        "diagnose",
+        "recommend",
+    ): "sla|on.?time|adherence|meet.*target|kpi|delivery performance|performance review",
     tuple(STEP_NEEDS): "full pipeline|run all|full analysis|dashboard",
 }
 

@@ -40,7 +40,9 @@ class Slots:
     @classmethod
     def fit(cls, train: DataFrame) -> "Slots":
         encoder = OrderEncoder.fit(train)
-        sample = encoder.inputs(train.orderBy(F.xxhash64("delivery_id")).limit(THRESHOLD_SAMPLE)).select(*NUMERIC_INPUTS)
+        sample = encoder.inputs(train.orderBy(F.xxhash64("delivery_id")).limit(THRESHOLD_SAMPLE)).select(
+            *NUMERIC_INPUTS
+        )
         thresholds = [np.quantile(column, np.arange(1, BINS) / BINS) for column in sample.toArrow().columns]
         edges = [[-math.inf, *np.unique(inner).tolist(), math.inf] for inner in thresholds]
         return cls(encoder, Bucketizer(splitsArray=edges, inputCols=list(NUMERIC_INPUTS), outputCols=BIN_COLUMNS))
@@ -53,13 +55,18 @@ class Slots:
         names = ", ".join(f"'{name}'" for name in self.encoder.indicators)
         numbers = [f"int({column}) + {number * BINS}" for number, column in enumerate(BIN_COLUMNS)]
         categories = [
-            f"int(array_position(array({names}), indicators[{number}])) + {self.FIRST_INDICATOR}" for number in range(len(CATEGORIES))
+            f"int(array_position(array({names}), indicators[{number}])) + {self.FIRST_INDICATOR}"
+            for number in range(len(CATEGORIES))
         ]
-        return self.bins.transform(self.encoder.inputs(orders)).withColumn("slots", F.expr(f"array({', '.join(numbers + categories)})"))
+        return self.bins.transform(self.encoder.inputs(orders)).withColumn(
+            "slots", F.expr(f"array({', '.join(numbers + categories)})")
+        )
 
     def candidate_splits(self) -> list[slice]:
         """The slots on one side of each possible stump: a number's lowest bins, or one indicator."""
-        thresholds = [slice(first, first + width) for first in range(0, self.FIRST_INDICATOR, BINS) for width in range(1, BINS)]
+        thresholds = [
+            slice(first, first + width) for first in range(0, self.FIRST_INDICATOR, BINS) for width in range(1, BINS)
+        ]
         return thresholds + [slice(slot, slot + 1) for slot in range(self.FIRST_INDICATOR + 1, self.count)]
 
 
@@ -92,12 +99,16 @@ class BoostedStumps:
     def with_vote_share(self, orders: DataFrame) -> DataFrame:
         """Add `vote_share`, the share of all vote weight that is cast for label 1."""
         share = F.lit(0.5) + F.zeroifnull(F.try_divide("margin", F.lit(2 * self.total_vote)))
-        return self._with_margin(self.slots.attach(orders)).withColumn("vote_share", F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
+        return self._with_margin(self.slots.attach(orders)).withColumn(
+            "vote_share", F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0))
+        )
 
     def _with_margin(self, coded: DataFrame) -> DataFrame:
         # As one JSON text, the votes reach Spark in a single call and not number by number.
         votes = F.from_json(F.lit(json.dumps(self.votes.tolist())), "array<double>")
-        return coded.withColumn("margin", F.aggregate("slots", F.lit(self.base), lambda total, slot: total + votes[slot]))
+        return coded.withColumn(
+            "margin", F.aggregate("slots", F.lit(self.base), lambda total, slot: total + votes[slot])
+        )
 
     def _best_stump(self, coded: DataFrame, splits: list[slice]) -> tuple[slice, int, float]:
         """The split with the lowest weighted error, its answer of 1 or -1 on that side, and the error.
@@ -110,7 +121,9 @@ class BoostedStumps:
         weights, leanings = np.zeros((2, len(self.votes)))
         for slot, weight, leaning in per_slot.agg(F.expr("sum(weight)"), F.expr("sum(sign * weight)")).collect():
             weights[slot], leanings[slot] = weight, leaning
-        agreements = np.array([2 * leanings[side].sum() - leanings[:BINS].sum() for side in splits]) / weights[:BINS].sum()
+        agreements = (
+            np.array([2 * leanings[side].sum() - leanings[:BINS].sum() for side in splits]) / weights[:BINS].sum()
+        )
         best = int(np.abs(agreements).round(12).argmax())
         return splits[best], 1 if agreements[best] > 0 else -1, round((1 - abs(agreements[best])) / 2, 14)
 

@@ -30,7 +30,9 @@ class BinnedBayes:
         """Learn the bin of `label` from the numeric inputs. A bin includes its lower edge."""
         fractions = {f"edge{number}": Fraction(number, bins) for number in range(bins + 1)}
         encoder, quantiles = together(
-            train.sparkSession, lambda: OrderEncoder.fit(train), lambda: exact_quantiles(train, [], "label", fractions).first()
+            train.sparkSession,
+            lambda: OrderEncoder.fit(train),
+            lambda: exact_quantiles(train, [], "label", fractions).first(),
         )
         if quantiles[0] is None:
             raise UnusableInput("there are no rows to fit a model on")
@@ -38,15 +40,27 @@ class BinnedBayes:
         bin_no = sum(((F.col("label") >= edge).cast("int") for edge in edges[1:-1]), F.lit(0))
         binned = train.withColumn("bin", bin_no)
         occupied = sorted(number for (number,) in binned.select("bin").distinct().collect())
-        return cls(encoder, edges, occupied, NaiveBayes(modelType="gaussian", labelCol="bin").fit(_numeric_vectors(encoder, binned)))
+        return cls(
+            encoder,
+            edges,
+            occupied,
+            NaiveBayes(modelType="gaussian", labelCol="bin").fit(_numeric_vectors(encoder, binned)),
+        )
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add `bin_edges`, `bin_probabilities` and `predicted_hours`, the expected bin midpoint."""
         midpoints = [(low + high) / 2 for low, high in pairwise(self.edges)] or self.edges
-        scored = self.classifier.transform(_numeric_vectors(self.encoder, orders)).withColumn("_chances", vector_to_array("probability"))
-        chances = [F.get("_chances", self.occupied.index(number)) if number in self.occupied else F.lit(0.0) for number in range(len(midpoints))]
+        scored = self.classifier.transform(_numeric_vectors(self.encoder, orders)).withColumn(
+            "_chances", vector_to_array("probability")
+        )
+        chances = [
+            F.get("_chances", self.occupied.index(number)) if number in self.occupied else F.lit(0.0)
+            for number in range(len(midpoints))
+        ]
         estimate = sum(chance * midpoint for chance, midpoint in zip(chances, midpoints))
-        return scored.withColumns({"bin_edges": F.lit(self.edges), "bin_probabilities": F.array(*chances), "predicted_hours": estimate})
+        return scored.withColumns(
+            {"bin_edges": F.lit(self.edges), "bin_probabilities": F.array(*chances), "predicted_hours": estimate}
+        )
 
 
 def _numeric_vectors(encoder: OrderEncoder, orders: DataFrame) -> DataFrame:

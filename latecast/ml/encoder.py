@@ -49,11 +49,15 @@ class OrderEncoder:
         def fills_and_means() -> tuple[dict, GroupMeans]:
             found = fill_values(rows, [], FILLED_COLUMNS, SCORING_POLICY).collect()
             fills = {name: "" if name in CATEGORIES else 0.0 for name in FILLED_COLUMNS}
-            fills |= {row.column_name: row.fill_text if row.column_name in CATEGORIES else row.fill_number for row in found}
+            fills |= {
+                row.column_name: row.fill_text if row.column_name in CATEGORIES else row.fill_number for row in found
+            }
             return fills, GroupMeans.fit(with_row_features(rows.fillna(fills)))
 
         def indicators() -> dict[str, str]:
-            frequent = top_k(indicator_counts(rows), ["column_name"], [F.desc("n_rows"), "indicator"], INDICATORS_PER_CATEGORY)
+            frequent = top_k(
+                indicator_counts(rows), ["column_name"], [F.desc("n_rows"), "indicator"], INDICATORS_PER_CATEGORY
+            )
             return dict(sorted(frequent.select("indicator", "column_name").collect()))
 
         (fills, means), names = together(train.sparkSession, fills_and_means, indicators)
@@ -69,7 +73,9 @@ class OrderEncoder:
         """Fill the gaps, and add the derived inputs and the names of the row's `indicators`."""
         rows = with_expected_hours(with_finite_numbers(orders))
         require_columns(rows, FILLED_COLUMNS)
-        derived = self.means.serve(with_row_features(rows.fillna(self.fills))).drop("cost_per_km", *KNOWN_FLAGS.values())
+        derived = self.means.serve(with_row_features(rows.fillna(self.fills))).drop(
+            "cost_per_km", *KNOWN_FLAGS.values()
+        )
         numbers = {name: F.zeroifnull(finite(F.col(name))) for name in DERIVED_INPUTS}
         names = F.array(*[indicator_name(F.lit(name), name) for name in CATEGORIES])
         return derived.withColumns({**numbers, "indicators": names})

@@ -81,7 +81,9 @@ def held_for_fitting(encoded: DataFrame, *columns: str) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def encoded_for_fitting(examples: DataFrame, *columns: str, scaled: bool = False) -> Iterator[tuple[OrderEncoder, DataFrame]]:
+def encoded_for_fitting(
+    examples: DataFrame, *columns: str, scaled: bool = False
+) -> Iterator[tuple[OrderEncoder, DataFrame]]:
     """Fit the encoder on the train side only, and hold that side, encoded, for the learners."""
     train = train_side(examples)
     encoder = OrderEncoder.fit(train, scaled)

@@ -17,7 +17,14 @@ FOREST = {
     "checkpointInterval": 50,
     "seed": SEED,
 }
-BOOSTING = {"maxDepth": 5, "stepSize": 0.1, "maxIter": 50, "minInstancesPerNode": 10, "checkpointInterval": 30, "seed": SEED}
+BOOSTING = {
+    "maxDepth": 5,
+    "stepSize": 0.1,
+    "maxIter": 50,
+    "minInstancesPerNode": 10,
+    "checkpointInterval": 30,
+    "seed": SEED,
+}
 TREE = {"maxDepth": 8, "minInstancesPerNode": 20, "seed": SEED}
 # A penalty far too small to move an estimate. It keeps redundant inputs from making the fit singular.
 NEGLIGIBLE_PENALTY = 1e-8
@@ -58,7 +65,9 @@ def regressors() -> dict[str, Estimator]:
         "ridge": least_squares(regParam=0.01),
         "lasso": least_squares(regParam=0.01, elasticNetParam=1.0),
         "decision_tree": regression.DecisionTreeRegressor(**TREE),
-        "random_forest": regression.RandomForestRegressor(**{**FOREST, "featureSubsetStrategy": "onethird"}, numTrees=30, maxDepth=8),
+        "random_forest": regression.RandomForestRegressor(
+            **{**FOREST, "featureSubsetStrategy": "onethird"}, numTrees=30, maxDepth=8
+        ),
         "boosted_trees": regression.GBTRegressor(**{**BOOSTING, "maxIter": 20, "maxDepth": 4, "stepSize": 0.2}),
     }
 
@@ -73,4 +82,6 @@ def with_balanced_weights(rows: DataFrame) -> DataFrame:
 
 def with_classes(rows: DataFrame, classes: int) -> DataFrame:
     """Declare how many classes `label` has, so that a model has them all even if the rows lack some."""
-    return rows.withColumn("label", F.col("label").cast("double")).withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": classes}})
+    return rows.withColumn("label", F.col("label").cast("double")).withMetadata(
+        "label", {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    )

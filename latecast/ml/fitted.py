@@ -79,14 +79,20 @@ class Fitted:
     def importances(self, name: str) -> DataFrame:
         """Rank the inputs of a tree model by impurity decrease, a category's indicators taken together."""
         totals = Counter(dict.fromkeys((*CATEGORIES, *NUMERIC_INPUTS), 0.0))
-        for feature, importance in zip(self.encoder.slot_inputs, self.models[name].featureImportances.toArray(), strict=True):
+        for feature, importance in zip(
+            self.encoder.slot_inputs, self.models[name].featureImportances.toArray(), strict=True
+        ):
             totals[feature] += float(importance)
         ranked = sorted(totals, key=lambda feature: (-totals[feature], feature))
         rows = [(feature, position, totals[feature]) for position, feature in enumerate(ranked, 1)]
-        return small_table(self.encoder.means.table.rows.sparkSession, rows, "feature string, position int, importance double")
+        return small_table(
+            self.encoder.means.table.rows.sparkSession, rows, "feature string, position int, importance double"
+        )
 
 
-def fit_models(examples: DataFrame, estimators: Mapping[str, Estimator], scaled: bool = False) -> tuple[Fitted, dict[str, float]]:
+def fit_models(
+    examples: DataFrame, estimators: Mapping[str, Estimator], scaled: bool = False
+) -> tuple[Fitted, dict[str, float]]:
     """Fit the estimators side by side on the train rows; also returns the seconds that each took."""
     with encoded_for_fitting(examples, scaled=scaled) as (encoder, train):
 

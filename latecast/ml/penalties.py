@@ -61,7 +61,10 @@ def product_sums(encoded: DataFrame, width: int) -> dict[int, np.ndarray]:
     entries = rows.mapInArrow(_task_product_sums, "fold int, place bigint, value double").groupBy("fold", "place")
     fold, place, value = (column.to_numpy() for column in entries.sum("value").toArrow().columns)
     size = width + 2
-    return {int(key): np.bincount(place[fold == key], value[fold == key], size * size).reshape(size, size) for key in np.unique(fold)}
+    return {
+        int(key): np.bincount(place[fold == key], value[fold == key], size * size).reshape(size, size)
+        for key in np.unique(fold)
+    }
 
 
 def solve(sums: np.ndarray, penalty: str, alpha: float) -> np.ndarray:
@@ -89,7 +92,9 @@ def _task_product_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             sums[fold] = sums.get(fold, 0) + own.T @ own
     for fold, matrix in sums.items():
         places = np.flatnonzero(matrix)
-        yield pa.RecordBatch.from_pydict({"fold": np.full(len(places), fold), "place": places, "value": matrix.ravel()[places]})
+        yield pa.RecordBatch.from_pydict(
+            {"fold": np.full(len(places), fold), "place": places, "value": matrix.ravel()[places]}
+        )
 
 
 def _centred(sums: np.ndarray) -> np.ndarray:

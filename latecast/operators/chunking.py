@@ -38,10 +38,15 @@ def chunk_documents(documents: DataFrame, size: int = CHUNK_SIZE, overlap: int =
     )
     stride = size - overlap
     n_pieces = F.greatest(F.ceil((F.length("section") - overlap) / stride), F.lit(1)).cast("int")
-    so_far = Window.partitionBy("doc_id").orderBy("section_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = (
+        Window.partitionBy("doc_id").orderBy("section_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
     # The title in force at a level comes from the last heading at that level or above, which clears it.
     titles = [
-        F.nullif(F.last(F.expr(f"CASE WHEN level = {level} THEN title WHEN level < {level} THEN '' END"), True).over(so_far), F.lit(""))
+        F.nullif(
+            F.last(F.expr(f"CASE WHEN level = {level} THEN title WHEN level < {level} THEN '' END"), True).over(so_far),
+            F.lit(""),
+        )
         for level in HEADING_LEVELS
     ]
     placed = (

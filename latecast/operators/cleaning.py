@@ -97,11 +97,15 @@ def decode_durations(rows: DataFrame) -> DataFrame:
 def table_shape(rows: DataFrame) -> DataFrame:
     """One row with the numbers of rows, distinct delivery ids and rows without a gap, and the columns by kind."""
     kinds = [
-        F.lit([field.name for field in rows.schema if column_kind(field.dataType) == kind]).cast("array<string>").alias(f"{kind}_columns")
+        F.lit([field.name for field in rows.schema if column_kind(field.dataType) == kind])
+        .cast("array<string>")
+        .alias(f"{kind}_columns")
         for kind in ("numeric", "categorical", "datetime")
     ]
     complete = F.expr(f"count({', '.join(f'`{name}`' for name in rows.columns)}) AS complete_rows")
-    return rows.agg(F.count("*").alias("n_rows"), F.count_distinct("delivery_id").alias("distinct_ids"), complete, *kinds)
+    return rows.agg(
+        F.count("*").alias("n_rows"), F.count_distinct("delivery_id").alias("distinct_ids"), complete, *kinds
+    )
 
 
 def gap_profile(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -137,8 +141,14 @@ def fill_values(rows: DataFrame, groups: Sequence[str], columns: Sequence[str],
 
     modes = counts.rows.where(~column.isin(by_mean + by_median))
     modes = first_per_key(modes, keys, [F.desc("n"), "fill_text", "fill_number"]).drop("n")
-    means = counts.rows.where(column.isin(by_mean)).groupBy(*keys).agg(F.expr("sum(fill_number * n) / sum(n) AS fill_number"))
-    medians = quantiles_of_counts(counts.narrowed(lambda all_: all_.where(column.isin(by_median))), keys, "fill_number", MEDIAN)
+    means = (
+        counts.rows.where(column.isin(by_mean))
+        .groupBy(*keys)
+        .agg(F.expr("sum(fill_number * n) / sum(n) AS fill_number"))
+    )
+    medians = quantiles_of_counts(
+        counts.narrowed(lambda all_: all_.where(column.isin(by_median))), keys, "fill_number", MEDIAN
+    )
     return (
         modes.withColumn("method", F.lit("mode"))
         .unionByName(means.withColumn("method", F.lit("mean")), allowMissingColumns=True)
@@ -195,7 +205,9 @@ def _with_fills(profile: DataFrame, rows: DataFrame, groups: list[str], policy:
     """Add the fill values to a profile, working them out only for the columns that need any."""
     columns = sorted(_columns_where(profile, "strategy = 'impute'"))
     if not columns:
-        return profile.selectExpr("*", "string(NULL) AS fill_text", "double(NULL) AS fill_number", "string(NULL) AS method")
+        return profile.selectExpr(
+            "*", "string(NULL) AS fill_text", "double(NULL) AS fill_number", "string(NULL) AS method"
+        )
     fills = fill_values(rows, groups, columns, policy).withColumn("strategy", F.lit("impute"))
     return profile.join(fills, [*groups, "column_name", "strategy"], "left")
 

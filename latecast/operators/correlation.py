@@ -28,7 +28,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     numbers = rows.selectExpr(*[f"double(`{column}`) AS `{column}`" for column in columns])
     pair = Window.partitionBy("column_a", "column_b")
     shifts = {
-        f"shift_{side}": F.col(f"mean_{side}") - F.try_divide(F.expr(f"sum(n * mean_{side})").over(pair), F.sum("n").over(pair))
+        f"shift_{side}": F.col(f"mean_{side}")
+        - F.try_divide(F.expr(f"sum(n * mean_{side})").over(pair), F.sum("n").over(pair))
         for side in "ab"
     }
     correlation = """
@@ -68,7 +69,9 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if origin is None:
             # Sums are taken about a point near the data, where they lose no precision.
             names = np.array(batch.schema.names)
-            origin = np.where(present, values, 0).sum(axis=1, keepdims=True) / present.sum(axis=1, keepdims=True).clip(1)
+            origin = np.where(present, values, 0).sum(axis=1, keepdims=True) / present.sum(axis=1, keepdims=True).clip(
+                1
+            )
         centred, mask = np.where(present, values - origin, 0), present.astype(float)
         sums = sums + np.stack([mask @ mask.T, centred @ mask.T, centred**2 @ mask.T, centred @ centred.T])
         known = np.where(present, values, np.nan)

@@ -34,7 +34,11 @@ def indicator_name(column: Column, value: Column | str) -> Column:
 def indicator_counts(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Count the rows per group, `column_name` and `indicator`. Names are worked out once per spelling."""
     name = indicator_name(F.col("column_name"), "value").alias("indicator")
-    return value_counts(rows, CATEGORIES, groups).groupBy(*groups, "column_name", name).agg(F.sum("n_rows").alias("n_rows"))
+    return (
+        value_counts(rows, CATEGORIES, groups)
+        .groupBy(*groups, "column_name", name)
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
 
 
 @dataclass(frozen=True)
@@ -71,7 +75,9 @@ class Indicators:
 
     def _lookup(self, column: str) -> Sized:
         """Names begin with their column, so all columns can share one broadcast of the whole table."""
-        return self.table.narrowed(lambda all_: all_.selectExpr("indicator AS _name", f"struct(index, indicator) AS _{column}"))
+        return self.table.narrowed(
+            lambda all_: all_.selectExpr("indicator AS _name", f"struct(index, indicator) AS _{column}")
+        )
 
 
 def alignment(history: DataFrame, orders: DataFrame) -> DataFrame:
@@ -81,19 +87,25 @@ def alignment(history: DataFrame, orders: DataFrame) -> DataFrame:
     """
     counts = [indicator_counts(history), indicator_counts(orders, ["batch_date"])]
     trained, seen = concurrently(history.sparkSession, materialize, counts)
-    extra = seen.join(trained, "indicator", "left_anti").selectExpr("batch_date", "indicator", "'extra' AS status", "n_rows")
+    extra = seen.join(trained, "indicator", "left_anti").selectExpr(
+        "batch_date", "indicator", "'extra' AS status", "n_rows"
+    )
     all_days = orders.select("batch_date").distinct().agg(F.collect_list("batch_date")).scalar()
     days_seen = seen.groupBy("indicator").agg(F.collect_list("batch_date").alias("days"))
     days_without = F.array_except(all_days, F.expr("ifnull(days, array())"))
     missing = trained.join(days_seen, "indicator", "left").select("indicator", days_without.alias("days"))
-    return extra.unionByName(missing.selectExpr("explode(days) AS batch_date", "indicator", "'missing' AS status", "0L AS n_rows"))
+    return extra.unionByName(
+        missing.selectExpr("explode(days) AS batch_date", "indicator", "'missing' AS status", "0L AS n_rows")
+    )
 
 
 def unmapped_values(rows: DataFrame) -> DataFrame:
     """The stored spellings that have no code of their own and would silently get the default."""
     known = [f"{column}={value}" for column, values in CODED_COLUMNS.items() for value in values]
     counts = value_counts(rows, list(CODED_COLUMNS))
-    return counts.where(~F.concat_ws("=", "column_name", folded("value")).isin(known)).withColumnRenamed("value", "raw_value")
+    return counts.where(~F.concat_ws("=", "column_name", folded("value")).isin(known)).withColumnRenamed(
+        "value", "raw_value"
+    )
 
 
 @dataclass(frozen=True)

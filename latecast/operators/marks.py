@@ -16,7 +16,13 @@ RETRIEVAL_MARKS = ("faithfulness", "answer_relevancy", "context_precision")
 RETRIEVAL_BAR = 0.6
 # Keywords that tie a free label to an agent. They are tried in this order, so that
 # 'Simulated prediction' is about Simulate.
-AGENT_KEYWORDS = {"simul": "Simulate", "diagnos": "Diagnose", "recommend": "Recommend", "email": "Email", "predict": "Predict"}
+AGENT_KEYWORDS = {
+    "simul": "Simulate",
+    "diagnos": "Diagnose",
+    "recommend": "Recommend",
+    "email": "Email",
+    "predict": "Predict",
+}
 # Human and automatic means are aligned up to the first difference and diverge beyond the second.
 ALIGNED_WITHIN = 1.0
 DIVERGENT_BEYOND = 1.5
@@ -31,14 +37,18 @@ def run_results(scores: DataFrame) -> DataFrame:
     """The mean automatic marks per run and agent, with 'Predict — Summary' counting for 'Predict'."""
     automatic = scores.where("sheet = 'judge'").dropna(subset=["agent", *MARKS])
     results = automatic.groupBy("run_id", F.substring_index("agent", " — ", 1).alias("agent")).agg(
-        F.count("*").alias("n_marks"), F.max("scored_at").alias("scored_at"), *[F.avg(mark).alias(mark) for mark in MARKS]
+        F.count("*").alias("n_marks"),
+        F.max("scored_at").alias("scored_at"),
+        *[F.avg(mark).alias(mark) for mark in MARKS],
     )
     return results.withColumn("mean_score", _mean_mark())
 
 
 def with_verdicts(results: DataFrame) -> DataFrame:
     """Round `mean_score` and add whether the agent `passed`."""
-    return results.withColumn("mean_score", F.round("mean_score", 6)).withColumn("passed", F.col("mean_score") >= PASS_MARK)
+    return results.withColumn("mean_score", F.round("mean_score", 6)).withColumn(
+        "passed", F.col("mean_score") >= PASS_MARK
+    )
 
 
 def latest_results(results: DataFrame) -> DataFrame:
@@ -55,16 +65,21 @@ def calibration(scores: DataFrame) -> DataFrame:
     """
     results = Sized.of(run_results(scores).where(F.col("agent").isin(*AGENT_KEYWORDS.values())))
     latest = dict(latest_results(results.rows).select("agent", "mean_score").collect())
-    named = [F.when(F.lower("agent").contains(word), agent) for word, agent in AGENT_KEYWORDS.items() if agent in latest]
+    named = [
+        F.when(F.lower("agent").contains(word), agent) for word, agent in AGENT_KEYWORDS.items() if agent in latest
+    ]
     summaries = scores.where("sheet = 'summary'").dropna(subset=MARKS)
     matched = summaries.withColumn("matched_agent", F.coalesce(*named, F.lit(None).cast("string")))
-    same_run = results.narrowed(lambda all_: all_.selectExpr("run_id", "agent AS matched_agent", "mean_score AS run_mean"))
+    same_run = results.narrowed(
+        lambda all_: all_.selectExpr("run_id", "agent AS matched_agent", "mean_score AS run_mean")
+    )
     latest_mean = mapped(F.col("matched_agent"), {agent: latest.get(agent) for agent in AGENT_KEYWORDS.values()})
+    source = F.when(F.isnull("matched_agent"), "snapshot").when(F.isnull("run_mean"), "latest").otherwise("run")
     compared = lookup_join(matched, same_run, ["run_id", "matched_agent"]).select(
         "score_id",
         "run_id",
         "matched_agent",
-        F.expr("CASE WHEN matched_agent IS NULL THEN 'snapshot' WHEN run_mean IS NULL THEN 'latest' ELSE 'run' END AS llm_source"),
+        source.alias("llm_source"),
         F.coalesce("run_mean", latest_mean, _mean_mark("llm_snapshot.")).alias("llm_mean"),
         _mean_mark().alias("human_mean"),
         ((F.least(*MARKS) >= 1) & (F.greatest(*MARKS) <= 5)).alias("in_range"),
@@ -76,7 +91,11 @@ def calibration(scores: DataFrame) -> DataFrame:
 def unscored_summaries(scores: DataFrame) -> DataFrame:
     """The human summaries that still lack a mark. Entirely blank sheet rows are not listed."""
     started = ~is_blank("agent") | F.coalesce(*MARKS).isNotNull()
-    return scores.where("sheet = 'summary'").where(started & _mean_mark().isNull()).select("score_id", "run_id", "agent", *MARKS)
+    return (
+        scores.where("sheet = 'summary'")
+        .where(started & _mean_mark().isNull())
+        .select("score_id", "run_id", "agent", *MARKS)
+    )
 
 
 def reconciliation(scores: DataFrame) -> DataFrame:
@@ -88,7 +107,9 @@ def reconciliation(scores: DataFrame) -> DataFrame:
                    min_by({mark}, score_id) FILTER (WHERE sheet = 'summary') AS summary_value)"""
         for mark in MARKS
     )
-    groups = human.groupBy("run_id", "agent").agg(F.expr("any(sheet = 'detail') AS detailed"), F.expr(f"array({marks}) AS marks"))
+    groups = human.groupBy("run_id", "agent").agg(
+        F.expr("any(sheet = 'detail') AS detailed"), F.expr(f"array({marks}) AS marks")
+    )
     gap = F.expr("round(abs(detail_mean - summary_value), 6)")
     status = F.when(gap.isNull(), "missing").when(gap >= MISMATCH_FROM, "mismatch").otherwise("ok")
     return groups.where("detailed").select("run_id", "agent", F.inline("marks")).withColumn("status", status)
@@ -96,7 +117,11 @@ def reconciliation(scores: DataFrame) -> DataFrame:
 
 def retrieval_quality(scores: DataFrame) -> DataFrame:
     """Per run, the mean retrieval marks over its topics and whether all reach the acceptance bar."""
-    topics = scores.where("sheet = 'judge'").selectExpr("run_id", "explode(topic_scores) AS topic").where("topic IS NOT NULL")
+    topics = (
+        scores.where("sheet = 'judge'")
+        .selectExpr("run_id", "explode(topic_scores) AS topic")
+        .where("topic IS NOT NULL")
+    )
     means = [F.round(F.avg(finite(F.col(f"topic.{mark}"))), 9).alias(mark) for mark in RETRIEVAL_MARKS]
     passed = " AND ".join(f"{mark} >= {RETRIEVAL_BAR}D" for mark in RETRIEVAL_MARKS)
     runs = topics.groupBy("run_id").agg(F.count("*").alias("n_topics"), *means)

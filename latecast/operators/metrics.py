@@ -52,7 +52,10 @@ def confusion_metrics(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     counts = rows.groupBy(*groups).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count_if(actual = 1) AS n_delayed"),
-        *[F.expr(f"count_if(actual = {actual} AND predicted = {said}) AS {name}") for name, (actual, said) in cells.items()],
+        *[
+            F.expr(f"count_if(actual = {actual} AND predicted = {said}) AS {name}")
+            for name, (actual, said) in cells.items()
+        ],
     )
     per_class = {
         "accuracy": _share("tp + tn", "n_rows"),
@@ -88,7 +91,9 @@ def confusion_matrix(rows: DataFrame, groups: Sequence[str], classes: int) -> Da
 def class_report(rows: DataFrame, groups: Sequence[str], class_names: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and support of each class that occurs, and their macro and weighted means."""
     cells = rows.groupBy(*groups, "actual", "predicted").agg(F.count("*").alias("n"))
-    roles = "stack(2, actual, n, 0L, if(actual = predicted, n, 0L), predicted, 0L, n, 0L) AS (code, support, said, hits)"
+    roles = (
+        "stack(2, actual, n, 0L, if(actual = predicted, n, 0L), predicted, 0L, n, 0L) AS (code, support, said, hits)"
+    )
     classes = cells.selectExpr(*groups, roles).groupBy(*groups, "code").agg(
         _share("sum(hits)", "sum(said)").alias("precision_score"),
         _share("sum(hits)", "sum(support)").alias("recall_score"),
@@ -96,7 +101,9 @@ def class_report(rows: DataFrame, groups: Sequence[str], class_names: Sequence[s
         F.sum("support").alias("support"),
     )
     named = classes.withColumn("name", mapped(F.col("code"), dict(enumerate(class_names))))
-    lines = named.selectExpr("*", "stack(3, name, 1L, 'macro avg', 1L, 'weighted avg', support) AS (class_name, weight)")
+    lines = named.selectExpr(
+        "*", "stack(3, name, 1L, 'macro avg', 1L, 'weighted avg', support) AS (class_name, weight)"
+    )
     means = [F.expr(f"sum({score} * weight) / sum(weight) AS {score}") for score in CLASS_SCORES]
     return lines.groupBy(*groups, "class_name").agg(*means, F.sum("support").alias("support"))
 
@@ -107,7 +114,11 @@ def multiclass_metrics(rows: DataFrame, groups: Sequence[str], class_names: Sequ
         class_report(rows, groups, class_names)
         .where("class_name = 'weighted avg'")
         .selectExpr(
-            *groups, "support AS n_rows", "recall_score AS accuracy", "precision_score AS weighted_precision", "f1_score AS weighted_f1"
+            *groups,
+            "support AS n_rows",
+            "recall_score AS accuracy",
+            "precision_score AS weighted_precision",
+            "f1_score AS weighted_f1",
         )
     )
 

@@ -80,7 +80,10 @@ def _search_in_tiles(probes: DataFrame, passages: DataFrame, k: int) -> DataFram
     blocks = asking.groupBy("cell").agg(F.expr(f"ceil(count(*) / {side}) AS blocks"))
     grid = Sized.of(passages.groupBy("cell").agg(F.expr(f"ceil(count(*) / {side}) AS shards")).join(blocks, "cell"))
     asking = lookup_join(asking, grid, ["cell"], "inner").selectExpr(
-        "*", "array(cell) AS cells", "pmod(xxhash64(query_id), blocks) AS block", "explode(sequence(0, shards - 1)) AS shard"
+        "*",
+        "array(cell) AS cells",
+        "pmod(xxhash64(query_id), blocks) AS block",
+        "explode(sequence(0, shards - 1)) AS shard",
     )
     offered = lookup_join(passages, grid, ["cell"], "inner").selectExpr(
         "*", "explode(sequence(0, blocks - 1)) AS block", "pmod(xxhash64(passage_id), shards) AS shard"

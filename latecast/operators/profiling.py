@@ -85,7 +85,9 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def box_plots(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column with values: the quartiles, the outermost values within the fences, and how many lie beyond."""
-    values = lookup_join(long_values(rows, columns), quartiles(rows, columns).withColumns(exact_fences()), ["column_name"])
+    values = lookup_join(
+        long_values(rows, columns), quartiles(rows, columns).withColumns(exact_fences()), ["column_name"]
+    )
     value = F.col("value")
     within = value.between(F.col("lower_bound"), F.col("upper_bound"))
     return values.groupBy("column_name", *QUARTILES).agg(
@@ -116,7 +118,9 @@ def distinct_ids_roughly(orders: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), F.hll_sketch_agg("delivery_id", 16).alias("ids")
     )
     overall = sketches.selectExpr("'all' AS batch", "zeroifnull(sum(n_rows)) AS n_rows", "hll_union_agg(ids) AS ids")
-    return sketches.unionByName(overall).selectExpr("batch", "n_rows", "least(hll_sketch_estimate(ids), n_rows) AS distinct_ids")
+    return sketches.unionByName(overall).selectExpr(
+        "batch", "n_rows", "least(hll_sketch_estimate(ids), n_rows) AS distinct_ids"
+    )
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:

@@ -64,7 +64,9 @@ def running_totals(rows: DataFrame | Sized, groups: Sequence[str], order: Order,
     return placed.withColumns(running).select(*columns)
 
 
-def carry_forward(rows: DataFrame, keys: Sequence[str], step: str, values: Sequence[str], span: int = 8192) -> DataFrame:
+def carry_forward(
+    rows: DataFrame, keys: Sequence[str], step: str, values: Sequence[str], span: int = 8192
+) -> DataFrame:
     """For each value add `earlier_<value>`: its last non-null value at a lower `step` of the same key.
 
     `step` is a whole number that is unique within a key. A key's rows are handled in blocks of
@@ -107,7 +109,11 @@ def _sorted_slices(rows: DataFrame, groups: Sequence[str], order: Order) -> Data
     """
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     ordered = tagged.repartitionByRange(*groups, *order, "_origin").sortWithinPartitions(*groups, *order)
-    places = {"_group": _group_key(groups), "_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    places = {
+        "_group": _group_key(groups),
+        "_slice": F.spark_partition_id(),
+        "_serial": F.monotonically_increasing_id(),
+    }
     return materialize(ordered.withColumns(places).drop("_origin"))
 
 

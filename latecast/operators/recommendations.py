@@ -28,7 +28,12 @@ def digest(replies: DataFrame, enough: int = 3) -> DataFrame:
     """Per reply and horizon, the actions in list order and whether there are enough of them."""
     horizons = fan_out({"category": horizon, "actions": _actions_for(horizon)["action"]} for horizon in HORIZONS)
     return replies.select("output_id", "narrative", horizons).selectExpr(
-        "output_id", "category", "actions", "size(actions) AS action_count", f"size(actions) >= {enough} AS enough", "narrative"
+        "output_id",
+        "category",
+        "actions",
+        "size(actions) AS action_count",
+        f"size(actions) >= {enough} AS enough",
+        "narrative",
     )
 
 
@@ -36,7 +41,9 @@ def as_markdown(replies: DataFrame) -> DataFrame:
     """Each reply as a `markdown` page that shows every action with its data and its policy quote."""
 
     def bullet(action: Column) -> Column:
-        template = "- **{action}** [{dimension}]: {action_desc}\n  - Evidence: {supporting_data}\n  - Policy: {sla_reference}"
+        template = (
+            "- **{action}** [{dimension}]: {action_desc}\n  - Evidence: {supporting_data}\n  - Policy: {sla_reference}"
+        )
         return render(template, **{field: action[field] for field in TOOLS["recommend"].required})
 
     blocks = [F.lit("### Recommended actions"), F.nullif("narrative", F.lit(""))]
@@ -48,7 +55,9 @@ def as_markdown(replies: DataFrame) -> DataFrame:
 
 def topic_sample(replies: DataFrame, per_horizon: int = 2) -> DataFrame:
     """The first complete, quoted actions of each reply and horizon, each phrased as a search query."""
-    quoted = F.filter("records", lambda action: TOOLS["recommend"].is_valid(action) & ~is_blank(action["sla_reference"]))
+    quoted = F.filter(
+        "records", lambda action: TOOLS["recommend"].is_valid(action) & ~is_blank(action["sla_reference"])
+    )
 
     def first_of(horizon: str) -> Column:
         return F.slice(F.filter("quoted", lambda action: action["category"] == horizon), 1, per_horizon)
@@ -56,7 +65,9 @@ def topic_sample(replies: DataFrame, per_horizon: int = 2) -> DataFrame:
     topics = replies.withColumn("quoted", quoted).select("output_id", F.inline(F.concat(*map(first_of, HORIZONS))))
     dimension = trimmed(F.translate(F.substring_index("dimension", " + ", 1), "_", " "))
     query = render("{primary_dimension}: {supporting_data}").alias("retrieval_query")
-    return topics.withColumn("primary_dimension", dimension).select("output_id", "position", "category", "primary_dimension", query)
+    return topics.withColumn("primary_dimension", dimension).select(
+        "output_id", "position", "category", "primary_dimension", query
+    )
 
 
 def grounding(outputs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -76,16 +87,21 @@ def grounding(outputs: DataFrame, documents: DataFrame) -> DataFrame:
 
     def traced(entry: Column) -> Column:
         without_clause = F.regexp_replace(entry["quote"], rf"\Asla[{SPACE_CHARS}]+[0-9.]+", "")
-        return record({"position": entry["position"], "grounded": _shares_run(entry["quote"], 4) | _shares_run(without_clause, 3)})
+        return record(
+            {"position": entry["position"], "grounded": _shares_run(entry["quote"], 4) | _shares_run(without_clause, 3)}
+        )
 
-    verdicts = lookup_join(quoting, sources, ["doc_id"]).select("output_id", "doc_id", F.inline(F.transform("quotes", traced)))
+    verdicts = lookup_join(quoting, sources, ["doc_id"]).select(
+        "output_id", "doc_id", F.inline(F.transform("quotes", traced))
+    )
     return verdicts.selectExpr("output_id", "position", "doc_id", "ifnull(grounded, false) AS grounded")
 
 
 def _actions_for(horizon: str) -> Column:
     """The records with an action whose category is this horizon, also when written like 'Quick Win'."""
     return F.filter(
-        "records", lambda action: action["action"].isNotNull() & (F.translate(F.lower(action["category"]), " ", "-") == horizon)
+        "records",
+        lambda action: action["action"].isNotNull() & (F.translate(F.lower(action["category"]), " ", "-") == horizon),
     )
 
 

@@ -10,7 +10,16 @@ from latecast.functions.delivery import RISK_LEVELS, mapped
 from latecast.functions.json_text import embedded_object, json_entries
 from latecast.functions.numbers import whole_id
 from latecast.functions.shapes import computed_once, fan_out
-from latecast.functions.text import contains_any, folded, is_blank, or_empty, render, shortened, trimmed, without_heading
+from latecast.functions.text import (
+    contains_any,
+    folded,
+    is_blank,
+    or_empty,
+    render,
+    shortened,
+    trimmed,
+    without_heading,
+)
 from latecast.operators.joins import lookup_join
 from latecast.operators.ranking import first_per_key
 
@@ -69,7 +78,9 @@ TOOLS = {
         rule=lambda record: F.length(record["llm_insights"]) >= MIN_INSIGHT_LENGTH,
     ),
     "diagnose": RecordSpec("high_risk_patterns", ("pattern_type", "pattern_description", "risk_level", *NUMBER_FIELDS)),
-    "simulate": RecordSpec("simulations", ("delivery_id", "original_severity", "simulated_severity"), ("simulate_delay_reason",)),
+    "simulate": RecordSpec(
+        "simulations", ("delivery_id", "original_severity", "simulated_severity"), ("simulate_delay_reason",)
+    ),
     "recommend": RecordSpec(
         "recommended_actions",
         ("action", "action_desc", "category", "dimension", "supporting_data", "sla_reference"),
@@ -79,10 +90,14 @@ TOOLS = {
 }
 
 CONTENT_CHECKS = {
-    "no_feature": ContentCheck("predict", ("llm_insights",), lambda text: ~contains_any(F.translate(text, "_", " "), FEATURE_PHRASES)),
+    "no_feature": ContentCheck(
+        "predict", ("llm_insights",), lambda text: ~contains_any(F.translate(text, "_", " "), FEATURE_PHRASES)
+    ),
     "bad_risk_level": ContentCheck("diagnose", ("risk_level",), lambda level: ~level.isin(*RISK_LEVELS)),
     "unchanged_severity": ContentCheck(
-        "simulate", ("original_severity", "simulated_severity"), lambda old, new: (old == new) | (old == "") | (new == "")
+        "simulate",
+        ("original_severity", "simulated_severity"),
+        lambda old, new: (old == new) | (old == "") | (new == ""),
     ),
     "blank_reference": ContentCheck("recommend", ("sla_reference",), is_blank),
     "short_email": ContentCheck("email", ("email_content",), lambda text: F.length(text) < MIN_EMAIL_LENGTH),
@@ -106,12 +121,17 @@ def parse_replies(outputs: DataFrame, tools: Sequence[str] = tuple(TOOLS)) -> Da
     record_list = f"array<struct<{', '.join(f'{field}: string' for field in fields)}>>"
     listed = F.try_element_at("_object", mapped(F.col("tool"), {tool: TOOLS[tool].list_name for tool in tools}))
     chosen = outputs.where(F.col("tool").isin(*tools))
+    status = F.when(or_empty("payload") == "", "empty").when(F.size("_object") > 0, "parsed").otherwise("unparseable")
     parts = {
-        "status": F.expr("CASE WHEN ifnull(payload, '') = '' THEN 'empty' WHEN size(_object) > 0 THEN 'parsed' ELSE 'unparseable' END"),
+        "status": status,
         "summary": F.expr("try_cast(try_element_at(_object, 'summary') AS string)"),
         "records": F.ifnull(F.try_variant_get(listed, "$", record_list), F.array()),
     }
-    return chosen.withColumn("_object", computed_once(embedded_object(F.col("payload")))).withColumns(parts).drop("_object", "payload")
+    return (
+        chosen.withColumn("_object", computed_once(embedded_object(F.col("payload"))))
+        .withColumns(parts)
+        .drop("_object", "payload")
+    )
 
 
 def records_of(replies: DataFrame, tool: str) -> DataFrame:
@@ -124,7 +144,9 @@ def valid_records(replies: DataFrame, tool: str) -> DataFrame:
     """The valid records of a tool as a typed table."""
     spec, record = TOOLS[tool], F.col("record")
     fields = [
-        (record[name].try_cast("double").try_cast(NUMBER_FIELDS[name]) if name in NUMBER_FIELDS else record[name]).alias(name)
+        (
+            record[name].try_cast("double").try_cast(NUMBER_FIELDS[name]) if name in NUMBER_FIELDS else record[name]
+        ).alias(name)
         for name in spec.required + spec.optional
     ]
     valid = records_of(replies, tool).where(spec.is_valid(record))
@@ -133,8 +155,12 @@ def valid_records(replies: DataFrame, tool: str) -> DataFrame:
 
 def validation_counts(replies: DataFrame) -> DataFrame:
     """Per parsed reply, how many records it has and how many of them are kept and dropped."""
-    kept = F.coalesce(*[F.when(F.col("tool") == tool, F.size(F.filter("records", spec.is_valid))) for tool, spec in TOOLS.items()])
-    counted = replies.select("output_id", "tool", "status", F.size("records").alias("total_records"), kept.alias("kept_records"))
+    kept = F.coalesce(
+        *[F.when(F.col("tool") == tool, F.size(F.filter("records", spec.is_valid))) for tool, spec in TOOLS.items()]
+    )
+    counted = replies.select(
+        "output_id", "tool", "status", F.size("records").alias("total_records"), kept.alias("kept_records")
+    )
     return counted.withColumn("dropped_records", F.expr("total_records - kept_records"))
 
 
@@ -153,7 +179,9 @@ def content_checks(replies: DataFrame) -> DataFrame:
     """Per parsed reply and check of its tool, the records that could be checked and those that fail."""
 
     def counts(name: str, check: ContentCheck) -> dict[str, object]:
-        checked = F.when(F.col("tool") == check.tool, F.filter("records", lambda record: _has_fields(record, check.fields)))
+        checked = F.when(
+            F.col("tool") == check.tool, F.filter("records", lambda record: _has_fields(record, check.fields))
+        )
         bad = F.filter(checked, lambda record: check.fails(*[F.lower(record[field]) for field in check.fields]))
         return {"check_name": name, "n_records": F.array_size(checked), "n_bad": F.array_size(bad)}
 
@@ -165,14 +193,18 @@ def with_insights(delayed: DataFrame, outputs: DataFrame) -> DataFrame:
     """Give each order its latest note as `llm_insights`, '' if none, and that note's `output_id`."""
     notes = _latest_notes(valid_records(parse_replies(outputs, ["predict"]), "predict"), ["delivery_id"])
     orders = delayed.drop("llm_insights", "output_id")
-    return lookup_join(orders, notes.select("delivery_id", "llm_insights", "output_id"), ["delivery_id"]).fillna({"llm_insights": ""})
+    return lookup_join(orders, notes.select("delivery_id", "llm_insights", "output_id"), ["delivery_id"]).fillna(
+        {"llm_insights": ""}
+    )
 
 
 def with_reasons(relabelled: DataFrame, outputs: DataFrame) -> DataFrame:
     """Give each what-if row the latest explanation written for its scenario and order, '' if none."""
     keys, reason = ["scenario_id", "delivery_id"], "simulate_delay_reason"
     reasons = valid_records(parse_replies(outputs, ["simulate"]), "simulate").where(F.col(reason) != "")
-    return lookup_join(relabelled.drop(reason), _latest_notes(reasons, keys).select(*keys, reason), keys).fillna({reason: ""})
+    return lookup_join(relabelled.drop(reason), _latest_notes(reasons, keys).select(*keys, reason), keys).fillna(
+        {reason: ""}
+    )
 
 
 def scenario_narratives(outputs: DataFrame) -> DataFrame:
@@ -193,7 +225,9 @@ def call_briefs(outputs: DataFrame, value_length: int = 80, brief_length: int =
     listing = F.concat(F.lit("("), F.array_join(F.transform(json_entries(arguments), pair), ", "), F.lit(")"))
     calls = outputs.withColumn("fingerprint", F.sha2(render("{tool}|{request}", request=folded(arguments)), 256))
     repeats = calls.groupBy("fingerprint").agg(F.count("*").alias("same_calls"))
-    briefs = calls.withColumn("brief", F.ifnull(listing, arguments)).withColumn("brief", shortened(F.col("brief"), brief_length))
+    briefs = calls.withColumn("brief", F.ifnull(listing, arguments)).withColumn(
+        "brief", shortened(F.col("brief"), brief_length)
+    )
     return lookup_join(briefs.select("output_id", "brief", "fingerprint"), repeats, ["fingerprint"])
 
 

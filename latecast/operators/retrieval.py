@@ -46,7 +46,10 @@ def blended_candidates(queries: DataFrame, passages: DataFrame, dimensions: int
     pairs = lookup_join(nearest.rows, texts, ["passage_id"]).join(questions, "query_id")
 
     shared_words = F.size(F.array_intersect("query_words", word_set("text")))
-    parts = {"similarity": F.greatest("cosine", F.lit(0.0)), "overlap": shared_words / F.greatest(F.size("query_words"), F.lit(1))}
+    parts = {
+        "similarity": F.greatest("cosine", F.lit(0.0)),
+        "overlap": shared_words / F.greatest(F.size("query_words"), F.lit(1)),
+    }
     blend = SIMILARITY_WEIGHT * F.col("similarity") + OVERLAP_WEIGHT * F.col("overlap")
     scored = pairs.withColumns(parts).withColumn("hybrid_score", blend).drop("query_words")
     return top_k(scored, ["query_id"], [F.desc("hybrid_score"), F.desc("cosine"), "passage_id"], BLENDED)
@@ -62,7 +65,9 @@ def reranked(candidates: DataFrame, score: Column | None = None) -> DataFrame:
 def context_blocks(queries: DataFrame, chosen: DataFrame) -> DataFrame:
     """Per query, the ids of its chosen passages and their texts as one numbered block."""
     section = render(SECTION_HEADING + "{position}\n{text}").alias("section")
-    listed = chosen.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("position", "passage_id", section))).alias("found"))
+    listed = chosen.groupBy("query_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", "passage_id", section))).alias("found")
+    )
     block = F.concat_ws("\n\n", F.lit(CONTEXT_HEADER), F.col("found.section"), F.lit(CONTEXT_FOOTER))
     return (
         queries.select("query_id")
@@ -89,7 +94,9 @@ def condensed_queries(reports: DataFrame) -> DataFrame:
     """Per evidence report, the number of telling lines before its context block, and its search query."""
     lines = F.split(F.substring_index(or_empty("payload"), CONTEXT_START, 1), "\n")
     telling = reports.select("output_id", F.transform(F.filter(lines, is_telling), trimmed).alias("lines"))
-    return telling.select("output_id", F.size("lines").alias("telling_lines"), search_query(F.col("lines")).alias("query_text"))
+    return telling.select(
+        "output_id", F.size("lines").alias("telling_lines"), search_query(F.col("lines")).alias("query_text")
+    )
 
 
 def retrieved_sections(reports: DataFrame) -> DataFrame:

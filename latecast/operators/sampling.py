@@ -63,7 +63,9 @@ def deal(
     )
 
 
-def split_stratified(rows: DataFrame, stratum: str, test_share: float = 0.2, folds: int = 3, seed: int = SEED) -> DataFrame:
+def split_stratified(
+    rows: DataFrame, stratum: str, test_share: float = 0.2, folds: int = 3, seed: int = SEED
+) -> DataFrame:
     """Add `dataset` and `fold` to rows with distinct delivery ids.
 
     Exactly `test_share` of each stratum, to the nearest row, is 'test' and has no fold. The rest is
@@ -94,7 +96,9 @@ def draw_batches(deliveries: DataFrame, class_sizes: Mapping[str, int], seeds: S
         raise UnusableInput(f"no deliveries to draw for delayed = {', '.join(absent)}")
 
     batches = fan_out({"batch_no": number, "seed": seed} for number, seed in enumerate(seeds, 1))
-    slots = [spark.range(size).select("id", F.lit(label).alias("delayed"), batches) for label, size in class_sizes.items()]
+    slots = [
+        spark.range(size).select("id", F.lit(label).alias("delayed"), batches) for label, size in class_sizes.items()
+    ]
     draws = reduce(DataFrame.unionByName, slots).select(
         "batch_no",
         "delayed",

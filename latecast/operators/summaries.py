@@ -30,7 +30,14 @@ COUNTS = ("total_deliveries", "delayed_count", "on_time_count", "delay_rate", *S
 MEAN_DECIMALS = {"distance_km": 2, "package_weight_kg": 2, "schedule_risk": 4}
 MEANS = tuple(f"avg_{name}" for name in MEAN_DECIMALS)
 PAIR_MEANS = ("avg_distance_km", "avg_schedule_risk")
-PATTERN_COLUMNS = ("pattern_type", "pattern_description", "total_deliveries", "delayed_count", "delay_rate", "risk_level")
+PATTERN_COLUMNS = (
+    "pattern_type",
+    "pattern_description",
+    "total_deliveries",
+    "delayed_count",
+    "delay_rate",
+    "risk_level",
+)
 
 # The headline figures by id: the column of the cells that holds each, its name and its meaning.
 HEADLINES = {
@@ -65,8 +72,14 @@ def summary_cells(predictions: DataFrame, summaries: Iterable[str] = tuple(SUMMA
     paired = [name for name in needed if any(name in pair for pair in PAIRS.values())]
     grains = [grain for grain in (paired, [name for name in needed if name not in paired]) if grain] or [[]]
 
-    sums = {"total_deliveries": "count(*)", "delayed_count": "count_if(outcome = 1)", "on_time_count": "count_if(outcome = 0)"}
-    sums |= {f"severity_{name}_count": f"count_if(predict_severity = {code})" for name, code in DELAY_SEVERITIES.items()}
+    sums = {
+        "total_deliveries": "count(*)",
+        "delayed_count": "count_if(outcome = 1)",
+        "on_time_count": "count_if(outcome = 0)",
+    }
+    sums |= {
+        f"severity_{name}_count": f"count_if(predict_severity = {code})" for name, code in DELAY_SEVERITIES.items()
+    }
     sums |= {f"{kind}_{name}": f"{kind}({name})" for name in MEAN_DECIMALS for kind in ("sum", "count")}
     derived = {
         "outcome": outcome(predictions),
@@ -127,7 +140,9 @@ def risky_patterns(cells: DataFrame) -> DataFrame:
 def ranked_patterns(cells: DataFrame) -> DataFrame:
     """The risky patterns of each epoch, numbered from the highest delay rate down."""
     order = [F.desc("delay_rate"), "pattern_type", "value_a", F.asc_nulls_last("value_b")]
-    return number_rows(risky_patterns(cells), ["epoch"], order).selectExpr("epoch", "int(position) AS risk_rank", *PATTERN_COLUMNS)
+    return number_rows(risky_patterns(cells), ["epoch"], order).selectExpr(
+        "epoch", "int(position) AS risk_rank", *PATTERN_COLUMNS
+    )
 
 
 def summary_tables(cells: DataFrame, epoch: str) -> dict[str, DataFrame]:

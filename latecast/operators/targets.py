@@ -59,7 +59,9 @@ def _median_delays(rows: DataFrame) -> tuple[Sized, float | None]:
     counts = scoped.groupBy(*groups, "hours").agg(F.count("*").alias("n"))
     medians = Sized.of(quantiles_of_counts(counts, groups, "hours", MEDIAN))
     overall = medians.rows.where("overall").first()
-    by_group = medians.narrowed(lambda all_: all_.where("NOT overall").selectExpr(*REPAIR_GROUP, "median AS _group_median"))
+    by_group = medians.narrowed(
+        lambda all_: all_.where("NOT overall").selectExpr(*REPAIR_GROUP, "median AS _group_median")
+    )
     return by_group, overall and overall["median"]
 
 
@@ -78,7 +80,9 @@ def label_consistency(deliveries: DataFrame, examples: int = 10) -> DataFrame:
     label = F.get(F.array(F.lit("no"), F.lit("yes")), delayed_flag())
     cases = with_hours(deliveries).select("delivery_id", computed_once(F.concat(timing, label)).alias("case_name"))
 
-    totals = cases.selectExpr("count(*) AS total", *[f"count_if(case_name = '{name}') AS {name}" for name in CONSISTENCY_CASES])
+    totals = cases.selectExpr(
+        "count(*) AS total", *[f"count_if(case_name = '{name}') AS {name}" for name in CONSISTENCY_CASES]
+    )
     counts = totals.select(
         fan_out(
             {"case_name": name, "consistent": agrees, "n_rows": F.col(name), "pct": percent(F.col(name), "total")}

@@ -106,7 +106,9 @@ class OnnxPairScorer:
     window: int = 512
 
     @classmethod
-    def distribute(cls, spark: SparkSession, model_path: str, tokenizer_path: str, window: int = 512) -> "OnnxPairScorer":
+    def distribute(
+        cls, spark: SparkSession, model_path: str, tokenizer_path: str, window: int = 512
+    ) -> "OnnxPairScorer":
         """Have Spark copy both files to every executor."""
         for path in (model_path, tokenizer_path):
             spark.sparkContext.addFile(path)
@@ -131,7 +133,9 @@ class OnnxPairScorer:
         length = max(len(window) for window in windows)
         fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
         inputs = {
-            wanted.name: np.array([getattr(window, fields[wanted.name]) + [0] * (length - len(window)) for window in windows], np.int64)
+            wanted.name: np.array(
+                [getattr(window, fields[wanted.name]) + [0] * (length - len(window)) for window in windows], np.int64
+            )
             for wanted in model.get_inputs()
         }
         scores = model.run(None, inputs)[0].reshape(len(windows), -1)[:, -1]

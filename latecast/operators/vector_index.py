@@ -36,7 +36,9 @@ class VectorIndex:
     store: TableStore
 
     @classmethod
-    def build(cls, store: TableStore, passages: DataFrame, k: int, recall: float = 0.98, dimensions: int = DIMENSIONS) -> "VectorIndex":
+    def build(
+        cls, store: TableStore, passages: DataFrame, k: int, recall: float = 0.98, dimensions: int = DIMENSIONS
+    ) -> "VectorIndex":
         """Index all usable passages, and measure how many cells hold `recall` of a query's best `k`.
 
         Well clustered vectors thus get a narrow search, and scattered ones as wide a one as they need.
@@ -52,7 +54,9 @@ class VectorIndex:
         width = _search_width(vectors, centres, _trial_queries(sample), k, recall) if n_cells > 1 else 1
         sizes = dict(vectors.groupBy("cell").count().collect())
         cells = [(cell, centre.tolist(), sizes.get(cell, 0), width) for cell, centre in enumerate(centres)]
-        store.write(CELLS, small_table(store.spark, cells, "cell int, centre array<double>, size bigint, search_width int"))
+        store.write(
+            CELLS, small_table(store.spark, cells, "cell int, centre array<double>, size bigint, search_width int")
+        )
         return cls(store)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
@@ -65,7 +69,9 @@ class VectorIndex:
             for batch in filter(len, batches):
                 nearest = _cells_by_nearness(unit_vectors(batch["embedding"]), centres)
                 enough = np.maximum((sizes[nearest].cumsum(axis=1) < k).sum(axis=1) + 1, width)
-                yield batch.append_column("cells", pa.array([row[:n] for row, n in zip(nearest, enough)], pa.list_(pa.int32())))
+                yield batch.append_column(
+                    "cells", pa.array([row[:n] for row, n in zip(nearest, enough)], pa.list_(pa.int32()))
+                )
 
         usable = with_usable_vectors(queries, centres.shape[1]).select("query_id", "embedding")
         probes = Sized.of(usable.mapInArrow(choose_cells, f"{usable.schema.toDDL()}, cells array<int>"))

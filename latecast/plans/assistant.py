@@ -10,10 +10,14 @@ from latecast.sources.tables import read_table
 
 def tool_output_validation(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Store the valid records of the replies as a typed table per tool; returns what each kept and dropped."""
-    parsed = materialize(replies.parse_replies(read_table(spark, data_dir, "tool_outputs")).drop("arguments", "summary"))
+    parsed = materialize(
+        replies.parse_replies(read_table(spark, data_dir, "tool_outputs")).drop("arguments", "summary")
+    )
     counts = replies.validation_counts(parsed)
     tables = {f"{tool}_records": replies.valid_records(parsed, tool) for tool in replies.TOOLS}
-    TableStore(spark, store_dir).write_all({**tables, "reply_problems": counts.where("status = 'unparseable' OR dropped_records > 0")})
+    TableStore(spark, store_dir).write_all(
+        {**tables, "reply_problems": counts.where("status = 'unparseable' OR dropped_records > 0")}
+    )
     return counts
 
 

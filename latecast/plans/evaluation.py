@@ -49,14 +49,24 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _history(spark, data_dir).selectExpr("dataset", "actual_delay_hours AS actual", "predict_delay_hours AS predicted").dropna()
+    return (
+        _history(spark, data_dir)
+        .selectExpr("dataset", "actual_delay_hours AS actual", "predict_delay_hours AS predicted")
+        .dropna()
+    )
 
 
 def _flags(spark: SparkSession, data_dir: str) -> DataFrame:
     known = _history(spark, data_dir).where("actual_delayed IN (0, 1)")
-    return known.selectExpr("dataset", "actual_delayed AS actual", "predict_delay AS predicted", "delay_probability AS score")
+    return known.selectExpr(
+        "dataset", "actual_delayed AS actual", "predict_delay AS predicted", "delay_probability AS score"
+    )
 
 
 def _severities(spark: SparkSession, data_dir: str) -> DataFrame:
     known = _history(spark, data_dir).where("actual_delay_hours IS NOT NULL AND predict_severity BETWEEN 0 AND 3")
-    return known.select("dataset", severity_of_hours(F.col("actual_delay_hours")).alias("actual"), F.col("predict_severity").alias("predicted"))
+    return known.select(
+        "dataset",
+        severity_of_hours(F.col("actual_delay_hours")).alias("actual"),
+        F.col("predict_severity").alias("predicted"),
+    )

@@ -50,11 +50,23 @@ def explore_delivery_history(spark: SparkSession, data_dir: str, store_dir: str
     def without_outliers() -> DataFrame:
         after = store.save("history_without_outliers", outliers.trim_outliers(before, ORDER_MEASURES).rows)
         correlations = correlation.correlation_matrix(targets.with_hours(after), (*HOURS, *MEASURES))
-        return together(spark, lambda: profile("after", after), lambda: store.write("correlations_after", correlations))[0]
+        return together(
+            spark, lambda: profile("after", after), lambda: store.write("correlations_after", correlations)
+        )[0]
 
     stages = reduce(DataFrame.unionByName, together(spark, with_outliers, without_outliers))
     return stages.select(
-        "stage", "column_name", "n_values", "mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value", "skewness"
+        "stage",
+        "column_name",
+        "n_values",
+        "mean_value",
+        "std_value",
+        "min_value",
+        "p25",
+        "p50",
+        "p75",
+        "max_value",
+        "skewness",
     )
 
 
@@ -77,24 +89,34 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each raw table's shape: its rows, distinct ids and complete rows, and its columns by kind."""
-    shapes = [cleaning.table_shape(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in RAW_TABLES]
+    shapes = [
+        cleaning.table_shape(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in RAW_TABLES
+    ]
     return reduce(DataFrame.unionByName, shapes)
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the raw tables' columns by their gaps, and name the cleaning strategy that each calls for."""
     profiles = [
-        cleaning.gap_profile(read_table(spark, data_dir, name)).withColumns({"table_name": F.lit(name), "strategy": policy.strategy()})
+        cleaning.gap_profile(read_table(spark, data_dir, name)).withColumns(
+            {"table_name": F.lit(name), "strategy": policy.strategy()}
+        )
         for name, policy in RAW_TABLES.items()
     ]
     position = F.row_number().over(Window.partitionBy("table_name").orderBy(F.desc("missing_count"), "column_name"))
     gaps = reduce(DataFrame.unionByName, profiles).where("missing_count > 0")
-    return gaps.select("table_name", "column_name", position.alias("position"), "kind", "missing_count", "missing_pct", "strategy")
+    return gaps.select(
+        "table_name", "column_name", position.alias("position"), "kind", "missing_count", "missing_pct", "strategy"
+    )
 
 
 def unmapped_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the labels and categories that the encodings do not know and would replace with a default."""
-    found = [encoding.unmapped_values(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in RAW_TABLES]
+    found = [
+        encoding.unmapped_values(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        for name in RAW_TABLES
+    ]
     return reduce(DataFrame.unionByName, found)
 
 
@@ -102,7 +124,10 @@ def dense_delivery_index(spark: SparkSession, data_dir: str, preview: int = 5) -
     """Give every history row a gapless index in id order, and mark the first and last rows for a preview."""
     numbered = number_many_rows(read_table(spark, data_dir, "deliveries").select("delivery_id"), [], ["delivery_id"])
     return numbered.selectExpr(
-        "position - 1 AS row_index", "delivery_id", f"position <= {preview} AS in_head", f"position > group_size - {preview} AS in_tail"
+        "position - 1 AS row_index",
+        "delivery_id",
+        f"position <= {preview} AS in_head",
+        f"position > group_size - {preview} AS in_tail",
     )
 
 
@@ -140,14 +165,18 @@ def late_delivery_correlations(
     spark: SparkSession, data_dir: str, condition: str = "slack_time < 0", columns: Sequence[str] = (*HOURS, *MEASURES)
 ) -> DataFrame:
     """Correlate the numeric columns among the deliveries that overran, or that meet another SQL condition."""
-    return correlation.varied_correlations(targets.with_hours(read_table(spark, data_dir, "deliveries")).where(condition), columns)
+    return correlation.varied_correlations(
+        targets.with_hours(read_table(spark, data_dir, "deliveries")).where(condition), columns
+    )
 
 
 def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the numeric features by correlation with the delay, each with the feature it most repeats."""
     deliveries = read_table(spark, data_dir, "deliveries")
     means, with_targets = together(
-        spark, lambda: features.GroupMeans.fit(features.with_row_features(deliveries)), lambda: targets.with_targets(deliveries)
+        spark,
+        lambda: features.GroupMeans.fit(features.with_row_features(deliveries)),
+        lambda: targets.with_targets(deliveries),
     )
     rows = means.attach(features.with_row_features(with_targets))
     return correlation.target_correlations(rows, (*ORDER_MEASURES, *features.ENGINEERED), "delay_hours")
@@ -155,5 +184,7 @@ def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def delay_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the delay rate changes along each numeric feature, by value or by equal-width bin."""
-    rows = features.with_row_features(read_table(spark, data_dir, "deliveries")).withColumn("delayed_flag", delayed_flag())
+    rows = features.with_row_features(read_table(spark, data_dir, "deliveries")).withColumn(
+        "delayed_flag", delayed_flag()
+    )
     return profiling.rate_by_level(rows, RATE_FEATURES, "delayed_flag")

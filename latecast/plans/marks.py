@@ -18,8 +18,12 @@ FIRST_LOAD_BEFORE = datetime(2025, 3, 10, tzinfo=UTC)
 
 def judge_run_report(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Average each run's automatic marks per agent, say which agents pass, and write both as JSON."""
-    report = materialize(marks.with_verdicts(marks.run_results(read_table(spark, data_dir, "eval_scores"))).drop("scored_at"))
-    verdicts = report.groupBy("run_id").agg(F.expr("count_if(passed) AS agents_passed"), F.expr("count_if(NOT passed) AS agents_failed"))
+    report = materialize(
+        marks.with_verdicts(marks.run_results(read_table(spark, data_dir, "eval_scores"))).drop("scored_at")
+    )
+    verdicts = report.groupBy("run_id").agg(
+        F.expr("count_if(passed) AS agents_passed"), F.expr("count_if(NOT passed) AS agents_failed")
+    )
     TableStore(spark, store_dir).exports("json").write_all({RUN_SCORES: report, "judge_run_verdicts": verdicts})
     return report
 
@@ -28,7 +32,10 @@ def judge_scores_upsert(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, first_load_before: datetime = FIRST_LOAD_BEFORE
 ) -> DataFrame:
     """Merge the runs into the table of each agent's latest scores, the earlier and the later in a load each."""
-    store, results = TableStore(spark, store_dir), materialize(marks.run_results(read_table(spark, data_dir, "eval_scores")))
+    store, results = (
+        TableStore(spark, store_dir),
+        materialize(marks.run_results(read_table(spark, data_dir, "eval_scores"))),
+    )
     is_early = F.col("scored_at") < first_load_before
     merge_results(store, results.where(is_early))
     return merge_results(store, results.where(~is_early))
@@ -37,7 +44,9 @@ def judge_scores_upsert(
 def judge_human_calibration(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Compare human marks with the automatic ones, flag those that diverge, and list the unscored rows."""
     store, scores = TableStore(spark, store_dir), read_table(spark, data_dir, "eval_scores")
-    store.write_all({"calibration": marks.calibration(scores), "calibration_unscored": marks.unscored_summaries(scores)})
+    store.write_all(
+        {"calibration": marks.calibration(scores), "calibration_unscored": marks.unscored_summaries(scores)}
+    )
     return store.read("calibration")
 
 
@@ -59,5 +68,9 @@ def merge_results(store: TableStore, results: DataFrame) -> DataFrame:
     candidates = marks.latest_results(results)
     if store.exists(LATEST_SCORES):
         candidates = marks.latest_results(candidates.unionByName(store.read(LATEST_SCORES)))
-    together(store.spark, lambda: store.upsert(RUN_SCORES, results, ["run_id", "agent"]), lambda: store.write(LATEST_SCORES, candidates))
+    together(
+        store.spark,
+        lambda: store.upsert(RUN_SCORES, results, ["run_id", "agent"]),
+        lambda: store.write(LATEST_SCORES, candidates),
+    )
     return store.read(LATEST_SCORES)

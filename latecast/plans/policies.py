@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from latecast.operators import retrieval
 from latecast.operators.chunking import chunk_documents, latest_snapshots
 from latecast.operators.neighbours import nearest_exact
-from latecast.operators.text_models import Embedder, HashedWords, PairScorer, dimensions_of, embedding_of, pair_score, phrase_coverage
+from latecast.operators.text_models import (
+    Embedder,
+    HashedWords,
+    PairScorer,
+    dimensions_of,
+    embedding_of,
+    pair_score,
+    phrase_coverage,
+)
 from latecast.operators.vector_index import VectorIndex
 from latecast.sources.policy_index import PolicyIndex
 from latecast.sources.store import TableStore
@@ -35,7 +43,9 @@ def policy_index_refresh(
     return index.refresh(snapshots)
 
 
-def embed_policy_chunks(spark: SparkSession, data_dir: str, store_dir: str | None = None, embedder: Embedder | None = None) -> DataFrame:
+def embed_policy_chunks(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, embedder: Embedder | None = None
+) -> DataFrame:
     """Store every policy chunk with a vector from `embedder`, by default a hash of its words.
 
     Run again on the same store, it embeds only the documents that changed.
@@ -45,12 +55,18 @@ def embed_policy_chunks(spark: SparkSession, data_dir: str, store_dir: str | Non
     return index.chunks()
 
 
-def policy_chunk_retrieval(spark: SparkSession, data_dir: str, store_dir: str | None = None, embedder: Embedder | None = None) -> DataFrame:
+def policy_chunk_retrieval(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, embedder: Embedder | None = None
+) -> DataFrame:
     """Answer each question from the policy documents themselves: chunk, embed, search, keep the best eight."""
     embedder = embedder or HashedWords()
     chunks = embed_policy_chunks(spark, data_dir, store_dir, embedder)
-    passages = chunks.withColumnRenamed("chunk_text", "text").withColumn("passage_id", F.xxhash64("doc_id", "chunk_idx"))
-    questions = read_table(spark, data_dir, "policy_queries").withColumn("embedding", embedding_of(retrieval.question(), embedder))
+    passages = chunks.withColumnRenamed("chunk_text", "text").withColumn(
+        "passage_id", F.xxhash64("doc_id", "chunk_idx")
+    )
+    questions = read_table(spark, data_dir, "policy_queries").withColumn(
+        "embedding", embedding_of(retrieval.question(), embedder)
+    )
     best = retrieval.reranked(retrieval.blended_candidates(questions, passages, dimensions_of(embedder)))
     return best.select("query_id", "position", "doc_id", "chunk_idx", "breadcrumb", "hybrid_score")
 
@@ -63,7 +79,9 @@ def passage_cosine_top15(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_approximate_top15(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build and store a vector index of the passages, and find each question's nearest 15 through it."""
     questions, passages = _questions_and_passages(spark, data_dir)
-    return VectorIndex.build(TableStore(spark, store_dir), passages, retrieval.NEAREST).search(questions, retrieval.NEAREST)
+    return VectorIndex.build(TableStore(spark, store_dir), passages, retrieval.NEAREST).search(
+        questions, retrieval.NEAREST
+    )
 
 
 def passage_hybrid_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +106,9 @@ def policy_context_retrieval(spark: SparkSession, data_dir: str, rerank_score: C
     `rerank_score` may choose the eight anew from the twelve candidates, by `query_text` and `text`.
     """
     questions, passages = _questions_and_passages(spark, data_dir)
-    return retrieval.context_blocks(questions, retrieval.reranked(retrieval.blended_candidates(questions, passages), rerank_score))
+    return retrieval.context_blocks(
+        questions, retrieval.reranked(retrieval.blended_candidates(questions, passages), rerank_score)
+    )
 
 
 def condense_evidence_queries(spark: SparkSession, data_dir: str) -> DataFrame:

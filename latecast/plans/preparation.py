@@ -22,7 +22,9 @@ def order_files_ingest(spark: SparkSession, data_dir: str, store_dir: str | None
     return load_orders(TableStore(spark, store_dir), read_table(spark, data_dir, "order_file_lines")).drop("line")
 
 
-def clean_delivery_history(spark: SparkSession, data_dir: str, store_dir: str | None = None, unwanted: Iterable[str] = ()) -> DataFrame:
+def clean_delivery_history(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, unwanted: Iterable[str] = ()
+) -> DataFrame:
     """Decode the history's durations, then drop rows, fill values or drop columns by how much is missing.
 
     A dropped column is returned all null, and is left out of the stored table.
@@ -91,7 +93,9 @@ def standard_scale_orders(spark: SparkSession, data_dir: str, store_dir: str | N
     """Standardise the daily orders' measures with history's means and deviations, and keep those for reuse."""
     scaler = encoding.Standardiser.fit(read_table(spark, data_dir, "deliveries"), ORDER_MEASURES)
     scales = [(column, *scale) for column, scale in scaler.scales.items()]
-    TableStore(spark, store_dir).write("trained_scales", small_table(spark, scales, "column_name string, mean double, deviation double"))
+    TableStore(spark, store_dir).write(
+        "trained_scales", small_table(spark, scales, "column_name string, mean double, deviation double")
+    )
     scaled = [scaler.scaled(column).alias(name) for column, name in SCALED_NAMES.items()]
     return read_table(spark, data_dir, "daily_orders").select(*ORDER_KEY, *scaled)
 
@@ -106,12 +110,16 @@ def resample_daily_batches(
 ) -> DataFrame:
     """Draw test batches with a fixed delayed share from history, and write each as an order file."""
     store, delayed = TableStore(spark, store_dir), round(size * delayed_share)
-    drawn = sampling.draw_batches(read_table(spark, data_dir, "deliveries"), {"yes": delayed, "no": size - delayed}, seeds)
+    drawn = sampling.draw_batches(
+        read_table(spark, data_dir, "deliveries"), {"yes": delayed, "no": size - delayed}, seeds
+    )
     batches = store.save("test_batches", drawn)
     files = {
         f"test_batch_{number}": batches.where(F.col("batch_no") == number).orderBy("position").select(*ORDER_COLUMNS)
         for number in range(1, len(seeds) + 1)
     }
-    shares = batches.groupBy("batch_no", "delayed").agg(F.count("*").alias("n_rows"), (F.count("*") / size).alias("share"))
+    shares = batches.groupBy("batch_no", "delayed").agg(
+        F.count("*").alias("n_rows"), (F.count("*") / size).alias("share")
+    )
     together(spark, lambda: store.exports("csv").write_all(files), lambda: store.write("test_batch_shares", shares))
     return batches

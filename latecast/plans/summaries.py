@@ -21,17 +21,23 @@ def build_summary_tables(spark: SparkSession, data_dir: str, store_dir: str | No
 
 def pair_delay_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise delays by mode and weather, mode and distance, and weather and vehicle."""
-    return summaries.pair_summaries(summaries.summary_cells(read_predictions(spark, data_dir, *EPOCHS), summaries.PAIRS))
+    return summaries.pair_summaries(
+        summaries.summary_cells(read_predictions(spark, data_dir, *EPOCHS), summaries.PAIRS)
+    )
 
 
 def overall_delay_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the nine headline figures of history and of the daily predictions as key-value rows."""
-    return summaries.headline_figures(summaries.summary_cells(read_predictions(spark, data_dir, *EPOCHS), [summaries.OVERALL]))
+    return summaries.headline_figures(
+        summaries.summary_cells(read_predictions(spark, data_dir, *EPOCHS), [summaries.OVERALL])
+    )
 
 
 def high_risk_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the mode, weather, vehicle and distance combinations that are delayed at least 30% of the time."""
-    return summaries.ranked_patterns(summaries.summary_cells(read_predictions(spark, data_dir, *EPOCHS), summaries.PAIRS))
+    return summaries.ranked_patterns(
+        summaries.summary_cells(read_predictions(spark, data_dir, *EPOCHS), summaries.PAIRS)
+    )
 
 
 def prediction_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +66,19 @@ def refresh_daily_store(spark: SparkSession, data_dir: str, store_dir: str | Non
         warehouse.load_daily(store, daily.where(in_batch), mode, f"batch-{newest}")
         figures = ("region", "total_deliveries", "delayed_count", "delay_rate")
         hist, today = (
-            store.read(f"{epoch}_summary_by_region").selectExpr(f"'{mode}' AS if_exists", f"'{epoch}' AS epoch", *figures) for epoch in EPOCHS
+            store.read(f"{epoch}_summary_by_region").selectExpr(
+                f"'{mode}' AS if_exists", f"'{epoch}' AS epoch", *figures
+            )
+            for epoch in EPOCHS
         )
         return hist.unionByName(today)
 
     return load("append").unionByName(load("replace"))
 
 
-def seed_evaluation_store(spark: SparkSession, data_dir: str, store_dir: str | None = None, source_dir: str | None = None) -> DataFrame:
+def seed_evaluation_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, source_dir: str | None = None
+) -> DataFrame:
     """Copy the history tables of a production store into an evaluation store, and verify each copy.
 
     Without `source_dir`, a production store is first built from the predictions in `data_dir`.

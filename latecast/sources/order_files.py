@@ -32,7 +32,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     text = spark.read.text(path, recursiveFileLookup=True)
     marked = text.selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS serial", "value"
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "value",
     )
     marked = materialize(marked)
     splits = marked.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
@@ -47,8 +50,12 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     (another number of fields than the header's), 'bad_id' and 'bad_number'. Blank lines are skipped.
     """
     records = lines.where((F.col("line_no") > 1) & ~is_blank("line"))
-    split = lookup_join(records, _layouts(lines), ["file_name"]).withColumn("fields", computed_once(csv_fields(F.col("line"))))
-    texts = {name: F.expr(f"nullif(get(fields, get(places, {number})), '')") for number, name in enumerate(ORDER_COLUMNS)}
+    split = lookup_join(records, _layouts(lines), ["file_name"]).withColumn(
+        "fields", computed_once(csv_fields(F.col("line")))
+    )
+    texts = {
+        name: F.expr(f"nullif(get(fields, get(places, {number})), '')") for number, name in enumerate(ORDER_COLUMNS)
+    }
     laid_out = split.withColumns(texts)
 
     bad_numbers = [~is_decimal(F.col(name)) for name, kind in ORDER_COLUMNS.items() if kind == "double"]
@@ -92,7 +99,9 @@ def _layouts(lines: DataFrame) -> DataFrame:
     names = F.transform(csv_fields(F.col("line")), lambda field: F.translate(folded(field), " ", "_"))
     headers = lines.where("line_no = 1").select("file_name", computed_once(names).alias("names"))
     places = f"transform(array{tuple(ORDER_COLUMNS)}, name -> int(array_position(names, name)) - 1)"
-    return headers.selectExpr("file_name", "size(names) AS width", f"{places} AS places").where("array_min(places) >= 0")
+    return headers.selectExpr("file_name", "size(names) AS width", f"{places} AS places").where(
+        "array_min(places) >= 0"
+    )
 
 
 def _typed(text: Column, kind: str) -> Column:

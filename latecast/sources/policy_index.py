@@ -57,9 +57,10 @@ class PolicyIndex:
         """
         known = self.hashes()
         latest = latest_snapshots(snapshots.select("doc_id", "fetched_at", source_hash().alias("source_hash")))
-        action = "CASE WHEN previous_hash IS NULL THEN 'added' WHEN previous_hash = source_hash THEN 'kept' ELSE 'rebuilt' END"
+        previous = F.col("previous_hash")
+        action = F.when(previous.isNull(), "added").when(previous == F.col("source_hash"), "kept").otherwise("rebuilt")
         compared = latest.join(known.selectExpr("doc_id", "source_hash AS previous_hash"), "doc_id", "left")
-        compared = Sized.of(compared.withColumn("action", F.expr(action)))
+        compared = Sized.of(compared.withColumn("action", action))
         changed = compared.narrowed(lambda all_: all_.where("action != 'kept'"))
         if not (self.exists() and changed.rows.isEmpty()):
             self._replace_documents(snapshots, changed, known)
@@ -68,7 +69,9 @@ class PolicyIndex:
 
     def _replace_documents(self, snapshots: DataFrame, changed: Sized, known: DataFrame) -> None:
         revision, first_build = uuid.uuid4().hex, not self.store.exists(self.chunk_table)
-        chunks = chunk_documents(latest_snapshots(lookup_join(snapshots, changed, ["doc_id", "fetched_at"], "left_semi")))
+        chunks = chunk_documents(
+            latest_snapshots(lookup_join(snapshots, changed, ["doc_id", "fetched_at"], "left_semi"))
+        )
         if self.embedder:
             chunks = chunks.withColumn("embedding", embedding_of("chunk_text", self.embedder))
         self.store.write(self.chunk_table, chunks.withColumn("revision", F.lit(revision)), "append")
@@ -78,7 +81,9 @@ class PolicyIndex:
         entries = changed.rows.join(counts, "doc_id", "left").selectExpr(
             "doc_id", "source_hash", f"'{revision}' AS revision", "zeroifnull(count) AS chunk_count"
         )
-        hashes = self.store.save(self.hash_table, entries.unionByName(known.join(changed.as_join_side(), "doc_id", "left_anti")))
+        hashes = self.store.save(
+            self.hash_table, entries.unionByName(known.join(changed.as_join_side(), "doc_id", "left_anti"))
+        )
         if not first_build:
             current = hashes.agg(F.zeroifnull(F.sum("chunk_count"))).first()[0]
             if current < stored.count() * (1 - MAX_SUPERSEDED_SHARE):

@@ -147,7 +147,9 @@ class TableStore:
         check_name(name)
         check_name(load_id)
         adds_to_table = kind in ("append", "upsert") and self.file_format == "parquet" and self.exists(name)
-        if adds_to_table and (foreign := set(rows.dtypes) - {(field.name, field.dataType.simpleString()) for field in self.schema(name)}):
+        if adds_to_table and (
+            foreign := set(rows.dtypes) - {(field.name, field.dataType.simpleString()) for field in self.schema(name)}
+        ):
             raise UnusableInput(f"table {name} has no place for these columns: {sorted(foreign)}")
         table = self.root / name
         number = 1 + max((int(match[1]) for match in map(LOAD_FOLDER.fullmatch, table.names()) if match), default=0)

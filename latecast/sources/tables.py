@@ -42,7 +42,8 @@ SCHEMAS = {
     "tool_outputs": """
         output_id bigint, tool string, finished_at timestamp, scenario_id bigint, doc_id bigint,
         arguments string, payload string""",
-    "chat_messages": "session_id bigint, turn int, role string, text string, is_quick_action boolean, sent_at timestamp",
+    "chat_messages": """
+        session_id bigint, turn int, role string, text string, is_quick_action boolean, sent_at timestamp""",
     "app_log_lines": "log_file string, line_no int, line string",
     "eval_scores": """
         score_id bigint, run_id bigint, scored_at timestamp, sheet string, agent string,

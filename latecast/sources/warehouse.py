@@ -14,7 +14,9 @@ from latecast.sources.scratch import materialize
 from latecast.sources.store import TableStore, check_mode
 
 DICTIONARY = "metadata_dictionary"
-DICTIONARY_SCHEMA = "table_name string, column_name string, position int, data_type string, described boolean, description string"
+DICTIONARY_SCHEMA = (
+    "table_name string, column_name string, position int, data_type string, described boolean, description string"
+)
 
 DESCRIPTIONS = {
     "delivery_id": "Number of the shipment",
@@ -74,7 +76,9 @@ def stored_predictions(store: TableStore, epochs: Sequence[str] = EPOCHS) -> Dat
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def write_predictions(store: TableStore, epoch: str, rows: DataFrame, mode: str = "replace", load_id: str | None = None) -> None:
+def write_predictions(
+    store: TableStore, epoch: str, rows: DataFrame, mode: str = "replace", load_id: str | None = None
+) -> None:
     """Write an epoch's prediction table and its CSV copy. Both read `rows`, which should be cheap to read."""
     name, rows = prediction_table(epoch), rows.drop("epoch")
     concurrently(store.spark, lambda target: target.write(name, rows, mode, load_id), [store, store.exports("csv")])
@@ -93,12 +97,21 @@ def write_dictionary(store: TableStore) -> DataFrame:
     def entries(table: str) -> list[tuple]:
         columns = enumerate(store.schema(table), 1)
         return [
-            (table, field.name, position, field.dataType.simpleString(), field.name in DESCRIPTIONS, DESCRIPTIONS.get(field.name, ""))
+            (
+                table,
+                field.name,
+                position,
+                field.dataType.simpleString(),
+                field.name in DESCRIPTIONS,
+                DESCRIPTIONS.get(field.name, ""),
+            )
             for position, field in columns
         ]
 
     tables = concurrently(store.spark, entries, [name for name in store.names() if name != DICTIONARY])
-    return store.save(DICTIONARY, small_table(store.spark, [row for table in tables for row in table], DICTIONARY_SCHEMA))
+    return store.save(
+        DICTIONARY, small_table(store.spark, [row for table in tables for row in table], DICTIONARY_SCHEMA)
+    )
 
 
 def load_daily(store: TableStore, predictions: DataFrame, mode: str = "replace", load_id: str | None = None) -> None:

@@ -24,7 +24,11 @@ USAGE = "request_usage"
 
 
 def stream_daily_summaries(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Append arriving predictions, and keep each day's mode and weather summary and its risk levels current."""
     store, daily = TableStore(spark, store_dir), _daily_predictions(spark, data_dir, files_per_batch)
@@ -36,7 +40,10 @@ def stream_daily_summaries(
         .agg(
             total.alias("total_deliveries"),
             delayed.alias("delayed_count"),
-            *[F.expr(f"count_if(predict_severity = {code}) AS severity_{name}_count") for name, code in DELAY_SEVERITIES.items()],
+            *[
+                F.expr(f"count_if(predict_severity = {code}) AS severity_{name}_count")
+                for name, code in DELAY_SEVERITIES.items()
+            ],
             delay_rate(delayed, total).alias("delay_rate"),
             F.avg("distance_km").alias("avg_distance_km"),
         )
@@ -66,11 +73,17 @@ def stream_score_orders(
 
     orders = stream_table(spark, data_dir, "daily_orders", files_per_batch)
     await_all(start_stream(orders, store, "scoring", table, finish=score, interval=interval))
-    return store.read(table).select("delivery_id", "batch_date", "received_at", "delay_probability", "predict_delay", "predict_severity")
+    return store.read(table).select(
+        "delivery_id", "batch_date", "received_at", "delay_probability", "predict_delay", "predict_severity"
+    )
 
 
 def stream_delay_alerts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep an outbox with one alert per delivery and severity, however often its prediction comes again.
 
@@ -81,15 +94,22 @@ def stream_delay_alerts(
     delayed = delayed_only(_daily_predictions(spark, data_dir, files_per_batch))
     stamped = delayed.withColumns({"email_template_name": alerts.template_name(), "queued_at": F.current_timestamp()})
     first = stamped.groupBy(*keys).agg(
-        F.min("scored_at").alias("first_scored_at"), F.min(F.struct("queued_at", "scored_at", *alerts.TRIP_COLUMNS)).alias("cause")
+        F.min("scored_at").alias("first_scored_at"),
+        F.min(F.struct("queued_at", "scored_at", *alerts.TRIP_COLUMNS)).alias("cause"),
+    )
+    outbox = alerts.with_messages(first.select(*keys, "first_scored_at", "cause.*")).drop(
+        "scored_at", *alerts.TRIP_COLUMNS
     )
-    outbox = alerts.with_messages(first.select(*keys, "first_scored_at", "cause.*")).drop("scored_at", *alerts.TRIP_COLUMNS)
     await_all(start_stream(outbox, store, "alerts", OUTBOX, keys, interval=interval))
     return store.read(OUTBOX).select(*keys, "first_scored_at", "email_subject")
 
 
 def stream_request_usage(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, files_per_batch: int | None = None, interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Follow the application log, and keep each request's token totals and outcome."""
     store, lines = TableStore(spark, store_dir), stream_table(spark, data_dir, "app_log_lines", files_per_batch)

@@ -9,7 +9,13 @@ def token_sum_model() -> bytes:
         message((1, "input_ids"), (1, "token_type_ids"), (2, "second"), (4, "Mul")),
         message((1, "second"), (2, "logits"), (4, "ReduceSum"), (5, message((1, "axes"), (8, 1), (20, 7)))),
     ]
-    graph = message(*[(1, node) for node in nodes], (2, "sum"), (11, matrix("input_ids")), (11, matrix("token_type_ids")), (12, matrix("logits")))
+    graph = message(
+        *[(1, node) for node in nodes],
+        (2, "sum"),
+        (11, matrix("input_ids")),
+        (11, matrix("token_type_ids")),
+        (12, matrix("logits")),
+    )
     return message((1, 7), (7, graph), (8, message((2, 11))))
 
 

@@ -15,10 +15,17 @@ from tests.support import assert_same_rows, records, run_sql, table, tuples, wri
 def test_valid_records_are_stored_typed_per_tool(spark, odd_dir, store):
     counts = records(assistant.tool_output_validation(spark, odd_dir, store.root.path))
     for tool in replies.TOOLS:
-        assert store.read(f"{tool}_records").count() == sum(row["kept_records"] for row in counts if row["tool"] == tool) > 0
+        assert (
+            store.read(f"{tool}_records").count()
+            == sum(row["kept_records"] for row in counts if row["tool"] == tool)
+            > 0
+        )
     numbers = store.read("diagnose_records").select("delayed_count", "delay_rate_pct").distinct()
     assert [kind for _, kind in numbers.dtypes] == ["bigint", "double"] and tuples(numbers) == [(12, 12.0)]
-    assert_same_rows(records(store.read("reply_problems")), [row for row in counts if row["status"] == "unparseable" or row["dropped_records"]])
+    assert_same_rows(
+        records(store.read("reply_problems")),
+        [row for row in counts if row["status"] == "unparseable" or row["dropped_records"]],
+    )
 
 
 def test_only_one_complete_object_counts_as_json(spark):
@@ -31,7 +38,11 @@ def test_only_one_complete_object_counts_as_json(spark):
         '{"a": 1,}': ("unparseable", 0),
         '{"a":' + "[" * 5000 + "}": ("unparseable", 0),
     }
-    outputs = table(spark, "tool_outputs", [{"output_id": number, "tool": "email", "payload": text} for number, text in enumerate(payloads)])
+    outputs = table(
+        spark,
+        "tool_outputs",
+        [{"output_id": number, "tool": "email", "payload": text} for number, text in enumerate(payloads)],
+    )
     found = tuples(replies.validation_counts(replies.parse_replies(outputs)), "output_id", "status", "kept_records")
     assert [row[1:] for row in found] == list(payloads.values())
 
@@ -43,21 +54,40 @@ def test_a_recommendation_page_shows_each_action_with_its_data_and_quote(spark,
     write_table(tmp_path, "tool_outputs", [{"output_id": 1, "tool": "recommend", "payload": payload}])
     assistant.recommendation_digest(spark, str(tmp_path), store.root.path)
     ((_, page),) = tuples(store.read("recommendation_pages"))
-    assert "The east struggles.\n\n#### Right away\n\n- **Add vans** [region]: Two more.\n  - Evidence: 61% late\n  - Policy: SLA 2.1" in page
+    assert "The east struggles.\n\n#### Right away\n\n- **Add vans** [region]: Two more." in page
+    assert "Two more.\n  - Evidence: 61% late\n  - Policy: SLA 2.1" in page
     assert page.count("Nothing proposed.") == 2 and "## Plan" not in page
 
 
 def test_a_confirmation_finds_its_request_however_far_back(spark):
-    turns = {0: ("user", "Check the east"), 5: ("user", "ok"), 10**6: ("assistant", "Shall I proceed?"), 2 * 10**9: ("user", " Yes!")}
-    messages = table(spark, "chat_messages", [{"session_id": 1, "turn": turn, "role": role, "text": text} for turn, (role, text) in turns.items()])
-    assert tuples(chat.confirmed_requests(messages)) == [(1, 5, False, None, None), (1, 2 * 10**9, True, 0, "Check the east")]
+    turns = {
+        0: ("user", "Check the east"),
+        5: ("user", "ok"),
+        10**6: ("assistant", "Shall I proceed?"),
+        2 * 10**9: ("user", " Yes!"),
+    }
+    messages = table(
+        spark,
+        "chat_messages",
+        [{"session_id": 1, "turn": turn, "role": role, "text": text} for turn, (role, text) in turns.items()],
+    )
+    assert tuples(chat.confirmed_requests(messages)) == [
+        (1, 5, False, None, None),
+        (1, 2 * 10**9, True, 0, "Check the east"),
+    ]
 
 
 def test_an_output_is_fresh_from_its_own_second_until_an_hour_has_passed(spark):
-    timed = [(seconds, "request.received") for seconds in (-1, 0, 3599, 3600)] + [(0, "tool.call.completed tool=predict")]
+    timed = [(seconds, "request.received") for seconds in (-1, 0, 3599, 3600)] + [
+        (0, "tool.call.completed tool=predict")
+    ]
     timed.append((10, "tool.call.completed tool=diagnose"))
     lines = [
-        {"log_file": "a.log", "line_no": number, "line": f"{START + timedelta(seconds=seconds):%Y-%m-%d %H:%M:%S} | INFO | desk | {message}"}
+        {
+            "log_file": "a.log",
+            "line_no": number,
+            "line": f"{START + timedelta(seconds=seconds):%Y-%m-%d %H:%M:%S} | INFO | desk | {message}",
+        }
         for number, (seconds, message) in enumerate(timed)
     ]
     found = tuples(logs.output_freshness(table(spark, "app_log_lines", lines)), "predict_age_s", "freshness")
@@ -74,11 +104,25 @@ def test_loads_of_marks_may_be_swapped_and_repeated(spark, odd_dir, store):
 
 def test_run_verdicts_and_unscored_rows_are_reported(spark, tmp_path, store):
     def row(sheet: str, agent: str | None, *values: float) -> dict:
-        return {"score_id": 1, "run_id": 7, "scored_at": START, "sheet": sheet, "agent": agent, **dict(zip(marks.MARKS, values))}
-
-    scores = [row("judge", "Email", 3, 3, 3), row("judge", "Predict", 3, 3, 2), row("summary", None), row("summary", "Emails", 4)]
+        return {
+            "score_id": 1,
+            "run_id": 7,
+            "scored_at": START,
+            "sheet": sheet,
+            "agent": agent,
+            **dict(zip(marks.MARKS, values)),
+        }
+
+    scores = [
+        row("judge", "Email", 3, 3, 3),
+        row("judge", "Predict", 3, 3, 2),
+        row("summary", None),
+        row("summary", "Emails", 4),
+    ]
     data_dir = write_table(tmp_path, "eval_scores", scores)
     mark_jobs.judge_run_report(spark, data_dir, store.root.path)
-    assert tuples(store.exports("json").read("judge_run_verdicts"), "run_id", "agents_passed", "agents_failed") == [(7, 1, 1)]
+    assert tuples(store.exports("json").read("judge_run_verdicts"), "run_id", "agents_passed", "agents_failed") == [
+        (7, 1, 1)
+    ]
     assert mark_jobs.judge_human_calibration(spark, data_dir, store.root.path).isEmpty()
     assert tuples(store.read("calibration_unscored"), "agent") == [("Emails",)]

@@ -11,7 +11,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_runs_by_name_with_its_own_settings(spark, small_dir, capsys):
-    assert cli.main(["run", "late_delivery_correlations", "--data-dir", small_dir, "--set", 'columns=["slack_time"]']) == 0
+    assert (
+        cli.main(["run", "late_delivery_correlations", "--data-dir", small_dir, "--set", 'columns=["slack_time"]']) == 0
+    )
     assert capsys.readouterr().out.count("slack_time") == 2
     assert cli.main(["run", "category_pareto", "--data-dir", small_dir, "--set", "colour=red"]) == 1
     assert "does not take colour" in capsys.readouterr().err
@@ -19,7 +21,15 @@ def test_a_job_runs_by_name_with_its_own_settings(spark, small_dir, capsys):
 
 def test_ingested_files_become_a_training_history(spark, tmp_path, store, capsys):
     (tmp_path / "past.csv").write_text(f"{','.join(ORDER_COLUMNS)}\n966.0{',' * 14}12.5\n")
-    command = ["ingest", "--input", str(tmp_path / "past.csv"), "--store-dir", store.root.path, "--history-dir", str(tmp_path)]
+    command = [
+        "ingest",
+        "--input",
+        str(tmp_path / "past.csv"),
+        "--store-dir",
+        store.root.path,
+        "--history-dir",
+        str(tmp_path),
+    ]
     assert cli.main(command) == 0 and cli.main(command) == 1
     assert tuples(read_table(spark, str(tmp_path), "deliveries"), "delivery_id", "delivery_cost") == [(966, 12.5)]
     capsys.readouterr()

@@ -47,8 +47,13 @@ def test_classifiers_separate_held_out_delays(spark, small_dir, store, job, scor
 
 def test_least_squares_is_unbiased_despite_redundant_inputs(spark, small_dir):
     train, test = sides(experiments.linear_delay_hours_baseline(spark, small_dir))
-    targets = run_sql(small_dir, f"SELECT DISTINCT * FROM ({statement('derive_delay_targets')}) WHERE delayed_flag + delay_hours IS NOT NULL")
-    assert sorted((row["delivery_id"], row["delay_hours"]) for row in train + test) == sorted((row["delivery_id"], row["delay_hours"]) for row in targets)
+    targets = run_sql(
+        small_dir,
+        f"SELECT DISTINCT * FROM ({statement('derive_delay_targets')}) WHERE delayed_flag + delay_hours IS NOT NULL",
+    )
+    assert sorted((row["delivery_id"], row["delay_hours"]) for row in train + test) == sorted(
+        (row["delivery_id"], row["delay_hours"]) for row in targets
+    )
     assert fmean(row["residual"] for row in train) == pytest.approx(0, abs=1e-6)
     assert 1 - fmean(row["residual"] ** 2 for row in test) / np.var([row["delay_hours"] for row in test]) >= 0.25
 
@@ -56,7 +61,9 @@ def test_least_squares_is_unbiased_despite_redundant_inputs(spark, small_dir):
 def test_boosting_equals_reweighting_rows_one_stump_at_a_time(spark, odd_dir):
     train = train_side(delay_examples(read_table(spark, odd_dir, "deliveries")))
     model = BoostedStumps.fit(train, max_stumps=6)
-    labels, slots, shares = map(np.array, zip(*model.with_vote_share(train).select("label", "slots", "vote_share").collect()))
+    labels, slots, shares = map(
+        np.array, zip(*model.with_vote_share(train).select("label", "slots", "vote_share").collect())
+    )
     on_side = [((slots >= side.start) & (slots < side.stop)).any(axis=1) for side in model.slots.candidate_splits()]
     stumps = np.array([answers for side in on_side for answers in (side, ~side)])
     weights, votes_for_one, all_votes = np.ones(len(labels)), 0, 0
@@ -90,7 +97,9 @@ def test_threshold_forests_order_severities(spark, small_dir, store):
     assert pairwise_auc((row["actual_severity"] > 1, row["p_above_short"]) for row in test) >= 0.65
     accuracies = dict(tuples(store.read("ordinal_severity_metrics").where("dataset = 'test'"), "model", "accuracy"))
     assert set(accuracies) == {"ordinal", "three_class"}
-    assert accuracies["ordinal"] == pytest.approx(fmean(row["predict_severity"] == row["actual_severity"] for row in test))
+    assert accuracies["ordinal"] == pytest.approx(
+        fmean(row["predict_severity"] == row["actual_severity"] for row in test)
+    )
 
 
 def test_the_classifier_with_the_best_recall_is_saved(spark, small_dir, store):
@@ -118,17 +127,27 @@ def test_forests_are_tuned_on_even_folds(spark, small_dir, store):
     assert [(row["max_depth"], row["fold"]) for row in rows] == [(depth, fold) for depth in (1, 5) for fold in range(3)]
     assert np.ptp([row["fold_delayed"] for row in rows]) <= 1
     best = [row for row in rows if row["is_best"]]
-    assert len(best) == 3 and fmean(row["recall_score"] for row in best) == max(row["mean_recall"] for row in rows) >= 0.7
-    assert dict(tuples(store.read("tuned_forest_metrics"), "dataset", "n_rows"))["train"] == sum(row["fold_rows"] for row in best)
+    assert (
+        len(best) == 3 and fmean(row["recall_score"] for row in best) == max(row["mean_recall"] for row in rows) >= 0.7
+    )
+    assert dict(tuples(store.read("tuned_forest_metrics"), "dataset", "n_rows"))["train"] == sum(
+        row["fold_rows"] for row in best
+    )
 
 
 @pytest.mark.parametrize(
     "job, tree, measure",
-    [(experiments.tune_delay_classifiers, families.classifiers, "roc_auc"), (experiments.tune_delay_regressors, families.regressors, "mse")],
+    [
+        (experiments.tune_delay_classifiers, families.classifiers, "roc_auc"),
+        (experiments.tune_delay_regressors, families.regressors, "mse"),
+    ],
 )
 def test_tuning_prefers_a_tree_to_a_single_leaf(spark, small_dir, job, tree, measure):
     tuned = job(spark, small_dir, grids={"tree": Grid(tree()["decision_tree"], {"maxDepth": (0, 4)})}, measure=measure)
-    assert [(json.loads(setting), best) for setting, best in tuples(tuned, "setting", "is_best")] == [({"maxDepth": 0}, False), ({"maxDepth": 4}, True)]
+    assert [(json.loads(setting), best) for setting, best in tuples(tuned, "setting", "is_best")] == [
+        ({"maxDepth": 0}, False),
+        ({"maxDepth": 4}, True),
+    ]
     with pytest.raises(InvalidSetting):
         tune(spark.range(1), {}, "luck")
 
@@ -155,7 +174,11 @@ def test_fits_from_product_sums_are_optimal_on_the_rows(spark, odd_dir):
 
 def test_penalty_search(spark, small_dir):
     rows = records(experiments.ridge_lasso_search(spark, small_dir))
-    assert len(rows) == 10 and (rows[-1]["penalty"], rows[-1]["alpha"], rows[-1]["nonzero_coefficients"]) == ("lasso", 10, 0)
+    assert len(rows) == 10 and (rows[-1]["penalty"], rows[-1]["alpha"], rows[-1]["nonzero_coefficients"]) == (
+        "lasso",
+        10,
+        0,
+    )
     for trials in (rows[:5], rows[5:]):
         (best,) = [row for row in trials if row["is_best"]]
         assert best["cv_mse"] == min(row["cv_mse"] for row in trials) and best["test_r2"] >= 0.25
@@ -167,7 +190,11 @@ def test_saved_models_come_back_whole(spark, small_dir, store):
         ("best_classification_model", "roc_auc", 0, True),
         ("best_regression_model", "r2", 0, True),
     ]
-    assert rows[0]["metric_value"] >= 0.88 and rows[1]["metric_value"] >= 0.25 and rows[0]["rows_scored"] > rows[1]["rows_scored"] > 0
+    assert (
+        rows[0]["metric_value"] >= 0.88
+        and rows[1]["metric_value"] >= 0.25
+        and rows[0]["rows_scored"] > rows[1]["rows_scored"] > 0
+    )
 
     models = ModelStore.beside(store)
     models.save("best_regression_model", models.load("best_classification_model"), "classification", {}, overwrite=True)

@@ -10,23 +10,39 @@ from tests.support import input_rows, records, tuples
 
 def test_outlier_rules_follow_the_shape_of_what_earlier_passes_left(spark):
     rows = [(float(number % 10), float(number % 10), 0.1, 1.0) for number in range(200)]
-    rows += [(500.0, 900.0, 0.1, 1.0), (None, 4.0, 0.1, 1.0), (4.0, -15.5, 0.1, 1.0), (4.0, 24.5, 0.1, 1.0), (4.0, None, None, 99.0)]
+    rows += [
+        (500.0, 900.0, 0.1, 1.0),
+        (None, 4.0, 0.1, 1.0),
+        (4.0, -15.5, 0.1, 1.0),
+        (4.0, 24.5, 0.1, 1.0),
+        (4.0, None, None, 99.0),
+    ]
     columns = ["skewed", "even", "constant", "spike"]
     trimmed = outliers.trim_outliers(small_table(spark, rows, ", ".join(f"{name} double" for name in columns)), columns)
-    assert tuples(trimmed.report) == [("constant", "none", 0), ("even", "zscore", 2), ("skewed", "iqr", 2), ("spike", "none", 0)]
+    assert tuples(trimmed.report) == [
+        ("constant", "none", 0),
+        ("even", "zscore", 2),
+        ("skewed", "iqr", 2),
+        ("spike", "none", 0),
+    ]
     assert trimmed.rows.count() == 201 and (4.0, None, None, 99.0) in tuples(trimmed.rows)
 
 
 def test_constant_and_empty_columns(spark):
     rows, columns = small_table(spark, [(0.1, None)] * 9, "constant double, empty double"), ["constant", "empty"]
     assert tuples(profiling.histograms(rows, columns)) == [("constant", 1, 0.1, 0.1, 9)]
-    assert tuples(outliers.count_outliers(rows, columns)) == [("constant", 0.1, 0.1, 0, 0, 0, 0), ("empty", None, None, 0, 0, 0, 0)]
+    assert tuples(outliers.count_outliers(rows, columns)) == [
+        ("constant", 0.1, 0.1, 0, 0, 0, 0),
+        ("empty", None, None, 0, 0, 0, 0),
+    ]
     described = tuples(profiling.describe(rows, columns), "n_values", "std_value", "p50", "skewness")
     assert described == [(0, None, None, None), (9, 0.0, 0.1, None)]
 
 
 def test_a_feature_is_binned_from_its_sixteenth_value_on(spark):
-    rows = small_table(spark, [(min(number, 14) ** 2, number**2, number % 2) for number in range(16)], "few int, many int, late int")
+    rows = small_table(
+        spark, [(min(number, 14) ** 2, number**2, number % 2) for number in range(16)], "few int, many int, late int"
+    )
     levels = tuples(profiling.rate_by_level(rows, ["few", "many"], "late"))
     assert ("few", 15, 196, 196, 2, 50) in levels and ("many", 1, 0, 15, 4, 50) in levels
 
@@ -41,7 +57,9 @@ def test_exploration_stores_the_tables_behind_the_plots(spark, small_dir, store)
 
 
 def test_correlations_take_another_filter_and_leave_out_two_valued_columns(spark, odd_dir):
-    found = exploration.late_delivery_correlations(spark, odd_dir, "delivery_rating < 3", ["delivery_rating", "distance_km"])
+    found = exploration.late_delivery_correlations(
+        spark, odd_dir, "delivery_rating < 3", ["delivery_rating", "distance_km"]
+    )
     assert tuples(found, "column_a", "column_b") == [("distance_km", "distance_km")]
     assert exploration.late_delivery_correlations(spark, odd_dir, "false").isEmpty()
 
@@ -51,18 +69,27 @@ def test_rough_quartiles_are_within_a_thousandth_of_the_ranks(spark, request, ta
     data_dir = request.getfixturevalue(tables)
     history = input_rows(data_dir, "deliveries")
     for found in records(exploration.approximate_numeric_profile(spark, data_dir)):
-        values = sorted(value for row in history if (value := row[found["column_name"]]) is not None and math.isfinite(value))
+        values = sorted(
+            value for row in history if (value := row[found["column_name"]]) is not None and math.isfinite(value)
+        )
         count = len(values)
         assert (found["n_values"], found["min_value"], found["max_value"]) == (count, values[0], values[-1])
         for name, part in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
-            assert values[math.floor((part - 0.001) * count) - 1] <= found[name] <= values[math.ceil((part + 0.001) * count)]
+            assert (
+                values[math.floor((part - 0.001) * count) - 1]
+                <= found[name]
+                <= values[math.ceil((part + 0.001) * count)]
+            )
         assert found["upper_bound"] == pytest.approx(2.5 * found["p75"] - 1.5 * found["p25"])
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
 def test_distinct_ids_are_within_three_percent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    orders, found = input_rows(data_dir, "daily_orders"), tuples(exploration.approximate_distinct_deliveries(spark, data_dir))
+    orders, found = (
+        input_rows(data_dir, "daily_orders"),
+        tuples(exploration.approximate_distinct_deliveries(spark, data_dir)),
+    )
     assert {batch for batch, *_ in found} == {str(row["batch_date"]) for row in orders} | {"all"}
     for batch, n_rows, estimate in found:
         ids = [row["delivery_id"] for row in orders if batch in ("all", str(row["batch_date"]))]
@@ -74,4 +101,6 @@ def test_overview_of_the_raw_tables(spark, small_dir):
         rows = input_rows(small_dir, shape["table_name"])
         assert (shape["n_rows"], shape["distinct_ids"]) == (len(rows), len({row["delivery_id"] for row in rows}))
         assert shape["complete_rows"] == sum(None not in row.values() for row in rows)
-        assert sorted(shape["numeric_columns"] + shape["categorical_columns"] + shape["datetime_columns"]) == sorted(rows[0])
+        assert sorted(shape["numeric_columns"] + shape["categorical_columns"] + shape["datetime_columns"]) == sorted(
+            rows[0]
+        )

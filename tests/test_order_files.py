@@ -31,17 +31,28 @@ ODD_FILES = {
         " \t",
         None,
     ],
-    "shuffled.csv": [",".join(['"Note, free"', *[f" {name.replace('_', ' ').upper()} " for name in reversed(ORDER_COLUMNS)]]), "x,9.5" + "," * 14 + "0012"],
+    "shuffled.csv": [
+        ",".join(['"Note, free"', *[f" {name.replace('_', ' ').upper()} " for name in reversed(ORDER_COLUMNS)]]),
+        "x,9.5" + "," * 14 + "0012",
+    ],
     "short_header.csv": [HEADER.removesuffix(",delivery_cost"), order_line()[:-1]],
     "no_header.csv": [None, order_line()],
     "header_only.csv": [HEADER],
 }
-ODD_LINES = [{"file_name": name, "line_no": number, "line": line} for name, lines in ODD_FILES.items() for number, line in enumerate(lines, 1)]
+ODD_LINES = [
+    {"file_name": name, "line_no": number, "line": line}
+    for name, lines in ODD_FILES.items()
+    for number, line in enumerate(lines, 1)
+]
 
 
 def parsed_with_csv_module(lines: list[dict]) -> list[dict]:
     csv.field_size_limit(10**6)
-    fields = {(row["file_name"], row["line_no"]): next(csv.reader([row["line"]])) for row in lines if (row["line"] or "").strip()}
+    fields = {
+        (row["file_name"], row["line_no"]): next(csv.reader([row["line"]]))
+        for row in lines
+        if (row["line"] or "").strip()
+    }
     rows = []
     for (file_name, line_no), values in fields.items():
         header = [name.strip().lower().replace(" ", "_") for name in fields.get((file_name, 1), [])]
@@ -64,7 +75,10 @@ def parsed_with_csv_module(lines: list[dict]) -> list[dict]:
 
 
 def test_sample_files_parse_as_with_the_csv_module(spark, medium_dir):
-    assert_same_rows(records(order_files_ingest(spark, medium_dir)), parsed_with_csv_module(input_rows(medium_dir, "order_file_lines")))
+    assert_same_rows(
+        records(order_files_ingest(spark, medium_dir)),
+        parsed_with_csv_module(input_rows(medium_dir, "order_file_lines")),
+    )
 
 
 def test_odd_files_parse_as_with_the_csv_module(spark, either_method):
@@ -78,15 +92,21 @@ def test_loading_again_adds_only_new_lines(spark, store):
     load_orders(store, lines.where("line_no < 4"))
     parsed = load_orders(store, lines)
     assert tuples(store.read(ORDERS)) == tuples(parsed.where("status = 'ok'").drop("status", "line"))
-    assert tuples(store.read(QUARANTINE)) == tuples(parsed.where("status != 'ok'"), "file_name", "line_no", "status", "line")
+    assert tuples(store.read(QUARANTINE)) == tuples(
+        parsed.where("status != 'ok'"), "file_name", "line_no", "status", "line"
+    )
     assert ("bad_shape", "7.0,cut") in tuples(store.read(QUARANTINE), "reason", "line")
-    assert ("distance_km", "double", 5, 4) in tuples(store.read("orders_profile"), "column_name", "data_type", "n_rows", "missing_count")
+    assert ("distance_km", "double", 5, 4) in tuples(
+        store.read("orders_profile"), "column_name", "data_type", "n_rows", "missing_count"
+    )
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "depot").mkdir()
     for name, end in (("a.csv", "\n"), ("depot/b.csv", "\r\n")):
-        (tmp_path / name).write_text("".join(f"{number if number % 7 else ''}{end}" for number in range(1, 301)), newline="")
+        (tmp_path / name).write_text(
+            "".join(f"{number if number % 7 else ''}{end}" for number in range(1, 301)), newline=""
+        )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "0"}):
         lines = tuples(read_lines(spark, str(tmp_path)), "line_no", "line")
     assert lines == [(number, f"{number if number % 7 else ''}") for number in range(1, 301) for _ in range(2)]

@@ -17,11 +17,26 @@ from latecast.sources.store import TableStore
 from latecast.sources.tables import read_table
 from tests.odd_tables import START
 from tests.onnx_model import token_sum_model
-from tests.support import Stopped, assert_same_rows, input_rows, records, run_sql, settings, stop, table, tuples, write_table
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    input_rows,
+    records,
+    run_sql,
+    settings,
+    stop,
+    table,
+    tuples,
+    write_table,
+)
 
 
 def snapshots(spark, bodies: dict[int, str | None], day: int = 0):
-    return table(spark, "policy_documents", [{"doc_id": key, "fetched_at": START + timedelta(day), "body": body} for key, body in bodies.items()])
+    return table(
+        spark,
+        "policy_documents",
+        [{"doc_id": key, "fetched_at": START + timedelta(day), "body": body} for key, body in bodies.items()],
+    )
 
 
 def vector_rows(id_column: str, vectors: np.ndarray) -> list[dict]:
@@ -37,7 +52,17 @@ def recall(found: list[tuple], exact: list[tuple]) -> float:
 def test_breadcrumbs_follow_the_headings(spark):
     body = "intro\r\n# A\n### deep\n#### no\n#no\n## \n### c \n## b\ntext\n# D"
     assert tuples(chunk_documents(snapshots(spark, {1: body})), "chunk_idx", "chunk_text") == list(
-        enumerate(["intro", "[A]\n# A", "[A > deep]\n### deep\n#### no\n#no", "[A]\n##", "[A > c]\n### c", "[A > b]\n## b\ntext", "[D]\n# D"])
+        enumerate(
+            [
+                "intro",
+                "[A]\n# A",
+                "[A > deep]\n### deep\n#### no\n#no",
+                "[A]\n##",
+                "[A > c]\n### c",
+                "[A > b]\n## b\ntext",
+                "[D]\n# D",
+            ]
+        )
     )
 
 
@@ -70,8 +95,16 @@ def test_a_refresh_touches_only_changed_documents_and_survives_a_stop(spark, sto
 
 
 def test_chunks_are_embedded_in_batches_of_fifty(spark, tmp_path):
-    write_table(tmp_path, "policy_documents", [{"doc_id": 1, "fetched_at": START, "body": "".join(f"# {number}\n" for number in range(120))}])
-    embedded = records(policies.embed_policy_chunks(spark, str(tmp_path), embedder=lambda texts: [[len(texts), len(text)] for text in texts]))
+    write_table(
+        tmp_path,
+        "policy_documents",
+        [{"doc_id": 1, "fetched_at": START, "body": "".join(f"# {number}\n" for number in range(120))}],
+    )
+    embedded = records(
+        policies.embed_policy_chunks(
+            spark, str(tmp_path), embedder=lambda texts: [[len(texts), len(text)] for text in texts]
+        )
+    )
     assert Counter(row["embedding"][0] for row in embedded) == {50: 100, 20: 20}
     assert all(row["embedding"][1] == len(row["chunk_text"]) for row in embedded)
 
@@ -87,7 +120,9 @@ def test_questions_find_the_chunk_that_answers_them(spark, tmp_path):
     body = "# Fines\nA missed express slot costs ten credits.\n# Fleet\nTrucks carry heavy crates."
     write_table(tmp_path, "policy_documents", [{"doc_id": 5, "fetched_at": START, "body": body}])
     questions = ["Which trucks carry crates?", "What does a missed slot cost?", "?!"]
-    write_table(tmp_path, "policy_queries", [{"query_id": number, "query_text": text} for number, text in enumerate(questions)])
+    write_table(
+        tmp_path, "policy_queries", [{"query_id": number, "query_text": text} for number, text in enumerate(questions)]
+    )
     best = policies.policy_chunk_retrieval(spark, str(tmp_path)).where("position = 1")
     assert tuples(best, "query_id", "doc_id", "breadcrumb") == [(0, 5, "Fleet"), (1, 5, "Fines")]
 
@@ -127,10 +162,15 @@ def test_an_index_of_few_equal_passages_returns_them_all(spark, store, count):
 def test_a_pair_model_chooses_eight_of_the_twelve_candidates(spark, small_dir):
     texts = {row["passage_id"]: row["text"] or "" for row in input_rows(small_dir, "policy_passages")}
     expected = defaultdict(list)
-    for row in sorted(run_sql(small_dir, statement("passage_hybrid_ranking")), key=lambda row: (-len(texts[row["passage_id"]]), row["position"])):
+    for row in sorted(
+        run_sql(small_dir, statement("passage_hybrid_ranking")),
+        key=lambda row: (-len(texts[row["passage_id"]]), row["position"]),
+    ):
         expected[row["query_id"]].append(row["passage_id"])
 
-    reranked = policies.passage_model_rerank(spark, small_dir, lambda questions, passages: [len(text) for text in passages])
+    reranked = policies.passage_model_rerank(
+        spark, small_dir, lambda questions, passages: [len(text) for text in passages]
+    )
     assert tuples(reranked, "query_id", "position", "passage_id") == [
         (query, *placed) for query in sorted(expected) for placed in enumerate(expected[query][:8], 1)
     ]
@@ -151,5 +191,11 @@ def test_an_onnx_model_scores_the_whole_of_a_long_passage(spark, tmp_path):
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(token_sum_model())
     scorer = OnnxPairScorer.distribute(spark, str(tmp_path / "model.onnx"), str(tmp_path / "tokenizer.json"), window=16)
-    pairs = small_table(spark, enumerate(["late late", "", "calm " * 100 + "storm"]), "id int, text string").repartition(1)
-    assert tuples(pairs.select("id", pair_score(F.lit("storm"), "text", scorer).alias("score"))) == [(0, 2), (1, 0), (2, 5)]
+    pairs = small_table(
+        spark, enumerate(["late late", "", "calm " * 100 + "storm"]), "id int, text string"
+    ).repartition(1)
+    assert tuples(pairs.select("id", pair_score(F.lit("storm"), "text", scorer).alias("score"))) == [
+        (0, 2),
+        (1, 0),
+        (2, 5),
+    ]

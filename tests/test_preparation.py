@@ -20,7 +20,9 @@ def hours(count: int) -> str:
 def test_each_threshold_belongs_to_the_milder_strategy(spark):
     gaps = {"a": 0, "b": 5, "c": 6, "d": 20, "e": 21, "f": 40, "g": 41, "delayed": 90}
     rows = [[None if number < missing else float(number) for missing in gaps.values()] for number in range(100)]
-    cleaned = cleaning.treat_gaps(small_table(spark, rows, ", ".join(f"{name} double" for name in gaps)), cleaning.HISTORY_POLICY)
+    cleaned = cleaning.treat_gaps(
+        small_table(spark, rows, ", ".join(f"{name} double" for name in gaps)), cleaning.HISTORY_POLICY
+    )
     assert dict(tuples(cleaned.strategies, "column_name", "strategy")) == {
         "a": "complete",
         "b": "drop_rows",
@@ -44,7 +46,9 @@ def test_cleaned_history_is_stored_without_dropped_columns(spark, small_dir, sto
 
 
 def test_history_needs_a_readable_duration_but_not_tidy_names(spark):
-    rows = small_table(spark, [("soon", None), (hours(3), hours(5))], "` Delivery Time Hours` string, `EXPECTED_time hours` string")
+    rows = small_table(
+        spark, [("soon", None), (hours(3), hours(5))], "` Delivery Time Hours` string, `EXPECTED_time hours` string"
+    )
     assert "slack_time" in cleaning.clean_history(rows).rows.columns
     assert cleaning.clean_history(rows.limit(0)).rows.isEmpty()
     with pytest.raises(UnusableInput, match="no duration"):
@@ -54,25 +58,55 @@ def test_history_needs_a_readable_duration_but_not_tidy_names(spark):
 def test_repairs_take_the_group_median_and_else_the_overall_one(spark, tmp_path, store):
     trips = [("express", 5), ("express", 8), ("standard", 14), ("express", 4), ("two day", 1), (None, 4)]
     rows = [
-        {"delivery_id": number, "delivery_mode": mode, "weather_condition": "hot", "delayed": "Yes", "delivery_time_hours": hours(took), "expected_time_hours": hours(4)}
+        {
+            "delivery_id": number,
+            "delivery_mode": mode,
+            "weather_condition": "hot",
+            "delayed": "Yes",
+            "delivery_time_hours": hours(took),
+            "expected_time_hours": hours(4),
+        }
         for number, (mode, took) in enumerate(trips)
     ]
     derived = preparation.derive_delay_targets(spark, write_table(tmp_path, "deliveries", rows), store.root.path)
-    assert tuples(derived.where("repaired"), "delivery_id", "delay_hours", "severity") == [(3, 2.5, 1), (4, 4.0, 2), (5, 4.0, 2)]
+    assert tuples(derived.where("repaired"), "delivery_id", "delay_hours", "severity") == [
+        (3, 2.5, 1),
+        (4, 4.0, 2),
+        (5, 4.0, 2),
+    ]
     assert tuples(store.read("delay_target_repairs")) == [(6, 1, 2)]
 
 
 def test_features_worked_out_by_hand(spark):
-    order = {"delivery_partner": "p", "region": "r", "distance_km": 220.5, "package_weight_kg": 25.0, "delivery_cost": 500.0}
-    order |= {"expected_time_hours": hours(8), "weather_condition": "Stormy ", "delivery_mode": "same day", "vehicle_type": "truck"}
+    order = {
+        "delivery_partner": "p",
+        "region": "r",
+        "distance_km": 220.5,
+        "package_weight_kg": 25.0,
+        "delivery_cost": 500.0,
+    }
+    order |= {
+        "expected_time_hours": hours(8),
+        "weather_condition": "Stormy ",
+        "delivery_mode": "same day",
+        "vehicle_type": "truck",
+    }
     (found,) = tuples(features.with_features(table(spark, "deliveries", [order])), *features.ENGINEERED)
-    assert found == pytest.approx((5512.5, 220.5 / 8.1, 500 / 220.6, 500 / 25.1, 4, 4, 16, 4, 1378.125, 27.2222, 25.0, 220.5))
+    assert found == pytest.approx(
+        (5512.5, 220.5 / 8.1, 500 / 220.6, 500 / 25.1, 4, 4, 16, 4, 1378.125, 27.2222, 25.0, 220.5)
+    )
 
 
 def test_features_without_their_source_column_are_skipped_and_reported(spark, small_dir, caplog):
     built = features.with_features(read_table(spark, small_dir, "deliveries").drop("package_weight_kg", "region"))
     skipped = set(features.ENGINEERED) - set(built.columns)
-    assert skipped == {"weight_x_distance", "cost_per_kg", "vehicle_load_strain", "carrier_avg_weight", "region_avg_distance"}
+    assert skipped == {
+        "weight_x_distance",
+        "cost_per_kg",
+        "vehicle_load_strain",
+        "carrier_avg_weight",
+        "region_avg_distance",
+    }
     assert all(f"skipping feature {name}" in caplog.text for name in skipped)
 
 
@@ -83,8 +117,16 @@ def test_saved_indicators_encode_like_fresh_ones(spark, small_dir, store):
 
 
 def test_scaling_a_constant_and_an_empty_column(spark, tmp_path, store):
-    write_table(tmp_path, "deliveries", [{"distance_km": 0.1, "delivery_cost": cost} for cost in (1.0, 5.0) * 3], files=2)
-    order = {"delivery_id": 1, "batch_date": date(2025, 3, 3), "distance_km": 2.1, "package_weight_kg": 1.0, "delivery_cost": 7.0}
+    write_table(
+        tmp_path, "deliveries", [{"distance_km": 0.1, "delivery_cost": cost} for cost in (1.0, 5.0) * 3], files=2
+    )
+    order = {
+        "delivery_id": 1,
+        "batch_date": date(2025, 3, 3),
+        "distance_km": 2.1,
+        "package_weight_kg": 1.0,
+        "delivery_cost": 7.0,
+    }
     scaled = preparation.standard_scale_orders(spark, write_table(tmp_path, "daily_orders", [order]), store.root.path)
     assert tuples(scaled)[0][2:] == (2.0, None, 2.0)
     assert ("delivery_cost", 3.0, 2.0) in tuples(store.read("trained_scales"))
@@ -92,13 +134,19 @@ def test_scaling_a_constant_and_an_empty_column(spark, tmp_path, store):
 
 def test_split_takes_each_labelled_delivery_once(spark, odd_dir):
     split = preparation.stratified_split(spark, odd_dir)
-    expected = run_sql(odd_dir, "SELECT DISTINCT delivery_id, delayed ILIKE '%yes%' FROM deliveries WHERE delayed ~ '(?i)\\s*(yes|no)\\s*'")
+    expected = run_sql(
+        odd_dir,
+        "SELECT DISTINCT delivery_id, delayed ILIKE '%yes%' FROM deliveries WHERE delayed ~ '(?i)\\s*(yes|no)\\s*'",
+    )
     assert tuples(split, "delivery_id", "label") == sorted(tuple(row.values()) for row in expected)
 
 
 def test_batches_hold_real_rows_in_exact_shares(spark, small_dir, store):
     batches = records(preparation.resample_daily_batches(spark, small_dir, store.root.path))
-    sources = {row["delivery_id"]: row | {"delivery_status": None, "delivery_rating": None} for row in input_rows(small_dir, "deliveries")}
+    sources = {
+        row["delivery_id"]: row | {"delivery_status": None, "delivery_rating": None}
+        for row in input_rows(small_dir, "deliveries")
+    }
     assert all({name: row[name] for name in ORDER_COLUMNS} == sources[row["delivery_id"]] for row in batches)
     orders = []
     for number in (1, 2, 3):
@@ -113,9 +161,14 @@ def test_batches_hold_real_rows_in_exact_shares(spark, small_dir, store):
 
 
 def test_every_copy_of_a_row_is_as_likely_to_be_drawn_whatever_the_input_order(spark):
-    rows = [{"delivery_id": 1, "delayed": "yes"}] * 30 + [{"delivery_id": number, "delayed": "yes"} for number in range(2, 12)]
+    rows = [{"delivery_id": 1, "delayed": "yes"}] * 30 + [
+        {"delivery_id": number, "delayed": "yes"} for number in range(2, 12)
+    ]
     rows.append({"delivery_id": 99, "delayed": "Yes"})
-    forward, backward = (tuples(sampling.draw_batches(table(spark, "deliveries", ordered), {"yes": 2000}, [1])) for ordered in (rows, rows[::-1]))
+    forward, backward = (
+        tuples(sampling.draw_batches(table(spark, "deliveries", ordered), {"yes": 2000}, [1]))
+        for ordered in (rows, rows[::-1])
+    )
     drawn = Counter(row[2] for row in forward)
     assert forward == backward and set(drawn) == set(range(1, 12)) and drawn[1] == pytest.approx(1500, abs=80)
     with pytest.raises(UnusableInput, match="delayed = no"):

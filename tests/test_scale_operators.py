@@ -22,15 +22,22 @@ from tests.support import LARGE_DATA_METHODS, plan_of, settings, tuples
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, either_method, how):
-    rows = small_table(spark, [(1, "hot")] * 200 + [(2, None)] * 50 + [(3, "cold"), (4, "unknown")], "n int, key string")
-    lookup = small_table(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4), ("unused", 5)], "key string, value int")
+    rows = small_table(
+        spark, [(1, "hot")] * 200 + [(2, None)] * 50 + [(3, "cold"), (4, "unknown")], "n int, key string"
+    )
+    lookup = small_table(
+        spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4), ("unused", 5)], "key string, value int"
+    )
     joined = lookup_join(rows, lookup, ["key"], how)
     assert joined.columns[:2] == rows.columns
     assert tuples(joined) == tuples(rows.join(lookup, "key", how), *joined.columns)
 
 
 def test_a_large_lookup_is_not_broadcast_and_copies_of_a_hot_row_are_spread(spark):
-    rows, lookup = spark.range(0, 800, 1, 16).select(F.lit(7).alias("key")), spark.range(10).selectExpr("int(id) AS key")
+    rows, lookup = (
+        spark.range(0, 800, 1, 16).select(F.lit(7).alias("key")),
+        spark.range(10).selectExpr("int(id) AS key"),
+    )
     with settings(spark, LARGE_DATA_METHODS):
         joined = lookup_join(Sized.of(rows).rows, lookup, ["key"])
         assert re.search(r"SortMergeJoin \[key#\d+, _salt", plan_of(joined))
@@ -52,7 +59,9 @@ def test_top_k_cuts_groups_before_the_shuffle(spark):
 def test_rows_are_numbered_without_gaps_in_every_group(spark, either_method):
     random = Random(1)
     groups = {"hot": [5] * 100 + random.choices(range(10), k=100), None: [3, 1, 2], "single": [0]}
-    rows = small_table(spark, [(group, value) for group, values in groups.items() for value in values], "g string, v int")
+    rows = small_table(
+        spark, [(group, value) for group, values in groups.items() for value in values], "g string, v int"
+    )
     expected = [
         (group, value, position, len(values))
         for group, values in groups.items()
@@ -71,8 +80,12 @@ def test_a_flood_of_equal_rows_is_numbered_in_several_slices(spark):
 
 def test_running_totals(spark, either_method):
     weights = Random(2).choices(range(9), k=120)
-    rows = small_table(spark, [(None, *pair) for pair in enumerate(weights)] + [("other", 0, 4)], "g string, v int, n bigint")
-    expected = [(None, value, running, sum(weights)) for value, running in enumerate(accumulate(weights))] + [("other", 0, 4, 4)]
+    rows = small_table(
+        spark, [(None, *pair) for pair in enumerate(weights)] + [("other", 0, 4)], "g string, v int, n bigint"
+    )
+    expected = [(None, value, running, sum(weights)) for value, running in enumerate(accumulate(weights))] + [
+        ("other", 0, 4, 4)
+    ]
     assert tuples(running_totals(rows, ["g"], ["v"], ["n"]), "g", "v", "running_n", "total_n") == expected
 
 
@@ -89,29 +102,46 @@ def test_quantiles_equal_numpys(spark, either_method):
 
 def test_values_are_carried_across_blocks_that_have_none(spark):
     random = Random(4)
-    rows = [(key, step, step if random.random() < 0.1 else None) for key in "ab" for step in random.sample(range(-90, 90), 70)]
+    rows = [
+        (key, step, step if random.random() < 0.1 else None)
+        for key in "ab"
+        for step in random.sample(range(-90, 90), 70)
+    ]
     carried = carry_forward(small_table(spark, rows, "key string, step int, v int"), ["key"], "step", ["v"], span=4)
     expected = [
-        (key, step, max((value for other, at, value in rows if other == key and at < step and value is not None), default=None))
+        (
+            key,
+            step,
+            max((value for other, at, value in rows if other == key and at < step and value is not None), default=None),
+        )
         for key, step, _ in rows
     ]
     assert tuples(carried, "key", "step", "earlier_v") == sorted(expected)
 
 
 def test_deal_cuts_through_a_flood_of_copies_and_ignores_the_layout(spark, either_method):
-    rows = small_table(spark, [("a", number) for number in range(100)] + [("a", 7)] * 200 + [("b", 1)], "g string, id int")
+    rows = small_table(
+        spark, [("a", number) for number in range(100)] + [("a", 7)] * 200 + [("b", 1)], "g string, id int"
+    )
 
     def dealt(source):
         return tuples(deal(source, ["g"], ["id"], lambda count: [F.floor(count / 2), F.lit(0), F.floor(count / 10)]))
 
     first = dealt(rows)
-    assert Counter((group, part) for group, _, part in first) == {("a", 0): 150, ("a", 2): 30, ("a", 3): 120, ("b", 3): 1}
+    assert Counter((group, part) for group, _, part in first) == {
+        ("a", 0): 150,
+        ("a", 2): 30,
+        ("a", 3): 120,
+        ("b", 3): 1,
+    }
     assert dealt(rows.repartition(3)) == first
 
 
 def test_split_has_exact_shares_and_even_folds_in_strata_of_any_size(spark):
     sizes = (1, 2, 3, 7, 13, 3000)
-    rows = small_table(spark, [(size * 10_000 + number, size) for size in sizes for number in range(size)], "delivery_id bigint, s int")
+    rows = small_table(
+        spark, [(size * 10_000 + number, size) for size in sizes for number in range(size)], "delivery_id bigint, s int"
+    )
     split = tuples(split_stratified(rows, "s"))
     for size in sizes:
         folds = Counter(fold for _, stratum, _, fold in split if stratum == size)
@@ -127,7 +157,10 @@ def test_split_has_exact_shares_and_even_folds_in_strata_of_any_size(spark):
 
 def test_correlation_keeps_its_precision_far_from_zero_and_sees_constants(spark):
     noise = np.random.default_rng(5).normal(size=(300, 2))
-    rows = [(1e9 + a, a + b, 0.1 if number % 2 else b, b if number % 2 else None) for number, (a, b) in enumerate(noise.tolist())]
+    rows = [
+        (1e9 + a, a + b, 0.1 if number % 2 else b, b if number % 2 else None)
+        for number, (a, b) in enumerate(noise.tolist())
+    ]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         matrix = correlation_matrix(small_table(spark, rows, "w double, x double, y double, z double"), list("wxyz"))
         found = {(a, b): (count, value) for a, b, count, value in matrix.collect()}

@@ -54,7 +54,9 @@ def test_upserts_replace_by_key_and_are_compacted(spark, store, monkeypatch):
 
 
 def test_csv_exports_keep_awkward_text(spark, store):
-    rows = small_table(spark, enumerate([" padded ", 'a "b", c', "two\nlines", "", None, "back\\slash", "配送"]), "id int, text string")
+    rows = small_table(
+        spark, enumerate([" padded ", 'a "b", c', "two\nlines", "", None, "back\\slash", "配送"]), "id int, text string"
+    )
     store.exports("csv").write("t", rows)
     assert tuples(store.exports("csv").read("t", rows.schema).fillna("")) == tuples(rows.fillna(""))
     assert store.names() == []

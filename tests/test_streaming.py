@@ -23,7 +23,9 @@ from tests.support import assert_same_rows, input_rows, records, run_sql, settin
         (jobs.stream_request_usage, "app_log_lines"),
     ],
 )
-def test_a_stream_stopped_between_its_write_and_its_checkpoint(spark, odd_dir, tmp_path, store, monkeypatch, job, source):
+def test_a_stream_stopped_between_its_write_and_its_checkpoint(
+    spark, odd_dir, tmp_path, store, monkeypatch, job, source
+):
     rows, upsert = input_rows(odd_dir, source), TableStore.upsert
     arrivals = write_table(tmp_path, source, rows[:400], files=2)
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -34,7 +36,9 @@ def test_a_stream_stopped_between_its_write_and_its_checkpoint(spark, odd_dir, t
         result = job(spark, arrivals, store.root.path, files_per_batch=1)
     assert_same_rows(records(result), run_sql(odd_dir, statement(job.__name__)))
     if job is jobs.stream_daily_summaries:
-        assert tuples(store.read(prediction_table(DAILY))) == tuples(read_predictions(spark, odd_dir, DAILY).drop("epoch"))
+        assert tuples(store.read(prediction_table(DAILY))) == tuples(
+            read_predictions(spark, odd_dir, DAILY).drop("epoch")
+        )
 
 
 def test_a_late_earlier_prediction_is_no_second_alert(spark, tmp_path, store):

@@ -21,15 +21,28 @@ def production(spark, odd_dir, tmp_path_factory) -> TableStore:
 
 def test_each_epoch_gets_twelve_tables_that_replace_earlier_ones(production, odd_dir):
     assert len(production.names("hist_summary_")) == len(production.names("daily_summary_")) == 12
-    cells = [cell for cell in run_sql(odd_dir, statement("summary_cells")) if (cell["epoch"], cell["summary"]) == (HIST, "region")]
-    expected = [(cell["value_a"], cell["delayed_count"], round(cell["avg_distance_km"], 2), round(cell["avg_schedule_risk"], 4)) for cell in cells]
-    assert tuples(production.read("hist_summary_by_region"), "region", "delayed_count", "avg_distance_km", "avg_schedule_risk") == sorted(expected)
-    assert ("medium", "50-200 km") in tuples(production.read("daily_summary_by_distance_category"), "distance_category", "distance_range")
+    cells = [
+        cell
+        for cell in run_sql(odd_dir, statement("summary_cells"))
+        if (cell["epoch"], cell["summary"]) == (HIST, "region")
+    ]
+    expected = [
+        (cell["value_a"], cell["delayed_count"], round(cell["avg_distance_km"], 2), round(cell["avg_schedule_risk"], 4))
+        for cell in cells
+    ]
+    assert tuples(
+        production.read("hist_summary_by_region"), "region", "delayed_count", "avg_distance_km", "avg_schedule_risk"
+    ) == sorted(expected)
+    assert ("medium", "50-200 km") in tuples(
+        production.read("daily_summary_by_distance_category"), "distance_category", "distance_range"
+    )
     assert production.read("daily_summary_by_mode_distance").columns[:2] == ["delivery_mode", "distance_category"]
 
 
 def test_headline_figures(spark, odd_dir):
-    overall = {cell["epoch"]: cell for cell in run_sql(odd_dir, statement("summary_cells")) if cell["summary"] == "overall"}
+    overall = {
+        cell["epoch"]: cell for cell in run_sql(odd_dir, statement("summary_cells")) if cell["summary"] == "overall"
+    }
     figures = records(summaries.overall_delay_statistics(spark, odd_dir))
     assert len(figures) == 18 and len({(row["stat_id"], row["stat_name"], row["description"]) for row in figures}) == 9
     for row in figures:
@@ -47,7 +60,13 @@ def test_seeding_replaces_history_tables_and_touches_nothing_else(spark, odd_dir
 
 
 def test_checksums_tell_where_a_null_is_and_how_often_a_row_occurs(spark):
-    variants = ["(1, int(NULL))", "(int(NULL), 1)", "(1, 1), (1, 1), (2, 2)", "(1, 1), (2, 2), (2, 2)", "(2, 2), (1, 1), (2, 2)"]
+    variants = [
+        "(1, int(NULL))",
+        "(int(NULL), 1)",
+        "(1, 1), (1, 1), (2, 2)",
+        "(1, 1), (2, 2), (2, 2)",
+        "(2, 2), (1, 1), (2, 2)",
+    ]
     sums = [warehouse.checksum(spark.sql(f"VALUES {rows}")).first() for rows in variants]
     assert len(set(sums)) == 4 and sums[3] == sums[4]
 
@@ -66,7 +85,9 @@ def test_a_stopped_load_adds_its_batch_once_when_restarted(spark, small_dir, sto
     assert tuples(store.read(name)) == tuples(daily.drop("epoch"))
     assert tuples(store.exports("csv").read(name, store.schema(name)).fillna("")) == tuples(store.read(name).fillna(""))
     assert ("total_deliveries", daily.count()) in tuples(store.read("daily_summary_overall"), "stat_id", "stat_value")
-    assert ("daily_summary_by_region", "delay_rate", True) in tuples(store.read(warehouse.DICTIONARY), "table_name", "column_name", "described")
+    assert ("daily_summary_by_region", "delay_rate", True) in tuples(
+        store.read(warehouse.DICTIONARY), "table_name", "column_name", "described"
+    )
     assert store.names(HIST) == [prediction_table(HIST)] and store.folders(prediction_table(HIST)) == history
     with pytest.raises(InvalidSetting):
         warehouse.load_daily(store, batch, "merge")
@@ -82,4 +103,10 @@ def test_the_dictionary_lists_every_table_but_itself(spark, small_dir, store):
     assert first == second and [row[:4] for row in first] == sorted(expected)
     assert all(described == (description != "") for *_, described, description in first)
     outcomes = {"actual_delayed", "actual_delay_hours", "predict_delay", "predict_severity", "predict_severity_label"}
-    assert {row[1] for row in first if row[4]} == {"delivery_id", *CATEGORIES, "distance_km", "package_weight_kg", *outcomes}
+    assert {row[1] for row in first if row[4]} == {
+        "delivery_id",
+        *CATEGORIES,
+        "distance_km",
+        "package_weight_kg",
+        *outcomes,
+    }
