@@ -24,6 +24,9 @@ ORDER_INPUTS = (*CATEGORIES, *ORDER_MEASURES, "expected_time_hours")
 FILLED_COLUMNS = (*CATEGORIES, *ORDER_MEASURES, "expected_hours")
 DERIVED_INPUTS = tuple(name for name in ENGINEERED if name != "cost_per_km")
 NUMERIC_INPUTS = ("distance_km", "package_weight_kg", *DERIVED_INPUTS)
+# Sorted by these inputs, neighbouring rows take the same paths through a tree. That makes fitting and
+# scoring a forest two to three times faster.
+TREE_ORDER = ("mode_urgency", "weather_severity", "km_per_expected_hr")
 # The width of a model: a category gets indicators for this many of its most frequent values. Rows
 # with a rarer value are fitted and scored like rows with an unseen one.
 INDICATORS_PER_CATEGORY = 256

@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 
 from latecast.errors import UnusableInput, require_columns
 from latecast.functions.delivery import delayed_flag
-from latecast.ml.encoder import ORDER_INPUTS, OrderEncoder
+from latecast.ml.encoder import ORDER_INPUTS, TREE_ORDER, OrderEncoder
 from latecast.operators.sampling import split_stratified
 from latecast.operators.targets import with_targets
+from latecast.session import on_all_cores
 from latecast.sources.scratch import materialize
 
 # A training partition holds at most the first number of rows. Small data is still cut into up to
 # MIN_PARTITIONS pieces of the second.
-MAX_PARTITION_ROWS = 250_000
+MAX_PARTITION_ROWS = 100_000
 MIN_PARTITION_ROWS = 2_000
 MIN_PARTITIONS = 8
-# Sorted like this, neighbouring rows take the same paths through a tree, which speeds up fitting.
-TRAINING_ORDER = ("mode_urgency", "weather_severity", "km_per_expected_hr", "delivery_id")
 
 
 def labelled(deliveries: DataFrame) -> DataFrame:
@@ -61,18 +60,18 @@ def train_side(examples: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def held_for_fitting(encoded: DataFrame, *columns: str) -> Iterator[DataFrame]:
+def held_for_fitting(encoder: OrderEncoder, rows: DataFrame, *columns: str) -> Iterator[DataFrame]:
     """Cache `features`, `label` and these columns, in a layout that depends on the rows alone.
 
     Spark's learners draw their random numbers by partition and row order, so this is what makes a
     model the same however the input files were cut. Lost cache blocks are simply recomputed.
     """
-    count = encoded.count()
+    count = rows.count()
     if not count:
         raise UnusableInput("there are no rows to fit a model on")
     partitions = max(-(-count // MAX_PARTITION_ROWS), min(-(-count // MIN_PARTITION_ROWS), MIN_PARTITIONS))
-    ordered = encoded.repartition(partitions, "delivery_id").sortWithinPartitions(*TRAINING_ORDER)
-    held = ordered.select("features", "label", *columns).persist()
+    encoded = encoder.transform(on_all_cores(rows)).repartition(partitions, "delivery_id")
+    held = encoded.sortWithinPartitions(*TREE_ORDER, "delivery_id").select("features", "label", *columns).persist()
     try:
         held.count()
         yield held
@@ -87,5 +86,5 @@ def encoded_for_fitting(
     """Fit the encoder on the train side only, and hold that side, encoded, for the learners."""
     train = train_side(examples)
     encoder = OrderEncoder.fit(train, scaled)
-    with held_for_fitting(encoder.transform(train), *columns) as held:
+    with held_for_fitting(encoder, train, *columns) as held:
         yield encoder, held

@@ -146,9 +146,7 @@ def fill_values(rows: DataFrame, groups: Sequence[str], columns: Sequence[str],
         .groupBy(*keys)
         .agg(F.expr("sum(fill_number * n) / sum(n) AS fill_number"))
     )
-    medians = quantiles_of_counts(
-        counts.narrowed(lambda all_: all_.where(column.isin(by_median))), keys, "fill_number", MEDIAN
-    )
+    medians = quantiles_of_counts(counts.where(column.isin(by_median)), keys, "fill_number", MEDIAN)
     return (
         modes.withColumn("method", F.lit("mode"))
         .unionByName(means.withColumn("method", F.lit("mean")), allowMissingColumns=True)
@@ -184,7 +182,7 @@ def treat_batch_gaps(rows: DataFrame, batch: str, policy: GapPolicy) -> Cleaned:
             f"every(strategy != 'drop_column') {own} AS _keep{number}",
         ]
         treated.append(f"if(_keep{number}, coalesce(`{field.name}`, _fill{number}), NULL) AS `{field.name}`")
-    per_batch = plan.narrowed(lambda all_: all_.groupBy(batch).agg(*map(F.expr, settings)))
+    per_batch = plan.reduced_to(plan.rows.groupBy(batch).agg(*map(F.expr, settings)))
     return Cleaned(lookup_join(rows, per_batch, [batch], "inner").selectExpr(batch, *treated), plan.rows)
 
 

@@ -64,7 +64,8 @@ class Indicators:
         rows = orders
         for column in CATEGORIES:
             named = rows.withColumn("_name", indicator_name(F.lit(column), column))
-            rows = lookup_join(named, self._lookup(column), ["_name"])
+            trained = self.table.select("indicator AS _name", f"struct(index, indicator) AS _{column}")
+            rows = lookup_join(named, trained, ["_name"])
         active = F.array_compact(F.array(*[f"_{column}" for column in CATEGORIES]))
         return rows.withColumn("_active", active).select(
             *orders.columns,
@@ -73,12 +74,6 @@ class Indicators:
             F.col("_active.indicator").alias("active_names"),
         )
 
-    def _lookup(self, column: str) -> Sized:
-        """Names begin with their column, so all columns can share one broadcast of the whole table."""
-        return self.table.narrowed(
-            lambda all_: all_.selectExpr("indicator AS _name", f"struct(index, indicator) AS _{column}")
-        )
-
 
 def alignment(history: DataFrame, orders: DataFrame) -> DataFrame:
     """Per day, the trained indicators that no order has ('missing') and the untrained ones ('extra').

@@ -114,7 +114,7 @@ class GroupMeans:
 
     def _lookup(self, key: str, names: list[str]) -> Sized:
         columns = [f"key AS {key}", *names, f"true AS {KNOWN_FLAGS[key]}"]
-        return self.table.narrowed(lambda all_: all_.where(f"grouped_by = '{key}'").selectExpr(*columns))
+        return self.table.where(f"grouped_by = '{key}'").select(*columns)
 
 
 def _can_build(feature: str, sources: tuple[str, ...], available: set[str]) -> bool:

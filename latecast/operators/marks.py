@@ -70,9 +70,7 @@ def calibration(scores: DataFrame) -> DataFrame:
     ]
     summaries = scores.where("sheet = 'summary'").dropna(subset=MARKS)
     matched = summaries.withColumn("matched_agent", F.coalesce(*named, F.lit(None).cast("string")))
-    same_run = results.narrowed(
-        lambda all_: all_.selectExpr("run_id", "agent AS matched_agent", "mean_score AS run_mean")
-    )
+    same_run = results.select("run_id", "agent AS matched_agent", "mean_score AS run_mean")
     latest_mean = mapped(F.col("matched_agent"), {agent: latest.get(agent) for agent in AGENT_KEYWORDS.values()})
     source = F.when(F.isnull("matched_agent"), "snapshot").when(F.isnull("run_mean"), "latest").otherwise("run")
     compared = lookup_join(matched, same_run, ["run_id", "matched_agent"]).select(

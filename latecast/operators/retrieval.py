@@ -40,7 +40,7 @@ def blended_candidates(queries: DataFrame, passages: DataFrame, dimensions: int
     The vector search reads no text. A passage's other columns are fetched once it was found.
     """
     nearest = Sized.of(nearest_exact(queries, passages, NEAREST, dimensions).drop("position"))
-    found = nearest.narrowed(lambda all_: all_.select("passage_id").distinct())
+    found = nearest.reduced_to(nearest.rows.select("passage_id").distinct())
     texts = passages.drop("embedding").join(found.as_join_side(), "passage_id", "left_semi")
     questions = queries.select("query_id", question().alias("query_text"), word_set(question()).alias("query_words"))
     pairs = lookup_join(nearest.rows, texts, ["passage_id"]).join(questions, "query_id")

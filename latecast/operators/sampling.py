@@ -55,8 +55,8 @@ def deal(
 
     stretches = stretches.withColumns(cuts).withColumn("_is_cut", part_at("_start") != part_at("_start + _n - 1"))
     stretches = Sized.of(stretches.select(*bucket, "_start", "_is_cut", *cuts))
-    settled = lookup_join(drawn, stretches.narrowed(lambda all_: all_.where("NOT _is_cut")), bucket, "inner")
-    contested = lookup_join(drawn, stretches.narrowed(lambda all_: all_.where("_is_cut")), bucket, "inner")
+    settled = lookup_join(drawn, stretches.where("NOT _is_cut"), bucket, "inner")
+    contested = lookup_join(drawn, stretches.where("_is_cut"), bucket, "inner")
     contested = number_rows(contested, bucket, ["_draw", *identity])
     return settled.select(*rows.columns, part_at("_start").alias("part")).unionByName(
         contested.select(*rows.columns, part_at("_start + position - 1").alias("part"))

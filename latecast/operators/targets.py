@@ -59,9 +59,7 @@ def _median_delays(rows: DataFrame) -> tuple[Sized, float | None]:
     counts = scoped.groupBy(*groups, "hours").agg(F.count("*").alias("n"))
     medians = Sized.of(quantiles_of_counts(counts, groups, "hours", MEDIAN))
     overall = medians.rows.where("overall").first()
-    by_group = medians.narrowed(
-        lambda all_: all_.where("NOT overall").selectExpr(*REPAIR_GROUP, "median AS _group_median")
-    )
+    by_group = medians.where("NOT overall").select(*REPAIR_GROUP, "median AS _group_median")
     return by_group, overall and overall["median"]
 
 

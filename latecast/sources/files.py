@@ -1,7 +1,5 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 
@@ -33,11 +31,6 @@ class Location:
         """The bytes of all files at or below this path."""
         return self._system.getContentSummary(self._handle).getLength()
 
-    def fingerprint(self) -> str:
-        """A short text that changes when the file, or the set of files in the folder, does."""
-        modified = self._system.getFileStatus(self._handle).getModificationTime()
-        return hashlib.sha256(f"{self.path}|{self.size()}|{modified}".encode()).hexdigest()[:16]
-
     def read_text(self) -> str:
         stream = self._system.open(self._handle)
         try:

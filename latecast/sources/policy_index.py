@@ -61,7 +61,7 @@ class PolicyIndex:
         action = F.when(previous.isNull(), "added").when(previous == F.col("source_hash"), "kept").otherwise("rebuilt")
         compared = latest.join(known.selectExpr("doc_id", "source_hash AS previous_hash"), "doc_id", "left")
         compared = Sized.of(compared.withColumn("action", action))
-        changed = compared.narrowed(lambda all_: all_.where("action != 'kept'"))
+        changed = compared.where("action != 'kept'")
         if not (self.exists() and changed.rows.isEmpty()):
             self._replace_documents(snapshots, changed, known)
         counted = compared.rows.join(self.hashes().select("doc_id", "chunk_count"), "doc_id")

@@ -3,10 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.errors import InvalidSetting
@@ -63,9 +62,15 @@ class Sized:
         written, folder = _write_scratch(rows, PLAIN_PARQUET)
         return cls(written, folder.size())
 
-    def narrowed(self, selection: Callable[[DataFrame], DataFrame]) -> "Sized":
-        """Some of the rows and columns, for which the measured size is still an upper bound."""
-        return Sized(selection(self.rows), self.size_bytes)
+    def reduced_to(self, rows: DataFrame) -> "Sized":
+        """A part or an aggregate of this table, for which the measured size is still a bound."""
+        return Sized(rows, self.size_bytes)
+
+    def where(self, condition: Column | str) -> "Sized":
+        return self.reduced_to(self.rows.where(condition))
+
+    def select(self, *expressions: str) -> "Sized":
+        return self.reduced_to(self.rows.selectExpr(*expressions))
 
     @property
     def fits_broadcast(self) -> bool:

@@ -122,7 +122,7 @@ def load_daily(store: TableStore, predictions: DataFrame, mode: str = "replace",
     """
     check_mode(mode)
     if mode == "append" and not load_id:
-        load_id = "rows{}_{}".format(*checksum(predictions).first())
+        load_id = content_id(predictions)
     write_predictions(store, DAILY, predictions, mode, load_id)
     write_summaries(store, stored_predictions(store, [DAILY]), [DAILY])
     write_dictionary(store)
@@ -142,6 +142,11 @@ def copy_tables(source: TableStore, target: TableStore, prefix: str) -> DataFram
     return small_table(source.spark, compared, "table_name string, row_count bigint, same_as_source boolean")
 
 
+def content_id(rows: DataFrame) -> str:
+    """A name for these rows that any others are very unlikely to share."""
+    return "rows{}_{}".format(*checksum(rows).first())
+
+
 def checksum(rows: DataFrame) -> DataFrame:
     """`row_count` and `row_hashes`, a sum that does not depend on the order of the rows."""
     hashes = F.zeroifnull(F.sum(row_hash(rows.columns).cast("decimal(20,0)")))

@@ -47,6 +47,33 @@ def write_all(folder: Path) -> str:
     return str(folder)
 
 
+def write_bare(folder: Path) -> str:
+    """Tables with nothing but their keys, and the one duration without which history is refused."""
+    dated = {"delivery_id": 1, "batch_date": START.date()}
+    tools = ("predict", "diagnose", "simulate", "recommend", "email", "evidence")
+    sheets = ("judge", "summary", "detail")
+    tables = {
+        "deliveries": [{"delivery_id": 1, "expected_time_hours": "x.4"}],
+        "daily_orders": [{**dated, "received_at": START}],
+        "scored_deliveries": [{**dated, "epoch": "daily", "scored_at": START}],
+        "whatif_scenarios": [{"scenario_id": 1}],
+        "policy_documents": [{"doc_id": 1, "fetched_at": START + timedelta(9), "path": ""}],
+        "policy_passages": [{"passage_id": 1}],
+        "policy_queries": [{"query_id": 1}],
+        "tool_outputs": [
+            {"output_id": number, "tool": tool, "finished_at": START} for number, tool in enumerate(tools)
+        ],
+        "chat_messages": [{"session_id": 1, "turn": 1, "role": "user", "sent_at": START}],
+        "app_log_lines": [{"log_file": "", "line_no": 1}],
+        "eval_scores": [
+            {"score_id": number, "run_id": 1, "scored_at": START, "sheet": sheet} for number, sheet in enumerate(sheets)
+        ],
+    }
+    for name, rows in tables.items():
+        write_table(folder, name, rows)
+    return str(folder)
+
+
 def sometimes_null(random: Random, value, share: float = 0.04):
     """The value, or now and then one of the things that count as missing."""
     if random.random() >= share:
@@ -58,7 +85,11 @@ def trip(random: Random) -> dict:
     categories = {name: sometimes_null(random, random.choice(values)) for name, values in CATEGORY_VALUES.items()}
     distance = random.choice([round(random.uniform(1, 300), 1)] * 12 + [50.0, 200.0, 120.5, 100.0, 0.0, -0.1])
     weight = random.choice([round(random.expovariate(0.1), 2)] * 12 + [15.65, 15.0, 27.25, -0.1])
-    return {**categories, "distance_km": sometimes_null(random, distance), "package_weight_kg": sometimes_null(random, weight, 0.15)}
+    return {
+        **categories,
+        "distance_km": sometimes_null(random, distance),
+        "package_weight_kg": sometimes_null(random, weight, 0.15),
+    }
 
 
 def order(random: Random, delivery_id: int) -> dict:
@@ -85,7 +116,11 @@ def deliveries(random: Random) -> list[dict]:
 def daily_orders(random: Random) -> list[dict]:
     days = [0] * 100 + [1] * 20 + [2] * 5 + [3] * 2 + [9]
     rows = [
-        {**order(random, 5000 + random.randrange(110)), "batch_date": date(2025, 3, 3 + day), "received_at": START + timedelta(day)}
+        {
+            **order(random, 5000 + random.randrange(110)),
+            "batch_date": date(2025, 3, 3 + day),
+            "received_at": START + timedelta(day),
+        }
         for day in days
     ]
     return rows + [{**rows[0], "region": "highlands"}] * 30
@@ -113,19 +148,41 @@ def scored_deliveries(random: Random) -> list[dict]:
 
     rows = [row() for _ in range(500)]
     flood = {**rows[0], "epoch": "daily", "predict_delay": 1, "region": "east", "delivery_id": 107}
-    lone = {**rows[1], "epoch": "hist", "dataset": "holdout", "actual_delayed": 1, "predict_delay": 0, "actual_delay_hours": 0.0}
+    lone = {
+        **rows[1],
+        "epoch": "hist",
+        "dataset": "holdout",
+        "actual_delayed": 1,
+        "predict_delay": 0,
+        "actual_delay_hours": 0.0,
+    }
     quiet_day = {**rows[2], "epoch": "daily", "batch_date": date(2025, 3, 1), "predict_delay": 0}
     return rows + [flood] * 200 + [lone, quiet_day]
 
 
 def whatif_scenarios(random: Random) -> list[dict]:
     def conditions(names: list[str], most: int) -> dict:
-        return {name: random.choice(CATEGORY_VALUES[name] + ["unheard of"]) for name in random.sample(names, random.randint(0, most))}
+        return {
+            name: random.choice(CATEGORY_VALUES[name] + ["unheard of"])
+            for name in random.sample(names, random.randint(0, most))
+        }
 
     changeable = ["delivery_mode", "weather_condition", "vehicle_type"]
-    requests = [(json.dumps(conditions(list(CATEGORY_VALUES), 2)), json.dumps(conditions(changeable, 3))) for _ in range(50)]
+    requests = [
+        (json.dumps(conditions(list(CATEGORY_VALUES), 2)), json.dumps(conditions(changeable, 3))) for _ in range(50)
+    ]
     rain = '{"weather_condition": " Rainy"}'
-    filters = [None, "", "[]", "null", '{"region": "east"', "{} {}", "{'region': 'east'}", '{"region": null}', '{"colour": 1}']
+    filters = [
+        None,
+        "",
+        "[]",
+        "null",
+        '{"region": "east"',
+        "{} {}",
+        "{'region': 'east'}",
+        '{"region": null}',
+        '{"colour": 1}',
+    ]
     filters += [json.dumps({"min_distance_km": minimum}) for minimum in (120.5, " 200 ", "far", None, 1e9, "NaN")]
     requests += [(text, rain) for text in filters] + [("{}", text) for text in (None, "rain", '{"region": "west"}')]
     return [{"scenario_id": number, "filters": pair[0], "changes": pair[1]} for number, pair in enumerate(requests)]
@@ -138,16 +195,26 @@ def prose(random: Random, words: int) -> str:
 def policy_documents(random: Random) -> list[dict]:
     def body() -> str:
         starts = ["# ", "## ", "### ", "#### ", "#", " # ", "", "", "", "\t"]
-        lines = [random.choice(starts) + prose(random, random.choice([0, 2, 5, 5, 500])) for _ in range(random.randrange(14))]
+        lines = [
+            random.choice(starts) + prose(random, random.choice([0, 2, 5, 5, 500])) for _ in range(random.randrange(14))
+        ]
         return random.choice(["\n", "\r\n"]).join(lines)
 
     rows = [
-        {"doc_id": doc_id, "fetched_at": START + timedelta(day), "path": "terms.md", "body": random.choice([text, text, body(), None, " \n"])}
+        {
+            "doc_id": doc_id,
+            "fetched_at": START + timedelta(day),
+            "path": "terms.md",
+            "body": random.choice([text, text, body(), None, " \n"]),
+        }
         for doc_id, text in enumerate(body() for _ in range(20))
         for day in random.sample(range(14), random.randint(1, 3))
     ]
     lengths = (1799, 2000, 2001, 3800, 3801)
-    rows += [{"doc_id": length, "fetched_at": START, "path": "long.md", "body": ("😀é\rx" * length)[: length - 1] + "."} for length in lengths]
+    rows += [
+        {"doc_id": length, "fetched_at": START, "path": "long.md", "body": ("😀é\rx" * length)[: length - 1] + "."}
+        for length in lengths
+    ]
     return rows + rows[:5]
 
 
@@ -162,7 +229,11 @@ def policy_passages(random: Random) -> list[dict]:
     vectors = [vector(random) for _ in range(80)] + [flood] * 30 + [[3 * number for number in flood]] * 10
     random.shuffle(vectors)
     return [
-        {"passage_id": number - 5, "text": random.choice([prose(random, 6)] * 5 + [None, "", "LATE DÉPÔT"]), "embedding": embedding}
+        {
+            "passage_id": number - 5,
+            "text": random.choice([prose(random, 6)] * 5 + [None, "", "LATE DÉPÔT"]),
+            "embedding": embedding,
+        }
         for number, embedding in enumerate(vectors)
     ]
 
@@ -175,9 +246,14 @@ def policy_queries(random: Random) -> list[dict]:
 def reply(random: Random, tool: str) -> str | None:
     def record() -> object:
         number = random.choice([107, random.randrange(200)])
-        delivery_id = random.choice([f"{number}", f"{number}.0", f" {number}\t", f"0{number}", f"ORD-{number}", f"{number}.9", number])
+        delivery_id = random.choice(
+            [f"{number}", f"{number}.0", f" {number}\t", f"0{number}", f"ORD-{number}", f"{number}.9", number]
+        )
         fields = {
-            "predict": {"delivery_id": delivery_id, "llm_insights": random.choice(["too short", "High Schedule_Risk", prose(random, 5)])},
+            "predict": {
+                "delivery_id": delivery_id,
+                "llm_insights": random.choice(["too short", "High Schedule_Risk", prose(random, 5)]),
+            },
             "diagnose": {
                 **dict.fromkeys(["pattern_type", "pattern_description"], "x"),
                 **dict.fromkeys(["total_deliveries", "delayed_count", "delay_rate_pct"], 12),
@@ -193,15 +269,27 @@ def reply(random: Random, tool: str) -> str | None:
                 **{name: prose(random, 2) for name in ("action", "action_desc", "supporting_data")},
                 "category": random.choice(["quick-win", "short-term", "long-term", "Quick Win", "someday"]),
                 "dimension": random.choice(["delivery_mode + region", " _region_ ", "a+b"]),
-                "sla_reference": random.choice(["SLA 4.2 ", "sla\t1.", "", "", " "]) + prose(random, random.randrange(6)).replace("e ", "E\n "),
+                "sla_reference": random.choice(["SLA 4.2 ", "sla\t1.", "", "", " "])
+                + prose(random, random.randrange(6)).replace("e ", "E\n "),
+            },
+            "email": {
+                "email_content": random.choice(["Subject: Urgent", "SUBJECT: hi\nminor ", "Hello"])
+                + prose(random, random.choice([1, 30]))
             },
-            "email": {"email_content": random.choice(["Subject: Urgent", "SUBJECT: hi\nminor ", "Hello"]) + prose(random, random.choice([1, 30]))},
         }[tool]
         dirty = {name: sometimes_null(random, value, 0.03) for name, value in fields.items() if random.random() > 0.03}
         return random.choice([dirty] * 25 + [None, 5, "text", [dirty], json.dumps(dirty)])
 
-    list_name = {"predict": "delayed_orders", "diagnose": "high_risk_patterns", "simulate": "simulations", "recommend": "recommended_actions", "email": "content"}[tool]
-    summary = random.choice([None, "## Only a heading", "\n### Findings\r\n\r\n late ", "# Title\ntext", "#### Deep\ntext"])
+    list_name = {
+        "predict": "delayed_orders",
+        "diagnose": "high_risk_patterns",
+        "simulate": "simulations",
+        "recommend": "recommended_actions",
+        "email": "content",
+    }[tool]
+    summary = random.choice(
+        [None, "## Only a heading", "\n### Findings\r\n\r\n late ", "# Title\ntext", "#### Deep\ntext"]
+    )
     listed = random.choice([[record() for _ in range(random.randrange(14))]] * 12 + [None, "[]", record()])
     text = json.dumps({"summary": summary, list_name: listed}, ensure_ascii=random.random() < 0.5)
     corrupted = [None, "", " ", "{}", text[:-9], f"{text} or {{}}", f"{text}, {text}", f"{text}] {{}}", "} no {"]
@@ -209,14 +297,36 @@ def reply(random: Random, tool: str) -> str | None:
 
 
 def evidence_report(random: Random) -> str | None:
-    lines = ["## Overview", " highway ", "HIGH", "plain", "", "**" + prose(random, 30) + "\r", "### Retrieved Section 2", "### Retrieved Section x"]
-    report = "\n".join(random.choices(lines + ["--- SLA Knowledge Context ---"] * random.randrange(2), k=random.choice([0, 6, 120])))
+    lines = [
+        "## Overview",
+        " highway ",
+        "HIGH",
+        "plain",
+        "",
+        "**" + prose(random, 30) + "\r",
+        "### Retrieved Section 2",
+        "### Retrieved Section x",
+    ]
+    report = "\n".join(
+        random.choices(lines + ["--- SLA Knowledge Context ---"] * random.randrange(2), k=random.choice([0, 6, 120]))
+    )
     return sometimes_null(random, report)
 
 
 def tool_outputs(random: Random) -> list[dict]:
-    arguments = [None, "", "plain " * 30, "{}", "[1]", '{"a": 1} x', ' {"B": "é\\n", "a": null, "c": [1, {"d": true}], "e": 2.5} ']
-    arguments += [json.dumps({"path": "😀" * length, "more": "m" * 50}) for length in (10, 80, 81)] + ['{"A": "x"}', '{"a": "X"} ']
+    arguments = [
+        None,
+        "",
+        "plain " * 30,
+        "{}",
+        "[1]",
+        '{"a": 1} x',
+        ' {"B": "é\\n", "a": null, "c": [1, {"d": true}], "e": 2.5} ',
+    ]
+    arguments += [json.dumps({"path": "😀" * length, "more": "m" * 50}) for length in (10, 80, 81)] + [
+        '{"A": "x"}',
+        '{"a": "X"} ',
+    ]
     return [
         {
             "output_id": number,
@@ -227,39 +337,97 @@ def tool_outputs(random: Random) -> list[dict]:
             "arguments": random.choice(arguments),
             "payload": evidence_report(random) if tool in ("evidence", "other") else reply(random, tool),
         }
-        for number, tool in enumerate(["predict", "diagnose", "simulate", "recommend", "email", "evidence", "other"] * 40)
+        for number, tool in enumerate(
+            ["predict", "diagnose", "simulate", "recommend", "email", "evidence", "other"] * 40
+        )
     ]
 
 
 def chat_messages(random: Random) -> list[dict]:
-    phrases = ["What", "whatever", "isé", "how\rto deliver", "how\nto deliver", "run all", "on-time", "fix", "email", "what if", "?", "EV\t bike", "bike"]
-    phrases += ["Stormy", "éeast", "east_", "north-west", "same\rday", "same\nday", "twoday", "good \n weather", "hotel", "mistake", "trend"]
+    phrases = [
+        "What",
+        "whatever",
+        "isé",
+        "how\rto deliver",
+        "how\nto deliver",
+        "run all",
+        "on-time",
+        "fix",
+        "email",
+        "what if",
+        "?",
+        "EV\t bike",
+        "bike",
+    ]
+    phrases += [
+        "Stormy",
+        "éeast",
+        "east_",
+        "north-west",
+        "same\rday",
+        "same\nday",
+        "twoday",
+        "good \n weather",
+        "hotel",
+        "mistake",
+        "trend",
+    ]
     short = [None, "", " YES!! ", "ok.", "ok?", "let's go", "yes please", "Thank you !", "y\n"]
 
     def message(session_id: int, turn: int) -> dict:
         role = random.choice(["user"] * 5 + ["assistant"] * 4 + ["system"])
         asked = random.choice(["Done. Shall I proceed?"] * 3 + ["shall i proceed?", None, "yes"])
         said = random.choice([" ".join(random.choices(phrases, k=3)), random.choice(short)])
-        return {"session_id": session_id, "turn": turn, "role": role, "text": said if role == "user" else asked, "sent_at": START}
+        return {
+            "session_id": session_id,
+            "turn": turn,
+            "role": role,
+            "text": said if role == "user" else asked,
+            "sent_at": START,
+        }
 
-    sessions = {1: random.sample(range(-(10**5), 10**6), 300), **{number: range(random.randrange(30)) for number in range(2, 30)}}
+    sessions = {
+        1: random.sample(range(-(10**5), 10**6), 300),
+        **{number: range(random.randrange(30)) for number in range(2, 30)},
+    }
     return [message(session_id, turn) for session_id, turns in sessions.items() for turn in turns]
 
 
 def app_log_lines(random: Random) -> list[dict]:
     def line() -> str | None:
         time = f"{START + timedelta(minutes=20 * random.randrange(60)):%Y-%m-%d %H:%M:%S}"
-        event = random.choice(["request.received", "tool.call.completed", "llm.usage"] * 4 + ["tool.call.started", "run.completed", "run.failed", "tool=x"])
+        event = random.choice(
+            ["request.received", "tool.call.completed", "llm.usage"] * 4
+            + ["tool.call.started", "run.completed", "run.failed", "tool=x"]
+        )
         counts = ["7", "0300001", "600000", "600001", "None", "", "-1", "1.5", "9" * 19]
-        words = [f"{key}={random.choice(counts)}" for key in ("duration_ms", "duration_ms", "prompt_tokens", "completion_tokens", "total_tokens")]
-        words += [f"tool={random.choice(['predict', 'predict', 'diagnose', 'Predict', '', 'a=b'])}", "subtool=x", "|", ""]
+        words = [
+            f"{key}={random.choice(counts)}"
+            for key in ("duration_ms", "duration_ms", "prompt_tokens", "completion_tokens", "total_tokens")
+        ]
+        words += [
+            f"tool={random.choice(['predict', 'predict', 'diagnose', 'Predict', '', 'a=b'])}",
+            "subtool=x",
+            "|",
+            "",
+        ]
         words.append(f"request_id={random.choice(['hot', 'hot', '', *range(40)])}")
         message = " ".join([event, *random.sample(words, 9)])
         good = f"{time} | INFO | desk | {message}"
-        broken = [None, "Traceback:", good[:25], f"{time} |  | desk | {message}", f"{time} | INFO | desk | ", good.replace("-03-03", "-02-30")]
+        broken = [
+            None,
+            "Traceback:",
+            good[:25],
+            f"{time} |  | desk | {message}",
+            f"{time} | INFO | desk | ",
+            good.replace("-03-03", "-02-30"),
+        ]
         return random.choice([good] * 40 + broken)
 
-    rows = [{"log_file": random.choice(["hot.log", f"{number % 9}.log"]), "line_no": number, "line": line()} for number in range(600)]
+    rows = [
+        {"log_file": random.choice(["hot.log", f"{number % 9}.log"]), "line_no": number, "line": line()}
+        for number in range(600)
+    ]
     return rows + rows[:40] + rows[:1] * 100
 
 
@@ -271,7 +439,10 @@ def eval_scores(random: Random) -> list[dict]:
         sheet = random.choice(["judge", "summary", "detail", "detail", "Judge"])
         judged = ["Predict", "Predict — Notes — More", "Predict - Notes", "Diagnose", "Email", " — ", None]
         labels = ["Simulated prediction", "EMAIL diagnosis", "Recommendations", "", None]
-        topics = [sometimes_null(random, marks("faithfulness answer_relevancy context_precision", [0.4, 0.6, 0.8]), 0.2) for _ in range(random.randrange(3))]
+        topics = [
+            sometimes_null(random, marks("faithfulness answer_relevancy context_precision", [0.4, 0.6, 0.8]), 0.2)
+            for _ in range(random.randrange(3))
+        ]
         return {
             "score_id": score_id,
             "run_id": random.choice([1, random.randrange(25), random.randrange(25)]),
