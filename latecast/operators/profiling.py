@@ -1,4 +1,4 @@
-"""The tables behind a first look at the data: descriptions, histograms and frequent values."""
+"""The tables behind a first look at the data: moments, histograms and frequent values."""
 
 from collections.abc import Sequence
 
@@ -78,26 +78,6 @@ def exact_fences() -> dict[str, Column]:
     return {name: F.round(fence, 6) for name, fence in fences().items()}
 
 
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The moments and exact quartiles of each column."""
-    return moments(rows, columns).join(quartiles(rows, columns), "column_name", "left")
-
-
-def box_plots(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column with values: the quartiles, the outermost values within the fences, and how many lie beyond."""
-    values = lookup_join(
-        long_values(rows, columns), quartiles(rows, columns).withColumns(exact_fences()), ["column_name"]
-    )
-    value = F.col("value")
-    within = value.between(F.col("lower_bound"), F.col("upper_bound"))
-    return values.groupBy("column_name", *QUARTILES).agg(
-        F.min(F.when(within, value)).alias("low_whisker"),
-        F.max(F.when(within, value)).alias("high_whisker"),
-        F.count_if(value < F.col("lower_bound")).alias("n_below"),
-        F.count_if(value > F.col("upper_bound")).alias("n_above"),
-    )
-
-
 def describe_roughly(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Quartiles and fences from one scan, each off by at most `1 / accuracy` of the ranks."""
     sketched = per_column(
@@ -125,12 +105,21 @@ def distinct_ids_roughly(orders: DataFrame) -> DataFrame:
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataFrame:
     """Count each column's values in equal, right-closed bins over its range, empty bins included."""
+    values = long_values(rows, columns).withColumn("n", F.lit(1))
+    return count_in_bins(values, Sized.of(value_ranges(rows, columns)), bins)
+
+
+def count_in_bins(values: DataFrame, ranges: Sized, bins: int = BINS) -> DataFrame:
+    """`histograms` of values that each occur `n` times, between each column's `low` and `high`."""
     low, high, number = F.col("low"), F.col("high"), F.col("bin")
-    ranges = Sized.of(value_ranges(rows, columns).where("low IS NOT NULL"))
-    values = lookup_join(long_values(rows, columns), ranges, ["column_name"], "inner")
-    binned = values.select("column_name", equal_width_bin(F.col("value"), low, high, bins).alias("bin"))
-    all_bins = ranges.rows.withColumn("bin", F.expr(f"explode(sequence(1, if(low = high, 1, {bins})))"))
-    return all_bins.join(binned.groupBy("column_name", "bin").count(), ["column_name", "bin"], "left").select(
+    binned = lookup_join(values, ranges, ["column_name"], "inner").withColumn(
+        "bin", equal_width_bin(F.col("value"), low, high, bins)
+    )
+    counts = binned.groupBy("column_name", "bin").agg(F.sum("n").alias("count"))
+    all_bins = ranges.rows.where("low IS NOT NULL").withColumn(
+        "bin", F.expr(f"explode(sequence(1, if(low = high, 1, {bins})))")
+    )
+    return all_bins.join(counts, ["column_name", "bin"], "left").select(
         "column_name",
         "bin",
         bin_edge(number - 1, low, high, bins).alias("bin_low"),

@@ -86,10 +86,8 @@ def grounding(outputs: DataFrame, documents: DataFrame) -> DataFrame:
     sources = sources.select("doc_id", F.lower("body").alias("source"))
 
     def traced(entry: Column) -> Column:
-        without_clause = F.regexp_replace(entry["quote"], rf"\Asla[{SPACE_CHARS}]+[0-9.]+", "")
-        return record(
-            {"position": entry["position"], "grounded": _shares_run(entry["quote"], 4) | _shares_run(without_clause, 3)}
-        )
+        grounded = F.exists(_runs_of(entry["quote"]), lambda run: F.contains("source", run))
+        return record({"position": entry["position"], "grounded": grounded})
 
     verdicts = lookup_join(quoting, sources, ["doc_id"]).select(
         "output_id", "doc_id", F.inline(F.transform("quotes", traced))
@@ -105,8 +103,12 @@ def _actions_for(horizon: str) -> Column:
     )
 
 
-def _shares_run(quote: Column, words: int) -> Column:
-    """Whether so many consecutive words of the quote, joined by single spaces, occur in `source`."""
-    spaced = F.regexp_replace(F.concat(F.lit(" "), quote), f"[{SPACE_CHARS}]+", " ")
-    runs = F.regexp_extract_all(spaced, F.lit(f" (?=([^ ]++(?: [^ ]++){{{words - 1}}}))"), 1)
-    return F.exists(runs, lambda run: F.contains("source", run))
+def _runs_of(quote: Column) -> Column:
+    """The runs of words that would ground a quote, joined by single spaces.
+
+    Any run of four after the first holds one of the runs of three, so it need not be searched for.
+    """
+    words = F.regexp_replace(quote, f"[{SPACE_CHARS}]+", " ")
+    first_four = F.regexp_extract_all(words, F.lit(r"\A[^ ]++(?: [^ ]++){3}"), 0)
+    without_clause = F.regexp_replace(words, r"\A(?:sla [0-9.]+)?", " ")
+    return F.concat(F.regexp_extract_all(without_clause, F.lit(" (?=([^ ]++ [^ ]++ [^ ]++))"), 1), first_four)

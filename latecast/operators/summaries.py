@@ -30,6 +30,14 @@ COUNTS = ("total_deliveries", "delayed_count", "on_time_count", "delay_rate", *S
 MEAN_DECIMALS = {"distance_km": 2, "package_weight_kg": 2, "schedule_risk": 4}
 MEANS = tuple(f"avg_{name}" for name in MEAN_DECIMALS)
 PAIR_MEANS = ("avg_distance_km", "avg_schedule_risk")
+# The additive part of a cell, as aggregates over predictions.
+SUMS = {
+    "total_deliveries": "count(*)",
+    "delayed_count": "count_if(outcome = 1)",
+    "on_time_count": "count_if(outcome = 0)",
+    **{f"severity_{name}_count": f"count_if(predict_severity = {code})" for name, code in DELAY_SEVERITIES.items()},
+    **{f"{kind}_{name}": f"{kind}({name})" for name in MEAN_DECIMALS for kind in ("sum", "count")},
+}
 PATTERN_COLUMNS = (
     "pattern_type",
     "pattern_description",
@@ -72,15 +80,6 @@ def summary_cells(predictions: DataFrame, summaries: Iterable[str] = tuple(SUMMA
     paired = [name for name in needed if any(name in pair for pair in PAIRS.values())]
     grains = [grain for grain in (paired, [name for name in needed if name not in paired]) if grain] or [[]]
 
-    sums = {
-        "total_deliveries": "count(*)",
-        "delayed_count": "count_if(outcome = 1)",
-        "on_time_count": "count_if(outcome = 0)",
-    }
-    sums |= {
-        f"severity_{name}_count": f"count_if(predict_severity = {code})" for name, code in DELAY_SEVERITIES.items()
-    }
-    sums |= {f"{kind}_{name}": f"{kind}({name})" for name in MEAN_DECIMALS for kind in ("sum", "count")}
     derived = {
         "outcome": outcome(predictions),
         "distance_category": delivery.distance_band(F.col("distance_km")),
@@ -88,16 +87,21 @@ def summary_cells(predictions: DataFrame, summaries: Iterable[str] = tuple(SUMMA
     }
     grain_no = F.grouping(grains[0][0]) if len(grains) > 1 else F.lit(0)
     fine = predictions.withColumns(derived).groupingSets([["epoch", *grain] for grain in grains], "epoch", *needed)
-    fine = fine.agg(grain_no.alias("grain"), *[F.expr(f"{sql} AS {name}") for name, sql in sums.items()])
+    fine = fine.agg(grain_no.alias("grain"), *[F.expr(f"{sql} AS {name}") for name, sql in SUMS.items()])
 
     roll_ups = ", ".join(_roll_up(name, keys, grains) for name, keys in summaries.items())
     rolled = fine.selectExpr("*", f"stack({len(summaries)}, {roll_ups}) AS (source_grain, summary, value_a, value_b)")
     rolled = rolled.where(f"source_grain = grain AND (value_a IS NOT NULL OR summary = '{OVERALL}')")
-    cells = rolled.groupBy("epoch", "summary", "value_a", "value_b").agg(
-        *[F.expr(f"sum({name}) AS {name}") for name in COUNTS if name in sums],
+    return merge_cells(rolled)
+
+
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """Add up the cells of several sets of predictions, and work out the rate and the means anew."""
+    merged = cells.groupBy("epoch", "summary", "value_a", "value_b").agg(
+        *[F.expr(f"sum({name}) AS {name}") for name in SUMS],
         *[F.expr(f"try_divide(sum(sum_{name}), sum(count_{name})) AS avg_{name}") for name in MEAN_DECIMALS],
     )
-    return cells.withColumn("delay_rate", delivery.delay_rate("delayed_count", "total_deliveries"))
+    return merged.withColumn("delay_rate", delivery.delay_rate("delayed_count", "total_deliveries"))
 
 
 def _roll_up(summary: str, keys: tuple[str, ...], grains: list[list[str]]) -> str:

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from latecast.domain import CATEGORIES, MEASURES, ORDER_MEASURES
 from latecast.functions.delivery import delayed_flag
 from latecast.operators import cleaning, correlation, encoding, features, outliers, profiling, targets
+from latecast.operators.distributions import Distributions
 from latecast.operators.ranking import number_many_rows
-from latecast.session import together
+from latecast.session import concurrently, together
 from latecast.sources.store import TableStore
 from latecast.sources.tables import read_table
 
 TEXT_COLUMNS = (*CATEGORIES, "delivery_status")
 HOURS = ("actual_hours", "expected_hours", "slack_time")
+DESCRIPTION = ("n_values", "mean_value", "std_value", "min_value", "p25", "p50", "p75", "max_value", "skewness")
 RATE_FEATURES = (
     "distance_km",
     "package_weight_kg",
@@ -31,43 +33,22 @@ RAW_TABLES = {"deliveries": cleaning.HISTORY_POLICY, "daily_orders": cleaning.SC
 
 def explore_delivery_history(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Describe the history before and after outlier removal, and store the tables behind the plots."""
-    store, before = TableStore(spark, store_dir), read_table(spark, data_dir, "deliveries")
-
-    def profile(stage: str, rows: DataFrame) -> DataFrame:
-        described, *_ = together(
-            spark,
-            lambda: store.save(f"description_{stage}", profiling.describe(rows, MEASURES)),
-            lambda: store.write(f"histograms_{stage}", profiling.histograms(rows, MEASURES)),
-            lambda: store.write(f"top_categories_{stage}", profiling.pareto(rows, TEXT_COLUMNS)),
-        )
-        return described.withColumn("stage", F.lit(stage))
-
-    def with_outliers() -> DataFrame:
-        described = profile("before", before)
-        store.write("outliers_before", outliers.count_outliers(before, MEASURES, described=described))
-        return described
-
-    def without_outliers() -> DataFrame:
-        after = store.save("history_without_outliers", outliers.trim_outliers(before, ORDER_MEASURES).rows)
-        correlations = correlation.correlation_matrix(targets.with_hours(after), (*HOURS, *MEASURES))
-        return together(
-            spark, lambda: profile("after", after), lambda: store.write("correlations_after", correlations)
-        )[0]
-
-    stages = reduce(DataFrame.unionByName, together(spark, with_outliers, without_outliers))
-    return stages.select(
-        "stage",
-        "column_name",
-        "n_values",
-        "mean_value",
-        "std_value",
-        "min_value",
-        "p25",
-        "p50",
-        "p75",
-        "max_value",
-        "skewness",
-    )
+    store, history = TableStore(spark, store_dir), read_table(spark, data_dir, "deliveries")
+
+    def describe(stage: str) -> DataFrame:
+        rows = history
+        if stage == "after":
+            rows = store.save("history_without_outliers", outliers.trim_outliers(history, ORDER_MEASURES).rows)
+        distributions = Distributions.of(rows, MEASURES)
+        tables = {"histograms": distributions.histograms(), "top_categories": profiling.pareto(rows, TEXT_COLUMNS)}
+        if stage == "before":
+            tables["outliers"] = outliers.count_outliers(distributions)
+        else:
+            tables["correlations"] = correlation.correlation_matrix(targets.with_hours(rows), (*HOURS, *MEASURES))
+        store.write_all({f"{name}_{stage}": table for name, table in tables.items()})
+        return distributions.figures.rows.select(F.lit(stage).alias("stage"), "column_name", *DESCRIPTION)
+
+    return reduce(DataFrame.unionByName, concurrently(spark, describe, ("before", "after")))
 
 
 def remove_outliers(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -79,7 +60,7 @@ def remove_outliers(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each measure's outliers by quartile fences and by z-score."""
-    return outliers.count_outliers(read_table(spark, data_dir, "deliveries"), MEASURES)
+    return outliers.count_outliers(Distributions.of(read_table(spark, data_dir, "deliveries"), MEASURES))
 
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +134,7 @@ def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box, the whiskers and the number of values beyond them for each measure."""
-    return profiling.box_plots(read_table(spark, data_dir, "deliveries"), MEASURES)
+    return Distributions.of(read_table(spark, data_dir, "deliveries"), MEASURES).box_plots()
 
 
 def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that summarise predictions and look after the store that holds them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from latecast.operators import summaries
 from latecast.operators.predictions import integrity_checks
 from latecast.session import together
 from latecast.sources import warehouse
+from latecast.sources.scratch import materialize
 from latecast.sources.store import TableStore
 from latecast.sources.tables import read_predictions, read_table
 from latecast.sources.warehouse import prediction_table
@@ -15,7 +18,7 @@ from latecast.sources.warehouse import prediction_table
 
 def build_summary_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Rebuild the twelve summary tables of each epoch from one scan; returns the one-dimension summaries."""
-    cells = warehouse.write_summaries(TableStore(spark, store_dir), read_predictions(spark, data_dir, *EPOCHS))
+    cells = _summarise(TableStore(spark, store_dir), read_predictions(spark, data_dir, *EPOCHS))
     return summaries.dimension_summaries(cells)
 
 
@@ -57,7 +60,7 @@ def refresh_daily_store(spark: SparkSession, data_dir: str, store_dir: str | Non
 
     def add_history_if_absent() -> None:
         if not store.exists(prediction_table(HIST)):
-            warehouse.write_summaries(store, history, [HIST])
+            _summarise(store, history, [HIST])
             store.write(prediction_table(HIST), history.drop("epoch"))
 
     together(spark, add_history_if_absent, lambda: warehouse.write_predictions(store, DAILY, daily.where(~in_batch)))
@@ -87,7 +90,7 @@ def seed_evaluation_store(
     if source_dir is None:
         tables = {prediction_table(epoch): read_predictions(spark, data_dir, epoch).drop("epoch") for epoch in EPOCHS}
         predictions = read_predictions(spark, data_dir, *EPOCHS)
-        together(spark, lambda: source.write_all(tables), lambda: warehouse.write_summaries(source, predictions))
+        together(spark, lambda: source.write_all(tables), lambda: _summarise(source, predictions))
     return warehouse.copy_tables(source, TableStore(spark, store_dir), f"{HIST}_")
 
 
@@ -97,3 +100,9 @@ def column_dictionary(spark: SparkSession, data_dir: str, store_dir: str | None
     absent = [name for name in ("deliveries", "daily_orders", "scored_deliveries") if not store.exists(name)]
     store.write_all({name: read_table(spark, data_dir, name) for name in absent})
     return warehouse.write_dictionary(store)
+
+
+def _summarise(store: TableStore, predictions: DataFrame, epochs: Sequence[str] = EPOCHS) -> DataFrame:
+    cells = materialize(summaries.summary_cells(predictions))
+    warehouse.write_summaries(store, cells, epochs)
+    return cells

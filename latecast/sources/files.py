@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -51,6 +53,10 @@ class Location:
         if not self._system.rename(draft, self._handle):
             raise OSError(f"could not create {self.path}")
 
-    def discard_on_exit(self) -> None:
-        """Remove this path when the application ends. Only for scratch folders that it made itself."""
-        self._system.deleteOnExit(self._handle)
+    def unique_child(self, prefix: str, discard_on_exit: bool = False) -> "Location":
+        """A path in this folder that nothing has used before, on request removed when the application ends."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        if discard_on_exit:
+            self._system.mkdirs(child._handle)
+            self._system.deleteOnExit(child._handle)
+        return child

@@ -82,7 +82,8 @@ def load_orders(store: TableStore, lines: DataFrame) -> DataFrame:
 
     def add_new(table: str, rows: DataFrame) -> None:
         if store.exists(table):
-            rows = rows.join(store.read(table), LINE_KEY, "left_anti")
+            files = parsed.select("file_name").distinct()
+            rows = rows.join(lookup_join(store.read(table), files, ["file_name"], "left_semi"), LINE_KEY, "left_anti")
         store.write(table, rows, "append")
 
     together(

@@ -2,7 +2,6 @@
 
 import re
 import tempfile
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +15,7 @@ from latecast.sources.files import Location
 PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
-def shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,20 +25,14 @@ def shared_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="latecast-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
-    return root
-
-
-def new_folder(spark: SparkSession, purpose: str) -> Location:
-    """A path in the shared folder that nothing has used before."""
-    return Location(spark, f"{shared_root(spark).rstrip('/')}/latecast-{purpose}-{uuid.uuid4().hex}")
+    return Location(spark, root)
 
 
 def _write_scratch(rows: DataFrame, options: dict[str, str]) -> tuple[DataFrame, Location]:
     """Write rows to a folder made here for them, which goes away when the application ends."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
+    folder = shared_root(spark).unique_child("latecast-scratch", discard_on_exit=True) / "rows"
     rows.write.options(**options).parquet(folder.path)
-    folder.discard_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 

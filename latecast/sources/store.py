@@ -20,7 +20,7 @@ from latecast.errors import InvalidSetting, MissingUpstream, UnusableInput
 from latecast.operators.ranking import first_per_key
 from latecast.session import concurrently
 from latecast.sources.files import Location
-from latecast.sources.scratch import new_folder
+from latecast.sources.scratch import shared_root
 
 MODES = ("replace", "append")
 LOAD_FOLDER = re.compile(r"(\d{8})-(replace|rewrite|append|upsert)-(.+)")
@@ -64,7 +64,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
         self.spark = spark
-        self.root = Location(spark, root) if root else new_folder(spark, "store")
+        self.root = Location(spark, root) if root else shared_root(spark).unique_child("latecast-store")
         self.file_format = file_format
         self._schemas: dict[str, StructType] = {}
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from latecast.domain import DAILY, EPOCHS
 from latecast.functions.shapes import row_hash
-from latecast.operators.summaries import summary_cells, summary_tables
+from latecast.operators.summaries import merge_cells, summary_cells, summary_tables
 from latecast.session import concurrently, small_table, together
-from latecast.sources.scratch import materialize
 from latecast.sources.store import TableStore, check_mode
 
+DAILY_CELLS = "summary_cells_daily"
 DICTIONARY = "metadata_dictionary"
 DICTIONARY_SCHEMA = (
     "table_name string, column_name string, position int, data_type string, described boolean, description string"
@@ -70,9 +70,9 @@ def prediction_table(epoch: str) -> str:
     return f"{epoch}_delivery_delay_prediction"
 
 
-def stored_predictions(store: TableStore, epochs: Sequence[str] = EPOCHS) -> DataFrame:
-    """The stored predictions of these epochs as one table with an `epoch` column."""
-    tables = [store.read(prediction_table(epoch)).withColumn("epoch", F.lit(epoch)) for epoch in epochs]
+def stored_predictions(store: TableStore) -> DataFrame:
+    """The stored predictions of both epochs as one table with an `epoch` column."""
+    tables = [store.read(prediction_table(epoch)).withColumn("epoch", F.lit(epoch)) for epoch in EPOCHS]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
@@ -84,11 +84,27 @@ def write_predictions(
     concurrently(store.spark, lambda target: target.write(name, rows, mode, load_id), [store, store.exports("csv")])
 
 
-def write_summaries(store: TableStore, predictions: DataFrame, epochs: Sequence[str] = EPOCHS) -> DataFrame:
-    """Replace the twelve summary tables of each epoch from one scan; returns the cells behind them."""
-    cells = materialize(summary_cells(predictions))
+def daily_cells(store: TableStore) -> DataFrame:
+    """The summary cells of the stored daily predictions, reading only the loads that are new since last time.
+
+    Cells add up, so they are kept together with the last load they cover. Once the table has been
+    replaced, that load is no longer part of it and they are counted afresh.
+    """
+    table = prediction_table(DAILY)
+    folders = store.folders(table)
+    kept = store.read(DAILY_CELLS) if store.exists(DAILY_CELLS) else None
+    covered = kept and kept.select("last_load").first()
+    resume_at = folders.index(covered.last_load) + 1 if covered and covered.last_load in folders else 0
+    new_rows = store.spark.read.schema(store.schema(table)).parquet(*folders[resume_at:])
+    cells = summary_cells(new_rows.withColumn("epoch", F.lit(DAILY)))
+    if resume_at:
+        cells = merge_cells(cells.unionByName(kept.drop("last_load")))
+    return store.save(DAILY_CELLS, cells.withColumn("last_load", F.lit(folders[-1])))
+
+
+def write_summaries(store: TableStore, cells: DataFrame, epochs: Sequence[str] = EPOCHS) -> None:
+    """Replace the twelve summary tables of each epoch. Each reads `cells`, which should be stored."""
     store.write_all({name: table for epoch in epochs for name, table in summary_tables(cells, epoch).items()})
-    return cells
 
 
 def write_dictionary(store: TableStore) -> DataFrame:
@@ -124,7 +140,7 @@ def load_daily(store: TableStore, predictions: DataFrame, mode: str = "replace",
     if mode == "append" and not load_id:
         load_id = content_id(predictions)
     write_predictions(store, DAILY, predictions, mode, load_id)
-    write_summaries(store, stored_predictions(store, [DAILY]), [DAILY])
+    write_summaries(store, daily_cells(store), [DAILY])
     write_dictionary(store)
 
 

@@ -40,6 +40,11 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return odd_tables.write_all(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(spark, tmp_path_factory) -> str:
+    return odd_tables.write_learnable(tmp_path_factory.mktemp("learnable"))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))

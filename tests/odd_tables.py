@@ -47,6 +47,19 @@ def write_all(folder: Path) -> str:
     return str(folder)
 
 
+def write_learnable(folder: Path) -> str:
+    """Orders that are just as dirty, but whose delays follow a rule that a model can find."""
+    random = Random("learnable")
+    history = [learnable_order(random, number) for number in range(2000)]
+    write_table(folder, "deliveries", history + history[:20] + history[:1] * 1000, files=2)
+    orders = [
+        {**learnable_order(random, number), "batch_date": START.date(), "received_at": START}
+        for number in range(5000, 5500)
+    ]
+    write_table(folder, "daily_orders", orders + orders[:20], files=2)
+    return write_table(folder, "whatif_scenarios", whatif_scenarios(random))
+
+
 def write_bare(folder: Path) -> str:
     """Tables with nothing but their keys, and the one duration without which history is refused."""
     dated = {"delivery_id": 1, "batch_date": START.date()}
@@ -108,6 +121,24 @@ def order(random: Random, delivery_id: int) -> dict:
     }
 
 
+def learnable_order(random: Random, delivery_id: int) -> dict:
+    """A trip takes an hour per 25 km, and longer in a storm; the mode decides what was promised."""
+    row = order(random, delivery_id)
+    distance = round(random.uniform(5, 300), 1)
+    promised = {"same day": 5, "express": 7, "two day": 12}.get((row["delivery_mode"] or "").strip().lower(), 10)
+    took = max(
+        1, round(distance / 25 + 2 * ((row["weather_condition"] or "").lower() == "stormy") + random.gauss(0, 0.7))
+    )
+    label = "yes" if took > promised else "no"
+    return row | {
+        "distance_km": sometimes_null(random, distance, 0.02),
+        "delivery_cost": sometimes_null(random, 5 * distance),
+        "delivery_time_hours": sometimes_null(random, f"1970-01-01 00:00:00.{took:09d}"),
+        "expected_time_hours": random.choice([f"1970-01-01 {promised:02d}:00:00"] * 50 + ["soon"]),
+        "delayed": random.choice([label] * 60 + [f" {label.upper()}", "yes", "maybe", None]),
+    }
+
+
 def deliveries(random: Random) -> list[dict]:
     rows = [order(random, number * 7 - 100) for number in range(300)]
     return rows + rows[:10] + [rows[17]] * 150

@@ -34,8 +34,8 @@ def sides(rows) -> tuple[list[dict], list[dict]]:
         (experiments.adaboost_delay_classifier, "vote_share", "adaboost_metrics"),
     ],
 )
-def test_classifiers_separate_held_out_delays(spark, small_dir, store, job, score, report):
-    train, test = sides(job(spark, small_dir, store.root.path))
+def test_classifiers_separate_held_out_delays(spark, learnable_dir, store, job, score, report):
+    train, test = sides(job(spark, learnable_dir, store.root.path))
     assert all(0 <= row[score] <= 1 and row["predict_delay"] == (row[score] > 0.5) for row in train + test)
     labels = Counter(row["label"] for row in train + test)
     assert Counter(row["label"] for row in test) == {label: round(count / 5) for label, count in labels.items()}
@@ -45,10 +45,10 @@ def test_classifiers_separate_held_out_delays(spark, small_dir, store, job, scor
         assert fmean(row[score] - row["label"] for row in train) == pytest.approx(0, abs=0.01)
 
 
-def test_least_squares_is_unbiased_despite_redundant_inputs(spark, small_dir):
-    train, test = sides(experiments.linear_delay_hours_baseline(spark, small_dir))
+def test_least_squares_is_unbiased_despite_redundant_inputs(spark, learnable_dir):
+    train, test = sides(experiments.linear_delay_hours_baseline(spark, learnable_dir))
     targets = run_sql(
-        small_dir,
+        learnable_dir,
         f"SELECT DISTINCT * FROM ({statement('derive_delay_targets')}) WHERE delayed_flag + delay_hours IS NOT NULL",
     )
     assert sorted((row["delivery_id"], row["delay_hours"]) for row in train + test) == sorted(
@@ -81,8 +81,8 @@ def test_boosting_stops_at_a_perfect_stump(spark):
     assert set(tuples(BoostedStumps.fit(rows).with_vote_share(rows), "label", "vote_share")) == {(0, 0), (1, 1)}
 
 
-def test_binned_bayes_weighs_the_midpoints_of_decile_bins(spark, small_dir):
-    train, test = sides(experiments.binned_bayes_delay_hours(spark, small_dir))
+def test_binned_bayes_weighs_the_midpoints_of_decile_bins(spark, learnable_dir):
+    train, test = sides(experiments.binned_bayes_delay_hours(spark, learnable_dir))
     edges = np.unique(np.quantile([row["delay_hours"] for row in train], np.arange(11) / 10))
     for row in train + test:
         assert np.allclose(row["bin_edges"], edges) and np.isclose(sum(row["bin_probabilities"]), 1)
@@ -90,8 +90,8 @@ def test_binned_bayes_weighs_the_midpoints_of_decile_bins(spark, small_dir):
     assert correlation([row["delay_hours"] for row in test], [row["predicted_hours"] for row in test]) >= 0.4
 
 
-def test_threshold_forests_order_severities(spark, small_dir, store):
-    train, test = sides(experiments.ordinal_severity_model(spark, small_dir, store.root.path))
+def test_threshold_forests_order_severities(spark, learnable_dir, store):
+    train, test = sides(experiments.ordinal_severity_model(spark, learnable_dir, store.root.path))
     for row in train + test:
         assert row["predict_severity"] == 1 + np.argmax(-np.diff([1, row["p_above_short"], row["p_above_medium"], 0]))
     assert pairwise_auc((row["actual_severity"] > 1, row["p_above_short"]) for row in test) >= 0.65
@@ -102,8 +102,8 @@ def test_threshold_forests_order_severities(spark, small_dir, store):
     )
 
 
-def test_the_classifier_with_the_best_recall_is_saved(spark, small_dir, store):
-    train, test = sides(experiments.compare_delay_classifiers(spark, small_dir, store.root.path))
+def test_the_classifier_with_the_best_recall_is_saved(spark, learnable_dir, store):
+    train, test = sides(experiments.compare_delay_classifiers(spark, learnable_dir, store.root.path))
     assert sorted(row["model"] for row in test) == sorted(families.classifiers())
     assert all(row["tp"] + row["fp"] + row["fn"] + row["tn"] == row["n_rows"] for row in train + test)
     assert min(row["roc_auc"] for row in test) >= 0.65 and max(row["roc_auc"] for row in test) >= 0.88
@@ -114,16 +114,18 @@ def test_the_classifier_with_the_best_recall_is_saved(spark, small_dir, store):
     assert list(ModelStore.beside(store).load("best_classification_model").models) == [best["model"]]
 
 
-def test_the_regressor_with_the_least_error_is_saved(spark, small_dir, store):
-    _, test = sides(experiments.compare_delay_regressors(spark, small_dir, store.root.path))
+def test_the_regressor_with_the_least_error_is_saved(spark, learnable_dir, store):
+    _, test = sides(experiments.compare_delay_regressors(spark, learnable_dir, store.root.path))
     assert sorted(row["model"] for row in test) == sorted(families.regressors())
     assert min(row["r2"] for row in test) >= 0.2 and max(row["r2"] for row in test) >= 0.4
     best = min(test, key=lambda row: row["mse"])
     assert best["is_best"] and list(ModelStore.beside(store).load("best_regression_model").models) == [best["model"]]
 
 
-def test_forests_are_tuned_on_even_folds(spark, small_dir, store):
-    rows = records(experiments.forest_grid_search(spark, small_dir, store.root.path, n_trees=[20], max_depths=[5, 1]))
+def test_forests_are_tuned_on_even_folds(spark, learnable_dir, store):
+    rows = records(
+        experiments.forest_grid_search(spark, learnable_dir, store.root.path, n_trees=[20], max_depths=[5, 1])
+    )
     assert [(row["max_depth"], row["fold"]) for row in rows] == [(depth, fold) for depth in (1, 5) for fold in range(3)]
     assert np.ptp([row["fold_delayed"] for row in rows]) <= 1
     best = [row for row in rows if row["is_best"]]
@@ -142,8 +144,10 @@ def test_forests_are_tuned_on_even_folds(spark, small_dir, store):
         (experiments.tune_delay_regressors, families.regressors, "mse"),
     ],
 )
-def test_tuning_prefers_a_tree_to_a_single_leaf(spark, small_dir, job, tree, measure):
-    tuned = job(spark, small_dir, grids={"tree": Grid(tree()["decision_tree"], {"maxDepth": (0, 4)})}, measure=measure)
+def test_tuning_prefers_a_tree_to_a_single_leaf(spark, learnable_dir, job, tree, measure):
+    tuned = job(
+        spark, learnable_dir, grids={"tree": Grid(tree()["decision_tree"], {"maxDepth": (0, 4)})}, measure=measure
+    )
     assert [(json.loads(setting), best) for setting, best in tuples(tuned, "setting", "is_best")] == [
         ({"maxDepth": 0}, False),
         ({"maxDepth": 4}, True),
@@ -172,8 +176,8 @@ def test_fits_from_product_sums_are_optimal_on_the_rows(spark, odd_dir):
     assert pull[used] == pytest.approx(0.05 * np.sign(lasso[1:][used]), abs=1e-4)
 
 
-def test_penalty_search(spark, small_dir):
-    rows = records(experiments.ridge_lasso_search(spark, small_dir))
+def test_penalty_search(spark, learnable_dir):
+    rows = records(experiments.ridge_lasso_search(spark, learnable_dir))
     assert len(rows) == 10 and (rows[-1]["penalty"], rows[-1]["alpha"], rows[-1]["nonzero_coefficients"]) == (
         "lasso",
         10,
@@ -184,8 +188,8 @@ def test_penalty_search(spark, small_dir):
         assert best["cv_mse"] == min(row["cv_mse"] for row in trials) and best["test_r2"] >= 0.25
 
 
-def test_saved_models_come_back_whole(spark, small_dir, store):
-    rows = records(experiments.model_store_roundtrip(spark, small_dir, store.root.path))
+def test_saved_models_come_back_whole(spark, learnable_dir, store):
+    rows = records(experiments.model_store_roundtrip(spark, learnable_dir, store.root.path))
     assert [(row["model_name"], row["metric_name"], row["mismatches"], row["overwrite_refused"]) for row in rows] == [
         ("best_classification_model", "roc_auc", 0, True),
         ("best_regression_model", "r2", 0, True),

@@ -3,6 +3,7 @@ import math
 import pytest
 
 from latecast.operators import outliers, profiling
+from latecast.operators.distributions import Distributions
 from latecast.plans import exploration
 from latecast.session import small_table
 from tests.support import input_rows, records, tuples
@@ -30,12 +31,17 @@ def test_outlier_rules_follow_the_shape_of_what_earlier_passes_left(spark):
 
 def test_constant_and_empty_columns(spark):
     rows, columns = small_table(spark, [(0.1, None)] * 9, "constant double, empty double"), ["constant", "empty"]
-    assert tuples(profiling.histograms(rows, columns)) == [("constant", 1, 0.1, 0.1, 9)]
-    assert tuples(outliers.count_outliers(rows, columns)) == [
+    distributions = Distributions.of(rows, columns)
+    assert (
+        tuples(profiling.histograms(rows, columns))
+        == tuples(distributions.histograms())
+        == [("constant", 1, 0.1, 0.1, 9)]
+    )
+    assert tuples(outliers.count_outliers(distributions)) == [
         ("constant", 0.1, 0.1, 0, 0, 0, 0),
         ("empty", None, None, 0, 0, 0, 0),
     ]
-    described = tuples(profiling.describe(rows, columns), "n_values", "std_value", "p50", "skewness")
+    described = tuples(distributions.figures.rows, "n_values", "std_value", "p50", "skewness")
     assert described == [(0, None, None, None), (9, 0.0, 0.1, None)]
 
 

@@ -2,13 +2,14 @@ import pytest
 
 from latecast.domain import CATEGORIES, DAILY, HIST
 from latecast.errors import InvalidSetting
+from latecast.operators.summaries import summary_cells
 from latecast.plans import summaries
 from latecast.plans.sql import statement
 from latecast.sources import warehouse
 from latecast.sources.store import TableStore
 from latecast.sources.tables import read_predictions, read_table
 from latecast.sources.warehouse import prediction_table
-from tests.support import Stopped, records, run_sql, stop, tuples
+from tests.support import Stopped, assert_same_rows, records, run_sql, stop, tuples
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +94,16 @@ def test_a_stopped_load_adds_its_batch_once_when_restarted(spark, small_dir, sto
         warehouse.load_daily(store, batch, "merge")
 
 
+def test_daily_summaries_read_only_new_loads_until_the_table_is_replaced(spark, odd_dir, store, monkeypatch):
+    daily, name, scanned = read_predictions(spark, odd_dir, DAILY), prediction_table(DAILY), []
+    monkeypatch.setattr(warehouse, "summary_cells", lambda rows: scanned.append(rows.count()) or summary_cells(rows))
+    early, late = daily.where("batch_date <= '2025-03-03'"), daily.where("batch_date > '2025-03-03'")
+    for batch, mode, contents in ((early, "replace", early), (late, "append", daily), (late, "replace", late)):
+        store.write(name, batch, mode)
+        assert_same_rows(records(warehouse.daily_cells(store).drop("last_load")), records(summary_cells(contents)))
+    assert scanned == [early.count(), late.count(), late.count()]
+
+
 def test_the_dictionary_lists_every_table_but_itself(spark, small_dir, store):
     first, second = (tuples(summaries.column_dictionary(spark, small_dir, store.root.path)) for _ in range(2))
     expected = [
