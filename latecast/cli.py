@@ -16,7 +16,7 @@ from latecast.domain import STEP_NEEDS
 from latecast.errors import InvalidSetting, LatecastError, UnusableInput
 from latecast.ml.store import ModelStore
 from latecast.ml.two_stage import MODEL_NAME
-from latecast.operators.predictions import run_summaries, run_summary_markdown
+from latecast.operators.run_report import run_summaries, run_summary_markdown
 from latecast.plans.analysis import full_daily_analysis
 from latecast.plans.scoring import score_orders
 from latecast.session import build_session

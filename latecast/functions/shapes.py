@@ -1,11 +1,22 @@
 """Expressions on a row as a whole."""
 
+import operator
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sql_columns(expressions: Mapping[str, str]) -> list[Column]:
+    """SQL expressions as columns, named by their keys."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.and_, conditions)
+
+
 def record(fields: Mapping[str, object]) -> Column:
     """A struct of the named columns; any other value is a constant."""
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])

@@ -27,11 +27,10 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     numbers = rows.selectExpr(*[f"double(`{column}`) AS `{column}`" for column in columns])
     pair = Window.partitionBy("column_a", "column_b")
-    shifts = {
-        f"shift_{side}": F.col(f"mean_{side}")
-        - F.try_divide(F.expr(f"sum(n * mean_{side})").over(pair), F.sum("n").over(pair))
-        for side in "ab"
+    pooled_means = {
+        side: F.try_divide(F.expr(f"sum(n * mean_{side})").over(pair), F.sum("n").over(pair)) for side in "ab"
     }
+    shifts = {f"shift_{side}": F.col(f"mean_{side}") - pooled for side, pooled in pooled_means.items()}
     correlation = """
         CASE WHEN min(low_a) < max(high_a) AND min(low_b) < max(high_b) THEN try_divide(
             sum(products + n * (shift_a * shift_b)),
@@ -60,32 +59,58 @@ def target_correlations(rows: DataFrame, features: Sequence[str], target: str) -
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entry [a, b] of each matrix describes column a over the rows where column b has a value too."""
-    names, origin = None, None
-    sums, low, high = 0.0, np.inf, -np.inf
+    sums = None
     for batch in batches:
         values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-        present = np.isfinite(values)
-        if origin is None:
-            # Sums are taken about a point near the data, where they lose no precision.
-            names = np.array(batch.schema.names)
-            origin = np.where(present, values, 0).sum(axis=1, keepdims=True) / present.sum(axis=1, keepdims=True).clip(
-                1
-            )
-        centred, mask = np.where(present, values - origin, 0), present.astype(float)
-        sums = sums + np.stack([mask @ mask.T, centred @ mask.T, centred**2 @ mask.T, centred @ centred.T])
-        known = np.where(present, values, np.nan)
-        beside = [known.compress(rows_of_b, axis=1) for rows_of_b in present]
-        low = np.minimum(low, np.stack([np.fmin.reduce(part, axis=1, initial=np.inf) for part in beside], axis=1))
-        high = np.maximum(high, np.stack([np.fmax.reduce(part, axis=1, initial=-np.inf) for part in beside], axis=1))
-    if names is None:
-        return
-    count, total, squares, products = sums
-    offset = total / count.clip(1)
-    sided = {"mean": offset + origin, "squares": squares - total * offset, "low": low, "high": high}
-    matrices = {"n": count.astype(np.int64), "products": products - total * total.T / count.clip(1)}
-    matrices |= {f"{name}_a": matrix for name, matrix in sided.items()}
-    matrices |= {f"{name}_b": matrix.T for name, matrix in sided.items()}
-    matrices["column_a"], matrices["column_b"] = np.meshgrid(names, names, indexing="ij")
-    fields = [field.split()[0] for field in MOMENTS_SCHEMA.split(",")]
-    yield pa.RecordBatch.from_pydict({field: matrices[field].ravel() for field in fields})
+        values[np.isinf(values)] = np.nan
+        sums = sums or _PairSums(batch.schema.names, values)
+        sums.add(values)
+    if sums:
+        yield sums.moments()
+
+
+class _PairSums:
+    """Running sums, in which entry [a, b] describes column a over the rows where column b has a value too.
+
+    They are taken about the means of the first values seen, so that they lose no precision.
+    """
+
+    def __init__(self, names: list[str], first_values: np.ndarray):
+        self.names = names
+        self.origin = np.ma.masked_invalid(first_values).mean(axis=1, keepdims=True).filled(0)
+        self.count, self.total, self.squares, self.products = np.zeros((4, len(names), len(names)))
+        self.low, self.high = self.count + np.inf, self.count - np.inf
+
+    def add(self, values: np.ndarray) -> None:
+        """Take in a matrix with a row per column, and NaN for a missing value."""
+        present = ~np.isnan(values)
+        centred, weights = np.where(present, values - self.origin, 0), present.astype(float)
+        self.count += weights @ weights.T
+        self.total += centred @ weights.T
+        self.squares += centred**2 @ weights.T
+        self.products += centred @ centred.T
+        for b, rows_of_b in enumerate(present):
+            beside_b = values.compress(rows_of_b, axis=1)
+            self.low[:, b] = np.fmin(self.low[:, b], np.fmin.reduce(beside_b, axis=1, initial=np.inf))
+            self.high[:, b] = np.fmax(self.high[:, b], np.fmax.reduce(beside_b, axis=1, initial=-np.inf))
+
+    def moments(self) -> pa.RecordBatch:
+        """A row of `MOMENTS_SCHEMA` per ordered pair."""
+        offset = self.total / self.count.clip(1)
+        mean, squares = self.origin + offset, self.squares - self.total * offset
+        column_a, column_b = np.meshgrid(self.names, self.names, indexing="ij")
+        matrices = {
+            "column_a": column_a,
+            "column_b": column_b,
+            "n": self.count.astype(np.int64),
+            "mean_a": mean,
+            "mean_b": mean.T,
+            "squares_a": squares,
+            "squares_b": squares.T,
+            "products": self.products - self.total * self.total.T / self.count.clip(1),
+            "low_a": self.low,
+            "low_b": self.low.T,
+            "high_a": self.high,
+            "high_b": self.high.T,
+        }
+        return pa.RecordBatch.from_pydict({name: matrix.ravel() for name, matrix in matrices.items()})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from latecast.functions.delivery import mapped
 from latecast.functions.numbers import bin_edge, equal_width_bin
+from latecast.functions.shapes import sql_columns
 from latecast.operators.profiling import BINS, value_ranges
 from latecast.operators.ranking import running_totals
 
@@ -138,7 +139,7 @@ def error_metrics(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
         "std_actual": f"stddev_samp(actual) * {varies}",
     }
     errors = rows.withColumn("error", F.expr("predicted - actual"))
-    return errors.groupBy(*groups).agg(*[F.expr(f"{sql} AS {name}") for name, sql in figures.items()])
+    return errors.groupBy(*groups).agg(*sql_columns(figures))
 
 
 def residual_profile(rows: DataFrame, groups: Sequence[str], bins: int = BINS) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from latecast.functions.delivery import RISK_LEVELS, mapped
 from latecast.functions.json_text import embedded_object, json_entries
 from latecast.functions.numbers import whole_id
-from latecast.functions.shapes import computed_once, fan_out
+from latecast.functions.shapes import all_of, computed_once, fan_out
 from latecast.functions.text import (
     contains_any,
     folded,
@@ -232,7 +232,7 @@ def call_briefs(outputs: DataFrame, value_length: int = 80, brief_length: int =
 
 
 def _has_fields(record: Column, fields: Sequence[str]) -> Column:
-    return F.concat(*[record[field] for field in fields]).isNotNull()
+    return all_of(record[field].isNotNull() for field in fields)
 
 
 def _latest_notes(records: DataFrame, keys: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from latecast.domain import CATEGORIES, DELAY_SEVERITIES, HIST
 from latecast.functions import delivery
-from latecast.functions.shapes import fan_out
+from latecast.functions.shapes import fan_out, sql_columns
 from latecast.operators.ranking import number_rows
 
 DIMENSIONS = (*CATEGORIES, "distance_category")
@@ -87,7 +87,7 @@ def summary_cells(predictions: DataFrame, summaries: Iterable[str] = tuple(SUMMA
     }
     grain_no = F.grouping(grains[0][0]) if len(grains) > 1 else F.lit(0)
     fine = predictions.withColumns(derived).groupingSets([["epoch", *grain] for grain in grains], "epoch", *needed)
-    fine = fine.agg(grain_no.alias("grain"), *[F.expr(f"{sql} AS {name}") for name, sql in SUMS.items()])
+    fine = fine.agg(grain_no.alias("grain"), *sql_columns(SUMS))
 
     roll_ups = ", ".join(_roll_up(name, keys, grains) for name, keys in summaries.items())
     rolled = fine.selectExpr("*", f"stack({len(summaries)}, {roll_ups}) AS (source_grain, summary, value_a, value_b)")
