@@ -79,9 +79,8 @@ def score(args: argparse.Namespace) -> None:
 
 def analyse(args: argparse.Namespace) -> None:
     """Run the steps of the daily analysis, or finish a run that was stopped."""
-    full_daily_analysis(_session(), args.data_dir, args.store_dir, args.model_dir, args.steps, args.run_id).show(
-        truncate=False
-    )
+    steps = full_daily_analysis(_session(), args.data_dir, args.store_dir, args.model_dir, args.steps, args.run_id)
+    steps.show(truncate=False)
 
 
 def show(args: argparse.Namespace) -> None:

@@ -40,10 +40,9 @@ class Slots:
     @classmethod
     def fit(cls, train: DataFrame) -> "Slots":
         encoder = OrderEncoder.fit(train)
-        sample = encoder.inputs(train.orderBy(F.xxhash64("delivery_id")).limit(THRESHOLD_SAMPLE)).select(
-            *NUMERIC_INPUTS
-        )
-        thresholds = [np.quantile(column, np.arange(1, BINS) / BINS) for column in sample.toArrow().columns]
+        sample = encoder.inputs(train.orderBy(F.xxhash64("delivery_id")).limit(THRESHOLD_SAMPLE))
+        columns = sample.select(*NUMERIC_INPUTS).toArrow().columns
+        thresholds = [np.quantile(column, np.arange(1, BINS) / BINS) for column in columns]
         edges = [[-math.inf, *np.unique(inner).tolist(), math.inf] for inner in thresholds]
         return cls(encoder, Bucketizer(splitsArray=edges, inputCols=list(NUMERIC_INPUTS), outputCols=BIN_COLUMNS))
 

@@ -50,9 +50,8 @@ class BinnedBayes:
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add `bin_edges`, `bin_probabilities` and `predicted_hours`, the expected bin midpoint."""
         midpoints = [(low + high) / 2 for low, high in pairwise(self.edges)] or self.edges
-        scored = self.classifier.transform(_numeric_vectors(self.encoder, orders)).withColumn(
-            "_chances", vector_to_array("probability")
-        )
+        scored = self.classifier.transform(_numeric_vectors(self.encoder, orders))
+        scored = scored.withColumn("_chances", vector_to_array("probability"))
         chances = [
             F.get("_chances", self.occupied.index(number)) if number in self.occupied else F.lit(0.0)
             for number in range(len(midpoints))

@@ -76,12 +76,10 @@ class OrderEncoder:
         """Fill the gaps, and add the derived inputs and the names of the row's `indicators`."""
         rows = with_expected_hours(with_finite_numbers(orders))
         require_columns(rows, FILLED_COLUMNS)
-        derived = self.means.serve(with_row_features(rows.fillna(self.fills))).drop(
-            "cost_per_km", *KNOWN_FLAGS.values()
-        )
+        derived = self.means.serve(with_row_features(rows.fillna(self.fills)))
         numbers = {name: F.zeroifnull(finite(F.col(name))) for name in DERIVED_INPUTS}
         names = F.array(*[indicator_name(F.lit(name), name) for name in CATEGORIES])
-        return derived.withColumns({**numbers, "indicators": names})
+        return derived.withColumns({**numbers, "indicators": names}).drop("cost_per_km", *KNOWN_FLAGS.values())
 
     def transform(self, orders: DataFrame) -> DataFrame:
         """Like `inputs`, with the `features` vector. Every order gets one, in the trained layout."""

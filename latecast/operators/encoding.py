@@ -98,9 +98,8 @@ def unmapped_values(rows: DataFrame) -> DataFrame:
     """The stored spellings that have no code of their own and would silently get the default."""
     known = [f"{column}={value}" for column, values in CODED_COLUMNS.items() for value in values]
     counts = value_counts(rows, list(CODED_COLUMNS))
-    return counts.where(~F.concat_ws("=", "column_name", folded("value")).isin(known)).withColumnRenamed(
-        "value", "raw_value"
-    )
+    is_known = F.concat_ws("=", "column_name", folded("value")).isin(known)
+    return counts.where(~is_known).withColumnRenamed("value", "raw_value")
 
 
 @dataclass(frozen=True)

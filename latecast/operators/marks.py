@@ -46,9 +46,8 @@ def run_results(scores: DataFrame) -> DataFrame:
 
 def with_verdicts(results: DataFrame) -> DataFrame:
     """Round `mean_score` and add whether the agent `passed`."""
-    return results.withColumn("mean_score", F.round("mean_score", 6)).withColumn(
-        "passed", F.col("mean_score") >= PASS_MARK
-    )
+    rounded = F.round("mean_score", 6)
+    return results.withColumns({"mean_score": rounded, "passed": rounded >= PASS_MARK})
 
 
 def latest_results(results: DataFrame) -> DataFrame:

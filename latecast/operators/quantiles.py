@@ -4,15 +4,19 @@ Spark's own `percentile` holds all of a group's distinct values in one task. Her
 counted first, and the quantiles are read off distributed running counts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latecast.operators.joins import lookup_join
 from latecast.operators.ranking import running_totals
 from latecast.sources.scratch import Sized
 
+# A band spans 0.4% of its values' size, so all doubles together have fewer than 400,000 bands.
+BANDS_PER_E = 256
+
 MEDIAN = {"median": Fraction(1, 2)}
 QUARTILES = {"p25": Fraction(1, 4), "p50": Fraction(1, 2), "p75": Fraction(3, 4)}
 
@@ -27,10 +31,31 @@ def quantiles_of_counts(
     counts: DataFrame | Sized, groups: Sequence[str], value: str, fractions: Mapping[str, Fraction]
 ) -> DataFrame:
     """Like `exact_quantiles`, for non-null values that are already counted in a column `n`."""
+    counts = Sized.of(counts)
+    if not counts.fits_one_task:
+        counts = _condensed(counts.rows, groups, value, fractions.values())
     ranked = running_totals(counts, groups, [value], ["n"])
     return ranked.groupBy(*groups).agg(*[_interpolated(value, part).alias(name) for name, part in fractions.items()])
 
 
+def _condensed(counts: DataFrame, groups: Sequence[str], value: str, fractions: Iterable[Fraction]) -> DataFrame:
+    """Far fewer counts with the same quantiles, found without sorting.
+
+    Values fall into narrow bands on a logarithmic scale. A band that holds no rank next to a quantile
+    only matters by its total, so it shrinks to a single row.
+    """
+    number = F.col(value)
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_E)
+    banded = counts.withColumn("_band", F.struct(*groups, band.alias("number")))
+    group = Window.partitionBy(*groups)
+    bands = banded.groupBy(*groups, "_band").agg(F.min(value).alias(value), F.sum("n").alias("n"))
+    bands = bands.withColumns({"_end": F.sum("n").over(group.orderBy(value)), "_total": F.sum("n").over(group)})
+    near = " OR ".join(f"(_total - 1) * {float(part)}D BETWEEN _end - n - 2 AND _end + 1" for part in fractions)
+    bands = Sized.of(bands.withColumn("_near", F.expr(near)))
+    kept_whole = lookup_join(banded, bands.where("_near"), ["_band"], "left_semi")
+    return kept_whole.select(*groups, value, "n").unionByName(bands.rows.where("NOT _near").select(*groups, value, "n"))
+
+
 def _interpolated(value: str, fraction: Fraction) -> Column:
     """The quantile lies at rank `(n - 1) * fraction` from 0, which is worked out in whole numbers."""
     scaled_rank, scale = f"(total_n - 1) * {fraction.numerator}", fraction.denominator

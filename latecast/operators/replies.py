@@ -142,15 +142,15 @@ def records_of(replies: DataFrame, tool: str) -> DataFrame:
 
 def valid_records(replies: DataFrame, tool: str) -> DataFrame:
     """The valid records of a tool as a typed table."""
-    spec, record = TOOLS[tool], F.col("record")
-    fields = [
-        (
-            record[name].try_cast("double").try_cast(NUMBER_FIELDS[name]) if name in NUMBER_FIELDS else record[name]
-        ).alias(name)
-        for name in spec.required + spec.optional
-    ]
-    valid = records_of(replies, tool).where(spec.is_valid(record))
-    return valid.select("output_id", "finished_at", "scenario_id", "doc_id", "position", *fields)
+    spec = TOOLS[tool]
+    fields = [f"record.{name}" for name in spec.required + spec.optional]
+    numbers = {
+        name: F.col(name).try_cast("double").try_cast(kind)
+        for name, kind in NUMBER_FIELDS.items()
+        if name in spec.required
+    }
+    valid = records_of(replies, tool).where(spec.is_valid(F.col("record")))
+    return valid.select("output_id", "finished_at", "scenario_id", "doc_id", "position", *fields).withColumns(numbers)
 
 
 def validation_counts(replies: DataFrame) -> DataFrame:
@@ -192,19 +192,16 @@ def content_checks(replies: DataFrame) -> DataFrame:
 def with_insights(delayed: DataFrame, outputs: DataFrame) -> DataFrame:
     """Give each order its latest note as `llm_insights`, '' if none, and that note's `output_id`."""
     notes = _latest_notes(valid_records(parse_replies(outputs, ["predict"]), "predict"), ["delivery_id"])
-    orders = delayed.drop("llm_insights", "output_id")
-    return lookup_join(orders, notes.select("delivery_id", "llm_insights", "output_id"), ["delivery_id"]).fillna(
-        {"llm_insights": ""}
-    )
+    notes = notes.select("delivery_id", "llm_insights", "output_id")
+    return lookup_join(delayed.drop("llm_insights", "output_id"), notes, ["delivery_id"]).fillna({"llm_insights": ""})
 
 
 def with_reasons(relabelled: DataFrame, outputs: DataFrame) -> DataFrame:
     """Give each what-if row the latest explanation written for its scenario and order, '' if none."""
     keys, reason = ["scenario_id", "delivery_id"], "simulate_delay_reason"
     reasons = valid_records(parse_replies(outputs, ["simulate"]), "simulate").where(F.col(reason) != "")
-    return lookup_join(relabelled.drop(reason), _latest_notes(reasons, keys).select(*keys, reason), keys).fillna(
-        {reason: ""}
-    )
+    latest = _latest_notes(reasons, keys).select(*keys, reason)
+    return lookup_join(relabelled.drop(reason), latest, keys).fillna({reason: ""})
 
 
 def scenario_narratives(outputs: DataFrame) -> DataFrame:
@@ -225,10 +222,8 @@ def call_briefs(outputs: DataFrame, value_length: int = 80, brief_length: int =
     listing = F.concat(F.lit("("), F.array_join(F.transform(json_entries(arguments), pair), ", "), F.lit(")"))
     calls = outputs.withColumn("fingerprint", F.sha2(render("{tool}|{request}", request=folded(arguments)), 256))
     repeats = calls.groupBy("fingerprint").agg(F.count("*").alias("same_calls"))
-    briefs = calls.withColumn("brief", F.ifnull(listing, arguments)).withColumn(
-        "brief", shortened(F.col("brief"), brief_length)
-    )
-    return lookup_join(briefs.select("output_id", "brief", "fingerprint"), repeats, ["fingerprint"])
+    briefs = calls.select("output_id", F.ifnull(listing, arguments).alias("brief"), "fingerprint")
+    return lookup_join(briefs.withColumn("brief", shortened(F.col("brief"), brief_length)), repeats, ["fingerprint"])
 
 
 def _has_fields(record: Column, fields: Sequence[str]) -> Column:

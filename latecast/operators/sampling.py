@@ -12,11 +12,13 @@ from latecast.errors import InvalidSetting, UnusableInput
 from latecast.functions.delivery import mapped
 from latecast.functions.shapes import fan_out
 from latecast.operators.joins import lookup_join
-from latecast.operators.ranking import number_many_rows, number_rows
-from latecast.sources.scratch import Sized
+from latecast.operators.ranking import number_rows, running_totals
+from latecast.sources.scratch import Sized, materialize
 
 # A shuffled group is counted in 2 ** BUCKET_BITS stretches.
 BUCKET_BITS = 10
+# Many more than the draws of a few batches, so that most buckets are never hit.
+DRAW_BUCKETS = 1 << 18
 HIDDEN_UNTIL_DELIVERED = ("delivery_status", "delivery_rating")
 
 
@@ -86,29 +88,45 @@ def split_stratified(
 def draw_batches(deliveries: DataFrame, class_sizes: Mapping[str, int], seeds: Sequence[int]) -> DataFrame:
     """Draw one shuffled batch per seed, with replacement, with so many rows of each `delayed` value.
 
-    Only the ids are numbered; the other columns are fetched for the drawn rows alone. The columns
-    that an order lacks until it is delivered come back null.
+    A draw is a random rank among the rows of its class, taken in the order of their hash buckets. The
+    bucket sizes say where each rank lies, so only the ids of buckets that were hit are put in order.
+    The columns that an order lacks until it is delivered come back null.
     """
-    spark = deliveries.sparkSession
-    pool = deliveries.where(F.col("delayed").isin(*class_sizes))
-    available = dict(pool.groupBy("delayed").count().collect())
-    if absent := sorted(set(class_sizes) - set(available)):
-        raise UnusableInput(f"no deliveries to draw for delayed = {', '.join(absent)}")
-
-    batches = fan_out({"batch_no": number, "seed": seed} for number, seed in enumerate(seeds, 1))
-    slots = [
-        spark.range(size).select("id", F.lit(label).alias("delayed"), batches) for label, size in class_sizes.items()
-    ]
-    draws = reduce(DataFrame.unionByName, slots).select(
-        "batch_no",
-        "delayed",
-        (F.pmod(F.xxhash64("seed", "delayed", "id"), mapped(F.col("delayed"), available)) + 1).alias("position"),
-        F.xxhash64("seed", "delayed", "id", F.lit("place")).alias("_place"),
-    )
-    numbered = number_many_rows(pool.select("delayed", "delivery_id"), ["delayed"], ["delivery_id"])
-    picks = numbered.join(Sized.of(draws).as_join_side(), ["delayed", "position"])
+    pool, bucket = deliveries.where(F.col("delayed").isin(*class_sizes)), ["delayed", "_bucket"]
+    ids = pool.select("delayed", "delivery_id", F.pmod(F.xxhash64("delivery_id"), F.lit(DRAW_BUCKETS)).alias("_bucket"))
+    sizes = materialize(ids.groupBy(*bucket).count())
+    draws = Sized.of(_with_buckets(_random_ranks(sizes, class_sizes, seeds), sizes))
+
+    copies = lookup_join(ids, draws, bucket, "left_semi").groupBy(*bucket, "delivery_id").count()
+    picks = lookup_join(running_totals(copies, bucket, ["delivery_id"], ["count"]), draws, bucket, "inner")
+    picks = picks.where("_offset BETWEEN running_count - count AND running_count - 1")
     picks = Sized.of(picks.select("batch_no", "_place", "delivery_id"))
-    sources = pool.join(picks.as_join_side(), "delivery_id", "left_semi").dropDuplicates(["delivery_id"])
+
+    sources = lookup_join(pool, picks, ["delivery_id"], "left_semi").distinct()
     hidden = {name: F.lit(None).cast(deliveries.schema[name].dataType) for name in HIDDEN_UNTIL_DELIVERED}
     placed = number_rows(picks, ["batch_no"], ["_place"]).join(sources, "delivery_id").withColumns(hidden)
     return placed.select("batch_no", F.col("position").cast("int"), *deliveries.columns)
+
+
+def _random_ranks(sizes: DataFrame, class_sizes: Mapping[str, int], seeds: Sequence[int]) -> DataFrame:
+    """A row per draw, with its `_rank` in its class and a random `_place` to order its batch by."""
+    available = dict(sizes.groupBy("delayed").sum("count").collect())
+    if absent := sorted(set(class_sizes) - set(available)):
+        raise UnusableInput(f"no deliveries to draw for delayed = {', '.join(absent)}")
+    slots = [sizes.sparkSession.range(size).withColumn("delayed", F.lit(label)) for label, size in class_sizes.items()]
+    batches = fan_out({"batch_no": number, "seed": seed} for number, seed in enumerate(seeds, 1))
+    draw = F.xxhash64("seed", "delayed", "id")
+    rank = F.pmod(draw, mapped(F.col("delayed"), available))
+    draws = reduce(DataFrame.unionByName, slots).select("*", batches)
+    return draws.select("batch_no", "delayed", rank.alias("_rank"), F.xxhash64(draw).alias("_place"))
+
+
+def _with_buckets(draws: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add the `_bucket` that each rank lies in, which is the last to start by then, and its `_offset` there."""
+    of_class = Window.partitionBy("delayed")
+    start = F.sum("count").over(of_class.orderBy("_bucket")) - F.col("count")
+    starts = sizes.withColumn("_start", start).withColumn("_rank", F.col("_start"))
+    so_far = of_class.orderBy("_rank", F.asc_nulls_last("_start"))
+    home = {"_bucket": F.last("_bucket", True).over(so_far), "_offset": F.col("_rank") - F.max("_start").over(so_far)}
+    merged = draws.unionByName(starts, allowMissingColumns=True).withColumns(home)
+    return merged.where("batch_no IS NOT NULL").select(*draws.columns, *home)

@@ -165,7 +165,5 @@ def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def delay_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the delay rate changes along each numeric feature, by value or by equal-width bin."""
-    rows = features.with_row_features(read_table(spark, data_dir, "deliveries")).withColumn(
-        "delayed_flag", delayed_flag()
-    )
-    return profiling.rate_by_level(rows, RATE_FEATURES, "delayed_flag")
+    rows = features.with_row_features(read_table(spark, data_dir, "deliveries"))
+    return profiling.rate_by_level(rows.withColumn("delayed_flag", delayed_flag()), RATE_FEATURES, "delayed_flag")

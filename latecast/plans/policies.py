@@ -61,8 +61,8 @@ def policy_chunk_retrieval(
     """Answer each question from the policy documents themselves: chunk, embed, search, keep the best eight."""
     embedder = embedder or HashedWords()
     chunks = embed_policy_chunks(spark, data_dir, store_dir, embedder)
-    passages = chunks.withColumnRenamed("chunk_text", "text").withColumn(
-        "passage_id", F.xxhash64("doc_id", "chunk_idx")
+    passages = chunks.selectExpr("*", "chunk_text AS text", "xxhash64(doc_id, chunk_idx) AS passage_id").drop(
+        "chunk_text"
     )
     questions = read_table(spark, data_dir, "policy_queries").withColumn(
         "embedding", embedding_of(retrieval.question(), embedder)
@@ -79,9 +79,8 @@ def passage_cosine_top15(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_approximate_top15(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build and store a vector index of the passages, and find each question's nearest 15 through it."""
     questions, passages = _questions_and_passages(spark, data_dir)
-    return VectorIndex.build(TableStore(spark, store_dir), passages, retrieval.NEAREST).search(
-        questions, retrieval.NEAREST
-    )
+    index = VectorIndex.build(TableStore(spark, store_dir), passages, retrieval.NEAREST)
+    return index.search(questions, retrieval.NEAREST)
 
 
 def passage_hybrid_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

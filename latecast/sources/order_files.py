@@ -50,9 +50,8 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     (another number of fields than the header's), 'bad_id' and 'bad_number'. Blank lines are skipped.
     """
     records = lines.where((F.col("line_no") > 1) & ~is_blank("line"))
-    split = lookup_join(records, _layouts(lines), ["file_name"]).withColumn(
-        "fields", computed_once(csv_fields(F.col("line")))
-    )
+    with_layout = lookup_join(records, _layouts(lines), ["file_name"])
+    split = with_layout.withColumn("fields", computed_once(csv_fields(F.col("line"))))
     texts = {
         name: F.expr(f"nullif(get(fields, get(places, {number})), '')") for number, name in enumerate(ORDER_COLUMNS)
     }
@@ -100,9 +99,8 @@ def _layouts(lines: DataFrame) -> DataFrame:
     names = F.transform(csv_fields(F.col("line")), lambda field: F.translate(folded(field), " ", "_"))
     headers = lines.where("line_no = 1").select("file_name", computed_once(names).alias("names"))
     places = f"transform(array{tuple(ORDER_COLUMNS)}, name -> int(array_position(names, name)) - 1)"
-    return headers.selectExpr("file_name", "size(names) AS width", f"{places} AS places").where(
-        "array_min(places) >= 0"
-    )
+    layouts = headers.selectExpr("file_name", "size(names) AS width", f"{places} AS places")
+    return layouts.where("array_min(places) >= 0")
 
 
 def _typed(text: Column, kind: str) -> Column:

@@ -97,9 +97,8 @@ def stream_delay_alerts(
         F.min("scored_at").alias("first_scored_at"),
         F.min(F.struct("queued_at", "scored_at", *alerts.TRIP_COLUMNS)).alias("cause"),
     )
-    outbox = alerts.with_messages(first.select(*keys, "first_scored_at", "cause.*")).drop(
-        "scored_at", *alerts.TRIP_COLUMNS
-    )
+    rendered = alerts.with_messages(first.select(*keys, "first_scored_at", "cause.*"))
+    outbox = rendered.drop("scored_at", *alerts.TRIP_COLUMNS)
     await_all(start_stream(outbox, store, "alerts", OUTBOX, keys, interval=interval))
     return store.read(OUTBOX).select(*keys, "first_scored_at", "email_subject")
 

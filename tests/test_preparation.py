@@ -160,7 +160,9 @@ def test_batches_hold_real_rows_in_exact_shares(spark, small_dir, store):
     assert (3, "yes", 1300, 0.26) in tuples(store.read("test_batch_shares"))
 
 
-def test_every_copy_of_a_row_is_as_likely_to_be_drawn_whatever_the_input_order(spark):
+@pytest.mark.parametrize("buckets", [3, sampling.DRAW_BUCKETS])
+def test_every_copy_of_a_row_is_as_likely_to_be_drawn_in_any_input_order(spark, either_method, monkeypatch, buckets):
+    monkeypatch.setattr(sampling, "DRAW_BUCKETS", buckets)
     rows = [{"delivery_id": 1, "delayed": "yes"}] * 30 + [
         {"delivery_id": number, "delayed": "yes"} for number in range(2, 12)
     ]

@@ -92,6 +92,7 @@ def test_running_totals(spark, either_method):
 def test_quantiles_equal_numpys(spark, either_method):
     random = Random(3)
     groups = {size: [random.choice([1e9, random.gauss(0, 5)]) for _ in range(size)] for size in (1, 2, 3, 4, 11, 250)}
+    groups[2001] = [round(random.gauss(100, 1), 3) for _ in range(2001)]
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]] + [(0, None)]
     fractions = {f"q{percent}": Fraction(percent, 100) for percent in (0, 10, 25, 50, 70, 100)}
     found = tuples(exact_quantiles(small_table(spark, rows, "g int, v double"), ["g"], "v", fractions))
