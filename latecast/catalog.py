@@ -16,10 +16,10 @@ from latecast.plans import (
     preparation,
     reporting,
     scoring,
+    streams,
     summaries,
     whatif,
 )
-from latecast.streaming import jobs as streams
 
 MODULES = (
     preparation,

@@ -22,6 +22,7 @@ from latecast.plans.scoring import score_orders
 from latecast.session import build_session
 from latecast.sources.files import Location
 from latecast.sources.order_files import ORDERS, QUARANTINE, load_orders, read_lines
+from latecast.sources.policy_index import PolicyIndex, read_markdown
 from latecast.sources.store import MODES, TableStore
 from latecast.sources.tables import ORDER_COLUMNS, table_path
 
@@ -83,6 +84,13 @@ def analyse(args: argparse.Namespace) -> None:
     steps.show(truncate=False)
 
 
+def index(args: argparse.Namespace) -> None:
+    """Bring a store's policy chunks up to date with a folder of Markdown files."""
+    store = TableStore(_session(), args.store_dir)
+    documents = read_markdown(store.spark, _existing(store.spark, args.input))
+    PolicyIndex(store).refresh(documents).groupBy("action").count().orderBy("action").show()
+
+
 def show(args: argparse.Namespace) -> None:
     """List a store's tables, or show the start of one."""
     store = TableStore(_session(), args.store_dir)
@@ -96,11 +104,15 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _existing(spark: SparkSession, path: str) -> str:
+    if not Location(spark, path).exists():
+        raise InvalidSetting(f"the input {path} does not exist")
+    return path
+
+
 def _load_files(store: TableStore, path: str) -> DataFrame:
     """Load the files at `path`, show the lines per status, and return the good orders."""
-    if not Location(store.spark, path).exists():
-        raise InvalidSetting(f"the input {path} does not exist")
-    parsed = load_orders(store, read_lines(store.spark, path))
+    parsed = load_orders(store, read_lines(store.spark, _existing(store.spark, path)))
     parsed.groupBy("status").count().orderBy("status").show()
     orders = parsed.where("status = 'ok'").select(*ORDER_COLUMNS)
     if orders.isEmpty():
@@ -175,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
                 "--run-id": {"help": "default: a fingerprint of the input files"},
             },
         ),
+        "index": (index, {"--input": {**files, "help": "a folder of Markdown files"}, "--store-dir": store_dir}),
         "show": (show, {"table": {"nargs": "?"}, "--store-dir": store_dir, "--rows": rows}),
     }
     parser = argparse.ArgumentParser(prog="latecast", description=__doc__)

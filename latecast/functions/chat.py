@@ -16,22 +16,20 @@ QUESTION_OPENERS = (
     "|tell me|show me|explain|describe|summarize|compare"
 )
 
-# Patterns that ask for analysis steps, by the steps they ask for.
+# Patterns that ask for one analysis step.
 STEP_CUES = {
-    ("predict",): "predict|delay|late|metric|how.*deliver|missed|overdue|backlog|behind schedule",
-    (
-        "diagnose",
-    ): "diagnos|pattern|root cause|why delays|compare historical|trend|breakdown|analysis|insight|driver|factor",
-    ("simulate",): "simulat|what.if|weather change|scenario|hypothetical|if we",
-    ("recommend",): "recommend|optimiz|improve|reduce delays|action|suggestion|fix|mitigat|resolve|what should",
-    ("email",): "email|alert|notify customers|customer communication|send.*message|inform customer|outreach",
-    (
-        "predict",
-        "diagnose",
-        "recommend",
-    ): "sla|on.?time|adherence|meet.*target|kpi|delivery performance|performance review",
-    tuple(STEP_NEEDS): "full pipeline|run all|full analysis|dashboard",
+    "predict": "predict|delay|late|metric|how.*deliver|missed|overdue|backlog|behind schedule",
+    "diagnose": (
+        "diagnos|pattern|root cause|why delays|compare historical|trend|breakdown|analysis|insight|driver|factor"
+    ),
+    "simulate": "simulat|what.if|weather change|scenario|hypothetical|if we",
+    "recommend": "recommend|optimiz|improve|reduce delays|action|suggestion|fix|mitigat|resolve|what should",
+    "email": "email|alert|notify customers|customer communication|send.*message|inform customer|outreach",
 }
+# Patterns that ask for the steps of a service review together, and for all steps.
+SERVICE_STEPS = ("predict", "diagnose", "recommend")
+SERVICE_CUES = "sla|on.?time|adherence|meet.*target|kpi|delivery performance|performance review"
+ALL_STEPS_CUES = "full pipeline|run all|full analysis|dashboard"
 
 # Scenario conditions and the whole words that mention them; * stands for any word ending.
 CONDITION_CUES = {
@@ -67,8 +65,12 @@ def is_question(message: Column) -> Column:
 
 def requested_steps(message: Column) -> Column:
     """The analysis steps that the message asks for, in running order."""
-    patterns = {step: "|".join(cues for steps, cues in STEP_CUES.items() if step in steps) for step in STEP_NEEDS}
-    return labels_where({step: message.rlike(LF_LINES + pattern) for step, pattern in patterns.items()})
+
+    def pattern(step: str) -> str:
+        shared = [ALL_STEPS_CUES, SERVICE_CUES] if step in SERVICE_STEPS else [ALL_STEPS_CUES]
+        return LF_LINES + "|".join([STEP_CUES[step], *shared])
+
+    return labels_where({step: message.rlike(pattern(step)) for step in STEP_NEEDS})
 
 
 def with_prerequisites(steps: Column) -> Column:

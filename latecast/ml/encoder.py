@@ -78,7 +78,8 @@ class OrderEncoder:
         require_columns(rows, FILLED_COLUMNS)
         derived = self.means.serve(with_row_features(rows.fillna(self.fills)))
         numbers = {name: F.zeroifnull(finite(F.col(name))) for name in DERIVED_INPUTS}
-        names = F.array(*[indicator_name(F.lit(name), name) for name in CATEGORIES])
+        # One lambda for all categories: spelled out, the generated method is too long for the JVM to compile.
+        names = F.zip_with(F.lit(list(CATEGORIES)), F.array(*CATEGORIES), indicator_name)
         return derived.withColumns({**numbers, "indicators": names}).drop("cost_per_km", *KNOWN_FLAGS.values())
 
     def transform(self, orders: DataFrame) -> DataFrame:

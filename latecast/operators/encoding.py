@@ -28,7 +28,7 @@ CODED_COLUMNS = {
 
 def indicator_name(column: Column, value: Column | str) -> Column:
     """The name that all spellings of a category value share, such as `delivery_mode_two_day`."""
-    return F.rtrim(F.concat(column, F.lit("_"), slug(value)), F.lit("_"))
+    return F.btrim(F.concat(column, F.lit("_"), slug(value)), F.lit("_"))
 
 
 def indicator_counts(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

@@ -8,10 +8,12 @@ WITH checks(tool, check_name) AS (
             'schedule risk|load strain|km per|vehicle type|mode urgency|weather severity|carrier (avg|average) schedule|'
             || 'weight( x |-)distance|cost per kg')
         WHEN 'bad_risk_level' THEN lower(r ->> 'risk_level') NOT IN ('critical', 'high', 'medium')
-        WHEN 'unchanged_severity' THEN CASE WHEN was || becomes IS NOT NULL THEN was = becomes OR '' IN (was, becomes) END
+        WHEN 'unchanged_severity' THEN CASE WHEN was || becomes IS NOT NULL THEN was = becomes
+            OR '' IN (was, becomes) END
         WHEN 'blank_reference' THEN ${trim:r ->> 'sla_reference'} = ''
         WHEN 'short_email' THEN length(email) < 100
-        ELSE starts_with(email, 'subject:') AND NOT regexp_matches(email, '^[^\n]*(urgent|significant|moderate|minor|slight|brief)')
+        ELSE starts_with(email, 'subject:')
+            AND NOT regexp_matches(email, '^[^\n]*(urgent|significant|moderate|minor|slight|brief)')
         END AS bad
     FROM tool_outputs JOIN checks USING (tool) LEFT JOIN ${records} USING (output_id)
 )

@@ -1,4 +1,5 @@
-WITH raw AS (SELECT *, CASE WHEN slack_time IS NOT NULL THEN greatest(0, -slack_time) END AS hours FROM ${timed_history}),
+WITH raw AS (SELECT *, CASE WHEN slack_time IS NOT NULL THEN greatest(0, -slack_time) END AS hours
+    FROM ${timed_history}),
 medians AS (SELECT delivery_mode, weather_condition, median(hours) AS middle FROM raw WHERE hours > 0 GROUP BY ALL),
 joined AS (
     SELECT *, coalesce(middle, (SELECT median(hours) FROM raw WHERE hours > 0)) AS typical

@@ -1,5 +1,6 @@
 WITH wide AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, distance_km, package_weight_kg, delivery_cost, delay_hours, f.* EXCLUDE (delivery_id)
+    SELECT row_number() OVER () AS row_no, distance_km, package_weight_kg, delivery_cost, delay_hours,
+        f.* EXCLUDE (delivery_id)
     FROM ${history}
     JOIN (SELECT DISTINCT * FROM ${engineer_delivery_features}) f USING (delivery_id)
     JOIN (SELECT DISTINCT delivery_id, delay_hours FROM ${derive_delay_targets}) USING (delivery_id)

@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT DISTINCT unnest(names) AS name, generate_subscripts(names, 1) AS column_no FROM (SELECT ${indicator_names} AS names FROM deliveries)
+    SELECT DISTINCT unnest(names) AS name, generate_subscripts(names, 1) AS column_no
+        FROM (SELECT ${indicator_names} AS names FROM deliveries)
 ), kept AS (FROM seen WHERE name IS NOT NULL QUALIFY name > min(name) OVER (PARTITION BY column_no)),
 trained AS (SELECT coalesce(list(name ORDER BY column_no, name), []) AS indicators FROM kept),
 active AS (

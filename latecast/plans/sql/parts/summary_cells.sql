@@ -12,7 +12,8 @@ WITH banded AS (
     FROM banded
 )
 SELECT epoch, key[1] AS summary, key[2] AS value_a, key[3] AS value_b, len(key) = 3 AS is_pair,
-    count(*) AS total_deliveries, count(*) FILTER (outcome = 1) AS delayed_count, count(*) FILTER (outcome = 0) AS on_time_count,
+    count(*) AS total_deliveries, count(*) FILTER (outcome = 1) AS delayed_count,
+        count(*) FILTER (outcome = 0) AS on_time_count,
     ${rate:[delayed_count, total_deliveries]} AS delay_rate,
     count(*) FILTER (predict_severity = 1) AS severity_short_count,
     count(*) FILTER (predict_severity = 2) AS severity_medium_count,

@@ -7,9 +7,11 @@ WITH totals AS (
     FROM scored_deliveries WHERE epoch = 'daily' GROUP BY batch_date
 ), entries AS (
     SELECT batch_date, kind, name, count(*) AS n, ${half_even:1000 * count(*) / min(total_delayed)} / 10 AS pct
-    FROM (UNPIVOT ${delayed_orders} ON region, weather_condition, delivery_partner INTO NAME kind VALUE name) JOIN totals USING (batch_date)
+    FROM (UNPIVOT ${delayed_orders} ON region, weather_condition,
+        delivery_partner INTO NAME kind VALUE name) JOIN totals USING (batch_date)
     GROUP BY batch_date, kind, name
-), lists AS (SELECT batch_date, kind, list({'name': name, 'count': n, 'pct': pct} ORDER BY n DESC, name)[:5] AS top FROM entries GROUP BY ALL)
+), lists AS (SELECT batch_date, kind, list({'name': name, 'count': n, 'pct': pct} ORDER BY n DESC, name)[:5] AS top
+    FROM entries GROUP BY ALL)
 SELECT totals.*,
     coalesce(first(top) FILTER (kind = 'region'), []) AS top_regions,
     coalesce(first(top) FILTER (kind = 'weather_condition'), []) AS top_weather,

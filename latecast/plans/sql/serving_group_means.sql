@@ -7,4 +7,5 @@ SELECT delivery_id, batch_date,
     ${half_even:1e4 * coalesce(c.weight, overall.weight)} / 1e4 AS carrier_avg_weight,
     ${half_even:1e4 * coalesce(r.distance, overall.distance)} / 1e4 AS region_avg_distance,
     c.delivery_partner IS NOT NULL AS known_partner, r.region IS NOT NULL AS known_region
-FROM daily_orders o LEFT JOIN carriers c ON o.delivery_partner = c.delivery_partner LEFT JOIN regions r ON o.region = r.region, overall
+FROM daily_orders o LEFT JOIN carriers c ON o.delivery_partner = c.delivery_partner
+    LEFT JOIN regions r ON o.region = r.region, overall

@@ -7,15 +7,14 @@ table. With an `interval` it keeps following the input.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latecast.domain import DAILY, DELAY_SEVERITIES
-from latecast.functions.delivery import delay_rate, risk_level
+from latecast.domain import DAILY
 from latecast.ml import two_stage
-from latecast.operators import alerts, logs
-from latecast.operators.diagnosis import delayed_only
+from latecast.operators import logs
 from latecast.plans.scoring import saved_model
 from latecast.sources.store import TableStore
 from latecast.sources.tables import stream_table
 from latecast.sources.warehouse import prediction_table
+from latecast.streaming.aggregates import ALERT_KEYS, SUMMARY_KEYS, alert_outbox, live_summary
 from latecast.streaming.runner import await_all, start_stream
 
 LIVE_SUMMARY = "live_mode_weather_summary"
@@ -32,26 +31,9 @@ def stream_daily_summaries(
 ) -> DataFrame:
     """Append arriving predictions, and keep each day's mode and weather summary and its risk levels current."""
     store, daily = TableStore(spark, store_dir), _daily_predictions(spark, data_dir, files_per_batch)
-    keys = ["batch_date", "delivery_mode", "weather_condition"]
-    total, delayed = F.count("*"), F.expr("count_if(predict_delay = 1)")
-    summary = (
-        daily.where("delivery_mode IS NOT NULL")
-        .groupBy(*keys)
-        .agg(
-            total.alias("total_deliveries"),
-            delayed.alias("delayed_count"),
-            *[
-                F.expr(f"count_if(predict_severity = {code}) AS severity_{name}_count")
-                for name, code in DELAY_SEVERITIES.items()
-            ],
-            delay_rate(delayed, total).alias("delay_rate"),
-            F.avg("distance_km").alias("avg_distance_km"),
-        )
-        .withColumn("risk_level", risk_level(F.col("delay_rate")))
-    )
     await_all(
         start_stream(daily.drop("epoch"), store, "arrivals", prediction_table(DAILY), interval=interval),
-        start_stream(summary, store, "summaries", LIVE_SUMMARY, keys, interval=interval),
+        start_stream(live_summary(daily), store, "summaries", LIVE_SUMMARY, SUMMARY_KEYS, interval=interval),
     )
     return store.read(LIVE_SUMMARY)
 
@@ -85,22 +67,10 @@ def stream_delay_alerts(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep an outbox with one alert per delivery and severity, however often its prediction comes again.
-
-    An alert's text and its `queued_at`, by which a sender finds new ones, never change. A late row
-    can only move `first_scored_at` back.
-    """
-    store, keys = TableStore(spark, store_dir), ["delivery_id", "email_template_name"]
-    delayed = delayed_only(_daily_predictions(spark, data_dir, files_per_batch))
-    stamped = delayed.withColumns({"email_template_name": alerts.template_name(), "queued_at": F.current_timestamp()})
-    first = stamped.groupBy(*keys).agg(
-        F.min("scored_at").alias("first_scored_at"),
-        F.min(F.struct("queued_at", "scored_at", *alerts.TRIP_COLUMNS)).alias("cause"),
-    )
-    rendered = alerts.with_messages(first.select(*keys, "first_scored_at", "cause.*"))
-    outbox = rendered.drop("scored_at", *alerts.TRIP_COLUMNS)
-    await_all(start_stream(outbox, store, "alerts", OUTBOX, keys, interval=interval))
-    return store.read(OUTBOX).select(*keys, "first_scored_at", "email_subject")
+    """Keep an outbox with one alert per delivery and severity, however often its prediction comes again."""
+    store, daily = TableStore(spark, store_dir), _daily_predictions(spark, data_dir, files_per_batch)
+    await_all(start_stream(alert_outbox(daily), store, "alerts", OUTBOX, ALERT_KEYS, interval=interval))
+    return store.read(OUTBOX).select(*ALERT_KEYS, "first_scored_at", "email_subject")
 
 
 def stream_request_usage(

@@ -67,14 +67,9 @@ def refresh_daily_store(spark: SparkSession, data_dir: str, store_dir: str | Non
 
     def load(mode: str) -> DataFrame:
         warehouse.load_daily(store, daily.where(in_batch), mode, f"batch-{newest}")
-        figures = ("region", "total_deliveries", "delayed_count", "delay_rate")
-        hist, today = (
-            store.read(f"{epoch}_summary_by_region").selectExpr(
-                f"'{mode}' AS if_exists", f"'{epoch}' AS epoch", *figures
-            )
-            for epoch in EPOCHS
-        )
-        return hist.unionByName(today)
+        hist, today = (store.read(f"{epoch}_summary_by_region").withColumn("epoch", F.lit(epoch)) for epoch in EPOCHS)
+        figures = ("epoch", "region", "total_deliveries", "delayed_count", "delay_rate")
+        return hist.unionByName(today).select(F.lit(mode).alias("if_exists"), *figures)
 
     return load("append").unionByName(load("replace"))
 

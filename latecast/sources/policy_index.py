@@ -3,7 +3,7 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.operators.chunking import chunk_documents, latest_snapshots, source_hash
@@ -18,6 +18,17 @@ HASH_SCHEMA = "doc_id bigint, source_hash string, revision string, chunk_count b
 MAX_SUPERSEDED_SHARE = 0.1
 
 
+def read_markdown(spark: SparkSession, path: str) -> DataFrame:
+    """The Markdown files at or below `path` as snapshots, each read whole. A file's path gives its id."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.md")
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS doc_id",
+        "_metadata.file_modification_time AS fetched_at",
+        "_metadata.file_path AS path",
+        "value AS body",
+    )
+
+
 @dataclass(frozen=True)
 class PolicyIndex:
     """A chunk table, and a hash table that names each document's current revision in it.
@@ -69,9 +80,8 @@ class PolicyIndex:
 
     def _replace_documents(self, snapshots: DataFrame, changed: Sized, known: DataFrame) -> None:
         revision, first_build = uuid.uuid4().hex, not self.store.exists(self.chunk_table)
-        chunks = chunk_documents(
-            latest_snapshots(lookup_join(snapshots, changed, ["doc_id", "fetched_at"], "left_semi"))
-        )
+        wanted = lookup_join(snapshots, changed, ["doc_id", "fetched_at"], "left_semi")
+        chunks = chunk_documents(latest_snapshots(wanted))
         if self.embedder:
             chunks = chunks.withColumn("embedding", embedding_of("chunk_text", self.embedder))
         self.store.write(self.chunk_table, chunks.withColumn("revision", F.lit(revision)), "append")

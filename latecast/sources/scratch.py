@@ -1,6 +1,5 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import re
 import tempfile
 from dataclasses import dataclass
 
@@ -8,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.errors import InvalidSetting
-from latecast.session import BROADCAST_BYTES, ONE_TASK_BYTES
+from latecast.session import BROADCAST_BYTES, ONE_TASK_BYTES, is_local
 from latecast.sources.files import Location
 
 # Without compression and dictionaries, the size of the files is the size of the values in them.
@@ -20,7 +19,7 @@ def shared_root(spark: SparkSession) -> Location:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise InvalidSetting("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="latecast-")
     if not context.getCheckpointDir():

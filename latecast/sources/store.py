@@ -6,9 +6,10 @@ added since. Nothing is overwritten or deleted, so a failed write leaves the tab
 table can be rewritten from its own rows. A table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from latecast.session import concurrently
 from latecast.sources.files import Location
 from latecast.sources.scratch import shared_root
 
+log = logging.getLogger(__name__)
+
 MODES = ("replace", "append")
 LOAD_FOLDER = re.compile(r"(\d{8})-(replace|rewrite|append|upsert)-(.+)")
 SAFE_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
@@ -44,6 +47,7 @@ FORMAT_OPTIONS = {
 
 
 class Load(NamedTuple):
+    number: int
     kind: str
     load_id: str
     path: str
@@ -76,7 +80,7 @@ class TableStore:
         return [name for name in self.root.names() if name.startswith(prefix) and self.exists(name)]
 
     def exists(self, name: str) -> bool:
-        return any(self._newest_first(name))
+        return any(map(self._is_complete, self._attempts(name)))
 
     def require(self, *names: str) -> None:
         """Refuse to go on unless all these tables exist and have rows."""
@@ -86,7 +90,9 @@ class TableStore:
 
     def has_load(self, name: str, load_id: str) -> bool:
         """Whether that load went into the table since it was last replaced."""
-        return any(load.load_id == load_id for load in self._back_to(name, "replace"))
+        deciding = (load for load in self._attempts(name) if load.load_id == load_id or load.kind == "replace")
+        latest = next(filter(self._is_complete, deciding), None)
+        return latest is not None and latest.load_id == load_id
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up the table now, oldest first. All others are superseded."""
@@ -146,36 +152,39 @@ class TableStore:
         load_id = load_id or uuid.uuid4().hex[:12]
         check_name(name)
         check_name(load_id)
-        adds_to_table = kind in ("append", "upsert") and self.file_format == "parquet" and self.exists(name)
-        if adds_to_table and (
-            foreign := set(rows.dtypes) - {(field.name, field.dataType.simpleString()) for field in self.schema(name)}
-        ):
-            raise UnusableInput(f"table {name} has no place for these columns: {sorted(foreign)}")
-        table = self.root / name
-        number = 1 + max((int(match[1]) for match in map(LOAD_FOLDER.fullmatch, table.names()) if match), default=0)
-        path = f"{table.path}/{number:08d}-{kind}-{load_id}"
+        if kind in ("append", "upsert") and self.file_format == "parquet" and self.exists(name):
+            self._check_columns(name, rows)
+        number = 1 + max((load.number for load in self._attempts(name)), default=0)
+        path = f"{self.root.path}/{name}/{number:08d}-{kind}-{load_id}"
         options = {**FORMAT_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.format(self.file_format).options(**options).save(path)
         self._schemas[path] = rows.schema
+        log.info("wrote %s", path)
+
+    def _check_columns(self, name: str, rows: DataFrame) -> None:
+        stored = {(field.name, field.dataType.simpleString()) for field in self.schema(name)}
+        if foreign := set(rows.dtypes) - stored:
+            raise UnusableInput(f"table {name} has no place for these columns: {sorted(foreign)}")
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
 
     def _current_loads(self, name: str) -> list[Load]:
-        loads = list(self._back_to(name, "replace", "rewrite"))
+        """The complete loads from the newest back to the last full version."""
+        loads = []
+        for load in filter(self._is_complete, self._attempts(name)):
+            loads.append(load)
+            if load.kind in ("replace", "rewrite"):
+                break
         if not loads:
             raise MissingUpstream(f"there is no table {name} in {self.root.path}")
         return loads
 
-    def _newest_first(self, name: str) -> Iterator[Load]:
+    def _attempts(self, name: str) -> list[Load]:
+        """All loads that were ever started, newest first."""
         table = self.root / name
-        for match in map(LOAD_FOLDER.fullmatch, reversed(table.names())):
-            if match and (table / f"{match[0]}/_SUCCESS").exists():
-                yield Load(match[2], match[3], f"{table.path}/{match[0]}")
-
-    def _back_to(self, name: str, *kinds: str) -> Iterator[Load]:
-        """The complete loads from the newest back to the latest of one of these kinds."""
-        for load in self._newest_first(name):
-            yield load
-            if load.kind in kinds:
-                return
+        matches = filter(None, map(LOAD_FOLDER.fullmatch, reversed(table.names())))
+        return [Load(int(match[1]), match[2], match[3], f"{table.path}/{match[0]}") for match in matches]
+
+    def _is_complete(self, load: Load) -> bool:
+        return Location(self.spark, f"{load.path}/_SUCCESS").exists()

@@ -39,9 +39,9 @@ def stop(*arguments, **options):
     raise Stopped
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -72,7 +72,9 @@ def write_table(data_dir: Path | str, name: str, rows: Iterable[dict], files: in
     folder.mkdir(parents=True, exist_ok=True)
     first = len(list(folder.iterdir()))
     for number in range(files):
-        pq.write_table(arrow_table(name, rows[number::files]), folder / f"part-{first + number:03d}.parquet")
+        # A running stream must not see a file before it is complete.
+        pq.write_table(arrow_table(name, rows[number::files]), folder / "_draft")
+        (folder / "_draft").rename(folder / f"part-{first + number:03d}.parquet")
     return str(data_dir)
 
 

@@ -1,5 +1,8 @@
+import re
+
 from latecast import cli
 from latecast.catalog import jobs
+from latecast.sources.policy_index import PolicyIndex
 from latecast.sources.tables import ORDER_COLUMNS, read_table
 from tests.support import tuples
 
@@ -35,3 +38,14 @@ def test_ingested_files_become_a_training_history(spark, tmp_path, store, capsys
     capsys.readouterr()
     assert cli.main(["show", "--store-dir", store.root.path]) == 0
     assert capsys.readouterr().out.split() == ["orders", "orders_profile", "orders_quarantine"]
+
+
+def test_markdown_files_are_indexed_and_only_changes_are_rebuilt(spark, tmp_path, store, capsys):
+    folder = tmp_path / "policies"
+    folder.mkdir()
+    for texts in ({"a.md": "# A\nkept", "b.md": "# B\nold", "c.txt": "ignored"}, {"b.md": "# B\nnew"}):
+        for name, text in texts.items():
+            (folder / name).write_text(text)
+        assert cli.main(["index", "--input", str(folder), "--store-dir", store.root.path]) == 0
+    assert re.findall(r"(\w+)\| +(\d)", capsys.readouterr().out) == [("added", "2"), ("kept", "1"), ("rebuilt", "1")]
+    assert tuples(PolicyIndex(store).chunks(), "chunk_text") == [("[A]\n# A\nkept",), ("[B]\n# B\nnew",)]

@@ -47,10 +47,9 @@ def test_classifiers_separate_held_out_delays(spark, learnable_dir, store, job,
 
 def test_least_squares_is_unbiased_despite_redundant_inputs(spark, learnable_dir):
     train, test = sides(experiments.linear_delay_hours_baseline(spark, learnable_dir))
-    targets = run_sql(
-        learnable_dir,
-        f"SELECT DISTINCT * FROM ({statement('derive_delay_targets')}) WHERE delayed_flag + delay_hours IS NOT NULL",
-    )
+    targets = [
+        row for row in run_sql(learnable_dir, statement("labelled_deliveries")) if row["delay_hours"] is not None
+    ]
     assert sorted((row["delivery_id"], row["delay_hours"]) for row in train + test) == sorted(
         (row["delivery_id"], row["delay_hours"]) for row in targets
     )

@@ -7,6 +7,7 @@ from latecast.errors import UnusableInput
 from latecast.operators import cleaning, features, sampling
 from latecast.operators.encoding import Indicators
 from latecast.plans import preparation
+from latecast.plans.sql import statement
 from latecast.session import small_table
 from latecast.sources.scratch import Sized
 from latecast.sources.tables import ORDER_COLUMNS, ORDER_SCHEMA, read_table
@@ -134,11 +135,10 @@ def test_scaling_a_constant_and_an_empty_column(spark, tmp_path, store):
 
 def test_split_takes_each_labelled_delivery_once(spark, odd_dir):
     split = preparation.stratified_split(spark, odd_dir)
-    expected = run_sql(
-        odd_dir,
-        "SELECT DISTINCT delivery_id, delayed ILIKE '%yes%' FROM deliveries WHERE delayed ~ '(?i)\\s*(yes|no)\\s*'",
+    expected = run_sql(odd_dir, statement("labelled_deliveries"))
+    assert tuples(split, "delivery_id", "label") == sorted(
+        (row["delivery_id"], row["delayed_flag"]) for row in expected
     )
-    assert tuples(split, "delivery_id", "label") == sorted(tuple(row.values()) for row in expected)
 
 
 def test_batches_hold_real_rows_in_exact_shares(spark, small_dir, store):

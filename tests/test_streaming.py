@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from latecast.domain import DAILY
+from latecast.plans import streams
 from latecast.plans.sql import statement
 from latecast.sources.store import TableStore
-from latecast.sources.tables import read_predictions
+from latecast.sources.tables import read_predictions, stream_table
 from latecast.sources.warehouse import prediction_table
-from latecast.streaming import jobs
+from latecast.streaming.runner import start_stream
 from tests.odd_tables import START
 from tests.support import assert_same_rows, input_rows, records, run_sql, settings, stop, tuples, write_table
 
@@ -18,9 +19,9 @@ from tests.support import assert_same_rows, input_rows, records, run_sql, settin
 @pytest.mark.parametrize(
     "job, source",
     [
-        (jobs.stream_daily_summaries, "scored_deliveries"),
-        (jobs.stream_delay_alerts, "scored_deliveries"),
-        (jobs.stream_request_usage, "app_log_lines"),
+        (streams.stream_daily_summaries, "scored_deliveries"),
+        (streams.stream_delay_alerts, "scored_deliveries"),
+        (streams.stream_request_usage, "app_log_lines"),
     ],
 )
 def test_a_stream_stopped_between_its_write_and_its_checkpoint(
@@ -35,7 +36,7 @@ def test_a_stream_stopped_between_its_write_and_its_checkpoint(
         write_table(tmp_path, source, rows[400:])
         result = job(spark, arrivals, store.root.path, files_per_batch=1)
     assert_same_rows(records(result), run_sql(odd_dir, statement(job.__name__)))
-    if job is jobs.stream_daily_summaries:
+    if job is streams.stream_daily_summaries:
         assert tuples(store.read(prediction_table(DAILY))) == tuples(
             read_predictions(spark, odd_dir, DAILY).drop("epoch")
         )
@@ -43,10 +44,23 @@ def test_a_stream_stopped_between_its_write_and_its_checkpoint(
 
 def test_a_late_earlier_prediction_is_no_second_alert(spark, tmp_path, store):
     prediction = {"delivery_id": 1, "epoch": DAILY, "predict_delay": 1, "region": "east", "scored_at": START}
-    jobs.stream_delay_alerts(spark, write_table(tmp_path, "scored_deliveries", [prediction]), store.root.path)
-    (queued,) = records(store.read(jobs.OUTBOX))
+    streams.stream_delay_alerts(spark, write_table(tmp_path, "scored_deliveries", [prediction]), store.root.path)
+    (queued,) = records(store.read(streams.OUTBOX))
     earlier = START - timedelta(400)
     write_table(tmp_path, "scored_deliveries", [prediction | {"region": "west", "scored_at": earlier}])
-    jobs.stream_delay_alerts(spark, str(tmp_path), store.root.path)
-    assert records(store.read(jobs.OUTBOX)) == [queued | {"first_scored_at": earlier}]
+    streams.stream_delay_alerts(spark, str(tmp_path), store.root.path)
+    assert records(store.read(streams.OUTBOX)) == [queued | {"first_scored_at": earlier}]
     assert "the east region" in queued["email_content"]
+    assert any((tmp_path / "store" / "checkpoints").rglob("*.changelog")), "the state is not kept in RocksDB"
+
+
+def test_a_stream_with_an_interval_keeps_following_its_input(spark, tmp_path, store):
+    data_dir = write_table(tmp_path, "app_log_lines", [{"line_no": 1}])
+    query = start_stream(stream_table(spark, data_dir, "app_log_lines"), store, "copy", "lines", interval="1 second")
+    try:
+        query.processAllAvailable()
+        write_table(tmp_path, "app_log_lines", [{"line_no": 2}])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(store.read("lines"), "line_no") == [(1,), (2,)]
