@@ -6,33 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.session import HOT_KEY_ROWS
-from latecast.sources.scratch import Sized, materialize
+from latecast.sources.scratch import Sized
 
-# Only this many of the hottest keys are split; all other keys are joined whole.
-MAX_SPLIT_KEYS = 10_000
 
-
-def lookup_join(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], how: str = "left", key_rows: str | None = None
+) -> DataFrame:
     """Join `rows` to a lookup table; `how` is 'left', 'inner', 'left_semi' or 'left_anti'.
 
     The lookup is measured first. A small one is broadcast, so that `rows` is never shuffled. A large
-    one is joined by shuffle, with each hot key of `rows` spread over as many tasks as it needs.
+    one is joined by shuffle, with each hot key of `rows` spread over as many tasks as it needs. If the
+    lookup has a column that says how many of `rows` have the key, naming it in `key_rows` saves a count.
     """
     lookup, keys = Sized.of(lookup), list(keys)
     if lookup.fits_broadcast:
         joined = rows.join(F.broadcast(lookup.rows), keys, how)
     else:
-        joined = _salted_join(rows, lookup.rows, keys, how)
+        joined = _salted_join(rows, lookup.rows, keys, how, key_rows)
     own = rows.columns
     return joined.selectExpr(*[f"`{name}`" for name in own + [name for name in joined.columns if name not in own]])
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    tasks_needed = F.ceil(F.count("*") / HOT_KEY_ROWS.of(rows.sparkSession)).cast("int")
-    # Hot keys, null ones included, are listed by their hash, so the list has a fixed largest size.
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, key_rows: str | None) -> DataFrame:
+    # Hot keys, null ones included, are listed by their hash, so that long keys do not swell the list.
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
-    counts = rows.groupBy(key.alias("_hot_key")).agg(tasks_needed.alias("_ways"))
-    hot = F.broadcast(materialize(counts.where("_ways > 1").orderBy(F.desc("_ways")).limit(MAX_SPLIT_KEYS)))
+    rows_per_task = HOT_KEY_ROWS.of(rows.sparkSession)
+    if key_rows:
+        counted, size = lookup.where(F.col(key_rows) > rows_per_task), F.sum(key_rows)
+    else:
+        counted, size = rows, F.count("*")
+    ways = counted.groupBy(key.alias("_hot_key")).agg(F.ceil(size / rows_per_task).cast("int").alias("_ways"))
+    hot = Sized.of(ways.where("_ways > 1")).as_join_side()
 
     def with_ways(side: DataFrame) -> DataFrame:
         return side.withColumn("_hot_key", key).join(hot, "_hot_key", "left").fillna({"_ways": 1})

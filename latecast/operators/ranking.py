@@ -50,13 +50,18 @@ def number_many_rows(rows: DataFrame, groups: Sequence[str], order: Order) -> Da
 def running_totals(rows: DataFrame | Sized, groups: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:
     """For each weight add `running_<weight>`, the sum up to and with this row, and `total_<weight>`."""
     sized = Sized.of(rows)
-    columns = sized.rows.columns + [f"{kind}_{weight}" for kind in ("running", "total") for weight in weights]
-    if sized.fits_one_task:
-        in_order = Window.partitionBy(_group_key(groups)).orderBy(*order)
-        running = {f"running_{weight}": F.sum(weight).over(_so_far(in_order)) for weight in weights}
-        totals = {f"total_{weight}": F.sum(weight).over(_whole(in_order)) for weight in weights}
-        return sized.rows.withColumns(running | totals)
-    sliced = _sorted_slices(sized.rows, groups, order)
+    if not sized.fits_one_task:
+        return running_totals_of_many(sized.rows, groups, order, weights)
+    in_order = Window.partitionBy(_group_key(groups)).orderBy(*order)
+    running = {f"running_{weight}": F.sum(weight).over(_so_far(in_order)) for weight in weights}
+    totals = {f"total_{weight}": F.sum(weight).over(_whole(in_order)) for weight in weights}
+    return sized.rows.withColumns(running | totals)
+
+
+def running_totals_of_many(rows: DataFrame, groups: Sequence[str], order: Order, weights: Sequence[str]) -> DataFrame:
+    """`running_totals` for input that is not worth measuring, such as a whole table."""
+    columns = rows.columns + [f"{kind}_{weight}" for kind in ("running", "total") for weight in weights]
+    sliced = _sorted_slices(rows, groups, order)
     slices = sliced.groupBy("_group", "_slice").agg(*[F.sum(weight).alias(weight) for weight in weights])
     placed = lookup_join(sliced, _with_offsets(slices, weights), ["_group", "_slice"], "inner")
     in_slice = _so_far(Window.partitionBy("_group", "_slice").orderBy(*order))

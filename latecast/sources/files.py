@@ -53,10 +53,19 @@ class Location:
         if not self._system.rename(draft, self._handle):
             raise OSError(f"could not create {self.path}")
 
-    def unique_child(self, prefix: str, discard_on_exit: bool = False) -> "Location":
-        """A path in this folder that nothing has used before, on request removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        if discard_on_exit:
-            self._system.mkdirs(child._handle)
-            self._system.deleteOnExit(child._handle)
-        return child
+    def unique_child(self, prefix: str) -> "Location":
+        """A path in this folder that nothing has used before."""
+        return self / f"{prefix}-{uuid.uuid4().hex}"
+
+
+class OwnFolder(Location):
+    """A folder that is created here under a new name, and removed at the latest when the application ends."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent.spark, parent.unique_child(prefix).path)
+        self._system.mkdirs(self._handle)
+        self._system.deleteOnExit(self._handle)
+
+    def discard(self) -> None:
+        self._system.delete(self._handle, True)
+        self._system.cancelDeleteOnExit(self._handle)

@@ -1,18 +1,23 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.errors import InvalidSetting
 from latecast.session import BROADCAST_BYTES, ONE_TASK_BYTES, is_local
-from latecast.sources.files import Location
+from latecast.sources.files import Location, OwnFolder
 
 # Without compression and dictionaries, the size of the files is the size of the values in them.
 PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
+_folders_of_job: ContextVar[list[OwnFolder] | None] = ContextVar("folders_of_job", default=None)
+
 
 def shared_root(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -28,9 +33,12 @@ def shared_root(spark: SparkSession) -> Location:
 
 
 def _write_scratch(rows: DataFrame, options: dict[str, str]) -> tuple[DataFrame, Location]:
-    """Write rows to a folder made here for them, which goes away when the application ends."""
+    """Write rows to a folder made here for them, which goes away with its job or with the application."""
     spark = rows.sparkSession
-    folder = shared_root(spark).unique_child("latecast-scratch", discard_on_exit=True) / "rows"
+    made = OwnFolder(shared_root(spark), "latecast-scratch")
+    if (folders := _folders_of_job.get()) is not None:
+        folders.append(made)
+    folder = made / "rows"
     rows.write.options(**options).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
@@ -75,3 +83,22 @@ class Sized:
     def as_join_side(self) -> DataFrame:
         """The rows, marked for broadcast only if they are small enough."""
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
+
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job write its result and then remove the intermediate tables that it made on the way."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        folders: list[OwnFolder] = []
+        outer = _folders_of_job.set(folders)
+        try:
+            rows = job(*arguments, **options)
+        finally:
+            _folders_of_job.reset(outer)
+        result = materialize(rows)
+        for folder in folders:
+            folder.discard()
+        return result
+
+    return run
