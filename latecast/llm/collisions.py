@@ -22,7 +22,9 @@ FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
 # A window reaches this many times the search radius to either side of the query.
 WINDOW_REACH = 1.5
-RADIUS_GROWTH = 2.0
+# The radius starts at this share of the typical distance, and grows by this factor up to that of the k-th best.
+FIRST_RADIUS = 0.6
+RADIUS_GROWTH = 1.25
 COUNTERS_AT_ONCE = 1 << 17
 
 
@@ -83,8 +85,7 @@ class _Shard(NamedTuple):
         """Widen each query's windows until `k` verified vectors lie within its radius; yields their ids and scores."""
         points = np.concatenate([_lifted(query[None]) for query in queries])
         centres = self.directions @ points.T
-        # The first radius is a third of the typical distance, and the last one that of the k-th best.
-        radii = np.sqrt(np.maximum(2 - 2 * points @ self.centre, 1e-6)) / 3
+        radii = FIRST_RADIUS * np.sqrt(np.maximum(2 - 2 * points @ self.centre, 1e-6))
         scores = np.full((len(queries), len(self.ids)), -np.inf)
         verified = np.zeros(scores.shape, bool)
         searching = list(range(len(queries)))

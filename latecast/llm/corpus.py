@@ -20,6 +20,7 @@ SCHEMAS = {
 }
 # Spark does not cut files into splits smaller than this, so a smaller table leaves cores idle.
 SMALLEST_SPLIT_BYTES = 4 << 20
+ASIDE = "aside_"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,17 +37,19 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
-def pack_others(rows: DataFrame, used: Sequence[str]) -> DataFrame:
-    """The `used` columns, and all the rest in one struct `others`, where their names cannot clash with ours."""
+def set_others_aside(rows: DataFrame, used: Sequence[str]) -> DataFrame:
+    """The `used` columns, and all the rest under coded names that cannot clash with an operator's own."""
     require_columns(rows, used)
-    return rows.select(*used, F.struct(*[_named(name) for name in rows.columns if name not in used]).alias("others"))
+    others = [_named(name).alias(ASIDE + name.encode().hex()) for name in rows.columns if name not in used]
+    return rows.select(*used, *others)
 
 
-def unpack_others(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """`columns`, then the packed columns, except those whose name a result column has taken."""
+def with_others(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """`columns`, then those that were set aside, except any whose name a result column has taken."""
     taken = {name.lower() for name in rows.select(*columns).columns}
-    others = [name for name in rows.schema["others"].dataType.names if name.lower() not in taken]
-    return rows.select(*columns, *[F.col("others")[name].alias(name) for name in others])
+    names = {code: bytes.fromhex(code.removeprefix(ASIDE)).decode() for code in rows.columns if code.startswith(ASIDE)}
+    others = [F.col(code).alias(name) for code, name in names.items() if name.lower() not in taken]
+    return rows.select(*columns, *others)
 
 
 def one_row_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -77,7 +80,10 @@ def bounded_sample(docs: DataFrame, limit: int, stratum: str | None = None) -> D
 
 
 def _by_content(rows: DataFrame) -> list[Column]:
-    return [_named(name).asc_nulls_last() for name in rows.columns]
+    """An order by all columns. Maps and variants have none of their own, so they go by their text."""
+    unordered = {name for name, kind in rows.dtypes if "map<" in kind or "variant" in kind}
+    columns = [_named(name).cast("string") if name in unordered else _named(name) for name in rows.columns]
+    return [column.asc_nulls_last() for column in columns]
 
 
 def _named(name: str) -> Column:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latecast.llm.corpus import bounded_sample, pack_others, unpack_others
+from latecast.llm.corpus import bounded_sample, set_others_aside, with_others
 from latecast.llm.spectrum import Spectrum, best_languages, normal_equations
 from latecast.operators.joins import lookup_join
 from latecast.sources.scratch import materialize
@@ -75,9 +75,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     spectrum, weights = model.spectrum, model.weights
     classify = F.arrow_udf(lambda passages: best_languages(passages, spectrum, weights), BEST_TYPE)
-    rows = pack_others(docs, ["text"]).withColumn("best", classify(_passages(F.col("text"))))
+    rows = set_others_aside(docs, ["text"]).withColumn("best", classify(_passages(F.col("text"))))
     language = F.when(_has_letter(F.col("text")), F.lit(list(model.languages))[F.col("best.language")])
-    return unpack_others(rows, "text", language.otherwise(UNDETERMINED).alias("lang_pred"), "best.score")
+    return with_others(rows, "text", language.otherwise(UNDETERMINED).alias("lang_pred"), "best.score")
 
 
 def _landmarks(examples: DataFrame, per_language: int) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.errors import InvalidSetting
-from latecast.llm.corpus import one_row_per_id, pack_others, unpack_others
+from latecast.llm.corpus import one_row_per_id, set_others_aside, with_others
 from latecast.llm.expressions import word_count
 from latecast.operators.joins import lookup_join
 from latecast.operators.ranking import number_rows, running_totals, running_totals_of_many
@@ -60,11 +60,11 @@ def mix_sources(
 
     Other columns are carried along; an input column named `copy` is replaced.
     """
-    unique = one_row_per_id(pack_others(docs, ["doc_id", "text", "source"]))
+    unique = one_row_per_id(set_others_aside(docs, ["doc_id", "text", "source"]))
     plan = plan_mix(unique, weights, budget, max_repeats, seed).where("copies > 0").select("doc_id", "copies")
     taken = lookup_join(unique, plan, ["doc_id"], "inner")
     emitted = taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    return unpack_others(emitted, "doc_id", "text", "source", "copy")
+    return with_others(emitted, "doc_id", "text", "source", "copy")
 
 
 def with_weights(sources: DataFrame, weights: Weights) -> DataFrame:

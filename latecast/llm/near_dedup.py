@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from latecast.functions.shapes import record
 from latecast.llm.components import connected_components
-from latecast.llm.corpus import one_row_per_id, pack_others, unpack_others
+from latecast.llm.corpus import one_row_per_id, set_others_aside, with_others
 from latecast.llm.minhash import BYTES_PER_HASH, LINK_SCHEMA, SKETCH_SCHEMA, Scheme, choose_scheme, link_tile, sketch
 from latecast.operators.joins import lookup_join
 from latecast.sources.scratch import Sized, materialize, releases_scratch
@@ -63,9 +63,9 @@ def near_duplicate_components(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows, with all their columns, of the documents that `near_duplicate_components` keeps."""
-    unique = one_row_per_id(pack_others(docs, ["doc_id", "text"]))
+    unique = one_row_per_id(set_others_aside(docs, ["doc_id", "text"]))
     copies = near_duplicate_components(unique, shingle_words, threshold).where("NOT kept").select("doc_id")
-    return unpack_others(lookup_join(unique, copies, ["doc_id"], "left_anti"), "doc_id", "text")
+    return with_others(lookup_join(unique, copies, ["doc_id"], "left_anti"), "doc_id", "text")
 
 
 def _with_first_copy(sketches: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from latecast.functions.shapes import fan_out, record
 from latecast.functions.text import or_empty
-from latecast.llm.corpus import pack_others, unpack_others
+from latecast.llm.corpus import set_others_aside, with_others
 from latecast.llm.expressions import WORD, let, word_count, words_of
 from latecast.operators.joins import lookup_join
 from latecast.sources.scratch import materialize
@@ -47,14 +47,14 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     row is judged, repeated ones too, and ids play no part. Other columns are carried along unless a result
     has their name. No rows give no rows.
     """
-    rows = pack_others(docs, ["text", host]).withColumn("host_key", F.struct(host))
+    rows = set_others_aside(docs, ["text", host]).withColumn("host_key", F.struct(host))
     rows = lookup_join(rows, boilerplate_lines(docs, host, limits), ["host_key"])
     parts = {
         "words": words_of("text"),
         "lines": F.split(or_empty("text"), "\n"),
         "dropped": let(_line_hashes(F.col("text")), _are_boilerplate),
     }
-    rows = rows.select("text", host, "others", fan_out([parts]))
+    rows = rows.select("*", fan_out([parts]))
 
     words, lines, dropped = F.col("words"), F.col("lines"), F.col("dropped")
     worded_lines = F.filter(lines, lambda line: line.rlike(WORD))
@@ -70,13 +70,13 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     }
     rest = F.when(F.col("text").isNotNull(), F.concat_ws("\n", F.filter(lines, lambda _, at: ~dropped[at])))
     figures = {name: count.cast("bigint") for name, count in counts.items()}
-    rows = rows.select(rest.alias("text"), host, "others", fan_out([figures]))
+    rows = rows.select("*", fan_out([figures])).withColumn("text", rest)
 
     n_words = F.col("n_words")
     failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
     depleted = 100 * F.col("n_removed_words") > limits.max_removed_percent * n_words
     verdicts = {"base_failed": failed, "depleted": depleted, "kept": ~failed & ~depleted}
-    return unpack_others(rows.withColumns(verdicts), "text", host, *counts, *verdicts)
+    return with_others(rows.withColumns(verdicts), "text", host, *counts, *verdicts)
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from latecast.functions.shapes import computed_once, record
 from latecast.functions.text import or_empty
-from latecast.llm.corpus import bounded_sample, pack_others, unpack_others
+from latecast.llm.corpus import bounded_sample, set_others_aside, with_others
 from latecast.llm.expressions import let, running_sums
 
 
@@ -132,7 +132,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, rules: tuple[Rule, ...
         lambda ruled: F.array_append(ruled, F.array_except(random, F.flatten(ruled))),
     )
     spans = F.transform(F.sort_array(F.flatten(F.transform(by_kind, sortable))), as_span)
-    return unpack_others(pack_others(docs, ["text"]).withColumn("spans", computed_once(spans)), "text", "spans")
+    return with_others(set_others_aside(docs, ["text"]).withColumn("spans", computed_once(spans)), "text", "spans")
 
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
@@ -163,7 +163,8 @@ def _places(text: Column, pattern: str, group: int, accepts: Callable[[Column],
         def place(secret: Column, end: Column) -> Column:
             return F.when(accepts(secret), F.shiftleft((end - F.length(secret)).cast("bigint"), 32) + end)
 
-        return F.when(F.exists(secrets, accepts), F.array_compact(F.zip_with(secrets, ends, place))).otherwise(F.array())
+        places = F.array_compact(F.zip_with(secrets, ends, place))
+        return F.when(F.exists(secrets, accepts), places).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
 
@@ -174,4 +175,5 @@ def _steps(token: Column) -> Column:
     def from_previous(states: Column) -> Column:
         return F.transform(states, lambda state, at: F.ifnull(F.get(states, at - 1), F.lit(0)) * STATES + state)
 
-    return let(F.transform(F.split(token, ""), lambda character: F.position(character, F.lit(ALPHABET))), from_previous)
+    characters = F.array_remove(F.split(token, ""), "")
+    return let(F.transform(characters, lambda character: F.position(character, F.lit(ALPHABET))), from_previous)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from latecast.functions.text import or_empty
 from latecast.llm.arrays import list_lengths
 from latecast.llm.clauses import ENGLISH, STEM_LENGTHS, Lexicon, lexicon_of, weigh_clauses
-from latecast.llm.corpus import bounded_sample, one_row_per_id, pack_others, unpack_others
+from latecast.llm.corpus import bounded_sample, one_row_per_id, set_others_aside, with_others
 from latecast.llm.grammar import Grammar, Symbol
 from latecast.operators.joins import lookup_join
 from latecast.session import small_table
@@ -69,10 +69,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scored one by one from `text` alone, so repeated rows and null ids stay. Other columns are carried
     along unless a result has their name. No rows give no rows.
     """
-    weighed = pack_others(docs, ["text"]).withColumn("clauses", model.clauses(F.col("text")))
+    weighed = set_others_aside(docs, ["text"]).withColumn("clauses", model.clauses(F.col("text")))
     logit = sum(weight * feature for weight, feature in zip(model.coefficients, _features(F.col("clauses"))))
     score = (1 / (1 + F.exp(-logit))).alias("score")
-    return unpack_others(weighed, "text", score, "clauses.n_clauses", "clauses.worst_clause")
+    return with_others(weighed, "text", score, "clauses.n_clauses", "clauses.worst_clause")
 
 
 def _matches(text: Column, pattern: str) -> Column:
