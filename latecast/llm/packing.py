@@ -60,7 +60,8 @@ def pack_documents(
     tokens = materialize(tokens.withColumn("row", F.monotonically_increasing_id()))
 
     plan = _plan(tokens.drop("ids"), window, proportions, window * lane_windows, seed)
-    pieces = lookup_join(tokens, plan, ["row"], "inner").mapInArrow(lambda rows: cut_pieces(rows, dtype), PIECE_SCHEMA)
+    planned = tokens.join(plan.hint("merge"), "row")
+    pieces = planned.mapInArrow(lambda rows: cut_pieces(rows, dtype), PIECE_SCHEMA)
     located = {"sequence_id": F.expr(f"place div {window}"), "offset": F.col("place") % window}
     return pieces.withColumns(located).select(*pieces.drop("place", "ids").columns, *located, "ids")
 
