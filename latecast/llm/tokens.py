@@ -1,14 +1,18 @@
 """Tokenising texts in tasks with a tokenizer file of the `tokenizers` library."""
 
+import json
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import Broadcast
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from latecast.llm.arrays import list_lengths, offsets_of, portions, text_slices
 from latecast.session import ship_to_executors
@@ -29,6 +33,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.latin_words = LatinWords.of(self.tokenizer, json.loads(definition))
         probe = " One  of the\tdogs, it 's\n\n12 3\r\n\x0b\x0c."
         whole, by_word = self._tokenized(pa.array([probe])), self._tokenized(pa.array(probe.split()))
         self.drops_white_space = whole.flatten().equals(by_word.flatten())
@@ -59,13 +64,56 @@ class Encoder:
     def _tokenized(self, texts: pa.StringArray) -> pa.ListArray:
         ids, lengths = [], []
         for rows in portions(pc.binary_length(texts).to_numpy(), TOKENIZER_BYTES_AT_ONCE):
-            encodings = self.tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            found = [encoding.ids for encoding in encodings]
-            ids += chain.from_iterable(found)
-            lengths += map(len, found)
+            some = texts[rows].to_pylist()
+            found = self.latin_words.ids(some) if self.latin_words else {}
+            rest = [text for text in some if text not in found]
+            encodings = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+            found.update(zip(rest, (encoding.ids for encoding in encodings)))
+            ids += chain.from_iterable(map(found.get, some))
+            lengths += map(len, map(found.get, some))
         return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), pa.array(ids, pa.uint32()))
 
 
+class LatinWords:
+    """A tokenizer's own normaliser, split pattern and model, applied without tracking each character's offset.
+
+    That tracking is most of the cost of a single word. Only words of Latin letters and ASCII signs are
+    taken, because on those all regular-expression engines agree.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, split_pattern: str):
+        self.normalize, self.tokenize = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
+        self.split = regex.compile(split_pattern).findall
+        added = "".join(f"(?!.*{re.escape(token.content)})" for token in tokenizer.get_added_tokens_decoder().values())
+        self.takes = re.compile(f"(?i:{added})[!-~\u00c0-\u024f]+").fullmatch
+        # Byte-level models write unprintable bytes as the characters from 256 on, and other bytes as themselves.
+        unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+        self.byte_characters = {byte: 256 + number for number, byte in enumerate(unprintable)}
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer, definition: dict) -> "LatinWords | None":
+        """None unless the tokenizer keeps the matches of a pattern and then spells them out in bytes."""
+        match definition["normalizer"] and (definition["pre_tokenizer"] or {}).get("pretokenizers"):
+            case [
+                {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+            ]:
+                return cls(tokenizer, pattern)
+        return None
+
+    def ids(self, texts: list[str]) -> dict[str, list[int]]:
+        """The ids of those texts that are such words."""
+        words = list(filter(self.takes, texts))
+        normalized = self.normalize(" ".join(words)).split(" ")
+        return dict(zip(words, map(self._ids_of, normalized))) if len(normalized) == len(words) else {}
+
+    def _ids_of(self, word: str) -> list[int]:
+        pieces = self.split(word)
+        if not word.isascii():
+            pieces = [piece.encode().decode("latin-1").translate(self.byte_characters) for piece in pieces]
+        return [token.id for piece in pieces for token in self.tokenize(piece)]
+
+
 def id_type(definition: str, end_id: int) -> str:
     """The narrowest little-endian numpy type that holds every id."""
     return "<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4"

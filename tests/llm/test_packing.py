@@ -87,7 +87,8 @@ def test_remembering_and_forgetting_words_changes_no_id(name, by_word, monkeypat
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 500)
     encoder = tokens.Encoder(Path(tokenizer_file()).with_name(name).read_text(encoding="utf-8"))
     assert encoder.drops_white_space == by_word
-    bits = st.sampled_from([" ", "\n", "\x1f", " ", "́", "'s", "ΑΣ", "İ", "the", "1", "<|endoftext|>"]) | st.text()
+    bits = st.sampled_from([" ", "\n", "\x1f", " ", "́", "'s", "ΑΣ", "İ", "the", "1", "<|endoftext|>"])
+    bits |= st.text() | st.text(st.characters(min_codepoint=0x20, max_codepoint=0x24F))
 
     @given(st.lists(st.lists(bits).map("".join), min_size=1))
     def check(texts):
