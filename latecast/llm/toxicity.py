@@ -105,7 +105,8 @@ def _insults(examples: DataFrame, max_candidates: int) -> dict[str, float]:
         .select("entry", "strength")
         .take(max_candidates)
     )
-    numbered = small_table(examples.sparkSession, enumerate(row.entry for row in candidates), "number int, entry string")
+    entries = enumerate(row.entry for row in candidates)
+    numbered = small_table(examples.sparkSession, entries, "number int, entry string")
     in_toxic = uses.where("toxic").join(F.broadcast(numbered), "entry").groupBy("doc_id").agg(F.collect_set("number"))
     found = in_toxic.toArrow().sort_by("doc_id").column(1).combine_chunks()
     documents = np.repeat(np.arange(len(found)), list_lengths(found))
