@@ -8,6 +8,7 @@ few lookups. No weights are stored and the plan never grows; a stump costs one a
 import json
 import math
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -17,12 +18,11 @@ from pyspark.sql import functions as F
 from latecast.domain import CATEGORIES
 from latecast.errors import UnusableInput
 from latecast.ml.encoder import NUMERIC_INPUTS, OrderEncoder
+from latecast.operators.quantiles import exact_quantiles
 from latecast.session import on_all_cores
 from latecast.sources.scratch import materialize
 
 BINS = 64
-# As in Spark's own trees, the candidate thresholds come from a sample; all rows choose among them.
-THRESHOLD_SAMPLE = 10_000
 BIN_COLUMNS = [f"_bin_{name}" for name in NUMERIC_INPUTS]
 # Stands in for an error of 0, whose vote would be infinite.
 SMALLEST_ERROR = 1e-12
@@ -39,27 +39,23 @@ class Slots:
 
     @classmethod
     def fit(cls, train: DataFrame) -> "Slots":
+        """The bins' edges are exact quantiles of all train rows."""
         encoder = OrderEncoder.fit(train)
-        sample = encoder.inputs(train.orderBy(F.xxhash64("delivery_id")).limit(THRESHOLD_SAMPLE))
-        columns = sample.select(*NUMERIC_INPUTS).toArrow().columns
-        thresholds = [np.quantile(column, np.arange(1, BINS) / BINS) for column in columns]
-        edges = [[-math.inf, *np.unique(inner).tolist(), math.inf] for inner in thresholds]
+        values = encoder.inputs(train).unpivot([], NUMERIC_INPUTS, "input", "value")
+        fractions = {f"edge{number}": Fraction(number, BINS) for number in range(1, BINS)}
+        inner = {name: found for name, *found in exact_quantiles(values, ["input"], "value", fractions).collect()}
+        edges = [[-math.inf, *sorted(set(inner[name])), math.inf] for name in NUMERIC_INPUTS]
         return cls(encoder, Bucketizer(splitsArray=edges, inputCols=list(NUMERIC_INPUTS), outputCols=BIN_COLUMNS))
 
     @property
     def count(self) -> int:
-        return self.FIRST_INDICATOR + 1 + len(self.encoder.indicators)
+        return self.FIRST_INDICATOR + 1 + sum(self.encoder.indicators.sizes.values())
 
     def attach(self, orders: DataFrame) -> DataFrame:
-        names = ", ".join(f"'{name}'" for name in self.encoder.indicators)
         numbers = [f"int({column}) + {number * BINS}" for number, column in enumerate(BIN_COLUMNS)]
-        categories = [
-            f"int(array_position(array({names}), indicators[{number}])) + {self.FIRST_INDICATOR}"
-            for number in range(len(CATEGORIES))
-        ]
-        return self.bins.transform(self.encoder.inputs(orders)).withColumn(
-            "slots", F.expr(f"array({', '.join(numbers + categories)})")
-        )
+        categories = [f"ifnull(_{name}.index + 1, 0) + {self.FIRST_INDICATOR}" for name in CATEGORIES]
+        coded = self.bins.transform(self.encoder.indicators.attach(self.encoder.inputs(orders)))
+        return coded.withColumn("slots", F.expr(f"array({', '.join(numbers + categories)})"))
 
     def candidate_splits(self) -> list[slice]:
         """The slots on one side of each possible stump: a number's lowest bins, or one indicator."""

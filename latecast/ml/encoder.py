@@ -3,17 +3,16 @@
 import json
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.domain import CATEGORIES, ORDER_MEASURES
 from latecast.errors import require_columns
 from latecast.functions.numbers import finite
 from latecast.operators.cleaning import SCORING_POLICY, fill_values
-from latecast.operators.encoding import Standardiser, indicator_counts, indicator_name
+from latecast.operators.encoding import Indicators, Standardiser
 from latecast.operators.features import ENGINEERED, KNOWN_FLAGS, GroupMeans, with_expected_hours, with_row_features
-from latecast.operators.ranking import top_k
 from latecast.session import together
 from latecast.sources.files import Location
 from latecast.sources.scratch import PLAIN_PARQUET, Sized
@@ -27,21 +26,15 @@ NUMERIC_INPUTS = ("distance_km", "package_weight_kg", *DERIVED_INPUTS)
 # Sorted by these inputs, neighbouring rows take the same paths through a tree. That makes fitting and
 # scoring a forest two to three times faster.
 TREE_ORDER = ("mode_urgency", "weather_severity", "km_per_expected_hr")
-# The width of a model: a category gets indicators for this many of its most frequent values. Rows
-# with a rarer value are fitted and scored like rows with an unseen one.
-INDICATORS_PER_CATEGORY = 256
 
 
 @dataclass(frozen=True)
 class OrderEncoder:
-    """Fill values, group means, one-hot names and, for linear models, scaling.
-
-    `indicators` maps each one-hot name, in vector order, to its category.
-    """
+    """Fill values, group means, an indicator for every category value and, for linear models, scaling."""
 
     fills: dict[str, str | float]
     means: GroupMeans
-    indicators: dict[str, str]
+    indicators: Indicators
     scaler: Standardiser | None = None
 
     @classmethod
@@ -57,49 +50,59 @@ class OrderEncoder:
             }
             return fills, GroupMeans.fit(with_row_features(rows.fillna(fills)))
 
-        def indicators() -> dict[str, str]:
-            frequent = top_k(
-                indicator_counts(rows), ["column_name"], [F.desc("n_rows"), "indicator"], INDICATORS_PER_CATEGORY
-            )
-            return dict(sorted(frequent.select("indicator", "column_name").collect()))
-
-        (fills, means), names = together(train.sparkSession, fills_and_means, indicators)
-        encoder = cls(fills, means, names)
+        (fills, means), indicators = together(
+            train.sparkSession, fills_and_means, lambda: Indicators.fit(rows, drop_first=False)
+        )
+        encoder = cls(fills, means, indicators)
         return replace(encoder, scaler=Standardiser.fit(encoder.inputs(rows), NUMERIC_INPUTS)) if scaled else encoder
 
     @property
     def slot_inputs(self) -> list[str]:
         """For each place of the feature vector, the input column that it belongs to."""
-        return [*NUMERIC_INPUTS, *self.indicators.values()]
+        return [*NUMERIC_INPUTS, *[name for name, size in self.indicators.sizes.items() for _ in range(size)]]
 
     def inputs(self, orders: DataFrame) -> DataFrame:
-        """Fill the gaps, and add the derived inputs and the names of the row's `indicators`."""
+        """Fill the gaps and add the derived inputs."""
         rows = with_expected_hours(with_finite_numbers(orders))
         require_columns(rows, FILLED_COLUMNS)
         derived = self.means.serve(with_row_features(rows.fillna(self.fills)))
         numbers = {name: F.zeroifnull(finite(F.col(name))) for name in DERIVED_INPUTS}
-        # One lambda for all categories: spelled out, the generated method is too long for the JVM to compile.
-        names = F.zip_with(F.lit(list(CATEGORIES)), F.array(*CATEGORIES), indicator_name)
-        return derived.withColumns({**numbers, "indicators": names}).drop("cost_per_km", *KNOWN_FLAGS.values())
+        return derived.withColumns(numbers).drop("cost_per_km", *KNOWN_FLAGS.values())
 
     def transform(self, orders: DataFrame) -> DataFrame:
-        """Like `inputs`, with the `features` vector. Every order gets one, in the trained layout."""
-        rows, parts = self.inputs(orders), list(NUMERIC_INPUTS)
+        """Like `inputs`, with the sparse `features` vector. Every order gets one, in the trained layout."""
+        rows = self.indicators.attach(self.inputs(orders))
         if self.scaler:
             rows = rows.withColumns({name: self.scaler.scaled(name) for name in NUMERIC_INPUTS})
-        if self.indicators:
-            rows = CountVectorizerModel.from_vocabulary(list(self.indicators), "indicators", "one_hot").transform(rows)
-            parts.append("one_hot")
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(rows).drop("one_hot")
+        codes = {f"_{name}": self._code(name) for name, size in self.indicators.sizes.items() if size}
+        parts = [f"{code}_one_hot" for code in codes]
+        if codes:
+            rows = rows.select(*[f"`{name}`" for name in rows.columns if name not in codes], *codes.values())
+            rows = OneHotEncoder(inputCols=list(codes), outputCols=parts, dropLast=True).fit(rows).transform(rows)
+        assembled = VectorAssembler(inputCols=[*NUMERIC_INPUTS, *parts], outputCol="features").transform(rows)
+        return assembled.drop(*parts, *[f"_{name}" for name in CATEGORIES])
 
     def save(self, folder: Location) -> None:
-        self.means.table.rows.write.options(**PLAIN_PARQUET).parquet((folder / "group_means").path)
-        settings = {"fills": self.fills, "indicators": self.indicators, "scales": self.scaler and self.scaler.scales}
+        for name, table in (("group_means", self.means.table), ("indicators", self.indicators.table)):
+            table.rows.write.options(**PLAIN_PARQUET).parquet((folder / name).path)
+        settings = {"fills": self.fills, "sizes": self.indicators.sizes, "scales": self.scaler and self.scaler.scales}
         (folder / "encoder.json").write_text(json.dumps(settings, indent=1))
 
     @classmethod
     def load(cls, folder: Location) -> "OrderEncoder":
-        settings, means = json.loads((folder / "encoder.json").read_text()), folder / "group_means"
-        table = Sized(folder.spark.read.parquet(means.path), means.size())
+        settings = json.loads((folder / "encoder.json").read_text())
+        means, indicators = (
+            Sized(folder.spark.read.parquet(table.path), table.size())
+            for table in (folder / "group_means", folder / "indicators")
+        )
         scaler = settings["scales"] and Standardiser(settings["scales"])
-        return cls(settings["fills"], GroupMeans(table), settings["indicators"], scaler)
+        return cls(settings["fills"], GroupMeans(means), Indicators(indicators, settings["sizes"]), scaler)
+
+    def _code(self, category: str) -> Column:
+        """The value's number within its category; unseen values get the last one, which has no slot.
+
+        The number of codes is declared, so that fitting the one-hot encoder reads no rows.
+        """
+        size, start = self.indicators.sizes[category], self.indicators.starts[category]
+        code = F.expr(f"double(ifnull(_{category}.index - {start}, {size}))")
+        return code.alias(f"_{category}", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})

@@ -16,7 +16,7 @@ from latecast.sources.scratch import materialize
 
 # A training partition holds at most the first number of rows. Small data is still cut into up to
 # MIN_PARTITIONS pieces of the second.
-MAX_PARTITION_ROWS = 100_000
+MAX_PARTITION_ROWS = 2_000_000
 MIN_PARTITION_ROWS = 2_000
 MIN_PARTITIONS = 8
 

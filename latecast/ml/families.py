@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from latecast.domain import SEED
 from latecast.functions.delivery import mapped
 
-# Caching each row's node saves walking down every tree again at every level. A leaf holds at least a
-# fixed share of the rows, so that a model's size does not grow with the data.
+# Caching each row's node saves walking down every tree again at every level.
 FOREST = {
     "featureSubsetStrategy": "log2",
     "minInstancesPerNode": 4,
-    "minWeightFractionPerNode": 0.0005,
     "cacheNodeIds": True,
     "checkpointInterval": 50,
     "seed": SEED,

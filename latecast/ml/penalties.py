@@ -1,31 +1,18 @@
-"""Choosing ridge and lasso penalties from a single scan of the examples.
+"""Choosing ridge and lasso penalties for the hours of delay by cross-validation."""
 
-A linear model's fit and its squared error depend on the rows only through the sums of products of
-their columns. Spark computes those sums per fold. Every penalty is then fitted and validated on
-matrices as wide as the model, where refitting on the rows would take two scans for each.
-"""
-
-from collections.abc import Iterator, Mapping, Sequence
-from statistics import fmean
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Model
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from latecast.errors import UnusableInput
-from latecast.ml.encoder import OrderEncoder
-from latecast.ml.examples import train_side
-from latecast.session import ship_to_executors
-
-ship_to_executors(__name__)
+from latecast.ml.families import least_squares
+from latecast.ml.grid_search import Grid, tune
 
 ALPHAS = {"ridge": (0.1, 1.0, 10.0, 100.0, 1000.0), "lasso": (0.001, 0.01, 0.1, 1.0, 10.0)}
-TEST_SIDE = -1
-LASSO_SWEEPS = 1000
-LASSO_TOLERANCE = 1e-6
+# The solver stops when it has converged and for no other reason.
+TO_CONVERGENCE = {"maxIter": 2**31 - 1, "tol": 1e-10}
 
 
 class PenaltyTrial(NamedTuple):
@@ -36,89 +23,36 @@ class PenaltyTrial(NamedTuple):
     test_r2: float | None
 
 
-def search_penalties(examples: DataFrame, alphas: Mapping[str, Sequence[float]] = ALPHAS) -> list[PenaltyTrial]:
-    """Cross-validate each penalty over the train folds, and test its fit on all train rows."""
-    encoder = OrderEncoder.fit(train_side(examples), scaled=True)
-    folds = product_sums(encoder.transform(examples), len(encoder.slot_inputs))
-    test = folds.pop(TEST_SIDE, None)
-    if test is None or len(folds) < 2:
-        raise UnusableInput("the search needs test rows, and train rows in at least two folds")
-    train, trials = sum(folds.values()), []
-    for penalty, strengths in alphas.items():
-        for alpha in strengths:
-            errors = [_squared_error(held, solve(train - held, penalty, alpha)) / held[0, 0] for held in folds.values()]
-            weights = solve(train, penalty, alpha)
-            spread = _centred(test)[-1, -1]
-            r2 = float(1 - _squared_error(test, weights) / spread) if spread > 0 else None
-            trials.append(PenaltyTrial(penalty, float(alpha), fmean(errors), int(np.count_nonzero(weights[1:])), r2))
-    return trials
-
-
-def product_sums(encoded: DataFrame, width: int) -> dict[int, np.ndarray]:
-    """Per fold, the matrix Z'Z for rows Z = (1, features, label). Test rows come under `TEST_SIDE`."""
-    row = F.concat(F.array(F.lit(1.0)), vector_to_array("features"), F.array(F.col("label").cast("double")))
-    rows = encoded.select(F.ifnull("fold", F.lit(TEST_SIDE)).alias("fold"), row.alias("row"))
-    entries = rows.mapInArrow(_task_product_sums, "fold int, place bigint, value double").groupBy("fold", "place")
-    fold, place, value = (column.to_numpy() for column in entries.sum("value").toArrow().columns)
-    size = width + 2
-    return {
-        int(key): np.bincount(place[fold == key], value[fold == key], size * size).reshape(size, size)
-        for key in np.unique(fold)
-    }
-
-
-def solve(sums: np.ndarray, penalty: str, alpha: float) -> np.ndarray:
-    """The free intercept and the coefficients for a matrix of `product_sums`.
+class PenaltyGrid(Grid):
+    """Least squares with a free intercept, whose settings are a `penalty` and its `alpha`.
 
     'ridge' minimises the summed squared errors plus alpha times the summed squared coefficients;
     'lasso' half the mean squared error plus alpha times the summed absolute coefficients.
     """
-    count, centred = sums[0, 0], _centred(sums)
-    gram, target = centred[:-1, :-1], centred[:-1, -1]
-    if penalty == "ridge":
-        coefficients = np.linalg.solve(gram + alpha * np.eye(len(target)), target)
-    else:
-        coefficients = _coordinate_descent(gram / count, target / count, alpha)
-    means = sums[0, 1:] / count
-    return np.append(means[-1] - means[:-1] @ coefficients, coefficients)
 
+    def fit(self, rows: DataFrame, setting: Mapping) -> Model:
+        if setting["penalty"] == "lasso":
+            return super().fit(rows, {"regParam": setting["alpha"], "elasticNetParam": 1.0, **TO_CONVERGENCE})
+        # Spark takes the mean of the errors, and divides a ridge penalty by the label's deviation.
+        scale = rows.selectExpr("stddev_pop(label) / count(*)").first()[0]
+        return super().fit(rows, {"regParam": setting["alpha"] * scale, **TO_CONVERGENCE})
 
-def _task_product_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in filter(len, batches):
-        folds, rows = batch["fold"].to_numpy(), batch["row"].flatten().to_numpy().reshape(len(batch), -1)
-        for fold in np.unique(folds):
-            own = rows[folds == fold]
-            sums[fold] = sums.get(fold, 0) + own.T @ own
-    for fold, matrix in sums.items():
-        places = np.flatnonzero(matrix)
-        yield pa.RecordBatch.from_pydict(
-            {"fold": np.full(len(places), fold), "place": places, "value": matrix.ravel()[places]}
-        )
 
-
-def _centred(sums: np.ndarray) -> np.ndarray:
-    return sums[1:, 1:] - np.outer(sums[0, 1:], sums[0, 1:]) / sums[0, 0]
-
-
-def _squared_error(sums: np.ndarray, weights: np.ndarray) -> float:
-    residual = np.append(weights, -1)
-    return float(residual @ sums @ residual)
-
-
-def _coordinate_descent(gram: np.ndarray, target: np.ndarray, alpha: float) -> np.ndarray:
-    """The lasso by covariance updates (Friedman, Hastie and Tibshirani, 2010)."""
-    coefficients, unexplained = np.zeros(len(target)), target.copy()
-    varying = [(index, variance) for index, variance in enumerate(gram.diagonal().tolist()) if variance > 1e-12]
-    for _ in range(LASSO_SWEEPS):
-        largest_move = 0.0
-        for index, variance in varying:
-            pull = unexplained[index] + variance * coefficients[index]
-            move = (max(pull - alpha, 0.0) + min(pull + alpha, 0.0)) / variance - coefficients[index]
-            if move:
-                coefficients[index] += move
-                unexplained -= move * gram[index]
-                largest_move = max(largest_move, abs(move))
-        if largest_move < LASSO_TOLERANCE:
-            break
-    return coefficients
+def search_penalties(examples: DataFrame, alphas: Mapping[str, Sequence[float]] = ALPHAS) -> list[PenaltyTrial]:
+    """Cross-validate each penalty over the train folds, and test its fit on all train rows."""
+    test = examples.where("dataset = 'test'")
+    if test.isEmpty():
+        raise UnusableInput("there are too few examples to set any aside for testing")
+    # Each setting is a grid of its own, so that each is refitted.
+    grids = {
+        f"{penalty}_{number}": PenaltyGrid(least_squares(), {"penalty": [penalty], "alpha": [float(alpha)]})
+        for penalty, strengths in alphas.items()
+        for number, alpha in enumerate(strengths)
+    }
+    trials, refitted = tune(examples, grids, "mse", scaled=True)
+    test_r2 = dict(refitted.metrics(refitted.predictions(test)).select("model", "r2").collect())
+    nonzero = {name: int(model.coefficients.numNonzeros()) for name, model in refitted.models.items()}
+    return [
+        PenaltyTrial(*trial.setting.values(), trial.mean_score, nonzero[trial.model], test_r2[trial.model])
+        for trial in trials
+    ]

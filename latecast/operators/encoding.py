@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from latecast import domain
 from latecast.domain import CATEGORIES
 from latecast.functions.delivery import mapped
+from latecast.functions.shapes import computed_once
 from latecast.functions.text import folded, slug
 from latecast.operators.joins import lookup_join
 from latecast.operators.profiling import moments, value_counts
@@ -43,38 +44,52 @@ def indicator_counts(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class Indicators:
-    """The trained one-hot columns: a row per `column_name` and `indicator`, with its `index`."""
+    """The trained one-hot columns: a row per `column_name` and `indicator` with its `index`, and their number."""
 
     table: Sized
+    sizes: Mapping[str, int]
 
     @classmethod
     def fit(cls, history: DataFrame, drop_first: bool = True) -> "Indicators":
         """Number the names from 0, column by column and ascending, without each column's first."""
         skipped = int(drop_first)
         names = Sized.of(indicator_counts(history))
-        sizes = dict(names.rows.groupBy("column_name").count().collect())
-        kept = [max(sizes.get(column, 0) - skipped, 0) for column in CATEGORIES]
-        starts = dict(zip(CATEGORIES, accumulate(kept, initial=0)))
-        index = mapped(F.col("column_name"), starts) + F.col("position") - (1 + skipped)
+        counts = dict(names.rows.groupBy("column_name").count().collect())
+        sizes = {column: max(counts.get(column, 0) - skipped, 0) for column in CATEGORIES}
+        index = mapped(F.col("column_name"), _starts(sizes)) + F.col("position") - (1 + skipped)
         numbered = number_rows(names, ["column_name"], ["indicator"]).where(F.col("position") > skipped)
-        return cls(Sized.of(numbered.select("column_name", "indicator", index.cast("int").alias("index"))))
+        return cls(Sized.of(numbered.select("column_name", "indicator", index.cast("int").alias("index"))), sizes)
+
+    @property
+    def starts(self) -> dict[str, int]:
+        """The index of each category's first indicator."""
+        return _starts(self.sizes)
+
+    def attach(self, orders: DataFrame) -> DataFrame:
+        """Add `_<category>`, a struct of the value's index and indicator; null for a null or unseen value."""
+        # One lambda for all categories: spelled out, the generated method is too long for the JVM to compile.
+        names = F.zip_with(F.lit(list(CATEGORIES)), F.array(*CATEGORIES), indicator_name)
+        rows = orders.withColumn("_names", computed_once(names))
+        for number, column in enumerate(CATEGORIES):
+            trained = self.table.select("indicator AS _name", f"struct(index, indicator) AS _{column}")
+            rows = lookup_join(rows.withColumn("_name", F.col("_names")[number]), trained, ["_name"])
+        return rows.drop("_names", "_name")
 
     def encode(self, orders: DataFrame) -> DataFrame:
         """Add `n_indicators`, `active_indexes` and `active_names`. Null and unseen values set nothing."""
-        rows = orders
-        for column in CATEGORIES:
-            named = rows.withColumn("_name", indicator_name(F.lit(column), column))
-            trained = self.table.select("indicator AS _name", f"struct(index, indicator) AS _{column}")
-            rows = lookup_join(named, trained, ["_name"])
         active = F.array_compact(F.array(*[f"_{column}" for column in CATEGORIES]))
-        return rows.withColumn("_active", active).select(
+        return self.attach(orders).withColumn("_active", active).select(
             *orders.columns,
-            F.lit(self.table.rows.count()).alias("n_indicators"),
+            F.lit(sum(self.sizes.values())).alias("n_indicators"),
             F.col("_active.index").alias("active_indexes"),
             F.col("_active.indicator").alias("active_names"),
         )
 
 
+def _starts(sizes: Mapping[str, int]) -> dict[str, int]:
+    return dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+
+
 def alignment(history: DataFrame, orders: DataFrame) -> DataFrame:
     """Per day, the trained indicators that no order has ('missing') and the untrained ones ('extra').
 

@@ -48,6 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_scratch(rows, {})[0]
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but every row stays in its partition and its place there."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @dataclass(frozen=True)
 class Sized:
     """A written table with its measured size, from which operators choose how to treat it."""

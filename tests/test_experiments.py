@@ -6,19 +6,21 @@ from statistics import correlation, fmean
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from latecast.errors import InvalidSetting, MissingUpstream
 from latecast.ml import families, penalties
 from latecast.ml.adaboost import BoostedStumps
-from latecast.ml.encoder import OrderEncoder
-from latecast.ml.examples import delay_examples, hours_examples, train_side
-from latecast.ml.grid_search import Grid, tune
+from latecast.ml.adaboost_trees import AdaBoostRegressor
+from latecast.ml.examples import delay_examples, encoded_for_fitting, hours_examples, train_side
+from latecast.ml.fitted import fit_models
+from latecast.ml.grid_search import Grid, classifier_grids, regressor_grids, tune
 from latecast.ml.store import ModelStore
 from latecast.plans import experiments
 from latecast.plans.sql import statement
+from latecast.session import small_table
 from latecast.sources.tables import read_table
-from tests.support import pairwise_auc, records, run_sql, table, tuples
+from tests.support import pairwise_auc, records, run_sql, table, tuples, write_table
 
 
 def sides(rows) -> tuple[list[dict], list[dict]]:
@@ -143,10 +145,11 @@ def test_forests_are_tuned_on_even_folds(spark, learnable_dir, store):
         (experiments.tune_delay_regressors, families.regressors, "mse"),
     ],
 )
-def test_tuning_prefers_a_tree_to_a_single_leaf(spark, learnable_dir, job, tree, measure):
-    tuned = job(
-        spark, learnable_dir, grids={"tree": Grid(tree()["decision_tree"], {"maxDepth": (0, 4)})}, measure=measure
-    )
+def test_tuning_prefers_a_tree_to_a_single_leaf(spark, learnable_dir, store, job, tree, measure):
+    grids = {"tree": Grid(tree()["decision_tree"], {"maxDepth": (0, 4)})}
+    tuned = job(spark, learnable_dir, store.root.path, grids, measure)
+    (saved,) = ModelStore.beside(store).names()
+    assert ModelStore.beside(store).metadata(saved)["models"]["tree"]["parameters"]["maxDepth"] == 4
     assert [(json.loads(setting), best) for setting, best in tuples(tuned, "setting", "is_best")] == [
         ({"maxDepth": 0}, False),
         ({"maxDepth": 4}, True),
@@ -155,24 +158,78 @@ def test_tuning_prefers_a_tree_to_a_single_leaf(spark, learnable_dir, job, tree,
         tune(spark.range(1), {}, "luck")
 
 
-def test_fits_from_product_sums_are_optimal_on_the_rows(spark, odd_dir):
-    examples = hours_examples(read_table(spark, odd_dir, "deliveries"))
-    encoder = OrderEncoder.fit(examples, scaled=True)
-    encoded = encoder.transform(examples)
-    inputs, target = map(np.array, zip(*encoded.select(vector_to_array("features"), "label").collect()))
-    sums = sum(penalties.product_sums(encoded, inputs.shape[1]).values())
+def test_penalised_fits_are_optimal_on_the_rows(spark, odd_dir):
+    with encoded_for_fitting(hours_examples(read_table(spark, odd_dir, "deliveries")), scaled=True) as (_, train):
+        inputs, target = map(np.array, zip(*train.select(vector_to_array("features"), "label").collect()))
 
-    def pull_on_coefficients(weights: np.ndarray) -> np.ndarray:
-        residuals = target - weights[0] - inputs @ weights[1:]
-        assert residuals.mean() == pytest.approx(0, abs=1e-9)
-        return inputs.T @ residuals
+        def coefficients_and_pull(penalty: str, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+            model = penalties.PenaltyGrid(families.least_squares(), {}).fit(train, {"penalty": penalty, "alpha": alpha})
+            residuals = target - model.intercept - inputs @ model.coefficients.toArray()
+            assert residuals.mean() == pytest.approx(0, abs=1e-9)
+            return model.coefficients.toArray(), inputs.T @ residuals
 
-    ridge = penalties.solve(sums, "ridge", 10)
-    assert pull_on_coefficients(ridge) == pytest.approx(10 * ridge[1:], abs=1e-6)
-    lasso = penalties.solve(sums, "lasso", 0.05)
-    pull, used = pull_on_coefficients(lasso) / len(target), lasso[1:] != 0
+        ridge, pull = coefficients_and_pull("ridge", 10)
+        assert pull == pytest.approx(10 * ridge, abs=1e-6)
+        lasso, pull = coefficients_and_pull("lasso", 0.05)
+    pull, used = pull / len(target), lasso != 0
     assert 0 < used.sum() < len(used) and np.abs(pull).max() <= 0.0501
-    assert pull[used] == pytest.approx(0.05 * np.sign(lasso[1:][used]), abs=1e-4)
+    assert pull[used] == pytest.approx(0.05 * np.sign(lasso[used]), abs=1e-4)
+
+
+def test_each_of_two_thousand_carriers_has_its_own_slot(spark, tmp_path):
+    rows = [
+        {
+            "delivery_id": number,
+            "delivery_partner": f"carrier {number % 2000}",
+            "expected_time_hours": "x.1",
+            "delivery_time_hours": f"x.{2 + number % 2000 * 7919 % 23}",
+            "delayed": "yes",
+        }
+        for number in range(24_000)
+    ]
+    examples = hours_examples(read_table(spark, write_table(tmp_path, "deliveries", rows), "deliveries"))
+    fitted, _ = fit_models(examples, {"linear": families.least_squares(solver="l-bfgs")}, scaled=True)
+    assert fitted.encoder.slot_inputs.count("delivery_partner") == 2000
+    assert dict(tuples(fitted.metrics(fitted.predictions(examples)), "dataset", "r2"))["test"] > 0.99
+
+
+@pytest.mark.parametrize("loss", ["linear", "exponential"])
+def test_boosted_regression_reweights_rows_and_takes_the_weighted_median(spark, loss):
+    inputs = np.random.default_rng(0).uniform(size=(300, 2))
+    target = 10 * inputs[:, 0] * inputs[:, 1]
+    rows = small_table(spark, zip(range(300), inputs.tolist(), target), "id int, inputs array<double>, label double")
+    rows = rows.coalesce(1).withColumn("features", array_to_vector("inputs"))
+    model = AdaBoostRegressor(rounds=7, learning_rate=0.5, loss=loss).fit(rows)
+
+    estimates = np.array([[row[1] for row in tuples(tree.transform(rows), "id", "prediction")] for tree in model.trees])
+    weights, votes = np.ones(300), []
+    for estimate in estimates:
+        in_first_leaf = estimate == estimate[0]
+        assert estimate[0] == pytest.approx(np.average(target[in_first_leaf], weights=weights[in_first_leaf]))
+        share = np.abs(estimate - target) / np.abs(estimate - target).max()
+        losses = share if loss == "linear" else 1 - np.exp(-share)
+        error = np.average(losses, weights=weights)
+        votes.append(0.5 * np.log((1 - error) / error))
+        weights *= (error / (1 - error)) ** (0.5 * (1 - losses))
+    assert len(votes) == 7 and model.votes == pytest.approx(votes)
+    medians = [min(value for value in row if (row <= value) @ votes >= sum(votes) / 2) for row in estimates.T]
+    assert tuples(model.transform(rows), "id", "prediction") == list(enumerate(medians))
+
+
+def test_boosted_regression_is_tuned_over_a_given_grid(spark, learnable_dir, store):
+    grid = {"rounds": [2], "loss": ["linear", "square"]}
+    train, test = sides(experiments.adaboost_delay_hours(spark, learnable_dir, store.root.path, grid))
+    assert all(0 <= row["predicted_hours"] <= max(row["delay_hours"] for row in train) for row in test)
+    assert dict(tuples(store.read("adaboost_hours_metrics"), "dataset", "r2"))["test"] >= 0.4
+    assert [best for _, best in tuples(store.read("adaboost_hours_trials"), "mean_score", "is_best")].count(True) == 1
+    assert sum(row[2] for row in tuples(store.read("adaboost_hours_importances"))) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("grids", [classifier_grids, regressor_grids])
+def test_the_default_grids_vary_each_setting_and_include_the_untuned_model(spark, grids):
+    for grid in grids().values():
+        assert all(len(set(values)) > 1 for values in grid.values.values())
+        assert {name: grid.estimator.getOrDefault(name) for name in grid.values} in grid.settings()
 
 
 def test_penalty_search(spark, learnable_dir):

@@ -15,7 +15,7 @@ from latecast.operators.joins import lookup_join
 from latecast.operators.quantiles import exact_quantiles
 from latecast.operators.ranking import carry_forward, number_many_rows, number_rows, running_totals, top_k
 from latecast.operators.sampling import deal, split_stratified
-from latecast.session import small_table
+from latecast.session import HOT_KEY_ROWS, small_table
 from latecast.sources.scratch import Sized
 from tests.support import LARGE_DATA_METHODS, plan_of, settings, tuples
 
@@ -45,6 +45,15 @@ def test_a_large_lookup_is_not_broadcast_and_copies_of_a_hot_row_are_spread(spar
     assert per_task.total() == 800 and max(per_task.values()) <= 500
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    rows = spark.range(0, 24_000, 1, 2).selectExpr("id % 12000 AS key")
+    with settings(spark, {**LARGE_DATA_METHODS, HOT_KEY_ROWS.key: "1"}):
+        joined = lookup_join(rows, spark.range(12_000).selectExpr("id AS key", "2 AS n"), ["key"], key_rows="n")
+        tasks = joined.select("key", F.spark_partition_id().alias("task")).distinct()
+        # Two salted halves of a key meet in the same one of four tasks a quarter of the time.
+        assert joined.count() == 24_000 and tasks.count() == pytest.approx(12_000 * 1.75, rel=0.02)
+
+
 def test_measured_size_is_not_fooled_by_repeated_values(spark):
     assert Sized.of(spark.range(1000).select(F.repeat(F.lit("x"), 1000).alias("text"))).size_bytes > 1_000_000
 
