@@ -8,17 +8,15 @@ import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from latecast.catalog import jobs
 from latecast.domain import STEP_NEEDS
 from latecast.errors import InvalidSetting, LatecastError, UnusableInput
-from latecast.ml.store import ModelStore
-from latecast.ml.two_stage import MODEL_NAME
-from latecast.operators.run_report import run_summaries, run_summary_markdown
+from latecast.operators.retrieval import FINAL
 from latecast.plans.analysis import full_daily_analysis
-from latecast.plans.scoring import score_orders
+from latecast.plans.policies import ask_policy_index
+from latecast.plans.scoring import score_and_report_order_files
 from latecast.session import build_session
 from latecast.sources.files import Location
 from latecast.sources.order_files import ORDERS, QUARANTINE, load_orders, read_lines
@@ -64,18 +62,21 @@ def ingest(args: argparse.Namespace) -> None:
     history = args.history_dir and Location(store.spark, table_path(args.history_dir, "deliveries"))
     if history and history.exists():
         raise InvalidSetting(f"{history.path} already exists")
-    _load_files(store, args.input)
+    parsed = load_orders(store, read_lines(store.spark, _existing(store.spark, args.input)))
+    parsed.groupBy("status").count().orderBy("status").show()
+    if parsed.where("status = 'ok'").isEmpty():
+        raise UnusableInput(f"{args.input} holds no readable order; see the table {QUARANTINE}")
     if history:
         store.read(ORDERS).select(*ORDER_COLUMNS).write.parquet(history.path)
 
 
 def score(args: argparse.Namespace) -> None:
-    """Score CSV files of open orders with a saved model, and publish predictions and daily summaries."""
-    store = TableStore(_session(), args.store_dir)
-    model = ModelStore.beside(store, args.model_dir).load(MODEL_NAME)
-    orders = _load_files(store, args.input).withColumn("batch_date", F.lit(args.batch_date))
-    scored = score_orders(store, model, orders, args.mode)
-    print(run_summaries(scored).select(run_summary_markdown()).first()[0])
+    """Score CSV files of open orders with a saved model; publish predictions, delayed orders and summaries."""
+    scored = score_and_report_order_files(
+        _session(), None, args.store_dir, args.model_dir, args.input, args.mode, args.batch_date
+    )
+    late, total = scored.selectExpr("count_if(predict_delay = 1)", "count(*)").first()
+    print(f"{late} of {total} orders are expected late; each file's report is in {args.store_dir}/exports")
 
 
 def analyse(args: argparse.Namespace) -> None:
@@ -91,6 +92,12 @@ def index(args: argparse.Namespace) -> None:
     PolicyIndex(store).refresh(documents).groupBy("action").count().orderBy("action").show()
 
 
+def ask(args: argparse.Namespace) -> None:
+    """Answer a question from a store's policy index, which is built or refreshed if need be."""
+    answer = ask_policy_index(_session(), args.data_dir, args.store_dir, args.question, args.containing, args.size)
+    print(answer.first().context)
+
+
 def show(args: argparse.Namespace) -> None:
     """List a store's tables, or show the start of one."""
     store = TableStore(_session(), args.store_dir)
@@ -110,16 +117,6 @@ def _existing(spark: SparkSession, path: str) -> str:
     return path
 
 
-def _load_files(store: TableStore, path: str) -> DataFrame:
-    """Load the files at `path`, show the lines per status, and return the good orders."""
-    parsed = load_orders(store, read_lines(store.spark, _existing(store.spark, path)))
-    parsed.groupBy("status").count().orderBy("status").show()
-    orders = parsed.where("status = 'ok'").select(*ORDER_COLUMNS)
-    if orders.isEmpty():
-        raise UnusableInput(f"{path} holds no readable order; see the table {QUARANTINE}")
-    return orders
-
-
 def _setting(text: str) -> tuple[str, object]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -188,6 +185,16 @@ def _parser() -> argparse.ArgumentParser:
             },
         ),
         "index": (index, {"--input": {**files, "help": "a folder of Markdown files"}, "--store-dir": store_dir}),
+        "ask": (
+            ask,
+            {
+                "question": {},
+                "--data-dir": data_dir,
+                "--store-dir": store_dir,
+                "--containing": {"default": "", "help": "search only the chunks that contain this text"},
+                "--size": {"type": int, "default": FINAL, "help": "chunks to return"},
+            },
+        ),
         "show": (show, {"table": {"nargs": "?"}, "--store-dir": store_dir, "--rows": rows}),
     }
     parser = argparse.ArgumentParser(prog="latecast", description=__doc__)

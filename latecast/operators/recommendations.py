@@ -54,7 +54,7 @@ def as_markdown(replies: DataFrame) -> DataFrame:
 
 
 def topic_sample(replies: DataFrame, per_horizon: int = 2) -> DataFrame:
-    """The first complete, quoted actions of each reply and horizon, each phrased as a search query."""
+    """The first complete, quoted actions of each reply and horizon, with `primary_dimension` and `retrieval_query`."""
     quoted = F.filter(
         "records", lambda action: TOOLS["recommend"].is_valid(action) & ~is_blank(action["sla_reference"])
     )
@@ -62,12 +62,11 @@ def topic_sample(replies: DataFrame, per_horizon: int = 2) -> DataFrame:
     def first_of(horizon: str) -> Column:
         return F.slice(F.filter("quoted", lambda action: action["category"] == horizon), 1, per_horizon)
 
-    topics = replies.withColumn("quoted", quoted).select("output_id", F.inline(F.concat(*map(first_of, HORIZONS))))
+    chosen = F.inline(F.concat(*map(first_of, HORIZONS)))
+    topics = replies.withColumn("quoted", quoted).select("output_id", "doc_id", chosen)
     dimension = trimmed(F.translate(F.substring_index("dimension", " + ", 1), "_", " "))
     query = render("{primary_dimension}: {supporting_data}").alias("retrieval_query")
-    return topics.withColumn("primary_dimension", dimension).select(
-        "output_id", "position", "category", "primary_dimension", query
-    )
+    return topics.withColumn("primary_dimension", dimension).select("*", query)
 
 
 def grounding(outputs: DataFrame, documents: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from latecast.functions.json_text import embedded_object, json_entries
 from latecast.functions.numbers import whole_id
 from latecast.functions.shapes import all_of, computed_once, fan_out
 from latecast.functions.text import (
+    SPACE_CHARS,
     contains_any,
     folded,
     is_blank,
@@ -44,6 +45,10 @@ FEATURE_PHRASES = (
 )
 # A subject line has to say with one of these words how bad the delay is.
 SEVERITY_WORDS = ("urgent", "significant", "moderate", "minor", "slight", "brief")
+# A recommendation's quotes have to use one of these words, and its evidence has to hold one of these headings.
+POLICY_KEYWORDS = ("ola", "penalty", "sla", "target", "threshold")
+CONTEXT_MARKS = ("SLA Knowledge Context", "SLA Reference")
+LONGEST_USELESS_SUMMARY = 50
 # The record fields that are numbers; all others are text.
 NUMBER_FIELDS = {"total_deliveries": "bigint", "delayed_count": "bigint", "delay_rate_pct": "double"}
 
@@ -189,6 +194,26 @@ def content_checks(replies: DataFrame) -> DataFrame:
     return results.where("n_records IS NOT NULL")
 
 
+def context_checks(outputs: DataFrame) -> DataFrame:
+    """One check per whole reply: `keywords` in its quotes, a context block, or enough `summary_chars`."""
+    quotes = F.lower(F.concat_ws(" ", "records.sla_reference"))
+    keywords = F.sort_array(F.array_intersect(F.lit(list(POLICY_KEYWORDS)), F.split(quotes, f"[{SPACE_CHARS}]+")))
+    recommends = F.col("tool") == "recommend"
+    parsed = parse_replies(outputs, ["recommend", "diagnose"]).select(
+        "output_id",
+        F.when(recommends, "sla_keywords").otherwise("summary_length").alias("check_name"),
+        F.when(recommends, keywords).alias("keywords"),
+        F.when(~recommends, F.length(or_empty("summary"))).alias("summary_chars"),
+    )
+    passed = F.coalesce(F.array_size("keywords") > 0, F.col("summary_chars") > LONGEST_USELESS_SUMMARY)
+    evidence = outputs.where("tool = 'evidence'").select(
+        "output_id",
+        F.lit("context_block").alias("check_name"),
+        contains_any(or_empty("payload"), CONTEXT_MARKS).alias("passed"),
+    )
+    return evidence.unionByName(parsed.withColumn("passed", passed), allowMissingColumns=True)
+
+
 def with_insights(delayed: DataFrame, outputs: DataFrame) -> DataFrame:
     """Give each order its latest note as `llm_insights`, '' if none, and that note's `output_id`."""
     notes = _latest_notes(valid_records(parse_replies(outputs, ["predict"]), "predict"), ["delivery_id"])

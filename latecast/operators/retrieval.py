@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.functions.text import contains_any, is_blank, or_empty, render, trimmed, word_set
+from latecast.functions.vectors import dot, norm
 from latecast.operators.joins import lookup_join
-from latecast.operators.neighbours import DIMENSIONS, nearest_exact
+from latecast.operators.neighbours import COSINE_DECIMALS, DIMENSIONS, nearest_exact, with_usable_vectors
 from latecast.operators.ranking import top_k
 from latecast.sources.scratch import Sized
 
 NEAREST = 15
 BLENDED = 12
 FINAL = 8
+QUERIES_PER_BLOCK = 1024
 SIMILARITY_WEIGHT = 0.7
 OVERLAP_WEIGHT = 0.3
 DEFAULT_QUERY = "delivery SLA performance targets delay thresholds partner benchmarks"
@@ -34,32 +36,57 @@ def question() -> Column:
     return F.when(is_blank("query_text"), DEFAULT_QUERY).otherwise(F.col("query_text"))
 
 
-def blended_candidates(queries: DataFrame, passages: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Each query's best passages among its nearest, by `hybrid_score`, with the query's text.
+def blended_candidates(queries: DataFrame, passages: DataFrame, nearest: DataFrame | None = None) -> DataFrame:
+    """Each query's best passages among its `nearest`, by default the exact ones, with the query's text.
 
     The vector search reads no text. A passage's other columns are fetched once it was found.
     """
-    nearest = Sized.of(nearest_exact(queries, passages, NEAREST, dimensions).drop("position"))
+    nearest = Sized.of((nearest_exact(queries, passages, NEAREST) if nearest is None else nearest).drop("position"))
     found = nearest.reduced_to(nearest.rows.select("passage_id").distinct())
     texts = passages.drop("embedding").join(found.as_join_side(), "passage_id", "left_semi")
-    questions = queries.select("query_id", question().alias("query_text"), word_set(question()).alias("query_words"))
-    pairs = lookup_join(nearest.rows, texts, ["passage_id"]).join(questions, "query_id")
+    return _blended(lookup_join(nearest.rows, texts, ["passage_id"]), queries)
+
+
+def nearest_within(queries: DataFrame, passages: DataFrame, scope: str, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Each usable query's nearest among the usable passages that have its value of `scope`; ties by id."""
 
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        vector = F.struct("embedding", norm(F.col("embedding")).alias("norm"))
+        return with_usable_vectors(rows, dimensions).select(scope, f"{name}_id", vector.alias(name))
+
+    # A scope's queries are dealt into blocks that each meet all its passages, so a much-asked one is shared out.
+    blocks = Sized.of(queries.groupBy(scope).agg(F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("blocks")))
+    asked, offered = (
+        lookup_join(side(rows, name), blocks, [scope], "inner").withColumn("block", F.expr(block)).drop("blocks")
+        for rows, name, block in (
+            (queries, "query", "pmod(xxhash64(query_id), blocks)"),
+            (passages, "passage", "explode(sequence(0, blocks - 1))"),
+        )
+    )
+    cosine = dot(F.col("query.embedding"), F.col("passage.embedding")) / F.col("query.norm") / F.col("passage.norm")
+    spread = offered.repartition(queries.sparkSession.sparkContext.defaultParallelism, "block", "passage_id")
+    pairs = lookup_join(spread, asked, [scope, "block"], "inner")
+    scored = pairs.select("query_id", "passage_id", F.round(cosine, COSINE_DECIMALS).alias("cosine"))
+    return top_k(scored, ["query_id"], [F.desc("cosine"), "passage_id"], NEAREST)
+
+
+def _blended(found: DataFrame, queries: DataFrame) -> DataFrame:
+    questions = queries.select("query_id", question().alias("query_text"), word_set(question()).alias("query_words"))
     shared_words = F.size(F.array_intersect("query_words", word_set("text")))
     parts = {
         "similarity": F.greatest("cosine", F.lit(0.0)),
         "overlap": shared_words / F.greatest(F.size("query_words"), F.lit(1)),
     }
     blend = SIMILARITY_WEIGHT * F.col("similarity") + OVERLAP_WEIGHT * F.col("overlap")
-    scored = pairs.withColumns(parts).withColumn("hybrid_score", blend).drop("query_words")
+    scored = found.join(questions, "query_id").withColumns(parts).withColumn("hybrid_score", blend).drop("query_words")
     return top_k(scored, ["query_id"], [F.desc("hybrid_score"), F.desc("cosine"), "passage_id"], BLENDED)
 
 
-def reranked(candidates: DataFrame, score: Column | None = None) -> DataFrame:
+def reranked(candidates: DataFrame, score: Column | None = None, size: int = FINAL) -> DataFrame:
     """Each query's final passages by `score`, an expression on the candidates; by default the blend."""
     scored = candidates.withColumn("rerank_score", F.col("hybrid_score") if score is None else score)
     scored = scored.withColumnRenamed("position", "hybrid_position")
-    return top_k(scored, ["query_id"], [F.desc("rerank_score"), "hybrid_position"], FINAL)
+    return top_k(scored, ["query_id"], [F.desc("rerank_score"), "hybrid_position"], size)
 
 
 def context_blocks(queries: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -1,22 +1,21 @@
 """Running text models over a table, in batches, inside Spark tasks.
 
 A model is any picklable callable. An embedder takes a list of texts and returns a vector for each; a
-pair scorer takes two lists of texts and returns a number for each pair. No weights are shipped: the
-two word-based models here need none, and `OnnxPairScorer` runs a pretrained one from its files.
+pair scorer takes two lists of texts and returns a number for each pair. No weights are shipped;
+`OnnxPairScorer` runs a pretrained model from its files.
 """
 
-import re
-import zlib
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.functions.text import or_empty
@@ -28,25 +27,50 @@ Embedder = Callable[[list[str]], Sequence[Sequence[float]]]
 PairScorer = Callable[[list[str], list[str]], Sequence[float]]
 
 BATCH_SIZE = 50
-WORD = re.compile(r"\w+")
+PROBES = ["delivery", "A missed express slot costs ten credits.", "Storm delays: targets, penalties and thresholds"]
 
 
-def embedding_of(text: Column | str, embedder: Embedder, batch_size: int = BATCH_SIZE) -> Column:
+class TextModel(Protocol):
+    """Gives texts vectors of `dimensions` numbers. Vectors can be compared only under the same `model_id`."""
+
+    model_id: str
+    dimensions: int
+
+    def embed(self, rows: DataFrame, keys: Sequence[str], text: Column | str) -> DataFrame:
+        """Add the text's `embedding` to rows that their `keys` tell apart."""
+
+
+def embedding_of(text: Column | str, embedder: Embedder, dimensions: int, batch_size: int = BATCH_SIZE) -> Column:
     """The text's vector, from calls of the embedder with at most `batch_size` texts each."""
 
     @F.arrow_udf("array<float>")
     def embed(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            vectors = _in_batches(embedder, batch_size, texts)
-            yield pa.array([np.asarray(vector, np.float32) for vector in vectors], pa.list_(pa.float32()))
+            vectors = [np.asarray(vector, np.float32) for vector in _in_batches(embedder, batch_size, texts)]
+            if widths := {len(vector) for vector in vectors} - {dimensions}:
+                raise ValueError(f"the model gave vectors of {min(widths)} numbers instead of {dimensions}")
+            yield pa.array(vectors, pa.list_(pa.float32()))
 
     # Keeps the optimizer from repeating the call inside a later filter.
     return embed.asNondeterministic()(or_empty(text))
 
 
-def dimensions_of(embedder: Embedder) -> int:
-    """The length of the embedder's vectors. A copy is asked, so that the embedder stays unloaded and picklable."""
-    return len(copy(embedder)(["probe"])[0])
+@dataclass(frozen=True)
+class BatchEmbedding:
+    """An embedder as a `TextModel`."""
+
+    embedder: Embedder
+    model_id: str
+    dimensions: int
+
+    @classmethod
+    def of(cls, embedder: Embedder) -> "BatchEmbedding":
+        """The model is known by its vectors for a few texts. A copy is asked, so that it stays unloaded."""
+        vectors = np.asarray(copy(embedder)(PROBES), np.float64)
+        return cls(embedder, hashlib.sha256(vectors.round(4).tobytes()).hexdigest()[:32], vectors.shape[1])
+
+    def embed(self, rows: DataFrame, keys: Sequence[str], text: Column | str) -> DataFrame:
+        return rows.withColumn("embedding", embedding_of(text, self.embedder, self.dimensions))
 
 
 def pair_score(left: Column | str, right: Column | str, scorer: PairScorer, batch_size: int = BATCH_SIZE) -> Column:
@@ -69,31 +93,6 @@ def _in_batches(model: Callable, batch_size: int, *columns: pa.Array) -> Iterato
         yield from answers
 
 
-@dataclass(frozen=True)
-class HashedWords:
-    """An embedder without weights: each distinct word adds 1 or -1 at a place chosen by its hash."""
-
-    dimensions: int = 256
-
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        vectors = np.zeros((len(texts), self.dimensions))
-        for vector, text in zip(vectors, texts):
-            hashes = np.array([zlib.crc32(word.encode()) for word in set(WORD.findall(text.lower()))], np.int64)
-            vector += np.bincount((hashes >> 1) % self.dimensions, (hashes & 1) * 2 - 1, self.dimensions)
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1)
-
-
-def phrase_coverage(questions: list[str], passages: list[str]) -> list[float]:
-    """A pair scorer without weights: the share of a question's words and word pairs in the passage."""
-
-    def phrases(text: str) -> set:
-        words = WORD.findall(text.lower())
-        return {*words, *pairwise(words)}
-
-    asked = map(phrases, questions)
-    return [len(wanted & phrases(passage)) / max(len(wanted), 1) for wanted, passage in zip(asked, passages)]
-
-
 @dataclass(frozen=True)
 class OnnxPairScorer:
     """A pretrained cross-encoder in ONNX form, loaded once per task. Needs onnxruntime and tokenizers.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.domain import SEED
+from latecast.errors import InvalidSetting
 from latecast.operators.neighbours import DIMENSIONS, nearest_exact, nearest_in_cells, unit_vectors, with_usable_vectors
 from latecast.session import ship_to_executors, small_table
 from latecast.sources.scratch import Sized, materialize
@@ -22,11 +23,7 @@ ship_to_executors(__name__)
 
 VECTORS = "passage_index_vectors"
 CELLS = "passage_index_cells"
-# The centres are the only part of the index that every task holds; this bounds their number.
-MAX_CELLS = 4096
-# Passages per cell that the centres are learned from, and trial queries that set the search width.
-TRAINING_PER_CELL = 64
-TRIAL_QUERIES = 64
+PRODUCTS_AT_ONCE = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -37,32 +34,44 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, store: TableStore, passages: DataFrame, k: int, recall: float = 0.98, dimensions: int = DIMENSIONS
+        cls,
+        store: TableStore,
+        passages: DataFrame,
+        k: int,
+        recall: float = 0.98,
+        dimensions: int = DIMENSIONS,
+        cells: int | None = None,
+        training_per_cell: int = 64,
+        trial_queries: int = 64,
     ) -> "VectorIndex":
         """Index all usable passages, and measure how many cells hold `recall` of a query's best `k`.
 
-        Well clustered vectors thus get a narrow search, and scattered ones as wide a one as they need.
+        Well clustered vectors thus get a narrow search, and scattered ones as wide a one as they need. The
+        `cells` default to the square root of the number of passages. Their centres are learned from about
+        `training_per_cell` passages each, and the width is measured with `trial_queries` queries.
         """
         usable = with_usable_vectors(passages, dimensions).select("passage_id", "embedding")
         count = usable.count()
-        n_cells = min(math.isqrt(count), MAX_CELLS)
-        sample = _distinct_directions(usable, n_cells * TRAINING_PER_CELL / max(count, 1))
+        n_cells = cells or math.isqrt(count)
+        sample = _distinct_directions(usable, n_cells * training_per_cell / max(count, 1))
         n_cells = min(n_cells, sample.count())
         centres = _learn_centres(sample, n_cells) if n_cells > 1 else np.ones((1, dimensions))
         placed = _with_cell(usable, centres).repartitionByRange("cell", "passage_id").sortWithinPartitions("cell")
         vectors = store.save(VECTORS, placed)
-        width = _search_width(vectors, centres, _trial_queries(sample), k, recall) if n_cells > 1 else 1
+        width = _search_width(vectors, centres, _trial_queries(sample, trial_queries), k, recall) if n_cells > 1 else 1
         sizes = dict(vectors.groupBy("cell").count().collect())
-        cells = [(cell, centre.tolist(), sizes.get(cell, 0), width) for cell, centre in enumerate(centres)]
+        rows = [(cell, centre.tolist(), sizes.get(cell, 0), width) for cell, centre in enumerate(centres)]
         store.write(
-            CELLS, small_table(store.spark, cells, "cell int, centre array<double>, size bigint, search_width int")
+            CELLS, small_table(store.spark, rows, "cell int, centre array<double>, size bigint, search_width int")
         )
         return cls(store)
 
-    def search(self, queries: DataFrame, k: int) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, dimensions: int = DIMENSIONS) -> DataFrame:
         """Each usable query's best `k` within its nearest cells, of which it takes enough to have `k`."""
         cells = sorted(self.store.read(CELLS).collect())
         centres, sizes = np.array([cell.centre for cell in cells]), np.array([cell.size for cell in cells])
+        if centres.shape[1] != dimensions:
+            raise InvalidSetting(f"the index has vectors of {centres.shape[1]} numbers and the queries of {dimensions}")
         width = cells[0].search_width
 
         def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +82,7 @@ class VectorIndex:
                     "cells", pa.array([row[:n] for row, n in zip(nearest, enough)], pa.list_(pa.int32()))
                 )
 
-        usable = with_usable_vectors(queries, centres.shape[1]).select("query_id", "embedding")
+        usable = with_usable_vectors(queries, dimensions).select("query_id", "embedding")
         probes = Sized.of(usable.mapInArrow(choose_cells, f"{usable.schema.toDDL()}, cells array<int>"))
         wanted = [cell for (cell,) in probes.rows.select(F.explode("cells")).distinct().collect()]
         return nearest_in_cells(probes, self.store.read(VECTORS).where(F.col("cell").isin(wanted)), k)
@@ -86,7 +95,8 @@ def _cells_by_nearness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _with_cell(passages: DataFrame, centres: np.ndarray) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            nearest = (unit_vectors(batch["embedding"]) @ centres.T).argmax(axis=1)
+            blocks = np.array_split(unit_vectors(batch["embedding"]), 1 + len(batch) * len(centres) // PRODUCTS_AT_ONCE)
+            nearest = np.concatenate([(block @ centres.T).argmax(axis=1) for block in blocks])
             yield batch.append_column("cell", pa.array(nearest, pa.int32()))
 
     return passages.mapInArrow(place, f"{passages.schema.toDDL()}, cell int")
@@ -107,9 +117,9 @@ def _learn_centres(sample: DataFrame, n_cells: int) -> np.ndarray:
     return (centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(1e-12)).round(6)
 
 
-def _trial_queries(sample: DataFrame) -> np.ndarray:
+def _trial_queries(sample: DataFrame, count: int) -> np.ndarray:
     """Blends of two passages each. Like real questions they fall between clusters, not on a passage."""
-    picked = np.array([row.features.toArray() for row in sample.orderBy("draw").take(TRIAL_QUERIES)])
+    picked = np.array([row.features.toArray() for row in sample.orderBy("draw").take(count)])
     return picked + 0.9 * np.roll(picked, 1, axis=0)
 
 

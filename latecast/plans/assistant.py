@@ -26,6 +26,11 @@ def agent_result_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.content_checks(replies.parse_replies(read_table(spark, data_dir, "tool_outputs")))
 
 
+def reply_context_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whole replies for policy keywords in their quotes, a context block, or a summary of useful length."""
+    return replies.context_checks(read_table(spark, data_dir, "tool_outputs"))
+
+
 def reply_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each tool how often its replies hold as many valid records as a usable answer needs."""
     return replies.completeness(replies.parse_replies(read_table(spark, data_dir, "tool_outputs")))
@@ -51,7 +56,8 @@ def recommendation_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_topic_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up to two quoted recommendations per reply and horizon, and phrase a retrieval query for each."""
-    return recommendations.topic_sample(_recommendations(spark, data_dir))
+    topics = recommendations.topic_sample(_recommendations(spark, data_dir))
+    return topics.select("output_id", "position", "category", "primary_dimension", "retrieval_query")
 
 
 def chat_message_kinds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,24 +5,27 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latecast.operators import retrieval
+from latecast.errors import InvalidSetting
+from latecast.functions.text import WHITE_SPACE, render, trimmed
+from latecast.operators import retrieval, vector_index
 from latecast.operators.chunking import chunk_documents, latest_snapshots
+from latecast.operators.joins import lookup_join
 from latecast.operators.neighbours import nearest_exact
-from latecast.operators.text_models import (
-    Embedder,
-    HashedWords,
-    PairScorer,
-    dimensions_of,
-    embedding_of,
-    pair_score,
-    phrase_coverage,
-)
+from latecast.operators.ranking import running_totals
+from latecast.operators.recommendations import recommendation_replies, topic_sample
+from latecast.operators.text_models import BatchEmbedding, Embedder, OnnxPairScorer, PairScorer, TextModel, pair_score
 from latecast.operators.vector_index import VectorIndex
-from latecast.sources.policy_index import PolicyIndex
+from latecast.operators.word_vectors import WordVectors
+from latecast.session import small_table
+from latecast.sources import stamps
+from latecast.sources.policy_index import CHUNK_KEY, PolicyIndex
+from latecast.sources.scratch import materialize
 from latecast.sources.store import TableStore
 from latecast.sources.tables import read_table
 
 FIRST_BUILD_BEFORE = datetime(2025, 3, 10, tzinfo=UTC)
+ANSWERS = "policy_answers"
+EVALUATION_QUESTION = "What SLA policy, target, or threshold applies to {primary_dimension} given: {supporting_data}?"
 
 
 def policy_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,29 +49,88 @@ def policy_index_refresh(
 def embed_policy_chunks(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, embedder: Embedder | None = None
 ) -> DataFrame:
-    """Store every policy chunk with a vector from `embedder`, by default a hash of its words.
+    """Store every policy chunk with a vector from `embedder`, or by default from the table `word_vectors`.
 
-    Run again on the same store, it embeds only the documents that changed.
+    Run again on the same store, it embeds only the documents that changed, or all if the model did.
     """
-    index = PolicyIndex(TableStore(spark, store_dir), embedder or HashedWords(), "embedded_policy")
-    index.refresh(read_table(spark, data_dir, "policy_documents"))
-    return index.chunks()
+    return chunk_index(TableStore(spark, store_dir), data_dir, embedder).chunks()
 
 
 def policy_chunk_retrieval(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, embedder: Embedder | None = None
 ) -> DataFrame:
-    """Answer each question from the policy documents themselves: chunk, embed, search, keep the best eight."""
-    embedder = embedder or HashedWords()
-    chunks = embed_policy_chunks(spark, data_dir, store_dir, embedder)
-    passages = chunks.selectExpr("*", "chunk_text AS text", "xxhash64(doc_id, chunk_idx) AS passage_id").drop(
-        "chunk_text"
-    )
-    questions = read_table(spark, data_dir, "policy_queries").withColumn(
-        "embedding", embedding_of(retrieval.question(), embedder)
+    """Answer each question from the policy documents themselves: chunk, embed, search, keep the best eight.
+
+    Ties go to the lower doc_id, then chunk_idx. A question that finds nothing has one row with nulls.
+    """
+    index = chunk_index(TableStore(spark, store_dir), data_dir, embedder)
+    counted = running_totals(index.hashes(), [], ["doc_id"], ["chunk_count"])
+    firsts = counted.selectExpr("doc_id", "running_chunk_count - chunk_count AS first")
+    chunks = lookup_join(index.chunks(), firsts, ["doc_id"])
+    passages = chunks.withColumn("passage_id", F.expr("first + chunk_idx")).withColumnRenamed("chunk_text", "text")
+    asked = read_table(spark, data_dir, "policy_queries")
+    questions = materialize(index.model.embed(asked, ["query_id"], retrieval.question()))
+    nearest = nearest_exact(questions, passages, retrieval.NEAREST, index.model.dimensions)
+    best = retrieval.reranked(retrieval.blended_candidates(questions, passages, nearest))
+    found = best.select("query_id", "position", *CHUNK_KEY, "breadcrumb", "hybrid_score")
+    return asked.select("query_id").join(found, "query_id", "left")
+
+
+def ask_policy_index(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    question: str | None = None,
+    required_text: str = "SLA",
+    size: int = retrieval.FINAL,
+    embedder: Embedder | None = None,
+) -> DataFrame:
+    """Answer one question from the stored policy index, among the chunks that contain `required_text`.
+
+    A blank question is the default one. The answer is stored, and is given again without a search until
+    the documents, the model or these settings change.
+    """
+    if not 1 <= size <= retrieval.BLENDED:
+        raise InvalidSetting(f"the result size must lie between 1 and {retrieval.BLENDED}, not {size}")
+    store, question = TableStore(spark, store_dir), (question or "").strip(WHITE_SPACE) or retrieval.DEFAULT_QUERY
+    index = chunk_index(store, data_dir, embedder)
+    answer_id = stamps.digest(question, required_text, size, index.model.model_id, store.folders(index.hash_table))
+    if not store.has_load(ANSWERS, answer_id):
+        eligible = _as_passages(index.chunks().where(F.col("chunk_text").contains(required_text)))
+        asked = small_table(spark, [(1, question, 0)], "query_id bigint, query_text string, scope int")
+        asked = materialize(index.model.embed(asked, ["query_id"], "query_text"))
+        best = _best_within(asked, eligible.withColumn("scope", F.lit(0)), "scope", index.model, size)
+        answer = retrieval.context_blocks(asked, best).select(
+            F.lit(question).alias("question"),
+            F.lit(eligible.count()).cast("bigint").alias("matching_chunks"),
+            F.col("passage_ids.doc_id").alias("doc_ids"),
+            F.col("passage_ids.chunk_idx").alias("chunk_idxs"),
+            "context",
+        )
+        store.write(ANSWERS, answer, "append", answer_id)
+    return store.read_load(ANSWERS, answer_id)
+
+
+def retrieval_evaluation_set(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, embedder: Embedder | None = None
+) -> DataFrame:
+    """Give each sampled recommendation its question, its quote and the chunks found in the document it consulted."""
+    index, key = chunk_index(TableStore(spark, store_dir), data_dir, embedder), ["output_id", "position"]
+    topics = materialize(topic_sample(recommendation_replies(read_table(spark, data_dir, "tool_outputs"))))
+    asked = index.model.embed(topics.selectExpr(*key, "doc_id", "retrieval_query AS query_text"), key, "query_text")
+    asked = materialize(asked.withColumn("query_id", F.struct(*key)).drop(*key))
+    best = _best_within(asked, _as_passages(index.chunks()), "doc_id", index.model, retrieval.FINAL)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "chunk_idx", trimmed("text").alias("context"))))
+    found = best.groupBy("query_id").agg(in_order.alias("found")).select("query_id.*", "found")
+    return topics.join(found, key).select(
+        *key,
+        "category",
+        "doc_id",
+        render(EVALUATION_QUESTION).alias("question"),
+        F.col("sla_reference").alias("response"),
+        F.col("found.chunk_idx").alias("chunk_idxs"),
+        F.col("found.context").alias("contexts"),
     )
-    best = retrieval.reranked(retrieval.blended_candidates(questions, passages, dimensions_of(embedder)))
-    return best.select("query_id", "position", "doc_id", "chunk_idx", "breadcrumb", "hybrid_score")
 
 
 def passage_cosine_top15(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +139,9 @@ def passage_cosine_top15(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def passage_approximate_top15(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Build and store a vector index of the passages, and find each question's nearest 15 through it."""
-    questions, passages = _questions_and_passages(spark, data_dir)
-    index = VectorIndex.build(TableStore(spark, store_dir), passages, retrieval.NEAREST)
-    return index.search(questions, retrieval.NEAREST)
+    """Find each question's nearest 15 passages through the store's vector index, built if it is out of date."""
+    questions = read_table(spark, data_dir, "policy_queries")
+    return passage_index(TableStore(spark, store_dir), data_dir).search(questions, retrieval.NEAREST)
 
 
 def passage_hybrid_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +150,25 @@ def passage_hybrid_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.select("query_id", "position", "passage_id", "similarity", "overlap", "hybrid_score")
 
 
-def passage_model_rerank(spark: SparkSession, data_dir: str, scorer: PairScorer = phrase_coverage) -> DataFrame:
+def passage_model_rerank(
+    spark: SparkSession, data_dir: str, scorer: PairScorer | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score each question's twelve candidates with a text-pair model and keep the best eight.
 
-    The default scorer only compares phrases; pass an `OnnxPairScorer` to use a pretrained model.
+    The model is `scorer`, or the cross-encoder whose `model.onnx` and `tokenizer.json` lie in `model_dir`.
+    Without either, the pretrained `word_vectors` match the texts word by word. `scorer` in the result says which.
     """
     candidates = retrieval.blended_candidates(*_questions_and_passages(spark, data_dir))
-    best = retrieval.reranked(candidates, pair_score("query_text", "text", scorer))
-    return best.select("query_id", "position", "passage_id", "rerank_score", "hybrid_position", "hybrid_score")
+    if model_dir:
+        scorer = OnnxPairScorer.distribute(spark, f"{model_dir}/model.onnx", f"{model_dir}/tokenizer.json")
+    if scorer:
+        name = model_dir or getattr(scorer, "__name__", type(scorer).__name__)
+        best = retrieval.reranked(candidates, pair_score("query_text", "text", scorer))
+    else:
+        name, matched = "word_vectors", _word_vectors(spark, data_dir).with_match_score(materialize(candidates))
+        best = retrieval.reranked(matched, F.col("match_score"))
+    ranks = best.select("query_id", "position", "passage_id", "rerank_score", "hybrid_position", "hybrid_score")
+    return ranks.withColumn("scorer", F.lit(name))
 
 
 def policy_context_retrieval(spark: SparkSession, data_dir: str, rerank_score: Column | None = None) -> DataFrame:
@@ -120,6 +192,40 @@ def split_retrieved_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.retrieved_sections(_evidence_reports(spark, data_dir))
 
 
+def text_model(store: TableStore, data_dir: str, embedder: Embedder | None) -> TextModel:
+    return BatchEmbedding.of(embedder) if embedder else _word_vectors(store.spark, data_dir)
+
+
+def chunk_index(store: TableStore, data_dir: str, embedder: Embedder | None = None) -> PolicyIndex:
+    """The store's embedded chunks, refreshed first if `policy_documents` or the model has changed."""
+    index = PolicyIndex(store, text_model(store, data_dir, embedder), "embedded_policy")
+    inputs = stamps.files_id(store.spark, data_dir, "policy_documents"), index.model.model_id
+    documents, tables = read_table(store.spark, data_dir, "policy_documents"), [index.chunk_table, index.hash_table]
+    stamps.keep_current(store, tables, inputs, lambda: index.refresh(documents, complete=True))
+    return index
+
+
+def passage_index(store: TableStore, data_dir: str) -> VectorIndex:
+    """The store's index of `policy_passages`, built first if those have changed."""
+    inputs = stamps.files_id(store.spark, data_dir, "policy_passages")
+    passages, tables = read_table(store.spark, data_dir, "policy_passages"), [vector_index.VECTORS, vector_index.CELLS]
+    stamps.keep_current(store, tables, inputs, lambda: VectorIndex.build(store, passages, retrieval.NEAREST))
+    return VectorIndex(store)
+
+
+def _word_vectors(spark: SparkSession, data_dir: str) -> WordVectors:
+    return WordVectors.of(read_table(spark, data_dir, "word_vectors"), stamps.files_id(spark, data_dir, "word_vectors"))
+
+
+def _as_passages(chunks: DataFrame) -> DataFrame:
+    return chunks.withColumn("passage_id", F.struct(*CHUNK_KEY)).withColumnRenamed("chunk_text", "text")
+
+
+def _best_within(asked: DataFrame, passages: DataFrame, scope: str, model: TextModel, size: int) -> DataFrame:
+    nearest = retrieval.nearest_within(asked, passages, scope, model.dimensions)
+    return retrieval.reranked(retrieval.blended_candidates(asked, passages, nearest), size=size)
+
+
 def _questions_and_passages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "policy_queries"), read_table(spark, data_dir, "policy_passages")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from latecast.domain import DAILY
 from latecast.ml import two_stage
 from latecast.operators import logs
-from latecast.plans.scoring import saved_model
+from latecast.plans.scoring import model_store
 from latecast.sources.store import TableStore
 from latecast.sources.tables import stream_table
 from latecast.sources.warehouse import prediction_table
@@ -48,7 +48,7 @@ def stream_score_orders(
 ) -> DataFrame:
     """Score orders as they arrive with the saved two-stage model, and append the predictions."""
     store, table = TableStore(spark, store_dir), prediction_table(DAILY)
-    model = saved_model(store, data_dir, model_dir)
+    model = model_store(store, data_dir, model_dir).load(two_stage.MODEL_NAME)
 
     def score(orders: DataFrame) -> DataFrame:
         return two_stage.daily_rows(two_stage.predict(model, orders))

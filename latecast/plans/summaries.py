@@ -1,6 +1,7 @@
 """Jobs that summarise predictions and look after the store that holds them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +9,19 @@ from pyspark.sql import functions as F
 from latecast.domain import DAILY, EPOCHS, HIST
 from latecast.operators import summaries
 from latecast.operators.predictions import integrity_checks
-from latecast.session import together
+from latecast.session import concurrently, together
 from latecast.sources import warehouse
 from latecast.sources.scratch import materialize
-from latecast.sources.store import TableStore
+from latecast.sources.store import MODES, TableStore, check_mode
 from latecast.sources.tables import read_predictions, read_table
 from latecast.sources.warehouse import prediction_table
 
 
 def build_summary_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Rebuild the twelve summary tables of each epoch from one scan; returns the one-dimension summaries."""
-    cells = _summarise(TableStore(spark, store_dir), read_predictions(spark, data_dir, *EPOCHS))
+    """Rebuild the twelve summary tables of each epoch; returns the one-dimension summaries."""
+    store = TableStore(spark, store_dir)
+    cells = warehouse.current_cells(store, data_dir)
+    warehouse.write_summaries(store, cells)
     return summaries.dimension_summaries(cells)
 
 
@@ -48,30 +51,34 @@ def prediction_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame
     return integrity_checks(read_predictions(spark, data_dir, *EPOCHS))
 
 
-def refresh_daily_store(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the newest batch into a store of the earlier predictions; returns its region summaries.
+def refresh_daily_store(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, if_exists: str | None = None
+) -> DataFrame:
+    """Load the newest batch of `scored_deliveries` into a store; returns the store's region summaries.
 
-    The batch is first appended and then loaded as a replacement, which discards whatever the daily
-    table held. Both results therefore show a load onto the same starting point.
+    `if_exists` is 'replace' or 'append'. A store that lacks the history or the daily table first gets the
+    earlier predictions. Without a store and a mode, both modes are tried, each in a scratch store.
     """
-    store, daily = TableStore(spark, store_dir), read_predictions(spark, data_dir, DAILY)
-    newest = daily.agg(F.max("batch_date")).first()[0]
-    history, in_batch = read_predictions(spark, data_dir, HIST), F.col("batch_date") == F.lit(newest)
+    modes = MODES if store_dir is None and if_exists is None else [if_exists]
+    for mode in modes:
+        check_mode(mode)
+    daily = read_predictions(spark, data_dir, DAILY)
+    in_batch = F.col("batch_date") == F.lit(daily.agg(F.max("batch_date")).first()[0])
 
-    def add_history_if_absent() -> None:
+    def load(mode: str) -> DataFrame:
+        store = TableStore(spark, store_dir)
         if not store.exists(prediction_table(HIST)):
+            history = read_predictions(spark, data_dir, HIST)
             _summarise(store, history, [HIST])
             store.write(prediction_table(HIST), history.drop("epoch"))
-
-    together(spark, add_history_if_absent, lambda: warehouse.write_predictions(store, DAILY, daily.where(~in_batch)))
-
-    def load(mode: str) -> DataFrame:
-        warehouse.load_daily(store, daily.where(in_batch), mode, f"batch-{newest}")
+        if mode == "append" and not store.exists(prediction_table(DAILY)):
+            warehouse.write_predictions(store, DAILY, daily.where(~in_batch))
+        warehouse.load_daily(store, daily.where(in_batch), mode, warehouse.content_id(daily.where(in_batch)))
         hist, today = (store.read(f"{epoch}_summary_by_region").withColumn("epoch", F.lit(epoch)) for epoch in EPOCHS)
         figures = ("epoch", "region", "total_deliveries", "delayed_count", "delay_rate")
         return hist.unionByName(today).select(F.lit(mode).alias("if_exists"), *figures)
 
-    return load("append").unionByName(load("replace"))
+    return reduce(DataFrame.unionByName, concurrently(spark, load, modes))
 
 
 def seed_evaluation_store(
@@ -90,11 +97,11 @@ def seed_evaluation_store(
 
 
 def column_dictionary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Describe every column of every table in the store, after loading the order tables it lacks."""
+    """Describe every column of the store's tables and of the order tables, reading only their schemas."""
     store = TableStore(spark, store_dir)
-    absent = [name for name in ("deliveries", "daily_orders", "scored_deliveries") if not store.exists(name)]
-    store.write_all({name: read_table(spark, data_dir, name) for name in absent})
-    return warehouse.write_dictionary(store)
+    outside = [name for name in ("deliveries", "daily_orders", "scored_deliveries") if not store.exists(name)]
+    schemas = {name: read_table(spark, data_dir, name).schema for name in outside}
+    return warehouse.write_dictionary(store, schemas)
 
 
 def _summarise(store: TableStore, predictions: DataFrame, epochs: Sequence[str] = EPOCHS) -> DataFrame:

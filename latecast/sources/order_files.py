@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from latecast.functions.csv_text import csv_fields
 from latecast.functions.numbers import finite, is_decimal
-from latecast.functions.shapes import computed_once
+from latecast.functions.shapes import computed_once, row_hash
 from latecast.functions.text import folded, is_blank
 from latecast.operators.cleaning import gap_profile
 from latecast.operators.joins import lookup_join
@@ -74,7 +74,8 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
 def load_orders(store: TableStore, lines: DataFrame) -> DataFrame:
     """Add the good records to `orders` and the others to `orders_quarantine`; returns all, parsed.
 
-    Each table skips the lines it already has, so a repeated or interrupted load doubles nothing.
+    Each table skips the lines it already has, by file, number and content. So a repeated or interrupted
+    load doubles nothing, and a new file at an old path is not taken for the old one.
     `orders_profile` then has the row count and each column's type and null count.
     """
     parsed = materialize(parse_order_lines(lines))
@@ -82,7 +83,9 @@ def load_orders(store: TableStore, lines: DataFrame) -> DataFrame:
     def add_new(table: str, rows: DataFrame) -> None:
         if store.exists(table):
             files = parsed.select("file_name").distinct()
-            rows = rows.join(lookup_join(store.read(table), files, ["file_name"], "left_semi"), LINE_KEY, "left_anti")
+            stored = lookup_join(store.read(table), files, ["file_name"], "left_semi")
+            new, old = (side.withColumn("_content", row_hash(rows.columns)) for side in (rows, stored))
+            rows = new.join(old, [*LINE_KEY, "_content"], "left_anti").select(*rows.columns)
         store.write(table, rows, "append")
 
     together(

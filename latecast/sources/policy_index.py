@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from latecast.operators.chunking import chunk_documents, latest_snapshots, source_hash
 from latecast.operators.joins import lookup_join
-from latecast.operators.text_models import Embedder, embedding_of
+from latecast.operators.text_models import TextModel
 from latecast.session import small_table
 from latecast.sources.scratch import Sized
 from latecast.sources.store import TableStore
 
+CHUNK_KEY = ("doc_id", "chunk_idx")
 HASH_SCHEMA = "doc_id bigint, source_hash string, revision string, chunk_count bigint"
 # Superseded chunks are cleared out once they make up more than this share of the chunk table.
 MAX_SUPERSEDED_SHARE = 0.1
@@ -35,11 +36,11 @@ class PolicyIndex:
 
     A refresh appends the chunks of changed documents under a new revision and then replaces the hash
     table. Only that last write makes them part of the index, so a stopped refresh changes nothing.
-    With an `embedder`, new chunks get their vectors as they are written.
+    With a `model`, chunks are stored with their vectors and its id, and are embedded anew when that changes.
     """
 
     store: TableStore
-    embedder: Embedder | None = None
+    model: TextModel | None = None
     name: str = "policy"
 
     @property
@@ -58,20 +59,24 @@ class PolicyIndex:
 
     def chunks(self) -> DataFrame:
         """The chunks of the current version of every document."""
-        return self._current_chunks().drop("revision")
+        return self._current_chunks().drop("revision", "model_id")
 
-    def refresh(self, snapshots: DataFrame) -> DataFrame:
+    def refresh(self, snapshots: DataFrame, complete: bool = False) -> DataFrame:
         """Index the latest snapshot of each of these documents, and return what was done with each.
 
-        Documents that are not among the snapshots stay as they are. Hashes are taken as the bodies
-        are read, so only the bodies of changed documents are ever shuffled.
+        Documents that are not among the snapshots stay as they are, unless the snapshots are `complete`.
+        Hashes are taken as the bodies are read, so only the bodies of changed documents are ever shuffled.
         """
+        if self.model and self.exists():
+            self._follow_model()
         known = self.hashes()
         latest = latest_snapshots(snapshots.select("doc_id", "fetched_at", source_hash().alias("source_hash")))
         previous = F.col("previous_hash")
         action = F.when(previous.isNull(), "added").when(previous == F.col("source_hash"), "kept").otherwise("rebuilt")
         compared = latest.join(known.selectExpr("doc_id", "source_hash AS previous_hash"), "doc_id", "left")
         compared = Sized.of(compared.withColumn("action", action))
+        if complete and self.exists() and not known.join(compared.rows, "doc_id", "left_anti").isEmpty():
+            known = self.store.save(self.hash_table, known.join(compared.rows, "doc_id", "left_semi"))
         changed = compared.where("action != 'kept'")
         if not (self.exists() and changed.rows.isEmpty()):
             self._replace_documents(snapshots, changed, known)
@@ -82,8 +87,8 @@ class PolicyIndex:
         revision, first_build = uuid.uuid4().hex, not self.store.exists(self.chunk_table)
         wanted = lookup_join(snapshots, changed, ["doc_id", "fetched_at"], "left_semi")
         chunks = chunk_documents(latest_snapshots(wanted))
-        if self.embedder:
-            chunks = chunks.withColumn("embedding", embedding_of("chunk_text", self.embedder))
+        if self.model:
+            chunks = self._embedded(chunks)
         self.store.write(self.chunk_table, chunks.withColumn("revision", F.lit(revision)), "append")
 
         stored = self.store.read(self.chunk_table)
@@ -99,6 +104,17 @@ class PolicyIndex:
             if current < stored.count() * (1 - MAX_SUPERSEDED_SHARE):
                 self.store.rewrite(self.chunk_table, self._current_chunks())
 
+    def _follow_model(self) -> None:
+        """Embed the stored chunks again, in one write, if another model made their vectors."""
+        stored = self.store.read(self.chunk_table, "model_id string").first()
+        if stored and stored.model_id != self.model.model_id:
+            self.store.rewrite(self.chunk_table, self._embedded(self._current_chunks()))
+
+    def _embedded(self, chunks: DataFrame) -> DataFrame:
+        embedded = self.model.embed(chunks, CHUNK_KEY, "chunk_text")
+        vector = F.col("embedding").cast("array<double>")
+        return embedded.withColumns({"embedding": vector, "model_id": F.lit(self.model.model_id)})
+
     def _current_chunks(self) -> DataFrame:
         stored = self.store.read(self.chunk_table)
         return stored.join(self.hashes(), ["doc_id", "revision"], "left_semi").select(*stored.columns)

@@ -10,7 +10,7 @@ import logging
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -28,8 +28,8 @@ log = logging.getLogger(__name__)
 MODES = ("replace", "append")
 LOAD_FOLDER = re.compile(r"(\d{8})-(replace|rewrite|append|upsert)-(.+)")
 SAFE_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
-# Readers merge this many upserts at most before the table is compacted.
-MAX_OPEN_UPSERTS = 16
+# A table is not compacted before it has this many upserts on top of its last full version.
+MIN_OPEN_UPSERTS = 16
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -69,8 +69,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.root = Location(spark, root) if root else shared_root(spark).unique_child("latecast-store")
-        self.file_format = file_format
+        self.is_named, self.file_format = bool(root), file_format
         self._schemas: dict[str, StructType] = {}
+        self._listings: dict[str, list[Load]] | None = None
+
+    def as_sole_writer(self) -> "TableStore":
+        """This store for a writer that has its tables to itself, and so lists each table's folder only once."""
+        store = copy(self)
+        store._listings = {}
+        return store
 
     def exports(self, file_format: str) -> "TableStore":
         """This store's copies in 'csv', 'json' or 'text', for readers outside Spark."""
@@ -100,7 +107,7 @@ class TableStore:
 
     def schema(self, name: str) -> StructType:
         """The columns of the table's last full version. Later loads are read with the same."""
-        base = self.folders(name)[0]
+        base = self._base(name).path
         if base not in self._schemas:
             self._schemas[base] = self._reader().load(base).schema
         return self._schemas[base]
@@ -108,12 +115,17 @@ class TableStore:
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
         loads = self._current_loads(name)
-        reader = self._reader().schema(schema or self.schema(name))
+        rows = self._reader().schema(schema or self.schema(name)).load([load.path for load in loads])
         if all(load.kind != "upsert" for load in loads[:-1]):
-            return reader.load([load.path for load in loads])
-        aged = [reader.load(load.path).withColumn("_age", F.lit(age)) for age, load in enumerate(loads)]
+            return rows
+        number = F.substring(F.substring_index("_metadata.file_path", "/", -2), 1, 8)
         keys = (self.root / name / "_keys").read_text().split()
-        return first_per_key(reduce(DataFrame.unionByName, aged), keys, ["_age"]).drop("_age")
+        return first_per_key(rows.withColumn("_number", number), keys, [F.desc("_number")]).drop("_number")
+
+    def read_load(self, name: str, load_id: str) -> DataFrame:
+        """The rows that one load brought."""
+        load = next(filter(self._is_complete, (load for load in self._attempts(name) if load.load_id == load_id)))
+        return self._reader().schema(self.schema(name)).load(load.path)
 
     def write(self, name: str, rows: DataFrame, mode: str = "replace", load_id: str | None = None) -> None:
         """Replace the table or append to it. Appending the same `load_id` again adds nothing."""
@@ -121,6 +133,10 @@ class TableStore:
         if not (mode == "append" and load_id and self.has_load(name, load_id)):
             self._add_load(name, rows, mode, load_id)
 
+    def write_apart(self, name: str, rows: DataFrame, column: str) -> None:
+        """Replace the table, with a folder of its own for each value of `column`."""
+        self._add_load(name, rows.hint("rebalance", column), "replace", None, column)
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table and return it as stored, so that its rows are computed only once."""
         self.write(name, rows)
@@ -145,10 +161,14 @@ class TableStore:
         elif key_file.read_text().split() != list(keys):
             raise InvalidSetting(f"table {name} has the key {key_file.read_text().split()}, not {list(keys)}")
         self._add_load(name, rows, "upsert", load_id)
-        if len(self.folders(name)) > MAX_OPEN_UPSERTS:
-            self.rewrite(name, self.read(name))
-
-    def _add_load(self, name: str, rows: DataFrame, kind: str, load_id: str | None) -> None:
+        # Sizes are looked at each time the upserts have doubled, and a rewrite costs at most twice what they did.
+        waiting = self._attempts(name)[0].number - self._base(name).number
+        if waiting >= MIN_OPEN_UPSERTS and waiting.bit_count() == 1:
+            base, *upserts = (Location(self.spark, folder).size() for folder in self.folders(name))
+            if sum(upserts) >= base:
+                self.rewrite(name, self.read(name))
+
+    def _add_load(self, name: str, rows: DataFrame, kind: str, load_id: str | None, *apart_by: str) -> None:
         load_id = load_id or uuid.uuid4().hex[:12]
         check_name(name)
         check_name(load_id)
@@ -157,7 +177,9 @@ class TableStore:
         number = 1 + max((load.number for load in self._attempts(name)), default=0)
         path = f"{self.root.path}/{name}/{number:08d}-{kind}-{load_id}"
         options = {**FORMAT_OPTIONS[self.file_format], "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.format(self.file_format).options(**options).save(path)
+        if self._listings is not None:
+            self._listings[name].insert(0, Load(number, kind, load_id, path))
+        rows.write.save(path, self.file_format, partitionBy=list(apart_by) or None, **options)
         self._schemas[path] = rows.schema
         log.info("wrote %s", path)
 
@@ -169,22 +191,28 @@ class TableStore:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
 
+    def _base(self, name: str) -> Load:
+        """The last full version, or the first load of a table that was only ever added to."""
+        attempts = self._attempts(name)
+        versions = [load for load in attempts if load.kind in ("replace", "rewrite")]
+        base = next(filter(self._is_complete, [*versions, *reversed(attempts)]), None)
+        if base is None:
+            raise MissingUpstream(f"there is no table {name} in {self.root.path}")
+        return base
+
     def _current_loads(self, name: str) -> list[Load]:
         """The complete loads from the newest back to the last full version."""
-        loads = []
-        for load in filter(self._is_complete, self._attempts(name)):
-            loads.append(load)
-            if load.kind in ("replace", "rewrite"):
-                break
-        if not loads:
-            raise MissingUpstream(f"there is no table {name} in {self.root.path}")
-        return loads
+        base = self._base(name)
+        return [*[load for load in self._attempts(name) if load.number > base.number and self._is_complete(load)], base]
 
     def _attempts(self, name: str) -> list[Load]:
         """All loads that were ever started, newest first."""
-        table = self.root / name
-        matches = filter(None, map(LOAD_FOLDER.fullmatch, reversed(table.names())))
-        return [Load(int(match[1]), match[2], match[3], f"{table.path}/{match[0]}") for match in matches]
+        listings = {} if self._listings is None else self._listings
+        if name not in listings:
+            table = self.root / name
+            matches = filter(None, map(LOAD_FOLDER.fullmatch, reversed(table.names())))
+            listings[name] = [Load(int(match[1]), match[2], match[3], f"{table.path}/{match[0]}") for match in matches]
+        return listings[name]
 
     def _is_complete(self, load: Load) -> bool:
         return Location(self.spark, f"{load.path}/_SUCCESS").exists()

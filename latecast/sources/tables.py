@@ -39,6 +39,7 @@ SCHEMAS = {
     "policy_documents": "doc_id bigint, fetched_at timestamp, path string, body string",
     "policy_passages": "passage_id bigint, text string, embedding array<float>",
     "policy_queries": "query_id bigint, query_text string, embedding array<float>",
+    "word_vectors": "word_id bigint, word string, embedding array<float>",
     "tool_outputs": """
         output_id bigint, tool string, finished_at timestamp, scenario_id bigint, doc_id bigint,
         arguments string, payload string""",

@@ -1,18 +1,23 @@
 """The prediction tables of a store, and the summaries and the dictionary that go with them."""
 
-from collections.abc import Sequence
-from functools import partial, reduce
+import uuid
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from latecast.domain import DAILY, EPOCHS
+from latecast.errors import MissingUpstream
 from latecast.functions.shapes import row_hash
 from latecast.operators.summaries import merge_cells, summary_cells, summary_tables
 from latecast.session import concurrently, small_table, together
+from latecast.sources.files import Location
+from latecast.sources.scratch import materialize
 from latecast.sources.store import TableStore, check_mode
+from latecast.sources.tables import read_predictions, table_path
 
-DAILY_CELLS = "summary_cells_daily"
 DICTIONARY = "metadata_dictionary"
 DICTIONARY_SCHEMA = (
     "table_name string, column_name string, position int, data_type string, described boolean, description string"
@@ -70,36 +75,59 @@ def prediction_table(epoch: str) -> str:
     return f"{epoch}_delivery_delay_prediction"
 
 
-def stored_predictions(store: TableStore) -> DataFrame:
-    """The stored predictions of both epochs as one table with an `epoch` column."""
-    tables = [store.read(prediction_table(epoch)).withColumn("epoch", F.lit(epoch)) for epoch in EPOCHS]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+def current_predictions(store: TableStore, data_dir: str, epoch: str) -> DataFrame:
+    """An epoch's predictions, with an `epoch` column: the store's own if it has any, else `scored_deliveries`."""
+    if store.exists(prediction_table(epoch)):
+        return store.read(prediction_table(epoch)).withColumn("epoch", F.lit(epoch))
+    if not Location(store.spark, table_path(data_dir, "scored_deliveries")).exists():
+        raise MissingUpstream(f"there are no {epoch} predictions in {store.root.path} or {data_dir}")
+    return read_predictions(store.spark, data_dir, epoch)
+
+
+def current_cells(store: TableStore, data_dir: str, epochs: Sequence[str] = EPOCHS) -> DataFrame:
+    """The summary cells of `current_predictions`. Those of the store's own are kept and not counted again."""
+    own = [epoch for epoch in epochs if store.exists(prediction_table(epoch))]
+    cells = [stored_cells(store, epoch) for epoch in own]
+    if outside := [current_predictions(store, data_dir, epoch) for epoch in epochs if epoch not in own]:
+        cells.append(materialize(summary_cells(reduce(DataFrame.unionByName, outside))))
+    return reduce(DataFrame.unionByName, cells)
 
 
 def write_predictions(
     store: TableStore, epoch: str, rows: DataFrame, mode: str = "replace", load_id: str | None = None
-) -> None:
-    """Write an epoch's prediction table and its CSV copy. Both read `rows`, which should be cheap to read."""
-    name, rows = prediction_table(epoch), rows.drop("epoch")
-    concurrently(store.spark, lambda target: target.write(name, rows, mode, load_id), [store, store.exports("csv")])
+) -> DataFrame:
+    """Write an epoch's prediction table, and its CSV copy from that; returns these rows as stored.
+
+    Appended rows are null in the table's further columns, such as those of alerts.
+    """
+    name, load_id = prediction_table(epoch), load_id or uuid.uuid4().hex[:12]
+    store.write(name, rows.drop("epoch"), mode, load_id)
+    stored, copies = store.read_load(name, load_id), store.exports("csv")
+    if mode == "append" and copies.exists(name):
+        copies.write(name, stored, mode, load_id)
+    else:
+        copies.write(name, store.read(name), "replace", load_id)
+    return stored
 
 
-def daily_cells(store: TableStore) -> DataFrame:
-    """The summary cells of the stored daily predictions, reading only the loads that are new since last time.
+def stored_cells(store: TableStore, epoch: str) -> DataFrame:
+    """The summary cells of an epoch's stored predictions, reading only the loads that are new since last time.
 
     Cells add up, so they are kept together with the last load they cover. Once the table has been
     replaced, that load is no longer part of it and they are counted afresh.
     """
-    table = prediction_table(DAILY)
+    table, name = prediction_table(epoch), f"summary_cells_{epoch}"
     folders = store.folders(table)
-    kept = store.read(DAILY_CELLS) if store.exists(DAILY_CELLS) else None
+    kept = store.read(name) if store.exists(name) else None
     covered = kept and kept.select("last_load").first()
     resume_at = folders.index(covered.last_load) + 1 if covered and covered.last_load in folders else 0
-    new_rows = store.spark.read.schema(store.schema(table)).parquet(*folders[resume_at:])
-    cells = summary_cells(new_rows.withColumn("epoch", F.lit(DAILY)))
-    if resume_at:
-        cells = merge_cells(cells.unionByName(kept.drop("last_load")))
-    return store.save(DAILY_CELLS, cells.withColumn("last_load", F.lit(folders[-1])))
+    if resume_at < len(folders):
+        new_rows = store.spark.read.schema(store.schema(table)).parquet(*folders[resume_at:])
+        cells = summary_cells(new_rows.withColumn("epoch", F.lit(epoch)))
+        if resume_at:
+            cells = merge_cells(cells.unionByName(kept.drop("last_load")))
+        kept = store.save(name, cells.withColumn("last_load", F.lit(folders[-1])))
+    return kept.drop("last_load")
 
 
 def write_summaries(store: TableStore, cells: DataFrame, epochs: Sequence[str] = EPOCHS) -> None:
@@ -107,11 +135,12 @@ def write_summaries(store: TableStore, cells: DataFrame, epochs: Sequence[str] =
     store.write_all({name: table for epoch in epochs for name, table in summary_tables(cells, epoch).items()})
 
 
-def write_dictionary(store: TableStore) -> DataFrame:
-    """Replace the dictionary, which lists and describes every column of the store's other tables."""
+def write_dictionary(store: TableStore, outside: Mapping[str, StructType] | None = None) -> DataFrame:
+    """Replace the dictionary, which describes every column of the store's other tables and of those `outside`."""
+    outside = outside or {}
 
     def entries(table: str) -> list[tuple]:
-        columns = enumerate(store.schema(table), 1)
+        columns = enumerate(outside.get(table) or store.schema(table), 1)
         return [
             (
                 table,
@@ -124,14 +153,16 @@ def write_dictionary(store: TableStore) -> DataFrame:
             for position, field in columns
         ]
 
-    tables = concurrently(store.spark, entries, [name for name in store.names() if name != DICTIONARY])
+    tables = concurrently(store.spark, entries, [name for name in (*store.names(), *outside) if name != DICTIONARY])
     return store.save(
         DICTIONARY, small_table(store.spark, [row for table in tables for row in table], DICTIONARY_SCHEMA)
     )
 
 
-def load_daily(store: TableStore, predictions: DataFrame, mode: str = "replace", load_id: str | None = None) -> None:
-    """Load a batch of predictions, then rebuild the daily summaries and the dictionary.
+def load_daily(
+    store: TableStore, predictions: DataFrame, mode: str = "replace", load_id: str | None = None
+) -> DataFrame:
+    """Load a batch of predictions, then rebuild the daily summaries and the dictionary; returns it as stored.
 
     History is not touched. A load that is started again adds its batch only once: it is known by
     `load_id`, which defaults to a checksum of its rows.
@@ -139,9 +170,10 @@ def load_daily(store: TableStore, predictions: DataFrame, mode: str = "replace",
     check_mode(mode)
     if mode == "append" and not load_id:
         load_id = content_id(predictions)
-    write_predictions(store, DAILY, predictions, mode, load_id)
-    write_summaries(store, daily_cells(store), [DAILY])
+    stored = write_predictions(store, DAILY, predictions, mode, load_id)
+    write_summaries(store, stored_cells(store, DAILY), [DAILY])
     write_dictionary(store)
+    return stored
 
 
 def copy_tables(source: TableStore, target: TableStore, prefix: str) -> DataFrame:

@@ -28,8 +28,10 @@ def start_stream(
 
     `finish` transforms each micro-batch first. The stream works through what has arrived and stops;
     with an `interval` such as '1 minute' it keeps running. Its checkpoint lies in the store under
-    `name`, and a micro-batch that is replayed after a stop is recognised by its number.
+    `name`, and a micro-batch that is replayed after a stop is recognised by its number. Nothing else may
+    write to the table while the stream runs; a micro-batch then costs the same however many came before.
     """
+    store = store.as_sole_writer()
 
     def write(batch: DataFrame, batch_no: int) -> None:
         load_id = f"{name}-{batch_no}"

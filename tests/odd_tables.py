@@ -34,6 +34,7 @@ def write_all(folder: Path) -> str:
         "policy_documents": policy_documents,
         "policy_passages": policy_passages,
         "policy_queries": policy_queries,
+        "word_vectors": word_vectors,
         "tool_outputs": tool_outputs,
         "chat_messages": chat_messages,
         "app_log_lines": app_log_lines,
@@ -73,6 +74,7 @@ def write_bare(folder: Path) -> str:
         "policy_documents": [{"doc_id": 1, "fetched_at": START + timedelta(9), "path": ""}],
         "policy_passages": [{"passage_id": 1}],
         "policy_queries": [{"query_id": 1}],
+        "word_vectors": [{"word_id": 1}],
         "tool_outputs": [
             {"output_id": number, "tool": tool, "finished_at": START} for number, tool in enumerate(tools)
         ],
@@ -274,6 +276,11 @@ def policy_queries(random: Random) -> list[dict]:
     return [{"query_id": number, "query_text": text, "embedding": vector(random)} for number, text in enumerate(texts)]
 
 
+def word_vectors(random: Random) -> list[dict]:
+    words = [*WORDS, *WORDS[:5], "storm", "delivery", "region", "two hours", None]
+    return [{"word_id": number, "word": word, "embedding": vector(random)} for number, word in enumerate(words)]
+
+
 def reply(random: Random, tool: str) -> str | None:
     def record() -> object:
         number = random.choice([107, random.randrange(200)])

@@ -101,6 +101,14 @@ def test_loading_again_adds_only_new_lines(spark, store):
     )
 
 
+def test_a_new_file_at_an_old_path_is_loaded_too(spark, store):
+    for ids in ("123", "456", "456"):
+        lines = [HEADER, *[order_line(delivery_id=number) for number in ids]]
+        rows = [{"file_name": "orders.csv", "line_no": number, "line": line} for number, line in enumerate(lines, 1)]
+        load_orders(store, table(spark, "order_file_lines", rows))
+    assert tuples(store.read(ORDERS), "delivery_id") == [(number,) for number in range(1, 7)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "depot").mkdir()
     for name, end in (("a.csv", "\n"), ("depot/b.csv", "\r\n")):

@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -5,16 +6,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from latecast import cli
 from latecast.operators.chunking import chunk_documents, latest_snapshots
 from latecast.operators.neighbours import nearest_exact
-from latecast.operators.text_models import HashedWords, OnnxPairScorer, pair_score, phrase_coverage
+from latecast.operators.retrieval import NO_CONTEXT
+from latecast.operators.text_models import OnnxPairScorer, pair_score
 from latecast.operators.vector_index import CELLS, VectorIndex
+from latecast.operators.word_vectors import WordVectors
 from latecast.plans import policies
 from latecast.plans.sql import statement
 from latecast.session import small_table
-from latecast.sources.policy_index import PolicyIndex
+from latecast.sources.policy_index import CHUNK_KEY, PolicyIndex
 from latecast.sources.store import TableStore
-from latecast.sources.tables import read_table
+from latecast.sources.tables import SCHEMAS
 from tests.odd_tables import START
 from tests.onnx_model import token_sum_model
 from tests.support import (
@@ -109,22 +113,97 @@ def test_chunks_are_embedded_in_batches_of_fifty(spark, tmp_path):
     assert all(row["embedding"][1] == len(row["chunk_text"]) for row in embedded)
 
 
-def test_every_odd_chunk_gets_the_vector_of_its_text(spark, odd_dir):
-    embedded = policies.embed_policy_chunks(spark, odd_dir)
-    assert_same_rows(records(embedded.drop("embedding")), run_sql(odd_dir, statement("policy_chunks")))
-    texts, vectors = zip(*tuples(embedded, "chunk_text", "embedding"))
-    assert np.allclose(vectors, HashedWords()(list(texts)), atol=1e-6)
+class PlainSearch:
+    """Word vectors and chunk search over a folder's tables, in plain Python."""
 
+    def __init__(self, data_dir: str):
+        self.vectors = {}
+        for row in sorted(input_rows(data_dir, "word_vectors"), key=lambda row: row["word_id"]):
+            vector = np.array(row["embedding"] or [], float)
+            if len(vector) == 64 and np.isfinite(vector).all() and vector.any():
+                self.vectors.setdefault(row["word"], vector)
+        self.chunks = run_sql(data_dir, statement("policy_chunks"))
 
-def test_questions_find_the_chunk_that_answers_them(spark, tmp_path):
+    def embed(self, text: str) -> np.ndarray | None:
+        known = [self.vectors[word] for word in sorted(words_of(text)) if word in self.vectors]
+        return np.sum(known, axis=0) if known else None
+
+    def best(self, question: str, chunks: list[dict], size: int = 8) -> list[dict]:
+        asked, ranked = self.embed(question), []
+        for chunk in chunks if asked is not None else []:
+            if (offered := self.embed(chunk["chunk_text"])) is not None:
+                cosine = round(asked @ offered / np.linalg.norm(asked) / np.linalg.norm(offered), 13)
+                overlap = len(words_of(question) & words_of(chunk["chunk_text"])) / len(words_of(question))
+                blend = 0.7 * max(cosine, 0) + 0.3 * overlap
+                ranked.append((-blend, -cosine, chunk["doc_id"], chunk["chunk_idx"], chunk))
+        return [entry[-1] for entry in sorted(sorted(ranked, key=lambda entry: entry[1:4])[:15])[:size]]
+
+
+def words_of(text: str) -> set[str]:
+    return set(re.findall(r"\w+", text.lower()))
+
+
+def test_every_odd_chunk_gets_the_vector_of_its_words(spark, odd_dir):
+    embedded, plain = policies.embed_policy_chunks(spark, odd_dir), PlainSearch(odd_dir)
+    assert_same_rows(records(embedded.drop("embedding")), plain.chunks)
+    for text, vector in tuples(embedded, "chunk_text", "embedding"):
+        assert plain.embed(text) is None if vector is None else np.allclose(vector, plain.embed(text))
+
+
+def test_every_question_gets_a_row_and_a_new_model_gets_new_vectors(spark, tmp_path, store):
     body = "# Fines\nA missed express slot costs ten credits.\n# Fleet\nTrucks carry heavy crates."
     write_table(tmp_path, "policy_documents", [{"doc_id": 5, "fetched_at": START, "body": body}])
     questions = ["Which trucks carry crates?", "What does a missed slot cost?", "?!"]
     write_table(
         tmp_path, "policy_queries", [{"query_id": number, "query_text": text} for number, text in enumerate(questions)]
     )
-    best = policies.policy_chunk_retrieval(spark, str(tmp_path)).where("position = 1")
-    assert tuples(best, "query_id", "doc_id", "breadcrumb") == [(0, 5, "Fleet"), (1, 5, "Fines")]
+    for known in (["crates", "slot"], ["slot", "unused", "carry"]):
+        found = policies.policy_chunk_retrieval(
+            spark, str(tmp_path), store.root.path, lambda texts: [[word in text for word in known] for text in texts]
+        )
+        best = tuples(found.where("ifnull(position, 1) = 1"), "query_id", "doc_id", "breadcrumb")
+        assert best == [(0, 5, "Fleet"), (1, 5, "Fines"), (2, None, None)]
+
+
+def test_a_question_is_answered_among_matching_chunks_and_only_once(spark, odd_dir, tmp_path, store, capsys):
+    for name in ("policy_documents", "word_vectors"):
+        data_dir = write_table(tmp_path / "data", name, input_rows(odd_dir, name))
+
+    def ask(question: str, required: str, folder: str = data_dir) -> dict:
+        (answer,) = records(policies.ask_policy_index(spark, folder, store.root.path, question, required, 12))
+        plain = PlainSearch(folder)
+        eligible = [chunk for chunk in plain.chunks if required in chunk["chunk_text"]]
+        best = plain.best(question, eligible, 12)
+        assert (answer["question"], answer["matching_chunks"]) == (question.strip(), len(eligible))
+        assert [answer["doc_ids"], answer["chunk_idxs"]] == [[chunk[key] for chunk in best] for key in CHUNK_KEY]
+        assert all(chunk["chunk_text"] in answer["context"] for chunk in best)
+        return answer
+
+    answer = ask(" Late parcels in a STORM\n", "Storm")
+    written = {name: store.folders(name) for name in store.names()}
+    folders = ["--data-dir", data_dir, "--store-dir", store.root.path]
+    assert cli.main(["ask", answer["question"], "--containing", "Storm", "--size", "12", *folders]) == 0
+    assert len(answer["doc_ids"]) == 12 and capsys.readouterr().out == answer["context"] + "\n"
+    assert {name: store.folders(name) for name in store.names()} == written
+    assert ask("unknown words", "")["context"] == NO_CONTEXT
+
+    write_table(tmp_path / "fewer", "word_vectors", input_rows(odd_dir, "word_vectors"))
+    write_table(tmp_path / "fewer", "policy_documents", [{"doc_id": 77, "fetched_at": START, "body": "Storm, late"}])
+    assert ask(answer["question"], "Storm", str(tmp_path / "fewer"))["doc_ids"] == [77]
+
+
+def test_each_topic_is_searched_in_the_document_it_consulted(spark, small_dir, either_method):
+    plain, expected = PlainSearch(small_dir), []
+    consulted = {row["output_id"]: row["doc_id"] for row in input_rows(small_dir, "tool_outputs")}
+    for topic in run_sql(small_dir, statement("recommendation_topic_sample")):
+        chunks = [chunk for chunk in plain.chunks if chunk["doc_id"] == consulted[topic["output_id"]]]
+        if best := plain.best(topic["retrieval_query"], chunks):
+            subject = topic["retrieval_query"].replace(": ", " given: ", 1)
+            question = f"What SLA policy, target, or threshold applies to {subject}?"
+            found = [chunk["chunk_idx"] for chunk in best], [chunk["chunk_text"].strip() for chunk in best]
+            expected.append((topic["output_id"], topic["position"], question, *found))
+    built = policies.retrieval_evaluation_set(spark, small_dir)
+    assert expected and tuples(built, "output_id", "position", "question", "chunk_idxs", "contexts") == sorted(expected)
 
 
 def test_exact_search_does_not_depend_on_how_passages_are_batched(spark, odd_dir):
@@ -138,7 +217,9 @@ def test_the_stored_index_finds_nearly_all_neighbours_in_a_part_of_its_cells(spa
     assert recall(found, tuples(policies.passage_cosine_top15(spark, medium_dir))) >= 0.95
     cells = store.read(CELLS).collect()
     assert cells[0].search_width < len(cells) / 2
-    assert tuples(VectorIndex(store).search(read_table(spark, medium_dir, "policy_queries"), 15)) == found
+    built = store.folders(CELLS)
+    assert tuples(policies.passage_approximate_top15(spark, medium_dir, store.root.path)) == found
+    assert store.folders(CELLS) == built
     assert tuples(policies.passage_approximate_top15(spark, medium_dir)) == found
 
 
@@ -178,8 +259,13 @@ def test_a_pair_model_chooses_eight_of_the_twelve_candidates(spark, small_dir):
     assert all(ids == expected[query][:8] for query, ids in tuples(contexts, "query_id", "passage_ids"))
 
 
-def test_phrase_coverage_rewards_word_order():
-    assert phrase_coverage(["Late van", "Late van", ""], ["a late van", "van late", "anything"]) == [1, 2 / 3, 0]
+def test_each_word_of_a_question_meets_its_nearest_word_in_the_passage(spark):
+    entries = [(0, "late", [2.0, 0.0]), (1, "overdue", [4.0, 3.0]), (2, "van", [0.0, 1.0])]
+    model = WordVectors.of(small_table(spark, entries, SCHEMAS["word_vectors"]), "three words", dimensions=2)
+    pairs = [(0, "Late van?", number, text) for number, text in enumerate(["van, late", "overdue", "other", None])]
+    columns = "query_id int, query_text string, passage_id int, text string"
+    scored = model.with_match_score(small_table(spark, pairs, columns))
+    assert dict(tuples(scored, "passage_id", "match_score")) == pytest.approx({0: 1, 1: 0.7, 2: 0, 3: 0})
 
 
 def test_an_onnx_model_scores_the_whole_of_a_long_passage(spark, tmp_path):

@@ -1,13 +1,16 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from latecast.errors import InvalidSetting, MissingUpstream, UnusableInput
 from latecast.session import small_table
 from latecast.sources import store as store_module
-from latecast.sources.scratch import materialize, shared_root
+from latecast.sources.files import Location
+from latecast.sources.scratch import materialize, releases_scratch, shared_root
 from latecast.sources.store import TableStore
 from tests.support import tuples
 
@@ -43,16 +46,58 @@ def test_a_failed_write_leaves_the_table_as_it_was_and_can_be_repeated(spark, st
 
 
 def test_upserts_replace_by_key_and_are_compacted(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_OPEN_UPSERTS", 2)
+    monkeypatch.setattr(store_module, "MIN_OPEN_UPSERTS", 2)
     loads = [[("a", 1), (None, 1), ("b", 1)], [("a", 2)], [(None, 3)], [("c", 4)]]
     for number, rows in [*enumerate(loads), (0, loads[0])]:
-        store.upsert("t", small_table(spark, rows, "key string, value int"), ["key"], f"load{number}")
+        store.upsert("t", small_table(spark, rows, "key string, value int").coalesce(1), ["key"], f"load{number}")
     assert tuples(store.read("t")) == [(None, 3), ("a", 2), ("b", 1), ("c", 4)]
     assert len(store.folders("t")) == 2
     with pytest.raises(InvalidSetting, match="has the key"):
         store.upsert("t", store.read("t"), ["value"])
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MIN_OPEN_UPSERTS", 2)
+    for value, rows in enumerate([spark.range(50_000), spark.range(0, 1, 1, 1), spark.range(0, 1, 1, 1)]):
+        store.upsert("t", rows.withColumn("value", F.lit(value)), ["id"])
+    assert len(store.folders("t")) == 3 and tuples(store.read("t").where("id < 2")) == [(0, 2), (1, 0)]
+
+
+@pytest.mark.parametrize("kind", ["append", "upsert"])
+def test_a_late_batch_asks_the_file_system_no_more_than_an_early_one(spark, store, monkeypatch, kind):
+    calls = []
+    for name in ("exists", "names", "size"):
+        real = getattr(Location, name)
+        monkeypatch.setattr(Location, name, lambda self, real=real: calls.append(real.__name__) or real(self))
+
+    def calls_for_batch(number: int) -> list[str]:
+        table, writer = f"table{number}", store.as_sole_writer()
+        for earlier in range(1, number - 1):
+            (folder := Path(store.root.path, table, f"{earlier:08d}-{kind}-batch{earlier}")).mkdir(parents=True)
+            pq.write_table(pa.table({"id": [earlier]}), folder / "part.parquet")
+            (folder / "_SUCCESS").touch()
+        for batch in (number - 1, number):
+            calls.clear()
+            write, how = (writer.write, "append") if kind == "append" else (writer.upsert, ["id"])
+            write(table, spark.range(batch, batch + 1), how, f"batch{batch}")
+        return list(calls)
+
+    assert calls_for_batch(100) == calls_for_batch(10) and "names" not in calls
+    assert ids(store, "table100") == list(range(1, 101))
+
+
+def test_a_job_releases_its_own_scratch_tables_and_no_others(spark):
+    earlier, made = materialize(spark.range(3)), []
+
+    @releases_scratch
+    def job():
+        made.extend((step := materialize(earlier.where("id > 0"))).inputFiles())
+        return step
+
+    assert tuples(job()) == [(1,), (2,)] and earlier.count() == 3
+    assert made and not any(Location(spark, path).exists() for path in made)
+
+
 def test_csv_exports_keep_awkward_text(spark, store):
     rows = small_table(
         spark, enumerate([" padded ", 'a "b", c', "two\nlines", "", None, "back\\slash", "配送"]), "id int, text string"

@@ -100,10 +100,22 @@ def test_daily_summaries_read_only_new_loads_until_the_table_is_replaced(spark,
     early, late = daily.where("batch_date <= '2025-03-03'"), daily.where("batch_date > '2025-03-03'")
     for batch, mode, contents in ((early, "replace", early), (late, "append", daily), (late, "replace", late)):
         store.write(name, batch, mode)
-        assert_same_rows(records(warehouse.daily_cells(store).drop("last_load")), records(summary_cells(contents)))
+        assert_same_rows(records(warehouse.stored_cells(store, DAILY)), records(summary_cells(contents)))
     assert scanned == [early.count(), late.count(), late.count()]
 
 
+def test_refreshing_a_named_store_needs_a_mode_and_keeps_its_own_rows_on_append(spark, small_dir, store):
+    daily, name = read_predictions(spark, small_dir, DAILY), prediction_table(DAILY)
+    own, newest = daily.where("batch_date = '2025-03-04'"), daily.where("batch_date = '2025-03-16'")
+    warehouse.write_predictions(store, DAILY, own)
+    with pytest.raises(InvalidSetting):
+        summaries.refresh_daily_store(spark, small_dir, store.root.path)
+    for mode, expected in (("append", own.union(newest)), ("replace", newest)):
+        loaded = summaries.refresh_daily_store(spark, small_dir, store.root.path, mode)
+        assert set(tuples(loaded, "if_exists")) == {(mode,)}
+        assert tuples(store.read(name)) == tuples(expected.drop("epoch"))
+
+
 def test_the_dictionary_lists_every_table_but_itself(spark, small_dir, store):
     first, second = (tuples(summaries.column_dictionary(spark, small_dir, store.root.path)) for _ in range(2))
     expected = [
@@ -111,6 +123,7 @@ def test_the_dictionary_lists_every_table_but_itself(spark, small_dir, store):
         for table in ("deliveries", "daily_orders", "scored_deliveries")
         for position, (column, kind) in enumerate(read_table(spark, small_dir, table).dtypes, 1)
     ]
+    assert store.names() == [warehouse.DICTIONARY], "no rows are copied"
     assert first == second and [row[:4] for row in first] == sorted(expected)
     assert all(described == (description != "") for *_, described, description in first)
     outcomes = {"actual_delayed", "actual_delay_hours", "predict_delay", "predict_severity", "predict_severity_label"}
