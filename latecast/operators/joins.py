@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.session import HOT_KEY_ROWS
-from latecast.sources.scratch import Sized
+from latecast.sources.scratch import Sized, materialize
+
+# Hot keys are listed by a hash of this many values. That bounds the list however many keys are hot, and a
+# key that merely shares a hot one's hash is split needlessly but joined correctly.
+HOT_KEY_SLOTS = 1 << 20
 
 
 def lookup_join(
@@ -28,18 +32,19 @@ def lookup_join(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, key_rows: str | None) -> DataFrame:
-    # Hot keys, null ones included, are listed by their hash, so that long keys do not swell the list.
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
     rows_per_task = HOT_KEY_ROWS.of(rows.sparkSession)
     if key_rows:
         counted, size = lookup.where(F.col(key_rows) > rows_per_task), F.sum(key_rows)
     else:
         counted, size = rows, F.count("*")
-    ways = counted.groupBy(key.alias("_hot_key")).agg(F.ceil(size / rows_per_task).cast("int").alias("_ways"))
-    hot = Sized.of(ways.where("_ways > 1")).as_join_side()
+    ways = counted.groupBy(key.alias("hash")).agg(F.ceil(size / rows_per_task).cast("int").alias("_ways"))
+    slots = ways.where("_ways > 1").groupBy(F.pmod("hash", F.lit(HOT_KEY_SLOTS)).alias("_hot_key"))
+    hot = F.broadcast(materialize(slots.agg(F.max("_ways").alias("_ways"))))
 
     def with_ways(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hot_key", key).join(hot, "_hot_key", "left").fillna({"_ways": 1})
+        slotted = side.withColumn("_hot_key", F.pmod(key, F.lit(HOT_KEY_SLOTS)))
+        return slotted.join(hot, "_hot_key", "left").fillna({"_ways": 1})
 
     # The input partition tells apart even identical rows, and is the same when a task is retried.
     salted = with_ways(rows).withColumn("_salt", F.spark_partition_id() % F.col("_ways"))

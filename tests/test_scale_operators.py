@@ -48,7 +48,7 @@ def test_a_large_lookup_is_not_broadcast_and_copies_of_a_hot_row_are_spread(spar
 def test_every_hot_key_is_split_however_many_there_are(spark):
     rows = spark.range(0, 24_000, 1, 2).selectExpr("id % 12000 AS key")
     with settings(spark, {**LARGE_DATA_METHODS, HOT_KEY_ROWS.key: "1"}):
-        joined = lookup_join(rows, spark.range(12_000).selectExpr("id AS key", "2 AS n"), ["key"], key_rows="n")
+        joined = lookup_join(rows, spark.range(12_000).selectExpr("id AS key", "2 AS n"), ["key"], "inner", "n")
         tasks = joined.select("key", F.spark_partition_id().alias("task")).distinct()
         # Two salted halves of a key meet in the same one of four tasks a quarter of the time.
         assert joined.count() == 24_000 and tasks.count() == pytest.approx(12_000 * 1.75, rel=0.02)
