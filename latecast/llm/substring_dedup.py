@@ -10,7 +10,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latecast.errors import InvalidSetting
@@ -28,10 +28,12 @@ from latecast.llm.winnowing import (
     passages,
 )
 from latecast.operators.joins import lookup_join
-from latecast.sources.scratch import materialize, releases_scratch
+from latecast.session import HOT_KEY_ROWS
+from latecast.sources.scratch import Sized, materialize, releases_scratch
 
 # Seeds are chained within stretches of so many words of the earlier document, which bounds a passage.
 CHAIN_WORDS = 256
+SIGHTINGS_OF_A_HOT_KEY = 20
 PASSAGE_KEY = ["source_id", "first", "last"]
 
 
@@ -92,14 +94,27 @@ def _chains(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
 
 
 def _later_occurrences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All but the earliest row of each key, with `source_id` and `source_start` of that earliest one."""
+    """All but the earliest of each key's stored rows, with `source_id` and `source_start` of that earliest one.
+
+    Most keys take a single shuffle into a window. Keys too large for a task, which a sample is enough to
+    spot, are instead reduced to their earliest row where they lie. The result is the same either way.
+    """
     place = F.struct("doc_id", "start")
-    earliest = rows.groupBy(*keys).agg(F.min(place).alias("earliest"), F.count("*").alias("rows")).where("rows > 1")
-    later = lookup_join(rows, earliest, keys, "inner", "rows").where(place != F.col("earliest"))
+    share = min(1.0, SIGHTINGS_OF_A_HOT_KEY / HOT_KEY_ROWS.of(rows.sparkSession))
+    hot = Sized.of(rows.sample(share, seed=0).groupBy(*keys).count().where(F.col("count") > SIGHTINGS_OF_A_HOT_KEY))
+    crowded, ordinary = (lookup_join(rows, hot, keys, how) for how in ("left_semi", "left_anti"))
+    so_far = Window.partitionBy(*keys).orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
+    found = ordinary.withColumn("earliest", record({name: F.first(name).over(so_far) for name in ("doc_id", "start")}))
+    if not hot.rows.isEmpty():
+        earliest = crowded.groupBy(*keys).agg(F.min(place).alias("earliest"))
+        found = found.unionByName(lookup_join(rows, earliest, keys, "inner"))
+    later = found.where(place != F.col("earliest"))
     return later.selectExpr(*rows.columns, "earliest.doc_id AS source_id", "earliest.start AS source_start")
 
 
 def _with_texts(per_document: DataFrame, texts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """Add `text`. The texts of other documents are left behind before the shuffle; `ids` may list ours more cheaply."""
-    needed = (per_document if ids is None else ids).select("doc_id").distinct()
-    return per_document.join(lookup_join(texts, needed, ["doc_id"], "left_semi").hint("merge"), "doc_id")
+    """Add `text`. If our ids, which `ids` may list more cheaply, are few, the other texts are not even shuffled."""
+    needed = Sized.of((per_document if ids is None else ids).select("doc_id").distinct())
+    if needed.fits_broadcast:
+        texts = texts.join(needed.as_join_side(), "doc_id", "left_semi")
+    return per_document.join(texts.hint("merge"), "doc_id")
