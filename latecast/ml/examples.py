@@ -12,7 +12,7 @@ from latecast.ml.encoder import ORDER_INPUTS, TREE_ORDER, OrderEncoder
 from latecast.operators.sampling import split_stratified
 from latecast.operators.targets import with_targets
 from latecast.session import on_all_cores
-from latecast.sources.scratch import materialize
+from latecast.sources.scratch import materialize, releases_scratch
 
 # A training partition holds at most the first number of rows. Small data is still cut into up to
 # MIN_PARTITIONS pieces of the second.
@@ -49,10 +49,11 @@ def severity_examples(deliveries: DataFrame, folds: int = 3) -> DataFrame:
     return _examples(rows.where("delayed_flag = 1 AND label > 0"), "label", folds)
 
 
+@releases_scratch
 def _examples(rows: DataFrame, stratum: str, folds: int) -> DataFrame:
     require_columns(rows, ORDER_INPUTS)
     columns = dict.fromkeys(["delivery_id", "label", stratum, *ORDER_INPUTS])
-    return materialize(split_examples(rows.select(*columns), stratum, folds))
+    return split_examples(rows.select(*columns), stratum, folds)
 
 
 def train_side(examples: DataFrame) -> DataFrame:
