@@ -41,8 +41,8 @@ def pack_documents(
     A document is its ids under the tokenizer, a local file, and then `end_id`. Each id lies in exactly one
     piece, as little-endian unsigned 32-bit numbers in `ids`. Pieces fill their sequence from offset 0 without
     gaps, and every sequence but the last has `window` tokens. Each holds the sources in the given
-    `proportions` of tokens, to within a few tokens, for as long as they last; sources that are not named
-    come last. By default the proportions are those of the input, so that all sources last to the end.
+    `proportions` of tokens, to within a few tokens, for as long as they last; a source that has none is
+    refused. By default the proportions are those of the input, so that all sources last to the end.
 
     A null text is empty and packs as `end_id` alone, and a null source is a source of its own. Every row is
     packed: rows that share an id, or have none, are told apart by `copy`, from 0. Within a source, documents
@@ -106,6 +106,8 @@ def _queues(lengths: DataFrame, proportions: Mapping | None, seed: int) -> DataF
     sources = lengths.groupBy(F.struct("source").alias("key")).agg(F.sum("doc_tokens").alias("weight"))
     if proportions is not None:
         weighted = with_weights(sources.drop("weight"), proportions)
+        if unweighted := weighted.where("weight = 0").first():
+            raise InvalidSetting(f"every row is packed, so source {unweighted.key.source!r} needs a proportion too")
         scaled = F.round(F.col("weight") * WEIGHT_SCALE / max(proportions.values())).cast("bigint")
         sources = weighted.withColumn("weight", F.greatest(scaled, F.lit(1)))
     numbered = number_rows(sources, [], ["key"]).selectExpr("key", "position AS queue", "weight")

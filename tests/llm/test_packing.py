@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from latecast.errors import InvalidSetting
 from latecast.llm import tokens
 from latecast.llm.jobs import END_ID, tokenizer_file
 from latecast.llm.packing import assemble_sequences, pack_documents
@@ -63,14 +64,19 @@ def test_every_id_is_packed_once_and_every_window_has_the_mix_of_the_whole(spark
 
 def test_given_proportions_hold_until_a_source_runs_dry_however_rows_are_partitioned(spark):
     def packed(docs) -> list[dict]:
-        pieces = pack_documents(docs, tokenizer_file(), END_ID, WINDOW, {"hot": 1, "b": 3}, lane_windows=5)
+        pieces = pack_documents(docs, tokenizer_file(), END_ID, WINDOW, {"hot": 1, "b": 6, None: 1}, lane_windows=5)
         return records(pieces.orderBy("sequence_id", "offset"))
 
     pieces = packed(documents(spark, corpus()))
     windows = windows_of(pieces)
-    with_both = [window for window in windows if window["b"]][:-5]
-    assert len(with_both) > 20 and all(abs(window["b"] - 48) <= 2 and window[None] <= 1 for window in with_both)
-    assert set(windows[-1]) == {None} and pieces == packed(documents(spark, corpus()[::-1]).repartition(5))
+    with_all = [window for window in windows if window["b"]][:-5]
+    assert len(with_all) > 20 and all(abs(window["b"] - 48) <= 2 and abs(window[None] - 8) <= 1 for window in with_all)
+    assert set(windows[-1]) == {"hot"} and pieces == packed(documents(spark, corpus()[::-1]).repartition(5))
+
+
+def test_a_source_without_a_proportion_is_refused(spark):
+    with pytest.raises(InvalidSetting, match="source None"):
+        pack_documents(documents(spark, corpus()), tokenizer_file(), END_ID, proportions={"hot": 1, "b": 1})
 
 
 @given(st.lists(QUEUES, min_size=1), st.integers(1, 30))
