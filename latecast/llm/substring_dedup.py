@@ -96,11 +96,12 @@ def _chains(texts: DataFrame, winnowing: Winnowing) -> DataFrame:
 def _later_occurrences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All but the earliest of each key's stored rows, with `source_id` and `source_start` of that earliest one.
 
-    Most keys take a single shuffle into a window. Keys too large for a task, which a sample is enough to
-    spot, are instead reduced to their earliest row where they lie. The result is the same either way.
+    Most keys take a single shuffle into a window. Keys with more than one task's share of the rows, which a
+    sample is enough to spot, are reduced to their earliest row where they lie. The result is the same either way.
     """
-    place = F.struct("doc_id", "start")
-    share = min(1.0, SIGHTINGS_OF_A_HOT_KEY / HOT_KEY_ROWS.of(rows.sparkSession))
+    spark, place = rows.sparkSession, F.struct("doc_id", "start")
+    rows_per_task = min(HOT_KEY_ROWS.of(spark), 1 + rows.count() // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    share = min(1.0, SIGHTINGS_OF_A_HOT_KEY / rows_per_task)
     hot = Sized.of(rows.sample(share, seed=0).groupBy(*keys).count().where(F.col("count") > SIGHTINGS_OF_A_HOT_KEY))
     crowded, ordinary = (lookup_join(rows, hot, keys, how) for how in ("left_semi", "left_anti"))
     so_far = Window.partitionBy(*keys).orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
