@@ -1,10 +1,9 @@
 """Tokenising texts in tasks with a tokenizer file of the `tokenizers` library."""
 
+import codecs
 import json
 import os
-import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +11,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from latecast.llm.arrays import list_lengths, offsets_of, portions, text_slices
 from latecast.session import ship_to_executors
@@ -22,6 +21,12 @@ ship_to_executors(__name__)
 TEXT_BYTES_AT_ONCE = 4 << 20
 TOKENIZER_BYTES_AT_ONCE = 16 << 10
 REMEMBERED_BYTES = 64 << 20
+ID_LISTS = pa.list_(pa.uint32())
+LATIN_WORD = "^[!-~\u00c0-\u024f]+$"
+LETTERS_AND_A_STOP = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+# Byte-level models write unprintable bytes as the characters from 256 on, and other bytes as themselves.
+UNPRINTABLE = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+BYTE_CHARACTERS = "".join(chr(256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
 
 
 class Encoder:
@@ -41,13 +46,16 @@ class Encoder:
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's begin."""
-        if not self.drops_white_space:
-            ids = self._tokenized(texts)
-            return ids.flatten().to_numpy(), offsets_of(list_lengths(ids))
-        words = pc.ascii_split_whitespace(texts)
-        encoded = words.flatten().dictionary_encode()
-        ids = self._ids_of_words(encoded.dictionary).take(encoded.indices)
-        return ids.flatten().to_numpy(), offsets_of(list_lengths(ids))[offsets_of(list_lengths(words))]
+        ids = _word_by_word(texts, self._ids_of_forms) if self.drops_white_space else self._tokenized(texts)
+        return ids.flatten().to_numpy(), offsets_of(list_lengths(ids))
+
+    def _ids_of_forms(self, distinct: pa.StringArray) -> pa.ListArray:
+        """'Word', 'word,' and 'word.' are tokenised and remembered as one word, where that changes no id."""
+        if not (self.latin_words and self.latin_words.folds_case_and_parts_stops):
+            return self._ids_of_words(distinct)
+        parted = pc.replace_substring(pc.replace_substring(pc.ascii_lower(distinct), ".", " ."), ",", " ,")
+        plain = pc.match_substring_regex(distinct, LETTERS_AND_A_STOP)
+        return _word_by_word(pc.if_else(plain, parted, distinct), self._ids_of_words)
 
     def _ids_of_words(self, distinct: pa.StringArray) -> pa.ListArray:
         if self.words.nbytes + self.word_ids.nbytes > REMEMBERED_BYTES:
@@ -56,39 +64,43 @@ class Encoder:
         slots = np.full(len(distinct) + 1, -1)
         slots[pc.index_in(self.words, distinct).fill_null(len(distinct)).to_numpy()] = np.arange(len(self.words))
         new = np.flatnonzero(slots[:-1] < 0)
-        slots[new] = len(self.words) + np.arange(len(new))
-        self.words = pa.concat_arrays([self.words, distinct.take(new)])
-        self.word_ids = pa.concat_arrays([self.word_ids, self._tokenized(distinct.take(new))])
+        is_latin = self.latin_words.takes(distinct.take(new)) if self.latin_words else np.zeros(len(new), bool)
+        latin, others = distinct.take(new[is_latin]), distinct.take(new[~is_latin])
+        slots[np.append(new[is_latin], new[~is_latin])] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, latin, others])
+        self.word_ids = pa.concat_arrays([self.word_ids, *self._latin_ids(latin), self._tokenized(others)])
         return self.word_ids.take(slots[:-1])
 
+    def _latin_ids(self, words: pa.StringArray) -> Iterator[pa.ListArray]:
+        for rows in portions(pc.binary_length(words).to_numpy(), TOKENIZER_BYTES_AT_ONCE):
+            ids = self.latin_words.ids(words[rows])
+            yield self._tokenized(words[rows]) if ids is None else ids
+
     def _tokenized(self, texts: pa.StringArray) -> pa.ListArray:
-        ids, lengths = [], []
+        ids = []
         for rows in portions(pc.binary_length(texts).to_numpy(), TOKENIZER_BYTES_AT_ONCE):
-            some = texts[rows].to_pylist()
-            found = self.latin_words.ids(some) if self.latin_words else {}
-            rest = [text for text in some if text not in found]
-            encodings = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
-            found.update(zip(rest, (encoding.ids for encoding in encodings)))
-            ids += chain.from_iterable(map(found.get, some))
-            lengths += map(len, map(found.get, some))
-        return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), pa.array(ids, pa.uint32()))
+            encodings = self.tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+            ids.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
+        return pa.chunked_array(ids, ID_LISTS).combine_chunks()
 
 
 class LatinWords:
-    """A tokenizer's own normaliser, split pattern and model, applied without tracking each character's offset.
+    """A tokenizer's own normaliser, split pattern and model, each applied to a long run of words in one call.
 
-    That tracking is most of the cost of a single word. Only words of Latin letters and ASCII signs are
-    taken, because on those all regular-expression engines agree.
+    The tokenizer itself tracks every character's offset through these steps, which is most of the cost of a
+    word. Only words of Latin letters and ASCII signs are taken, because on those all regular-expression
+    engines agree.
     """
 
     def __init__(self, tokenizer: Tokenizer, split_pattern: str):
-        self.normalize, self.tokenize = tokenizer.normalizer.normalize_str, tokenizer.model.tokenize
-        self.split = regex.compile(split_pattern).findall
-        added = "".join(f"(?!.*{re.escape(token.content)})" for token in tokenizer.get_added_tokens_decoder().values())
-        self.takes = re.compile(f"(?i:{added})[!-~\u00c0-\u024f]+").fullmatch
-        # Byte-level models write unprintable bytes as the characters from 256 on, and other bytes as themselves.
-        unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
-        self.byte_characters = {byte: 256 + number for number, byte in enumerate(unprintable)}
+        self.normalize = tokenizer.normalizer.normalize_str
+        self.split = regex.compile(f" |{split_pattern}").findall
+        self.added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self.model = Tokenizer(tokenizer.model)
+        self.model.pre_tokenizer = CharDelimiterSplit(_spelled_in_bytes("\n"))
+        self.space_ids = self._ids_of([" "])
+        parted = self.split(self.normalize("Aé.ÉB,")) == ["aé", ".", "éb", ","]
+        self.folds_case_and_parts_stops = parted and all(regex.search(r"[^\p{L}., ]", token) for token in self.added)
 
     @classmethod
     def of(cls, tokenizer: Tokenizer, definition: dict) -> "LatinWords | None":
@@ -97,21 +109,41 @@ class LatinWords:
             case [
                 {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
-            ]:
+            ] if not regex.compile(pattern).groups:
                 return cls(tokenizer, pattern)
         return None
 
-    def ids(self, texts: list[str]) -> dict[str, list[int]]:
-        """The ids of those texts that are such words."""
-        words = list(filter(self.takes, texts))
-        normalized = self.normalize(" ".join(words)).split(" ")
-        return dict(zip(words, map(self._ids_of, normalized))) if len(normalized) == len(words) else {}
-
-    def _ids_of(self, word: str) -> list[int]:
-        pieces = self.split(word)
-        if not word.isascii():
-            pieces = [piece.encode().decode("latin-1").translate(self.byte_characters) for piece in pieces]
-        return [token.id for piece in pieces for token in self.tokenize(piece)]
+    def takes(self, words: pa.StringArray) -> np.ndarray:
+        taken = pc.match_substring_regex(words, LATIN_WORD)
+        for token in self.added:
+            taken = pc.and_not(taken, pc.match_substring(words, token, ignore_case=True))
+        return taken.to_numpy(zero_copy_only=False)
+
+    def ids(self, words: pa.StringArray) -> pa.ListArray | None:
+        """Each word's ids, told apart by the id of a space after it; None if the spaces do not come through."""
+        ids = self._ids_of(self.split(self.normalize(" ".join(words.to_numpy(zero_copy_only=False)) + " ")))
+        spaces = np.flatnonzero(np.isin(ids, self.space_ids))
+        if len(spaces) != len(words):
+            return None
+        offsets = np.append(0, spaces - np.arange(len(words))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, spaces))
+
+    def _ids_of(self, pieces: list[str]) -> np.ndarray:
+        (encoding,) = self.model.encode_batch_fast([_spelled_in_bytes("\n".join(pieces))], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+
+def _word_by_word(texts: pa.StringArray, ids_of_distinct: Callable[[pa.StringArray], pa.ListArray]) -> pa.ListArray:
+    """Each text's ids, put together from those of the distinct words of all texts."""
+    words = pc.ascii_split_whitespace(texts)
+    encoded = words.flatten().dictionary_encode()
+    ids = ids_of_distinct(encoded.dictionary).take(encoded.indices)
+    offsets = offsets_of(list_lengths(ids))[offsets_of(list_lengths(words))]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.flatten())
+
+
+def _spelled_in_bytes(text: str) -> str:
+    return codecs.charmap_decode(text.encode(), "strict", BYTE_CHARACTERS)[0]
 
 
 def id_type(definition: str, end_id: int) -> str:

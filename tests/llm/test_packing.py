@@ -105,6 +105,18 @@ def test_remembering_and_forgetting_words_changes_no_id(name, by_word, monkeypat
     check()
 
 
+def test_forms_of_a_word_are_remembered_once_and_keep_their_ids():
+    encoder = tokens.Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    encoder.encode(pa.array(["Grüne grüne, grüne. GRüNE."]))
+    assert sorted(encoder.words.to_pylist()) == [",", ".", "grüne"]
+
+    shapes = ("{}", "{}.", "A{},", "{}B.", "a.{}", "It'S{}", "J\u030c{}.", "<|ENDOFTEXT|>{}", "{}<|endoftext|>,")
+    texts = [shape.format(chr(code)) for code in range(1, 0x400) for shape in shapes]
+    ids, offsets = encoder.encode(pa.array(texts))
+    expected = [encoding.ids for encoding in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_short_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     listed = [(0, 2, [7]), (0, 0, [5, 6]), (1, 0, [8, 9])]
     rows = [(sequence, offset, len(ids), np.array(ids, "<u4").tobytes()) for sequence, offset, ids in listed]
