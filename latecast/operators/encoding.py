@@ -44,10 +44,18 @@ def indicator_counts(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class Indicators:
-    """The trained one-hot columns: a row per `column_name` and `indicator` with its `index`, and their number."""
+    """The trained one-hot columns: a row per `column_name` and `indicator` with its `index`.
+
+    `sizes` has their number per category. It is counted if left out, so a stored table is enough to encode.
+    """
 
     table: Sized
-    sizes: Mapping[str, int]
+    sizes: Mapping[str, int] | None = None
+
+    def __post_init__(self):
+        if self.sizes is None:
+            counts = dict(self.table.rows.groupBy("column_name").count().collect())
+            object.__setattr__(self, "sizes", {column: counts.get(column, 0) for column in CATEGORIES})
 
     @classmethod
     def fit(cls, history: DataFrame, drop_first: bool = True) -> "Indicators":
