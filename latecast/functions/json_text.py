@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 END_KEY = "end_of_json"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+ACCEPT_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# No string is in single quotes or holds a raw control character.
+STRICT_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1F]++|\\.)*+")*+\z"""
+# Spark can hold any JSON text up to this size as a variant.
+SAFE_VARIANT_BYTES = 16 << 20
 
 
 def _before_marker(text: Column) -> Column:
@@ -39,6 +44,14 @@ def last_entry(entries: Column, key: str) -> Column:
 
 
 def embedded_object(text: Column) -> Column:
-    """The JSON object from the first '{' to the last '}' as a map of variants, else null."""
-    braced = F.regexp_extract(text, r"(?s)\A[^{]*+(\{.*\})", 1)
-    return _only_object(F.try_variant_get(F.try_parse_json(_before_marker(braced)), "$", "array<map<string,variant>>"))
+    """The JSON object from the first '{' to the last '}' as a map of variants, else null.
+
+    If `ACCEPT_REPEATED_KEYS` holds while the column is added to a DataFrame, the last of a repeated key
+    counts. Only `from_json` remembers that setting, and it raises on bad text, so it gets just the valid
+    JSON that `try_parse_json` has refused.
+    """
+    listed = _before_marker(F.regexp_extract(text, r"(?s)\A[^{]*+(\{.*\})", 1))
+    is_valid = (F.json_array_length(listed) == 2) & listed.rlike(STRICT_STRINGS)
+    with_repeats = F.when(is_valid & (F.octet_length(listed) <= SAFE_VARIANT_BYTES), F.from_json(listed, "variant"))
+    parsed = F.coalesce(F.try_parse_json(listed), with_repeats)
+    return _only_object(F.try_variant_get(parsed, "$", "array<map<string,variant>>"))

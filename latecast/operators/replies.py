@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.functions.delivery import RISK_LEVELS, mapped
-from latecast.functions.json_text import embedded_object, json_entries
+from latecast.functions.json_text import ACCEPT_REPEATED_KEYS, embedded_object, json_entries
 from latecast.functions.numbers import whole_id
 from latecast.functions.shapes import all_of, computed_once, fan_out
 from latecast.functions.text import (
@@ -23,6 +23,7 @@ from latecast.functions.text import (
 )
 from latecast.operators.joins import lookup_join
 from latecast.operators.ranking import first_per_key
+from latecast.session import temporary_settings
 
 HORIZONS = ("quick-win", "short-term", "long-term")
 # A complete reply has at least so many valid records.
@@ -118,10 +119,9 @@ def parse_replies(outputs: DataFrame, tools: Sequence[str] = tuple(TOOLS)) -> Da
     """Parse the replies of these tools, once each, into `status`, `summary` and `records`.
 
     `records` holds the tool's list with all fields as text, and is empty if there is none. An entry
-    that is no object becomes null and leaves its neighbours alone. The session is set to accept
-    repeated keys in JSON, which language models do write; the last one counts.
+    that is no object becomes null and leaves its neighbours alone. Of repeated keys, which language
+    models do write, the last one counts.
     """
-    outputs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = dict.fromkeys(field for tool in tools for field in TOOLS[tool].required + TOOLS[tool].optional)
     record_list = f"array<struct<{', '.join(f'{field}: string' for field in fields)}>>"
     listed = F.try_element_at("_object", mapped(F.col("tool"), {tool: TOOLS[tool].list_name for tool in tools}))
@@ -132,11 +132,9 @@ def parse_replies(outputs: DataFrame, tools: Sequence[str] = tuple(TOOLS)) -> Da
         "summary": F.expr("try_cast(try_element_at(_object, 'summary') AS string)"),
         "records": F.ifnull(F.try_variant_get(listed, "$", record_list), F.array()),
     }
-    return (
-        chosen.withColumn("_object", computed_once(embedded_object(F.col("payload"))))
-        .withColumns(parts)
-        .drop("_object", "payload")
-    )
+    with temporary_settings(outputs.sparkSession, ACCEPT_REPEATED_KEYS):
+        parsed = chosen.withColumn("_object", computed_once(embedded_object(F.col("payload"))))
+    return parsed.withColumns(parts).drop("_object", "payload")
 
 
 def records_of(replies: DataFrame, tool: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from latecast.session import temporary_settings
 from latecast.sources.store import TableStore
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,15 +53,10 @@ def start_stream(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
     # A query copies the session's settings as it starts, so they need to hold only for that moment.
-    conf = rows.sparkSession.conf
-    unset = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-    try:
-        for key in unset:
-            conf.set(key, STATE_SETTINGS[key])
+    spark = rows.sparkSession
+    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    with temporary_settings(spark, unset):
         return writer.start()
-    finally:
-        for key in unset:
-            conf.unset(key)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -47,6 +47,26 @@ def test_only_one_complete_object_counts_as_json(spark):
     assert [row[1:] for row in found] == list(payloads.values())
 
 
+def test_damaged_replies_with_repeated_keys_are_read_like_strict_json_and_leave_the_session_alone(spark):
+    # A sound reply, corrupted on purpose at every place in turn.
+    sound = r'{"content": {"a": 1}, "content": [{"email_content": "it\"s\u0041"}, -1.5e3, null]}'
+    damage = ["", *"\"'\\,:[]{}0\n"]
+    payloads = [sound[:at] + sign + sound[at + cut :] for at in range(len(sound)) for sign in damage for cut in (0, 1)]
+
+    def by_python(payload: str) -> tuple[str, int]:
+        try:
+            found = json.loads(payload[payload.find("{") : payload.rfind("}") + 1])
+        except ValueError:
+            return "unparseable", 0
+        return "parsed", len(found["content"]) if isinstance(found.get("content"), list) else 0
+
+    before = spark.conf.getAll
+    rows = [{"output_id": number, "tool": "email", "payload": text} for number, text in enumerate(payloads)]
+    counts = replies.validation_counts(replies.parse_replies(table(spark, "tool_outputs", rows)))
+    assert spark.conf.getAll == before
+    assert [row[1:] for row in tuples(counts, "output_id", "status", "total_records")] == list(map(by_python, payloads))
+
+
 def test_a_recommendation_page_shows_each_action_with_its_data_and_quote(spark, tmp_path, store):
     action = {"action": "Add vans", "action_desc": "Two more.", "category": "Quick Win", "dimension": "region"}
     action |= {"supporting_data": "61% late", "sla_reference": "SLA 2.1"}
