@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import ClassificationModel, LinearSVCModel, NaiveBayesModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,7 @@ from latecast.functions.shapes import fan_out
 from latecast.ml.encoder import NUMERIC_INPUTS, OrderEncoder
 from latecast.ml.examples import encoded_for_fitting
 from latecast.operators.metrics import binary_metrics, error_metrics
-from latecast.session import concurrently, on_all_cores, small_table
+from latecast.session import DENSE_SLOTS, concurrently, on_all_cores, small_table
 from latecast.sources.scratch import materialize
 
 # An order is called delayed above this probability.
@@ -28,7 +28,7 @@ def with_output(model: Model, encoded: DataFrame, column: str) -> DataFrame:
 
     The score is a probability, except where there is none or it saturates: then it is a margin.
     """
-    scored = model.transform(encoded)
+    scored = model.transform(_dense_for_ensembles(model, encoded))
     if not isinstance(model, ClassificationModel):
         output = F.col("prediction")
     elif _scores_by_margin(model):
@@ -46,6 +46,13 @@ def verdict(model: Model, output: str) -> Column:
     return (F.col(output) > (0.0 if _scores_by_margin(model) else DELAY_THRESHOLD)).cast("int")
 
 
+def _dense_for_ensembles(model: Model, encoded: DataFrame) -> DataFrame:
+    """Every node of every tree would search a sparse vector for its slot, so a narrow one is spelled out first."""
+    if not hasattr(model, "treeWeights") or model.numFeatures > DENSE_SLOTS.of(encoded.sparkSession):
+        return encoded
+    return encoded.withColumn("features", array_to_vector(vector_to_array("features")))
+
+
 def _scores_by_margin(model: Model) -> bool:
     return isinstance(model, (LinearSVCModel, NaiveBayesModel))
 

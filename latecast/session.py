@@ -43,6 +43,7 @@ BROADCAST_BYTES = Limit("spark.latecast.broadcastBytes", 32 << 20)
 ONE_TASK_BYTES = Limit("spark.latecast.oneTaskBytes", 8 << 20)
 HOT_KEY_ROWS = Limit("spark.latecast.hotKeyRows", 500_000)
 TILE_VECTORS = Limit("spark.latecast.tileVectors", 100_000)
+DENSE_SLOTS = Limit("spark.latecast.denseSlots", 1_000)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -25,6 +25,7 @@ LARGE_DATA_METHODS = {
     session.ONE_TASK_BYTES.key: "0",
     session.HOT_KEY_ROWS.key: "20",
     session.TILE_VECTORS.key: "25",
+    session.DENSE_SLOTS.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",
