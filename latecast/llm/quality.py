@@ -1,7 +1,7 @@
 """Quality rules: figures of each text, and boilerplate found by cross-document line frequency.
 
-DataFrame operations only. Just the hashes of lines are shuffled to count them; the texts stay where they
-are as long as the list of boilerplate lines is small enough to broadcast.
+DataFrame operations only. Just hashes are shuffled to count the lines; the texts stay where they are as
+long as the list of the documents with frequent lines is small enough to broadcast.
 """
 
 from collections.abc import Callable
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from latecast.functions.shapes import fan_out, record
 from latecast.functions.text import or_empty
+from latecast.llm.boilerplate import with_boilerplate
 from latecast.llm.corpus import set_others_aside, with_others
 from latecast.llm.expressions import WORD, let, word_count, words_of
-from latecast.operators.joins import lookup_join
-from latecast.sources.scratch import materialize
 
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 3
@@ -26,9 +25,8 @@ FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 class QualityLimits:
     min_words: int = 50
     max_repeat_percent: int = 50
-    # A line is boilerplate if it is in more than this many of its host's documents, and in more than this share.
+    # A line is boilerplate if it is in more than this many of its host's documents; near copies count as one.
     max_line_documents: int = 5
-    max_line_share: float = 0.01
     # A document is depleted if boilerplate was more than this part of its words.
     max_removed_percent: int = 50
 
@@ -47,18 +45,12 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     row is judged, repeated ones too, and ids play no part. Other columns are carried along unless a result
     has their name. No rows give no rows.
     """
-    rows = set_others_aside(docs, ["text", host]).withColumn("host_key", F.struct(host))
-    rows = lookup_join(rows, boilerplate_lines(docs, host, limits), ["host_key"])
-    parts = {
-        "words": words_of("text"),
-        "lines": F.split(or_empty("text"), "\n"),
-        "dropped": let(_line_hashes(F.col("text")), _are_boilerplate),
-    }
-    rows = rows.select("*", fan_out([parts]))
+    rows = with_boilerplate(set_others_aside(docs, ["text", host]), host, limits.max_line_documents)
+    rows = rows.select("*", fan_out([{"words": words_of("text"), "lines": F.split(or_empty("text"), "\n")}]))
 
-    words, lines, dropped = F.col("words"), F.col("lines"), F.col("dropped")
+    words, lines, dropped = F.col("words"), F.col("lines"), F.col("boilerplate")
     worded_lines = F.filter(lines, lambda line: line.rlike(WORD))
-    removed = F.filter(lines, lambda _, at: dropped[at])
+    removed = F.transform(dropped, lambda at: lines[at])
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -68,7 +60,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
         "n_removed_lines": F.size(removed),
         "n_removed_words": word_count(F.concat_ws(" ", removed)),
     }
-    rest = F.when(F.col("text").isNotNull(), F.concat_ws("\n", F.filter(lines, lambda _, at: ~dropped[at])))
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    rest = F.when(F.col("text").isNotNull(), F.concat_ws("\n", F.transform(staying, lambda at: lines[at])))
     figures = {name: count.cast("bigint") for name, count in counts.items()}
     rows = rows.select("*", fan_out([figures])).withColumn("text", rest)
 
@@ -79,39 +72,6 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     return with_others(rows.withColumns(verdicts), "text", host, *counts, *verdicts)
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """Per host, as the struct `host_key`, the hashes of its `boilerplate` lines.
-
-    Documents with the same text count once, so that being copied does not turn a document into boilerplate.
-    A host's list is shorter than its mean lines per document over `max_line_share`, however large the host.
-    """
-    # Each document also gets one null line, which therefore counts the host's documents.
-    lines = F.array_distinct(F.array_append(_line_hashes(F.col("text")), F.lit(None).cast("bigint")))
-    hashed = docs.select(F.struct(host).alias("host_key"), F.xxhash64("text").alias("document"), lines.alias("lines"))
-    counts = (
-        hashed.select("host_key", "document", F.explode("lines").alias("line"))
-        .groupBy("host_key", "line")
-        .agg(F.count_distinct("document").alias("documents"))
-        .where(F.col("documents") > limits.max_line_documents)
-    )
-    counts = materialize(counts)
-    hosts = counts.where("line IS NULL").select("host_key", F.col("documents").alias("host_documents"))
-    frequent = lookup_join(counts.where("line IS NOT NULL"), hosts, ["host_key"], "inner")
-    frequent = frequent.where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
-    return frequent.groupBy("host_key").agg(F.collect_list("line").alias("boilerplate"))
-
-
-def _line_hashes(text: Column) -> Column:
-    """Per line, a hash of its lower-cased letters, so that dates and counters don't hide it; null if it has none."""
-    letters = F.lower(F.regexp_replace(or_empty(text), r"[^\p{L}\n]+", ""))
-    return F.transform(F.split(letters, "\n"), lambda line: F.when(line != "", F.xxhash64(line)))
-
-
-def _are_boilerplate(hashes: Column) -> Column:
-    present = F.array_intersect(F.col("boilerplate"), hashes)
-    return let(present, lambda found: F.transform(hashes, lambda line: F.array_contains(found, line).eqNullSafe(True)))
-
-
 def _repeated_words(words: Column) -> Column:
     """Windows are first sorted as numbers, a 32-bit hash above the position; only those that tie are spelled out."""
 

@@ -1,8 +1,10 @@
 from random import Random
 
-from latecast.llm.quality import FIGURES, QualityLimits, apply_quality_rules
+from latecast.llm.near_dedup import drop_near_duplicates
+from latecast.llm.quality import FIGURES, apply_quality_rules
+from latecast.sources.scratch import materialize
 from tests.llm import plain
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import records, tuples
 
 
@@ -28,12 +30,34 @@ def test_lines_that_are_frequent_on_a_host_go_and_depleted_documents_are_rejecte
     rows += [(200 + key, article, None, "shop") for key in range(40)]
     rows += [(300 + key, prose(random, 50), None, "news") for key in range(100)]
     rows.append((400, f"visited times\n{article}", None, "news"))
-    judged = apply_quality_rules(documents(spark, rows), limits=QualityLimits(max_line_share=0.1))
+    judged = apply_quality_rules(documents(spark, rows))
 
     found = {row["doc_id"]: row for row in records(judged)}
     for doc_id, text, *_ in rows:
         row = found[doc_id]
-        stripped = doc_id < 14 or 100 <= doc_id < 200
+        stripped = doc_id < 14 or 19 <= doc_id < 200 or doc_id == 400
         assert row["text"] == (text.partition("\n")[2] if stripped else text) and row["n_removed_lines"] == stripped
         assert row["n_removed_words"] == len(plain.words(text)) - len(plain.words(row["text"]))
         assert row["kept"] == (not row["depleted"]) == (doc_id not in (100, 102, 104))
+
+
+def test_on_a_large_host_templates_go_while_clean_documents_and_one_of_each_near_copy_stay(spark):
+    random = Random("large host")
+    bodies = {doc_id: prose(random, 60) for doc_id in range(3000)}
+    footers = [footer for uses in (6, 25, 900) for footer in [prose(random, 8)] * uses]
+    quotation, frame = prose(random, 8), prose(random, 180)
+    bodies |= {doc_id: f"{bodies[doc_id]}\n{quotation}" for doc_id in range(2000, 2005)}
+    for first, size in ((4000, 8), (5000, 60)):
+        article = "\n".join(prose(random, 30) for _ in range(12))
+        bodies |= {first + copy: edited(random, article, 2) for copy in range(size)}
+    article = prose(random, 300)
+    bodies |= {6000 + copy: f"{article}\n{prose(random, 4)}" for copy in range(10)}
+    thin = {7000 + page: prose(random, 60) for page in range(7)}
+    texts = bodies | {doc_id: f"{bodies[doc_id]}\n{footer}" for doc_id, footer in enumerate(footers)}
+    texts |= {doc_id: f"{frame}\n{body}" for doc_id, body in thin.items()}
+    texts[4001] += f"\n{footers[0]}"
+
+    judged = materialize(apply_quality_rules(documents(spark, texts)).select("doc_id", "text", "kept"))
+    assert dict(tuples(judged, "doc_id", "text")) == bodies | thin
+    survivors = [doc_id for (doc_id,) in tuples(drop_near_duplicates(judged.where("kept")), "doc_id")]
+    assert survivors == [*range(3000), 4000, 5000, 6000]
