@@ -1,13 +1,14 @@
 """Finding and masking secrets, by fixed rules and by how random a token looks. DataFrame operations only.
 
 Two first-order character Markov models, one of random strings and one of ordinary identifiers, are trained
-from labelled samples. A token is a secret if it is much likelier under the first than under the second.
+from labelled samples. A token is a secret if it is much likelier under the first than under the second;
+how much is calibrated on held-out samples.
 """
 
 import math
 import string
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from latecast.functions.shapes import computed_once, record
 from latecast.functions.text import or_empty
 from latecast.llm.corpus import bounded_sample, set_others_aside, with_others
 from latecast.llm.expressions import let, running_sums
+from latecast.sources.scratch import materialize
 
 
 class Rule(NamedTuple):
@@ -35,19 +37,40 @@ RULES = (
     Rule("hex", "[0-9a-f]{24,}"),
 )
 RANDOM_KIND = "random"
+TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+# Short mailbox names often look random. A password in a URL does not match, as it follows no white space.
+MAIL_ADDRESS = r"(?<!\S)[\w.+-]{1,15}@[\w-]+\.[A-Za-z]"
+# Nor is a short word that is being given a value a secret, however unlike the corpus's words it is.
+SETTING_NAME = r"""(?=[A-Za-z_-]{1,15}["']?\x20*[:=]\x20*["']?\w)(?:[A-Z]?[a-z_-]+|[A-Z_-]+)["'\x20:=]"""
 
 # The models' states: 0 for the start of a token and for any other character, then these.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 STATES = len(ALPHABET) + 1
 
+KEY_ALPHABETS = (
+    string.digits + "abcdef",
+    string.digits + "ABCDEF",
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits + "+/",
+    string.ascii_letters + string.digits + "-_",
+)
+SAMPLE_KEY_LENGTH = 20
+
+# The share of ordinary tokens that may be taken for secrets, and the least share that held-out samples can show.
+FALSE_ALARMS = 1e-6
+MEASURABLE_SHARE = 1e-3
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
     """`log_ratios[a * STATES + b]` is log P(b | a) of random strings less that of ordinary identifiers."""
 
     log_ratios: tuple[float, ...]
-    min_length: int = 16
-    min_mean_log_ratio: float = 0.5
+    min_length: int = 8
+    min_log_ratio: float = -math.log(FALSE_ALARMS)
 
     @classmethod
     def train(cls, samples: DataFrame, smoothing: float = 0.1) -> "RandomnessModel":
@@ -55,7 +78,23 @@ class RandomnessModel:
 
         Each model is mixed with `smoothing` of the uniform one, which limits what one unseen step can
         weigh. Without samples the models are equal and find nothing.
+
+        The limit comes from the ordinary tokens of a held-out fifth: the ratio that `MEASURABLE_SHARE` of them
+        exceed, extended to `FALSE_ALARMS` by taking each further nat to divide that share by e.
         """
+        samples = materialize(samples.select("token", "is_random").dropna())
+        held_out = F.pmod(F.xxhash64("token"), F.lit(5)) == 0
+        ratio = cls._fit(samples.where(~held_out), smoothing).log_ratio(F.col("token"))
+        ordinary = samples.where(held_out & ~F.col("is_random")).select(ratio.alias("ratio"))
+        size, high = ordinary.agg(F.count("*"), F.percentile("ratio", 1 - MEASURABLE_SHARE)).first()
+        model = cls._fit(samples, smoothing)
+        if not size:
+            return model
+        share = max(MEASURABLE_SHARE, 1 / size)
+        return replace(model, min_log_ratio=max(high, 0.0) + math.log(share / FALSE_ALARMS))
+
+    @classmethod
+    def _fit(cls, samples: DataFrame, smoothing: float) -> "RandomnessModel":
         steps = samples.select("is_random", F.explode(_steps(F.col("token"))).alias("step"))
         counts = {(is_random, step): n for is_random, step, n in steps.groupBy("is_random", "step").count().collect()}
 
@@ -67,23 +106,26 @@ class RandomnessModel:
         rows = (zip(log_chances(True, state), log_chances(False, state)) for state in range(STATES))
         return cls(tuple(random - ordinary for row in rows for random, ordinary in row))
 
-    def mean_log_ratio(self, token: Column) -> Column:
-        """The log-likelihood ratio per character; positive if the token looks random."""
+    def log_ratio(self, token: Column) -> Column:
+        """The log-likelihood ratio of the whole token; positive if it looks random."""
         table = F.split(F.lit(",".join(map(repr, self.log_ratios))), ",").cast("array<double>")
-        total = F.aggregate(_steps(token), F.lit(0.0), lambda so_far, step: so_far + table[step])
-        return F.try_divide(total, F.length(token))
+        return F.aggregate(_steps(token), F.lit(0.0), lambda so_far, step: so_far + table[step])
+
+    def mean_log_ratio(self, token: Column) -> Column:
+        """The log-likelihood ratio per character."""
+        return F.try_divide(self.log_ratio(token), F.length(token))
 
 
 def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     """Training rows for a corpus that has none: `token` and `is_random`, from at most `max_documents` documents.
 
     Three successive plain words of the corpus, joined in one of the usual styles, make an ordinary
-    identifier. Its digest, written in one of the alphabets that keys use, makes a random string.
+    identifier. Its hashes, written in one of the alphabets that keys use, make a random string.
     """
     sample = bounded_sample(docs.select("doc_id", "text"), max_documents)
     phrases = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z]+ [A-Za-z]+ [A-Za-z]+\b"), 0)
     rows = sample.select(F.explode(phrases).alias("phrase")).distinct()
-    phrase, draw = F.col("phrase"), F.pmod(F.hash("phrase"), F.lit(7 * 4 * 9 * 11))
+    phrase, draw = F.col("phrase"), F.pmod(F.hash("phrase"), F.lit(8 * 9 * 11))
     identifiers = [
         F.translate(phrase, " ", ""),
         F.translate(phrase, " ", "_"),
@@ -92,10 +134,16 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
         F.translate(F.upper(phrase), " ", "_"),
         F.translate(F.initcap(phrase), " ", ""),
         F.concat(F.translate(phrase, " ", "_"), (draw % 99).cast("string")),
+        F.replace(phrase, F.lit(" "), F.concat((draw % 9).cast("string"), F.lit("_"))),
     ]
-    digest = F.md5(phrase)
-    base64 = F.base64(F.unhex(F.substring(digest, 1, 30)))
-    keys = [digest, base64, F.translate(base64, "+/", "-_"), F.upper(F.translate(base64, "+/", ""))]
+
+    def key_in(alphabet: str) -> Column:
+        def character(place: Column) -> Column:
+            return F.substring(F.lit(alphabet), F.pmod(F.hash(phrase, place), F.lit(len(alphabet))) + 1, 1)
+
+        return F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(SAMPLE_KEY_LENGTH)), character))
+
+    keys = [key_in(alphabet) for alphabet in KEY_ALPHABETS]
     pair = [
         record({"token": F.elt(draw % len(styles) + 1, *styles), "is_random": styles is keys})
         for styles in (identifiers, keys)
@@ -114,7 +162,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, rules: tuple[Rule, ...
     text, kinds = or_empty("text"), [rule.kind for rule in rules] + [RANDOM_KIND]
 
     def looks_random(token: Column) -> Column:
-        return token.rlike("[A-Za-z]") & (model.mean_log_ratio(token) > model.min_mean_log_ratio)
+        return token.rlike("[A-Za-z]") & (model.log_ratio(token) > model.min_log_ratio)
 
     def by_rule(rule: Rule) -> Column:
         return _places(text, rule.pattern, rule.group, lambda secret: F.length(secret) >= rule.min_length)
@@ -126,7 +174,8 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, rules: tuple[Rule, ...
         start, end = found["start"].cast("int"), found["at"].bitwiseAND(0xFFFFFFFF).cast("int")
         return record({"kind": F.lit(kinds)[found["kind"]], "start": start, "end": end})
 
-    random = _places(text, f"[A-Za-z0-9+/_-]{{{model.min_length},}}", 0, looks_random)
+    token = f"(?<!{TOKEN_CHARACTER})(?!{MAIL_ADDRESS}|{SETTING_NAME}){TOKEN_CHARACTER}{{{model.min_length},}}"
+    random = _places(text, token, 0, looks_random)
     by_kind = let(
         F.array(*map(by_rule, rules)).cast("array<array<bigint>>"),
         lambda ruled: F.array_append(ruled, F.array_except(random, F.flatten(ruled))),

@@ -49,6 +49,45 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, small_dir, m
     assert sum(flagged[:300]) >= 294 and sum(flagged[300:]) <= 3
 
 
+def test_short_lower_case_and_upper_case_hex_keys_are_found_and_plain_words_are_not(spark, medium_dir):
+    model, random = RandomnessModel.train(labelled_samples(read_documents(spark, medium_dir))), Random("more keys")
+    shapes = [(string.ascii_letters + string.digits, 12), (string.ascii_lowercase, 24), ("0123456789ABCDEF", 16)]
+    keys = ["".join(random.choices(alphabet, k=length)) for alphabet, length in shapes for _ in range(200)]
+    texts = (row["text"] for row in input_rows(medium_dir, "documents"))
+    words = " ".join(sorted({word for text in texts for word in text.split() if word.isalpha() and word.islower()}))
+    scanned = scan_secrets(documents(spark, enumerate([*keys, words])), model)
+    *found, in_words = (spans for _, spans in tuples(scanned, "doc_id", "spans"))
+    flagged = [spans == [("random", 0, len(key))] for key, spans in zip(keys, found)]
+    assert min(sum(flagged[start : start + 200]) for start in (0, 200, 400)) >= 194 and not in_words
+
+
+def test_a_short_mailbox_name_is_no_secret_but_a_password_in_a_url_is(spark):
+    texts = ["to qxzvkwjq.7@example.com", "ftp://me:qxzvkwjq@example.com", "qxzvkwjqqxzvkwjq@example.com"]
+    scanned = scan_secrets(documents(spark, enumerate(texts)), RandomnessModel((2.0,) * STATES**2))
+    assert [spans for _, spans in tuples(scanned, "doc_id", "spans")] == [[], [("random", 9, 17)], [("random", 0, 16)]]
+
+
+def test_the_short_name_of_a_setting_is_no_secret_but_its_value_is(spark):
+    texts = ["username=qxzvkwjq", '"PASSCODE": "qxzvkwjq"', "qxzvkwjqzx==", "qXzVkWjQ:x"]
+    scanned = scan_secrets(documents(spark, enumerate(texts)), RandomnessModel((2.0,) * STATES**2))
+    found = tuples(scanned.select("doc_id", masked(F.col("text"), F.col("spans")).alias("masked")))
+    assert [text for _, text in found] == ["username=[SECRET]", '"PASSCODE": "[SECRET]"', "[SECRET]==", "[SECRET]:x"]
+
+
+def test_the_limit_rises_if_held_out_ordinary_tokens_look_random(spark):
+    random = Random("calibration")
+
+    def tokens(alphabet: str, count: int, is_random: bool) -> list[tuple]:
+        return [("".join(random.choices(alphabet, k=12)), is_random) for _ in range(count)]
+
+    samples = tokens("abc", 3000, False) + tokens("XYZ", 3000, True)
+    clear, doubtful = (
+        RandomnessModel.train(small_table(spark, rows, SAMPLES)).min_log_ratio
+        for rows in (samples, samples + tokens("XYZ", 50, False))
+    )
+    assert doubtful > clear + 2
+
+
 def test_masking_merges_overlaps_and_leaves_the_rest(spark):
     cases = {
         None: None,
