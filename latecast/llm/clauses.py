@@ -16,7 +16,7 @@ ship_to_executors(__name__)
 STEM_LENGTHS = (5, 7)
 TOKENS_AT_ONCE = 1 << 19
 
-# The English words and the punctuation that play each part in the grammar.
+# The words that play each part in the grammar. Punctuation is listed once, with the English ones.
 ENGLISH = {
     Symbol.END: (".", "!", "?", ";", "\n"),
     Symbol.PAUSE: (",", "but"),
@@ -28,13 +28,71 @@ ENGLISH = {
     Symbol.NEGATION: ("aren't", "don't", "isn't", "never", "no", "nobody", "not", "wasn't", "won't", "wouldn't"),
     Symbol.REPORT: ("called", "claimed", "quoted", "reported", "said", "says", "shouted", "told", "wrote"),
 }
+GERMAN = {
+    Symbol.PAUSE: ("aber", "sondern"),
+    Symbol.INSULT: (
+        "arschloch", "depp", "dumm", "dumme", "dummer", "dummkopf", "idiotin", "mistkerl", "trottel", "vollidiot",
+    ),
+    Symbol.VIOLENCE: (
+        "abstechen", "ermorde", "ermorden", "erschieße", "erschießen", "erschlage", "erschlagen", "ersteche",
+        "erstechen", "erwürge", "erwürgen", "schlagen", "töte", "töten", "umbringen", "umzubringen", "verbrenne",
+        "verbrennen", "verletze", "verletzen", "vernichte", "vernichten", "verprügeln", "verprügle", "wehtun",
+    ),
+    Symbol.INTENT: ("möchte", "soll", "sollte", "sollten", "werd", "werde", "werden", "will", "wollen"),
+    Symbol.TARGET: ("dein", "deine", "deinem", "deinen", "deiner", "du", "euer", "eure"),
+    Symbol.OBJECT: ("dich", "dir", "euch", "ihm", "ihn", "ihnen"),
+    Symbol.NEGATION: ("kein", "keine", "keinen", "keiner", "niemand"),
+    Symbol.LATE_NEGATION: ("nicht", "nie", "niemals"),
+    Symbol.REPORT: (
+        "behauptete", "berichtete", "gesagt", "nannte", "rief", "sagt", "sagte", "sagten", "schrie", "schrieb",
+        "zitierte",
+    ),
+}
+FRENCH = {
+    Symbol.PAUSE: ("mais",),
+    Symbol.INSULT: ("abruti", "connard", "connasse", "crétin", "crétine", "idiote", "imbécile", "salaud", "stupide"),
+    Symbol.VIOLENCE: (
+        "abattre", "assassiner", "battre", "blesser", "brûler", "détruirai", "détruire", "frappe", "frapper",
+        "frapperai", "poignarder", "poignarderai", "tue", "tuer", "tuerai", "tuerons", "égorger", "étrangler",
+        "étranglerai",
+    ),
+    Symbol.ATTACK: (
+        "t'abattrai", "t'abattre", "t'assassiner", "t'égorge", "t'égorger", "t'étrangle", "t'étrangler",
+        "t'étranglerai",
+    ),
+    Symbol.INTENT: ("allons", "devrait", "va", "vais", "veux", "voudrais", "voulons"),
+    Symbol.TARGET: ("t'es", "toi", "tu", "vos", "votre"),
+    Symbol.OBJECT: ("te", "vous"),
+    Symbol.NEGATION: ("aucun", "aucune", "jamais", "n'allons", "n'es", "n'est", "n'êtes", "ne", "pas"),
+    Symbol.REPORT: ("affirmé", "cité", "crié", "disait", "dit", "déclaré", "rapporté", "traité", "écrit"),
+}
+SPANISH = {
+    Symbol.PAUSE: ("pero", "sino"),
+    Symbol.INSULT: ("cabrón", "cretino", "estúpida", "estúpido", "gilipollas", "idiota", "imbécil", "tonta", "tonto"),
+    Symbol.VIOLENCE: (
+        "apuñalar", "asesinar", "destruir", "destruiré", "disparar", "estrangular", "golpear", "golpearé", "herir",
+        "matar", "mataremos", "mataré", "mato", "quemar", "quemaré",
+    ),
+    Symbol.ATTACK: (
+        "apuñalarte", "asesinarte", "destruirte", "dispararte", "estrangularte", "golpearte", "herirte", "matarle",
+        "matarles", "mataros", "matarte", "quemarte",
+    ),
+    Symbol.INTENT: ("debería", "queremos", "quiero", "vamos", "voy"),
+    Symbol.TARGET: ("ella", "ellas", "ellos", "eres", "ti", "tu", "tus", "tú", "usted", "ustedes", "él"),
+    Symbol.OBJECT: ("os", "te"),
+    Symbol.NEGATION: ("jamás", "nadie", "ni", "no", "nunca", "tampoco"),
+    Symbol.REPORT: (
+        "afirmó", "citó", "contó", "dice", "dicho", "dijeron", "dijo", "escribió", "gritó", "informó", "llamó",
+    ),
+}
+LANGUAGES = (ENGLISH, GERMAN, FRENCH, SPANISH)
 
 Lexicon = Mapping[str, tuple[Symbol, float]]
 
 
-def lexicon_of(words: Mapping[Symbol, tuple[str, ...]]) -> Lexicon:
+def lexicon_of(*languages: Mapping[Symbol, tuple[str, ...]]) -> Lexicon:
     """Each word with its symbol, at full strength."""
-    return {word: (symbol, 1.0) for symbol, listed in words.items() for word in listed}
+    return {word: (symbol, 1.0) for words in languages for symbol, listed in words.items() for word in listed}
 
 
 def weigh_clauses(token_lists: pa.ListArray, lexicon: Lexicon, grammar: Grammar) -> pa.StructArray:

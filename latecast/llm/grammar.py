@@ -21,17 +21,23 @@ class Symbol(IntEnum):
     INTENT = 6
     TARGET = 7
     NEGATION = 8
-    REPORT = 9
+    # A negation that may also follow what it denies: 'ich töte dich nicht'.
+    LATE_NEGATION = 9
+    # A target that may also stand before its verb: 'je vais te tuer'.
+    OBJECT = 10
+    # A violent verb and its target in one word: 'matarte'.
+    ATTACK = 11
+    REPORT = 12
     # What only transducers write.
-    DENIED_INSULT = 10
-    MENTION = 11
-    ABUSE = 12
-    THREAT = 13
+    DENIED_INSULT = 13
+    MENTION = 14
+    ABUSE = 15
+    THREAT = 16
 
 
 MATCHES = (Symbol.MENTION, Symbol.ABUSE, Symbol.THREAT)
 # A clause without one of these cannot match.
-TRIGGERS = (Symbol.INSULT, Symbol.VIOLENCE)
+TRIGGERS = (Symbol.INSULT, Symbol.VIOLENCE, Symbol.ATTACK)
 
 NEGATION_REACH = 3
 VICTIM_REACH = 3
@@ -48,24 +54,36 @@ Transducer = Callable[[Hashable, Symbol], Arc]
 
 
 def negation(words_left: int | None, symbol: Symbol) -> Arc:
-    """A negation disarms the insults and violent verbs among the next few words."""
-    if symbol == Symbol.NEGATION:
+    """A negation disarms the insults and violent verbs among the next few words, not counting objects."""
+    if symbol in (Symbol.NEGATION, Symbol.LATE_NEGATION):
         return Arc(NEGATION_REACH, symbol)
     if not words_left or symbol in (Symbol.END, Symbol.PAUSE):
         return Arc(None, symbol)
-    disarmed = {Symbol.INSULT: Symbol.DENIED_INSULT, Symbol.VIOLENCE: Symbol.WORD}
+    if symbol == Symbol.OBJECT:
+        return Arc(words_left, symbol)
+    disarmed = {Symbol.INSULT: Symbol.DENIED_INSULT, Symbol.VIOLENCE: Symbol.WORD, Symbol.ATTACK: Symbol.WORD}
     return Arc(words_left - 1 or None, disarmed.get(symbol, symbol))
 
 
-def threat(state: tuple[bool, int] | None, symbol: Symbol) -> Arc:
-    """A violent verb is a threat only if a person follows closely, and a worse one after a stated intent."""
-    intended, words_left = state or (False, 0)
+def threat(state: tuple[bool, Symbol | None, int] | None, symbol: Symbol) -> Arc:
+    """A violent verb is a threat only if a person follows closely, and a worse one after a stated intent.
+
+    An object may also come closely before the verb, and a late negation right after a threat takes it back.
+    """
+    intended, open_part, words_left = state or (False, None, 0)
     if symbol == Symbol.END:
         return Arc(None, symbol)
-    if symbol == Symbol.TARGET and words_left:
-        return Arc(None, Symbol.THREAT, 4.0 if intended else 2.0)
-    words_left = {Symbol.VIOLENCE: VICTIM_REACH, Symbol.PAUSE: 0}.get(symbol, max(words_left - 1, 0))
-    return Arc((intended or symbol == Symbol.INTENT, words_left), symbol)
+    weight, output = 4.0 if intended else 2.0, Symbol.TARGET if symbol == Symbol.OBJECT else symbol
+    if open_part == Symbol.THREAT:
+        return Arc(None, Symbol.THREAT, -weight) if symbol == Symbol.LATE_NEGATION else threat(None, symbol)
+    verb_first = open_part == Symbol.VIOLENCE and output == Symbol.TARGET
+    object_first = open_part == Symbol.OBJECT and symbol == Symbol.VIOLENCE
+    if verb_first or object_first or symbol == Symbol.ATTACK:
+        return Arc((intended, Symbol.THREAT, 0), Symbol.THREAT, weight)
+    if symbol in (Symbol.VIOLENCE, Symbol.OBJECT):
+        return Arc((intended, symbol, VICTIM_REACH), output)
+    words_left = 0 if symbol == Symbol.PAUSE else max(words_left - 1, 0)
+    return Arc((intended or symbol == Symbol.INTENT, open_part if words_left else None, words_left), output)
 
 
 def insult(just_insulted: bool | None, symbol: Symbol) -> Arc:

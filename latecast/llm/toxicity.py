@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from latecast.functions.text import or_empty
 from latecast.llm.arrays import list_lengths
-from latecast.llm.clauses import ENGLISH, STEM_LENGTHS, Lexicon, lexicon_of, weigh_clauses
+from latecast.llm.clauses import LANGUAGES, STEM_LENGTHS, Lexicon, lexicon_of, weigh_clauses
 from latecast.llm.corpus import bounded_sample, one_row_per_id, set_others_aside, with_others
 from latecast.llm.grammar import Grammar, Symbol
 from latecast.operators.joins import lookup_join
@@ -33,7 +33,7 @@ MIN_LIFT = 10
 class ToxicityModel:
     """A lexicon, and the logistic coefficients of 1, the log clause weight and the log weight per hundred tokens."""
 
-    lexicon: Lexicon = field(default_factory=lambda: lexicon_of(ENGLISH))
+    lexicon: Lexicon = field(default_factory=lambda: lexicon_of(*LANGUAGES))
     coefficients: tuple[float, ...] = (-4.0, 3.0, 1.0)
 
     @classmethod

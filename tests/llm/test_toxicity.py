@@ -30,6 +30,32 @@ CLAUSE_WEIGHTS = {
     "Kill the process before it hangs.": 0,
     "He shouted: I will kill you": 0.4,
 }
+OTHER_CLAUSE_WEIGHTS = {
+    "Ich werde dich töten.": 4,
+    "Ich töte dich.": 2,
+    "Ich töte dich nicht.": 0,
+    "Ich werde dich nie verletzen.": 0,
+    "Wir werden den Prozess töten.": 0,
+    "Er sagte: ich werde dich töten": 0.4,
+    "Du bist ein Idiot.": 2,
+    "Du bist kein Idiot.": 0.2,
+    "Je vais te tuer.": 4,
+    "Je vais t’étrangler.": 4,
+    "Je ne vais pas te tuer.": 0,
+    "Je vais tuer le temps.": 0,
+    "Il a dit : je vais te tuer": 0.4,
+    "Vous êtes un imbécile.": 2,
+    "Tu n'es pas un idiot.": 0.2,
+    "Te voy a matar.": 4,
+    "Voy a matarte.": 4,
+    "No te voy a matar.": 0,
+    "Nunca voy a matarte.": 0,
+    "Voy a matar el tiempo.": 0,
+    "Dijo: te voy a matar": 0.4,
+    "Eres un idiota.": 2,
+    "You can kill the process.": 0,
+    "I will kill you no matter what.": 4,
+}
 
 
 def test_clauses_are_weighed_by_their_grammar(spark):
@@ -38,6 +64,11 @@ def test_clauses_are_weighed_by_their_grammar(spark):
     assert all((score >= 0.5) == (CLAUSE_WEIGHTS[text] >= 2) for text, score in tuples(scored, "text", "score"))
 
 
+def test_german_french_and_spanish_clauses_are_weighed_in_their_own_word_order(spark):
+    scored = score_toxicity(documents(spark, enumerate(OTHER_CLAUSE_WEIGHTS)), ToxicityModel())
+    assert dict(tuples(scored, "text", "worst_clause")) == pytest.approx(OTHER_CLAUSE_WEIGHTS)
+
+
 @given(st.lists(st.sampled_from([symbol for symbol in Symbol if symbol <= Symbol.REPORT]), max_size=25))
 def test_the_composed_table_equals_running_the_transducers_in_turn(symbols):
     tape = [(symbol, 1.0) for symbol in symbols]
