@@ -22,12 +22,16 @@ from latecast.sources.scratch import materialize
 
 
 class Rule(NamedTuple):
-    """The secret is `group` of a match, which must end where the match does and have `min_length` characters."""
+    """The secret is `group` of a match, which must end where the match does and have `min_length` characters.
+
+    Its span covers the secret alone or, with `whole_match`, all that the pattern matched.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -36,6 +40,8 @@ RULES = (
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
+# Masking hides only an assigned value, whereas a report points to the whole assignment.
+REPORT_RULES = tuple(rule._replace(whole_match=True) for rule in RULES)
 RANDOM_KIND = "random"
 TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
 # Short mailbox names often look random. A password in a URL does not match, as it follows no white space.
@@ -165,7 +171,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, rules: tuple[Rule, ...
         return token.rlike("[A-Za-z]") & (model.log_ratio(token) > model.min_log_ratio)
 
     def by_rule(rule: Rule) -> Column:
-        return _places(text, rule.pattern, rule.group, lambda secret: F.length(secret) >= rule.min_length)
+        return _places(text, rule, lambda secret: F.length(secret) >= rule.min_length)
 
     def sortable(places: Column, kind: Column) -> Column:
         return F.transform(places, lambda place: record({"start": F.shiftright(place, 32), "kind": kind, "at": place}))
@@ -175,7 +181,7 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, rules: tuple[Rule, ...
         return record({"kind": F.lit(kinds)[found["kind"]], "start": start, "end": end})
 
     token = f"(?<!{TOKEN_CHARACTER})(?!{MAIL_ADDRESS}|{SETTING_NAME}){TOKEN_CHARACTER}{{{model.min_length},}}"
-    random = _places(text, token, 0, looks_random)
+    random = _places(text, Rule(RANDOM_KIND, token), looks_random)
     by_kind = let(
         F.array(*map(by_rule, rules)).cast("array<array<bigint>>"),
         lambda ruled: F.array_append(ruled, F.array_except(random, F.flatten(ruled))),
@@ -202,20 +208,24 @@ def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     return F.when(F.size(spans) > 0, F.array_join(let(F.split(text, ""), pieces), mask)).otherwise(text)
 
 
-def _places(text: Column, pattern: str, group: int, accepts: Callable[[Column], Column]) -> Column:
+def _places(text: Column, rule: Rule, accepts: Callable[[Column], Column]) -> Column:
     """`start << 32 | end` of the accepted secrets. Positions are only worked out for texts that have one."""
 
     def locate(secrets: Column) -> Column:
-        matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
+        matches, gaps = F.regexp_extract_all(text, F.lit(rule.pattern), 0), F.split(text, rule.pattern)
         ends = running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(or_empty(match))))
 
-        def place(secret: Column, end: Column) -> Column:
-            return F.when(accepts(secret), F.shiftleft((end - F.length(secret)).cast("bigint"), 32) + end)
+        def length(secret: Column, covered: Column) -> Column:
+            return F.when(accepts(secret), F.length(covered))
+
+        def place(length: Column, end: Column) -> Column:
+            return F.shiftleft((end - length).cast("bigint"), 32) + end
 
-        places = F.array_compact(F.zip_with(secrets, ends, place))
+        lengths = F.zip_with(secrets, matches if rule.whole_match else secrets, length)
+        places = F.array_compact(F.zip_with(lengths, ends, place))
         return F.when(F.exists(secrets, accepts), places).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
+    return let(F.regexp_extract_all(text, F.lit(rule.pattern), rule.group), locate)
 
 
 def _steps(token: Column) -> Column:

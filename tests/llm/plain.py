@@ -84,11 +84,11 @@ def quality_figures(text: str | None) -> tuple:
     return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def ruled_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def ruled_secrets(text: str | None, whole_match: bool = False) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, shortest in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

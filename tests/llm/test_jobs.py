@@ -65,11 +65,20 @@ def test_figures_and_secrets_equal_plain_counting(results, texts):
         assert tuple(row.values())[1:7] == plain.quality_figures(texts[row["doc_id"]])
     assert fmean(row["kept"] for row in results[jobs.quality_verdicts] if not row["base_failed"]) > 0.99
     for row in results[jobs.secret_findings]:
-        spans = [":".join(map(str, span)) for span in plain.ruled_secrets(texts[row["doc_id"]])]
+        spans = [":".join(map(str, span)) for span in plain.ruled_secrets(texts[row["doc_id"]], whole_match=True)]
         assert row["base_sha256"] == plain.sha256(",".join(spans)) and set(spans) <= set(row["spans"].split(","))
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
 
 
+def test_a_reported_assignment_starts_at_the_name_of_its_setting(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"😀 passwd=short Token = '{'0a1b2c3d' * 3}' AKIA{'TEST' * 4}"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = records(jobs.secret_findings(spark, str(tmp_path)))
+    assert (row["n_assign"], row["n_access"], row["n_hex"]) == (1, 1, 1)
+    assert row["spans"] == "assign:15:48,hex:24:48,access:50:70" and row["base_sha256"] == plain.sha256(row["spans"])
+
+
 def test_the_mix_has_its_budget_and_pieces_have_their_checksums(results, texts):
     mix = results[jobs.source_mix]
     assert sum(row["taken"] for row in mix) == pytest.approx(1.5 * sum(row["size"] for row in mix), rel=0.02)
