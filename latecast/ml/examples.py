@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from latecast.errors import UnusableInput, require_columns
 from latecast.functions.delivery import delayed_flag
-from latecast.ml.encoder import ORDER_INPUTS, TREE_ORDER, OrderEncoder
+from latecast.ml.binned_rows import LAYOUT
+from latecast.ml.encoder import NUMERIC_INPUTS, ORDER_INPUTS, TREE_ORDER, OrderEncoder
 from latecast.operators.sampling import split_stratified
 from latecast.operators.targets import with_targets
 from latecast.session import on_all_cores
@@ -72,6 +73,8 @@ def held_for_fitting(encoder: OrderEncoder, rows: DataFrame, *columns: str) -> I
         raise UnusableInput("there are no rows to fit a model on")
     partitions = max(-(-count // MAX_PARTITION_ROWS), min(-(-count // MIN_PARTITION_ROWS), MIN_PARTITIONS))
     encoded = encoder.transform(on_all_cores(rows)).repartition(partitions, "delivery_id")
+    layout = {LAYOUT: [len(NUMERIC_INPUTS), *encoder.indicators.sizes.values()]}
+    encoded = encoded.withMetadata("features", encoded.schema["features"].metadata | layout)
     held = encoded.sortWithinPartitions(*TREE_ORDER, "delivery_id").select("features", "label", *columns).persist()
     try:
         held.count()

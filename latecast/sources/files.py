@@ -2,8 +2,12 @@
 
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
+WRITE_BYTES = 1 << 20
+
 
 class Location:
     """A file or folder on the file system that its path names."""
@@ -41,13 +45,22 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_parquet(self, table: pa.Table) -> None:
+        content = pa.BufferOutputStream()
+        pq.write_table(table, content, row_group_size=50_000)
+        self.write_bytes(content.getvalue().to_pybytes())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. It appears complete or not at all, and never replaces another."""
         if self.exists():
             raise FileExistsError(self.path)
         draft = self._handle.suffix(".draft")
         stream = self._system.create(draft, True)
         try:
-            stream.write(bytearray(text.encode()))
+            for start in range(0, len(content), WRITE_BYTES):
+                stream.write(bytearray(content[start : start + WRITE_BYTES]))
         finally:
             stream.close()
         if not self._system.rename(draft, self._handle):
