@@ -83,3 +83,11 @@ def test_boosted_trees_equal_those_of_spark(spark, delays, monkeypatch):
     expected = estimator.fit(delays)
     assert_same_model(found, expected, delays)
     assert found.featureImportances[0] == pytest.approx(expected.featureImportances[0])
+
+
+@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+def test_a_classification_tree_equals_that_of_spark(spark, delays, impurity):
+    estimator = families.classifiers()["decision_tree"].setImpurity(impurity).setMaxDepth(4)
+    with as_large(spark):
+        found = trees.fit_model(estimator, delays)
+    assert_same_model(found, estimator.fit(delays), delays)
