@@ -91,3 +91,11 @@ def test_a_classification_tree_equals_that_of_spark(spark, delays, impurity):
     with as_large(spark):
         found = trees.fit_model(estimator, delays)
     assert_same_model(found, estimator.fit(delays), delays)
+
+
+@pytest.mark.parametrize("family, setting", [("decision_tree", {"maxDepth": 7}), ("boosted_trees", {"maxIter": 3})])
+def test_regression_trees_equal_those_of_spark(spark, hours, family, setting):
+    estimator = families.regressors()[family].setParams(**setting)
+    with as_large(spark):
+        found = trees.fit_model(estimator, hours)
+    assert_same_model(found, estimator.fit(hours), hours)
