@@ -10,6 +10,7 @@ from latecast.ml import families, trees
 from latecast.ml.encoder import OrderEncoder
 from latecast.ml.examples import held_for_fitting
 from latecast.ml.fitted import with_output
+from latecast.ml.grid_search import Grid
 from latecast.session import BLOCK_ROWS, TREE_ROWS
 from tests.support import settings, table
 
@@ -99,3 +100,14 @@ def test_regression_trees_equal_those_of_spark(spark, hours, family, setting):
     with as_large(spark):
         found = trees.fit_model(estimator, hours)
     assert_same_model(found, estimator.fit(hours), hours)
+
+
+def test_a_forest_is_repeatable_has_unlike_trees_and_agrees_with_that_of_spark(spark, delays):
+    grid = Grid(families.forest(numTrees=100, maxDepth=5), {})
+    with as_large(spark):
+        found, again = grid.fit(delays, {}), grid.fit(delays, {})
+    expected = grid.fit(delays, {})
+    assert_same_model(found, again, delays)
+    assert len({tree.toDebugString.partition("\n")[2] for tree in found.trees}) > 90
+    assert np.corrcoef(outputs(found, delays), outputs(expected, delays))[0, 1] > 0.98
+    assert found.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray(), abs=0.1)
