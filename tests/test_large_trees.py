@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.wrapper import JavaEstimator
 
 from latecast.ml import families, trees
+from latecast.ml.adaboost_trees import AdaBoostRegressor
 from latecast.ml.encoder import OrderEncoder
 from latecast.ml.examples import held_for_fitting
 from latecast.ml.fitted import with_output
@@ -111,3 +112,21 @@ def test_a_forest_is_repeatable_has_unlike_trees_and_agrees_with_that_of_spark(s
     assert len({tree.toDebugString.partition("\n")[2] for tree in found.trees}) > 90
     assert np.corrcoef(outputs(found, delays), outputs(expected, delays))[0, 1] > 0.98
     assert found.featureImportances.toArray() == pytest.approx(expected.featureImportances.toArray(), abs=0.1)
+
+
+@pytest.mark.parametrize("loss", ["linear", "exponential"])
+def test_adaptive_boosting_on_binned_rows_equals_that_on_the_table(spark, orders, loss):
+    # With so few values per input, every midpoint is a candidate whatever the rows weigh.
+    coarse = orders.selectExpr(
+        "* EXCEPT (distance_km, package_weight_kg, expected_time_hours)",
+        "round(distance_km / 20) AS distance_km",
+        "1D AS package_weight_kg",
+        "'x.1' AS expected_time_hours",
+    )
+    estimator = AdaBoostRegressor(rounds=3, learning_rate=0.5, loss=loss)
+    with held_for_fitting(OrderEncoder.fit(coarse), coarse) as held:
+        with as_large(spark):
+            found = estimator.fit(held)
+        expected = estimator.fit(held)
+        assert len(found.votes) == 3 and found.votes == pytest.approx(expected.votes)
+        assert_same_model(found, expected, held)
