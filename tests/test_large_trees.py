@@ -130,3 +130,13 @@ def test_adaptive_boosting_on_binned_rows_equals_that_on_the_table(spark, orders
         expected = estimator.fit(held)
         assert len(found.votes) == 3 and found.votes == pytest.approx(expected.votes)
         assert_same_model(found, expected, held)
+
+
+def test_a_class_balanced_forest_without_chance_equals_that_of_spark(spark, hours):
+    grades = families.with_classes(hours.selectExpr("features", "int(label > 3) + int(label > 6) AS label"), 4)
+    grid = Grid(families.forest(weightCol="weight", bootstrap=False, featureSubsetStrategy="all"), {})
+    setting = {"numTrees": 3, "maxDepth": 4, "minWeightFractionPerNode": 0.03}
+    with as_large(spark):
+        found = grid.fit(grades, setting)
+    assert_same_model(found, grid.fit(grades, setting), grades)
+    assert (found.numClasses, found.getNumTrees, found.getMaxDepth()) == (4, 3, 4)
