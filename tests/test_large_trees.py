@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 
-from latecast.ml import families, trees
+from latecast.ml import families, trees, two_stage
 from latecast.ml.adaboost_trees import AdaBoostRegressor
 from latecast.ml.encoder import OrderEncoder
 from latecast.ml.examples import held_for_fitting
-from latecast.ml.fitted import with_output
+from latecast.ml.fitted import Fitted, with_output
 from latecast.ml.grid_search import Grid
 from latecast.session import BLOCK_ROWS, TREE_ROWS
-from tests.support import settings, table
+from tests.support import plan_of, settings, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +140,14 @@ def test_a_class_balanced_forest_without_chance_equals_that_of_spark(spark, hour
         found = grid.fit(grades, setting)
     assert_same_model(found, grid.fit(grades, setting), grades)
     assert (found.numClasses, found.getNumTrees, found.getMaxDepth()) == (4, 3, 4)
+
+
+def test_orders_scored_in_bulk_get_the_same_predictions(spark, orders, encoder, hours, delays, monkeypatch):
+    grades = hours.selectExpr("features", "int(label > 3) + int(label > 6) AS label")
+    forest = families.forest(numTrees=20, maxDepth=6)
+    model = Fitted(encoder, {two_stage.DELAY: forest.fit(delays), two_stage.SEVERITY: forest.fit(grades)})
+    expected = tuples(two_stage.predict(model, orders))
+    monkeypatch.setattr("latecast.ml.forest_votes.GATHERED_VALUES", 5_000)
+    with as_large(spark), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        scored = two_stage.predict(model, orders)
+        assert plan_of(scored).count("ArrowEvalPython") == 2 and tuples(scored) == expected
