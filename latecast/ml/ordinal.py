@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from latecast.ml.examples import encoded_for_fitting
 from latecast.ml.families import forest, with_classes
 from latecast.ml.fitted import Fitted, with_output
+from latecast.ml.trees import fit_model
 from latecast.session import concurrently
 
 # What each forest learns from a severity of 1 to 3, and its classes. The last is the plain alternative.
@@ -20,7 +21,7 @@ def fit(examples: DataFrame) -> Fitted:
         def fit_target(name: str) -> Model:
             target, classes = TARGETS[name]
             rows = with_classes(train.withColumn("label", F.expr(target)), classes)
-            return forest(numTrees=50, maxDepth=8, featureSubsetStrategy="sqrt").fit(rows)
+            return fit_model(forest(numTrees=50, maxDepth=8, featureSubsetStrategy="sqrt"), rows)
 
         return Fitted(encoder, dict(zip(TARGETS, concurrently(examples.sparkSession, fit_target, TARGETS))))
 

@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.ml.wrapper import JavaEstimator
 
-from latecast.ml import families, trees, two_stage
+from latecast.ml import families, ordinal, trees, two_stage
 from latecast.ml.adaboost_trees import AdaBoostRegressor
 from latecast.ml.encoder import OrderEncoder
 from latecast.ml.examples import held_for_fitting
 from latecast.ml.fitted import Fitted, with_output
 from latecast.ml.grid_search import Grid
 from latecast.session import BLOCK_ROWS, TREE_ROWS
-from tests.support import plan_of, settings, table, tuples
+from tests.support import pairwise_auc, plan_of, settings, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -151,3 +151,10 @@ def test_orders_scored_in_bulk_get_the_same_predictions(spark, orders, encoder,
     with as_large(spark), settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         scored = two_stage.predict(model, orders)
         assert plan_of(scored).count("ArrowEvalPython") == 2 and tuples(scored) == expected
+
+
+def test_threshold_forests_are_grown_on_binned_rows(spark, orders):
+    examples = orders.selectExpr("* EXCEPT (label)", "1 + int(label > 3) + int(label > 6) AS label")
+    with as_large(spark):
+        scored = ordinal.predict(ordinal.fit(examples), examples)
+    assert pairwise_auc((label > 1, chance) for label, chance in tuples(scored, "label", "p_above_short")) > 0.85
