@@ -12,12 +12,11 @@ from latecast.ml.binned_rows import LAYOUT
 from latecast.ml.encoder import NUMERIC_INPUTS, ORDER_INPUTS, TREE_ORDER, OrderEncoder
 from latecast.operators.sampling import split_stratified
 from latecast.operators.targets import with_targets
-from latecast.session import on_all_cores
+from latecast.session import BLOCK_ROWS, on_all_cores
 from latecast.sources.scratch import materialize, releases_scratch
 
-# A training partition holds at most the first number of rows. Small data is still cut into up to
-# MIN_PARTITIONS pieces of the second.
-MAX_PARTITION_ROWS = 2_000_000
+# A training partition holds about BLOCK_ROWS rows at most. Small data is still cut into up to
+# MIN_PARTITIONS pieces of MIN_PARTITION_ROWS.
 MIN_PARTITION_ROWS = 2_000
 MIN_PARTITIONS = 8
 
@@ -71,7 +70,8 @@ def held_for_fitting(encoder: OrderEncoder, rows: DataFrame, *columns: str) -> I
     count = rows.count()
     if not count:
         raise UnusableInput("there are no rows to fit a model on")
-    partitions = max(-(-count // MAX_PARTITION_ROWS), min(-(-count // MIN_PARTITION_ROWS), MIN_PARTITIONS))
+    fewest = min(-(-count // MIN_PARTITION_ROWS), MIN_PARTITIONS)
+    partitions = max(-(-count // BLOCK_ROWS.of(rows.sparkSession)), fewest)
     encoded = encoder.transform(on_all_cores(rows)).repartition(partitions, "delivery_id")
     layout = {LAYOUT: [len(NUMERIC_INPUTS), *encoder.indicators.sizes.values()]}
     encoded = encoded.withMetadata("features", encoded.schema["features"].metadata | layout)

@@ -158,3 +158,8 @@ def test_threshold_forests_are_grown_on_binned_rows(spark, orders):
     with as_large(spark):
         scored = ordinal.predict(ordinal.fit(examples), examples)
     assert pairwise_auc((label > 1, chance) for label, chance in tuples(scored, "label", "p_above_short")) > 0.85
+
+
+def test_training_partitions_do_not_grow_with_the_table(spark, orders, encoder):
+    with settings(spark, {BLOCK_ROWS.key: "200"}), held_for_fitting(encoder, orders) as held:
+        assert max(held.select("label").rdd.glom().map(len).collect()) < 250
