@@ -7,10 +7,13 @@ few lookups. No weights are stored and the plan never grows; a stump costs one a
 
 import json
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,13 +22,17 @@ from latecast.domain import CATEGORIES
 from latecast.errors import UnusableInput
 from latecast.ml.encoder import NUMERIC_INPUTS, OrderEncoder
 from latecast.operators.quantiles import exact_quantiles
-from latecast.session import on_all_cores
+from latecast.session import on_all_cores, ship_to_executors
 from latecast.sources.scratch import materialize
 
+ship_to_executors(__name__)
+
 BINS = 64
 BIN_COLUMNS = [f"_bin_{name}" for name in NUMERIC_INPUTS]
 # Stands in for an error of 0, whose vote would be infinite.
 SMALLEST_ERROR = 1e-12
+# So many coded orders are stored as one row, which keeps a reader's batch of such rows small.
+PACKED_ORDERS = 128
 
 
 @dataclass(frozen=True)
@@ -81,7 +88,8 @@ class BoostedStumps:
             raise UnusableInput("there are no rows to fit a model on")
         slots = Slots.fit(train)
         model, splits = cls(slots, np.zeros(slots.count)), slots.candidate_splits()
-        coded = materialize(slots.attach(on_all_cores(train)).selectExpr("2 * label - 1 AS sign", "slots"))
+        coded = slots.attach(on_all_cores(train)).selectExpr("2 * label - 1 AS sign", "slots")
+        coded = materialize(coded.mapInArrow(partial(_pack, slots.count), "signs binary, slots binary"))
         for _ in range(max_stumps):
             side, answer, error = model._best_stump(coded, splits)
             if error >= 0.5:
@@ -111,10 +119,10 @@ class BoostedStumps:
         Multiplying a weight by (1 - e) / e for each stump that got the row wrong gives, up to a
         common factor, exp(-sign * margin / 2).
         """
-        weighted = self._with_margin(coded).selectExpr("sign", "slots", "exp(-sign * margin / 2) AS weight")
-        per_slot = weighted.selectExpr("sign", "weight", "explode(slots) AS slot").groupBy("slot")
+        add_up = partial(_weights_by_slot, self.votes, self.base)
+        per_slot = coded.mapInArrow(add_up, "slot long, weight double, leaning double").groupBy("slot")
         weights, leanings = np.zeros((2, len(self.votes)))
-        for slot, weight, leaning in per_slot.agg(F.expr("sum(weight)"), F.expr("sum(sign * weight)")).collect():
+        for slot, weight, leaning in per_slot.sum("weight", "leaning").collect():
             weights[slot], leanings[slot] = weight, leaning
         agreements = (
             np.array([2 * leanings[side].sum() - leanings[:BINS].sum() for side in splits]) / weights[:BINS].sum()
@@ -126,3 +134,26 @@ class BoostedStumps:
         self.votes[side] += 2 * answer * vote
         self.base -= answer * vote
         self.total_vote += vote
+
+
+def _pack(slot_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        signs = batch["sign"].to_numpy().astype(np.int8)
+        slots = batch["slots"].flatten().to_numpy().astype(np.min_scalar_type(slot_count)).reshape(len(signs), -1)
+        runs = [slice(start, start + PACKED_ORDERS) for start in range(0, len(signs), PACKED_ORDERS)]
+        yield pa.record_batch([[part[run].tobytes() for run in runs] for part in (signs, slots)], ["signs", "slots"])
+
+
+def _weights_by_slot(votes: np.ndarray, base: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slot, the weight of a task's orders that have it, and how much more of that is of label 1 than of 0."""
+    sums = np.zeros(2 * len(votes))
+    for batch in batches:
+        signs = np.frombuffer(b"".join(batch["signs"].to_pylist()), np.int8)
+        slots = np.frombuffer(b"".join(batch["slots"].to_pylist()), np.min_scalar_type(len(votes)))
+        inputs = slots.reshape(len(signs), -1).T.copy()
+        weights = np.exp(-signs * sum(map(votes.take, inputs), base) / 2)
+        half = (signs > 0) * len(votes)
+        for column in inputs:
+            sums += np.bincount(half + column, weights, len(sums))
+    zeros, ones = sums.reshape(2, -1)
+    yield pa.record_batch({"slot": np.arange(len(votes)), "weight": ones + zeros, "leaning": ones - zeros})

@@ -261,3 +261,16 @@ def test_saved_models_come_back_whole(spark, learnable_dir, store):
     assert models.names("regression") == [] and len(models.names("classification")) == 2
     with pytest.raises(MissingUpstream, match="it has: best_classification_model"):
         models.load("unknown")
+
+
+def test_a_stump_is_chosen_without_a_row_per_order_and_input(spark, monkeypatch):
+    rows = table(spark, "deliveries", [{"delivery_id": number, "distance_km": float(number)} for number in range(900)])
+    read, best_stump = [], BoostedStumps._best_stump
+
+    def counted(model, coded, splits):
+        read.append(coded.count())
+        return best_stump(model, coded, splits)
+
+    monkeypatch.setattr(BoostedStumps, "_best_stump", counted)
+    BoostedStumps.fit(rows.selectExpr("*", "int(delivery_id % 300 > 99) AS label"), max_stumps=2)
+    assert len(read) == 2 and max(read) < 100
