@@ -133,7 +133,7 @@ class Standardiser:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Standardiser":
-        fitted = moments(rows, columns).collect()
+        fitted = moments(rows, columns, only=["mean_value", "population_std"]).collect()
         return cls({row.column_name: (row.mean_value, row.population_std or 1.0) for row in fitted})
 
     def scaled(self, column: str) -> Column:

@@ -36,14 +36,12 @@ def per_column(rows: DataFrame, columns: Sequence[str], **aggregates: str) -> Da
     return rows.selectExpr(f"inline(array({', '.join(map(figures, columns))}))")
 
 
-def moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Counts, extremes, mean, deviations and population skewness per column.
+def moments(rows: DataFrame, columns: Sequence[str], only: Sequence[str] = ()) -> DataFrame:
+    """Counts, extremes, mean, deviations and population skewness per column, or `only` some of them.
 
     Constant columns are recognised by their extremes, so rounding cannot give them a tiny spread.
     """
-    return per_column(
-        rows,
-        columns,
+    figures = dict(
         n_rows="count(*)",
         n_values="count({0})",
         min_value="double(min({0}))",
@@ -53,6 +51,7 @@ def moments(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         population_std="stddev_pop({0}) * int(min({0}) < max({0}))",
         skewness="if(min({0}) < max({0}), skewness({0}), NULL)",
     )
+    return per_column(rows, columns, **{name: figures[name] for name in only or figures})
 
 
 def value_ranges(rows: DataFrame, columns: Sequence[str], count_distinct: bool = False) -> DataFrame:

@@ -5,13 +5,13 @@ import pytest
 
 from latecast.errors import UnusableInput
 from latecast.operators import cleaning, features, sampling
-from latecast.operators.encoding import Indicators
+from latecast.operators.encoding import Indicators, Standardiser
 from latecast.plans import preparation
 from latecast.plans.sql import statement
 from latecast.session import small_table
 from latecast.sources.scratch import Sized
 from latecast.sources.tables import ORDER_COLUMNS, ORDER_SCHEMA, read_table
-from tests.support import input_rows, records, run_sql, table, tuples, write_table
+from tests.support import input_rows, plan_of, records, run_sql, table, tuples, write_table
 
 
 def hours(count: int) -> str:
@@ -175,3 +175,11 @@ def test_every_copy_of_a_row_is_as_likely_to_be_drawn_in_any_input_order(spark,
     assert forward == backward and set(drawn) == set(range(1, 12)) and drawn[1] == pytest.approx(1500, abs=80)
     with pytest.raises(UnusableInput, match="delayed = no"):
         sampling.draw_batches(table(spark, "deliveries", rows), {"yes": 1, "no": 1}, [1])
+
+
+def test_scaling_works_out_only_means_and_deviations(spark, monkeypatch):
+    rows, plans = spark.range(3).selectExpr("double(id) AS km"), []
+    collect = type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda found: plans.append(plan_of(found)) or collect(found))
+    assert Standardiser.fit(rows, ["km"]).scales["km"] == pytest.approx((1, (2 / 3) ** 0.5))
+    assert len(plans) == 1 and "skewness" not in plans[0] and "stddev_samp" not in plans[0]
