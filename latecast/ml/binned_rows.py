@@ -7,11 +7,13 @@ import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.session import BLOCK_ROWS, ship_to_executors
@@ -21,6 +23,8 @@ ship_to_executors(__name__)
 
 # The metadata entry of `features` that has its count of numbers, then each category's count of indicators.
 LAYOUT = "layout"
+# The entry that names plain columns with the same inputs, where a table has those too.
+COLUMNS = "columns"
 # A partition describes each number by at most so many values, at evenly spaced ranks.
 SUMMARY_VALUES = 2048
 SUMMARY_SCHEMA = "input long, value double, n double"
@@ -39,6 +43,7 @@ class Splits:
         self.input = np.repeat(np.arange(len(self.per_input)), self.per_input)
         self.code = places_in_runs(np.array(self.per_input)) + 1
         self.input_of_slot = np.repeat(np.arange(len(self.per_input)), [*[1] * self.numbers, *sizes])
+        self.code_of_slot = places_in_runs(np.array([*[1] * self.numbers, *sizes])) + 1
 
 
 class BinnedRows:
@@ -51,20 +56,20 @@ class BinnedRows:
     def __init__(self, rows: DataFrame, bins: int, max_lanes: int = 1, class_weights: tuple[float, ...] = ()):
         self.spark = rows.sparkSession
         numbers, *sizes = rows.schema["features"].metadata[LAYOUT]
-        vectors = rows.select(F.unwrap_udt("features").alias("vector"), F.col("label").cast("double"))
-        vectors = vectors.withColumn("part", F.spark_partition_id())
+        named = [column.alias(f"input{number}") for number, column in enumerate(input_columns(rows))]
+        inputs = rows.select(*named, F.col("label").cast("double"), F.spark_partition_id().alias("part"))
 
         def choose(summary: pa.Table) -> pa.Table:
             return _thresholds(bins, summary)
 
-        summaries = vectors.mapInArrow(partial(_summarise, numbers, class_weights), SUMMARY_SCHEMA)
+        summaries = inputs.mapInArrow(partial(_summarise, numbers, class_weights), SUMMARY_SCHEMA)
         chosen = summaries.groupBy("input").applyInArrow(choose, "input long, at array<double>")
         thresholds = [at for _, at in sorted(chosen.collect())]
         self.splits = Splits(thresholds, sizes)
 
-        count = min(-(-rows.count() // BLOCK_ROWS.of(self.spark)), rows.rdd.getNumPartitions())
+        count = min(-(-rows.count() // BLOCK_ROWS.of(self.spark)), inputs.rdd.getNumPartitions())
         self.lanes = lanes = max(1, min(max_lanes, self.spark.sparkContext.defaultParallelism // count))
-        parts = vectors.mapInArrow(partial(_encode, thresholds, sizes), "part long, packed binary").rdd
+        parts = inputs.mapInArrow(partial(_encode, thresholds, sizes), "part long, packed binary").rdd
         dealt = parts.flatMap(lambda row: [(row.part % count * lanes + lane, tuple(row)) for lane in range(lanes)])
         self.blocks = dealt.partitionBy(count * lanes, int).mapPartitions(partial(_as_block, lanes))
         self._held: list[RDD] = [self.blocks.persist(StorageLevel.MEMORY_AND_DISK)]
@@ -85,6 +90,36 @@ class BinnedRows:
     def __exit__(self, *failure) -> None:
         for blocks in self._held[-3:]:
             blocks.unpersist()
+        self._held[0].cleanShuffleDependencies(blocking=True)
+
+
+def has_input_columns(rows: DataFrame) -> bool:
+    """Whether the inputs can be read without building `features`."""
+    names = rows.schema["features"].metadata.get(COLUMNS)
+    return bool(names) and set(names) <= set(rows.columns)
+
+
+def input_columns(rows: DataFrame) -> list[Column]:
+    """The numbers, then each category's code: the place of its set indicator from 1, or 0 if none is set."""
+    about = rows.schema["features"].metadata
+    numbers, *sizes = about[LAYOUT]
+    if has_input_columns(rows):
+        columns = list(map(F.col, about[COLUMNS]))
+    else:
+        slots, starts = vector_to_array("features"), accumulate(sizes, initial=numbers + 1)
+        columns = [slots[number] for number in range(numbers)]
+        columns += [F.array_position(F.slice(slots, start, size), 1.0) for start, size in zip(starts, sizes)]
+    return [column.cast("double" if number < numbers else "int") for number, column in enumerate(columns)]
+
+
+def as_codes(thresholds: Sequence, sizes: Sequence[int], columns: Sequence[pa.Array]) -> np.ndarray:
+    """The codes by input and row, from a batch of `input_columns`."""
+    kind = np.min_scalar_type(max([*map(len, thresholds), *sizes]))
+    codes = np.empty((len(thresholds) + len(sizes), len(columns[0])), kind)
+    for number, column in enumerate(columns[: len(codes)]):
+        values = column.to_numpy()
+        codes[number] = np.searchsorted(thresholds[number], values) if number < len(thresholds) else values
+    return codes
 
 
 def places_in_runs(lengths: np.ndarray) -> np.ndarray:
@@ -92,22 +127,11 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
 
 
-def _entries(batch: pa.RecordBatch, numbers: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From sparse or dense vectors: the numbers by input and row, and the row and index of each set indicator."""
-    vector = batch["vector"]
-    lengths, values = vector.field("values").value_lengths().to_numpy(), vector.field("values").flatten().to_numpy()
-    rows, slots = np.repeat(np.arange(len(batch)), lengths), places_in_runs(lengths)
-    slots[np.repeat(vector.field("type").to_numpy() == 0, lengths)] = vector.field("indices").flatten().to_numpy()
-    matrix, is_number = np.zeros((numbers, len(batch))), slots < numbers
-    matrix[slots[is_number], rows[is_number]] = values[is_number]
-    is_set = ~is_number & (values != 0)
-    return matrix, rows[is_set], slots[is_set] - numbers
-
-
 def _summarise(numbers: int, class_weights: tuple, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_class = defaultdict(list)
     for batch in batches:
-        matrix, classes = _entries(batch, numbers)[0], batch["label"].to_numpy() * bool(class_weights)
+        matrix = np.array([column.to_numpy() for column in batch.columns[:numbers]])
+        classes = batch["label"].to_numpy() * bool(class_weights)
         for label in np.unique(classes):
             by_class[int(label)].append(matrix[:, classes == label])
     for label, matrices in by_class.items():
@@ -136,17 +160,10 @@ def _thresholds(bins: int, summary: pa.Table) -> pa.Table:
 
 
 def _encode(thresholds: list, sizes: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's codes and labels as one value. A category's code is 0 if none of its indicators is set."""
-    numbers, kind = len(thresholds), np.min_scalar_type(max([*map(len, thresholds), *sizes]))
-    widths = np.array(sizes, int)
-    input_of, code_of = np.repeat(np.arange(len(sizes)), widths) + numbers, places_in_runs(widths) + 1
+    """A partition's codes and labels as one value."""
     coded, labels = [], []
     for batch in batches:
-        matrix, rows, indicators = _entries(batch, numbers)
-        codes = np.zeros((numbers + len(sizes), len(batch)), kind)
-        codes[:numbers] = list(map(np.searchsorted, thresholds, matrix))
-        codes[input_of[indicators], rows] = code_of[indicators]
-        coded.append(codes)
+        coded.append(as_codes(thresholds, sizes, batch.columns))
         labels.append(batch["label"].to_numpy().copy())
     if coded:
         packed = pickle.dumps((np.hstack(coded), np.hstack(labels)))

@@ -2,24 +2,28 @@
 
 Tasks add up their rows by node and candidate split; the sums are merged per tree, and only the chosen
 splits go on. Bootstrap counts are drawn again from their seed in each pass, so nothing is kept per row and tree.
+A level with very many nodes takes several passes, and the shuffle files of each are released as it ends.
 
 A node's sums are its rows per class or, for regression, its rows, their weight if any, and their summed target.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from functools import partial
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
 
 from latecast.ml.binned_rows import BinnedRows, Splits, places_in_runs
+from latecast.ml.routes import Routes
 from latecast.session import ship_to_executors
 
 ship_to_executors(__name__)
 
 # A level with at most so many candidate splits is merged without a shuffle.
 FEW_CANDIDATES = 8192
+# A pass takes trees with about so many candidate splits, which bounds what a block adds to its shuffle.
+CANDIDATES_PER_PASS = 4_000_000
 # Gains that agree to this share are equal, so that the order of summation does not choose between them.
 TIE = 1e-9
 
@@ -46,23 +50,22 @@ class Tree(NamedTuple):
     gain: np.ndarray | None = None
     sums: np.ndarray | None = None
 
-    def leaves(self, splits: Splits, codes: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
-        """Those of a block's `rows` that end in each leaf."""
-        parts, inner = {0: rows}, np.flatnonzero(self.split >= 0)
-        tests = np.array([inner, self.left[inner], splits.input[self.split[inner]], splits.code[self.split[inner]]])
-        for node, left, column, code in tests.T.tolist():
-            rows = parts.pop(node)
-            values = codes[column].take(rows)
-            goes_right = values >= code if column < splits.numbers else values == code
-            parts[left], parts[left + 1] = rows.compress(~goes_right), rows.compress(goes_right)
-        return parts
+    def routes(self, splits: Splits) -> Routes:
+        children = self.left[:, None] + (self.left[:, None] >= 0) * np.arange(2)
+        inputs, codes = (np.append(values, 0)[self.split] for values in (splits.input, splits.code))
+        return Routes(inputs, codes, children, splits.numbers)
+
+    def cut(self, depth: int) -> "Tree":
+        """The tree that growing only to `depth` gives."""
+        above, size = 0, 1
+        for _ in range(depth):
+            above, size = size, 1 + 2 * np.count_nonzero(self.split[:size] >= 0)
+        upper = [np.pad(values[:above], (0, size - above), constant_values=-1) for values in self[:3]]
+        return Tree(*upper, self.sums[:size])
 
     def estimates(self, splits: Splits, codes: np.ndarray) -> np.ndarray:
         """A regression tree's answer for each row of a block."""
-        found = np.empty(codes.shape[1])
-        for leaf, rows in self.leaves(splits, codes, np.arange(len(found))).items():
-            found[rows] = self.sums[leaf, -1] / self.sums[leaf, -2]
-        return found
+        return (self.sums[:, -1] / self.sums[:, -2]).take(self.routes(splits).leaves(codes))
 
 
 class Level(NamedTuple):
@@ -103,21 +106,52 @@ class Level(NamedTuple):
             if self.rules.bootstrap:
                 drawn = _poisson_counts([self.rules.seed, number, block["number"], 2], len(target))
                 sample = np.flatnonzero(drawn > 0)
-            leaves, (slots, listed, ends) = tree.leaves(splits, codes, sample), self.candidates(number)
-            sums, start = np.zeros((len(listed), table.shape[1]), np.int64 if classes else float), 0
-            for node, columns, end in zip(nodes.tolist(), splits.input_of_slot[slots].tolist(), ends.tolist()):
-                if len(rows := leaves[node]):
-                    times = None if drawn is None else drawn.take(rows).astype(float)
-                    parts = [times, *[each.take(rows) * (1 if times is None else times) for each in amounts]]
-                    for column in set(columns):
+            crowded, others, leaves = tree.routes(splits).descend(codes, sample)
+            (slots, listed, ends), places = self.candidates(number), np.full(len(tree.split), -1)
+            places[nodes], starts = np.arange(len(nodes)), np.r_[0, ends[:-1]]
+            sums = np.zeros((len(listed), table.shape[1]))
+            for node, rows in crowded.items():
+                if (place := places.item(node)) >= 0:
+                    parts = _summands(drawn, amounts, rows)
+                    for column in set(splits.input_of_slot[slots[place]].tolist()):
                         key, size = keys[column].take(rows).astype(np.intp), splits.per_input[column] + 1
                         found = [np.bincount(key, part, size * width) for part in parts]
                         found = found[0].reshape(size, width) if classes else np.array(found).T
                         by_input[column][:] = found[1:]
-                    table[-1] = found.sum(axis=0)
-                    sums[start:end] = table.take(listed[start:end], axis=0)
-                start = end
-            yield number, sums
+                    table[-1], own = found.sum(axis=0), slice(starts[place], ends[place])
+                    sums[own] = table.take(listed[own], axis=0)
+            if len(rows := others.compress(may_split := places.take(leaves) >= 0)):
+                cells = starts.take(at := places.take(leaves.compress(may_split))) * sums.shape[1]
+                cells += target.take(rows).astype(np.intp) if classes else 0
+                self._add_together(sums, codes, slots, rows, at, cells, _summands(drawn, amounts, rows))
+            yield number, sums.astype(np.min_scalar_type(int(sums.max()))) if classes else sums
+
+    def _add_together(
+        self,
+        sums: np.ndarray,
+        codes: np.ndarray,
+        slots: np.ndarray,
+        rows: np.ndarray,
+        at: np.ndarray,
+        cells: np.ndarray,
+        parts: list[np.ndarray | None],
+    ) -> None:
+        """Add the rows of many small nodes. Each is `at` a row of `slots`, and counts in its node's total `cells`."""
+
+        def add(chosen: np.ndarray, shift: np.ndarray | int) -> None:
+            targets = cells.take(chosen) + shift * sums.shape[1]
+            for offset, part in enumerate(parts):
+                np.add.at(sums.ravel()[offset:], targets, 1.0 if part is None else part.take(chosen))
+
+        add(np.arange(len(rows)), 0)
+        splits, skipped = self.splits, np.ones(len(slots), np.intp)
+        for slot in slots.T:
+            values = codes.take((splits.input_of_slot[slot] * codes.shape[1]).take(at) + rows)
+            # Codes are unsigned, so one below the slot's first wraps around to beyond its last.
+            values -= splits.code_of_slot[slot].astype(codes.dtype).take(at)
+            chosen = np.flatnonzero(values < splits.per_slot[slot].astype(codes.dtype).take(at))
+            add(chosen, skipped.take(at.take(chosen)) + values.take(chosen))
+            skipped += splits.per_slot[slot]
 
     def choose(self, merged: tuple[int, np.ndarray]) -> tuple[int, tuple]:
         """Each node's best split, the first of equals, with its gain and the sums on either side of it."""
@@ -140,19 +174,16 @@ def grow(rows: BinnedRows, rules: Rules, count: int = 1) -> list[Tree]:
     """Grow trees side by side for the blocks' `target`, else their `label`, under their `weight` if any."""
     trees = [Tree(np.full(1, -1, np.int32), np.full(1, -1, np.int32), np.zeros(1)) for _ in range(count)]
     unsplit = dict.fromkeys(range(count), np.zeros(1, np.int32))
+    slots = len(rows.splits.per_slot)
+    per_node = 1 + len(rows.splits.slot) * min(rules.slots_per_node or slots, slots) / slots
     for depth in range(rules.depth):
-        growing = {number: (Tree(*trees[number][:2]), nodes) for number, nodes in unsplit.items() if len(nodes)}
-        if not growing:
+        if not (numbers := [number for number, nodes in unsplit.items() if len(nodes)]):
             break
-        level = Level(rows.splits, rules, depth, rows.lanes, growing)
-        sums = rows.blocks.flatMap(level.add_up)
-        if sum(map(len, unsplit.values())) * len(rows.splits.slot) <= FEW_CANDIDATES:
-            choices = map(level.choose, sums.reduceByKeyLocally(add).items())
-        else:
-            tasks = min(len(growing), rows.blocks.getNumPartitions())
-            choices = sums.reduceByKey(add, tasks, int).map(level.choose).collect()
-        for number, choice in choices:
-            trees[number], unsplit[number] = _extended(trees[number], unsplit[number], rules, *choice)
+        passes = math.ceil(sum(map(len, unsplit.values())) * per_node / CANDIDATES_PER_PASS)
+        for some in np.array_split(numbers, min(passes, len(numbers))):
+            growing = {number: (Tree(*trees[number][:2]), unsplit[number]) for number in some.tolist()}
+            for number, choice in _choices(rows, Level(rows.splits, rules, depth, rows.lanes, growing)):
+                trees[number], unsplit[number] = _extended(trees[number], unsplit[number], rules, *choice)
     return trees
 
 
@@ -164,6 +195,22 @@ def impurity(weights: np.ndarray, kind: str) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
 
+def _choices(rows: BinnedRows, level: Level) -> Iterable[tuple[int, tuple]]:
+    sums, merge = rows.blocks.flatMap(level.add_up), partial(np.add, dtype=float)
+    if sum(len(nodes) for _, nodes in level.growing.values()) * len(rows.splits.slot) <= FEW_CANDIDATES:
+        return map(level.choose, sums.reduceByKeyLocally(merge).items())
+    chosen = sums.reduceByKey(merge, min(len(level.growing), rows.blocks.getNumPartitions()), int).map(level.choose)
+    choices = chosen.collect()
+    chosen.cleanShuffleDependencies(blocking=True)
+    return choices
+
+
+def _summands(drawn: np.ndarray | None, amounts: list[np.ndarray], rows: np.ndarray) -> list[np.ndarray | None]:
+    """What these rows add to each sum. The first is how often they count, or None for once."""
+    times = None if drawn is None else drawn.take(rows).astype(float)
+    return [times, *[each.take(rows) * (1 if times is None else times) for each in amounts]]
+
+
 def _gains(rules: Rules, sides: np.ndarray) -> np.ndarray:
     """The fall in impurity from the sums on both sides of each split; 0 where the rules forbid it."""
     if rules.class_weights:
