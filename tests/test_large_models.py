@@ -13,6 +13,7 @@ from latecast.ml.fitted import Fitted, with_output
 from latecast.ml.grid_search import Grid
 from latecast.ml.store import ModelStore
 from latecast.operators import metrics
+from latecast.operators.copies import without_copies
 from latecast.session import BLOCK_ROWS, DENSE_SLOTS, TREE_ROWS
 from tests.support import pairwise_auc, plan_of, settings, stop, table, tuples
 
@@ -93,3 +94,11 @@ def test_a_forest_grown_in_many_passes_is_the_same_and_leaves_no_shuffle(hours,
         found = growing.grow(rows, rules, 2)
         assert len(made) == len(released) > rules.depth
     assert [tree.split.tolist() for tree in found] == [tree.split.tolist() for tree in expected]
+
+
+def test_copies_are_dropped_without_shuffling_the_other_rows(spark):
+    listed = [(number, "a") for number in range(50)] + [(3, "a"), (4, "b"), (None, "a"), (None, "a"), (None, None)]
+    with settings(spark, {BLOCK_ROWS.key: "10"}):
+        distinct = without_copies(spark.createDataFrame(listed, "id long, value string"), "id")
+    assert sorted(map(tuple, distinct.collect()), key=str) == sorted(set(listed), key=str)
+    assert "LeftAnti" in plan_of(distinct) and "hashpartitioning" not in plan_of(distinct)
