@@ -102,3 +102,14 @@ def test_copies_are_dropped_without_shuffling_the_other_rows(spark):
         distinct = without_copies(spark.createDataFrame(listed, "id long, value string"), "id")
     assert sorted(map(tuple, distinct.collect()), key=str) == sorted(set(listed), key=str)
     assert "LeftAnti" in plan_of(distinct) and "hashpartitioning" not in plan_of(distinct)
+
+
+def test_a_large_table_is_held_without_vectors_and_gives_the_same_ones(spark, encoder, orders, hours):
+    assert "UDF(" not in plan_of(hours.select("label"))
+    with settings(spark, {TREE_ROWS.key: "5000", DENSE_SLOTS.key: "0"}), held_for_fitting(encoder, orders) as small:
+        assert hours.select("features", "label").collect() == small.collect()
+
+
+def test_vectors_that_are_read_often_can_be_held_instead(spark, encoder, orders):
+    with settings(spark, LARGE), held_for_fitting(encoder, orders, inputs=["features"]) as held:
+        assert held.is_cached and held.columns == ["features", "label"]
