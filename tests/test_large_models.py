@@ -113,3 +113,10 @@ def test_a_large_table_is_held_without_vectors_and_gives_the_same_ones(spark, en
 def test_vectors_that_are_read_often_can_be_held_instead(spark, encoder, orders):
     with settings(spark, LARGE), held_for_fitting(encoder, orders, inputs=["features"]) as held:
         assert held.is_cached and held.columns == ["features", "label"]
+
+
+def test_many_orders_are_scored_without_sorting_them_or_building_vectors(encoder, orders, delays, grades):
+    forest = families.forest(numTrees=2, maxDepth=2)
+    model = Fitted(encoder, {two_stage.DELAY: forest.fit(delays), two_stage.SEVERITY: forest.fit(grades)})
+    plan = plan_of(two_stage.predict(model, orders))
+    assert "Sort" not in plan and "UDF(" not in plan
