@@ -120,3 +120,19 @@ def test_many_orders_are_scored_without_sorting_them_or_building_vectors(encoder
     model = Fitted(encoder, {two_stage.DELAY: forest.fit(delays), two_stage.SEVERITY: forest.fit(grades)})
     plan = plan_of(two_stage.predict(model, orders))
     assert "Sort" not in plan and "UDF(" not in plan
+
+
+def assert_scored_alike(model, rows) -> None:
+    found, expected = (with_output(model, each, "y").select("y") for each in (rows, rows.select("features")))
+    assert "UDF(" not in plan_of(found) and "UDF(" in plan_of(expected)
+    assert np.ravel(found.collect()) == pytest.approx(np.ravel(expected.collect()), rel=1e-9, abs=1e-9)
+
+
+@pytest.mark.parametrize("family", ["lasso", "decision_tree", "random_forest", "boosted_trees"])
+def test_regressors_estimate_from_columns_as_from_vectors(hours, family):
+    estimator = families.regressors()[family]
+    assert_scored_alike(briefly(estimator).fit(hours), hours)
+
+
+def briefly(estimator):
+    return estimator.setParams(**dict.fromkeys(filter(estimator.hasParam, ["maxIter", "numTrees", "maxDepth"]), 3))
