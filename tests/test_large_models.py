@@ -136,3 +136,21 @@ def test_regressors_estimate_from_columns_as_from_vectors(hours, family):
 
 def briefly(estimator):
     return estimator.setParams(**dict.fromkeys(filter(estimator.hasParam, ["maxIter", "numTrees", "maxDepth"]), 3))
+
+
+@pytest.mark.parametrize(
+    "family", ["logistic", "decision_tree", "random_forest", "boosted_trees", "linear_svm", "naive_bayes"]
+)
+def test_classifiers_score_from_columns_as_from_vectors(delays, family):
+    assert_scored_alike(briefly(families.classifiers()[family]).fit(delays), delays)
+
+
+def test_the_area_under_the_curve_is_exact_without_a_ladder_of_all_scores(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    listed = [(side, int(random.integers(2)), round(random.normal(), side)) for side in (0, 3) for _ in range(300)]
+    rows = spark.createDataFrame([*listed, (0, 1, None), (7, 1, 0.5)], "side int, actual int, score double")
+    monkeypatch.setattr(metrics, "_score_ladder", stop)
+    with settings(spark, {BLOCK_ROWS.key: "10"}):
+        found = dict(metrics.roc_auc(rows, ["side"]).collect())
+    expected = {side: pairwise_auc(row[1:] for row in listed if row[0] == side) for side in (0, 3)}
+    assert found.pop(7) is None and found == pytest.approx(expected, abs=1e-12)
