@@ -154,3 +154,19 @@ def test_the_area_under_the_curve_is_exact_without_a_ladder_of_all_scores(spark,
         found = dict(metrics.roc_auc(rows, ["side"]).collect())
     expected = {side: pairwise_auc(row[1:] for row in listed if row[0] == side) for side in (0, 3)}
     assert found.pop(7) is None and found == pytest.approx(expected, abs=1e-12)
+
+
+def assert_tuned_alike(monkeypatch, rows, grid: Grid, measure: str, nests: int) -> None:
+    """Each nest is grown once for each of the two folds, and scores as when every setting is fitted by itself."""
+    grown = calls_of(monkeypatch, trees, "BinnedRows")
+    trials, _ = grid_search.cross_validate(rows, {"model": grid}, measure)
+    assert len(grown) == 2 * nests + 1 and [trial.setting for trial in trials] == grid.settings()
+    held_out = rows.where("fold = 0").selectExpr("features", "label AS actual", "fold")
+    for trial in trials:
+        alone = grid_search._fold_metrics(grid.fit(rows.where("fold != 0"), trial.setting), held_out, measure)
+        assert trial.folds[0][measure] == pytest.approx(alone[measure], abs=1e-12)
+
+
+def test_forests_of_all_sizes_are_tuned_by_growing_the_largest(grades, monkeypatch):
+    grid = Grid(families.forest(weightCol="weight"), {"numTrees": (2, 5), "maxDepth": (2, 4)})
+    assert_tuned_alike(monkeypatch, grades, grid, "weighted_f1", nests=1)
