@@ -170,3 +170,8 @@ def assert_tuned_alike(monkeypatch, rows, grid: Grid, measure: str, nests: int)
 def test_forests_of_all_sizes_are_tuned_by_growing_the_largest(grades, monkeypatch):
     grid = Grid(families.forest(weightCol="weight"), {"numTrees": (2, 5), "maxDepth": (2, 4)})
     assert_tuned_alike(monkeypatch, grades, grid, "weighted_f1", nests=1)
+
+
+def test_trees_of_all_depths_are_tuned_once_per_impurity(delays, monkeypatch):
+    grid = Grid(families.classifiers()["decision_tree"], {"maxDepth": (1, 3), "impurity": ("gini", "entropy")})
+    assert_tuned_alike(monkeypatch, delays, grid, "accuracy", nests=2)
