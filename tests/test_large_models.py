@@ -172,6 +172,12 @@ def test_forests_of_all_sizes_are_tuned_by_growing_the_largest(grades, monkeypat
     assert_tuned_alike(monkeypatch, grades, grid, "weighted_f1", nests=1)
 
 
+def test_shorter_boosting_is_tuned_as_the_start_of_the_longer(hours, monkeypatch):
+    grid = Grid(families.regressors()["boosted_trees"].setMaxDepth(2), {"maxIter": (2, 3)})
+    assert_tuned_alike(monkeypatch, hours, grid, "mse", nests=1)
+    assert Grid(grid.estimator, {"maxIter": (2, 3), "maxDepth": (1, 2)}).nests() == [[0, 2], [1, 3]]
+
+
 def test_trees_of_all_depths_are_tuned_once_per_impurity(delays, monkeypatch):
     grid = Grid(families.classifiers()["decision_tree"], {"maxDepth": (1, 3), "impurity": ("gini", "entropy")})
     assert_tuned_alike(monkeypatch, delays, grid, "accuracy", nests=2)
