@@ -181,3 +181,10 @@ def test_shorter_boosting_is_tuned_as_the_start_of_the_longer(hours, monkeypatch
 def test_trees_of_all_depths_are_tuned_once_per_impurity(delays, monkeypatch):
     grid = Grid(families.classifiers()["decision_tree"], {"maxDepth": (1, 3), "impurity": ("gini", "entropy")})
     assert_tuned_alike(monkeypatch, delays, grid, "accuracy", nests=2)
+
+
+def test_a_search_releases_the_binned_rows_of_every_fit(delays, monkeypatch):
+    released = calls_of(monkeypatch, RDD, "cleanShuffleDependencies")
+    grid = Grid(families.forest(weightCol="weight", maxDepth=1), {"numTrees": (1, 2)})
+    grid_search.cross_validate(delays, {"forest": grid}, "delayed_recall")
+    assert len(released) == 3
