@@ -188,3 +188,14 @@ def test_a_search_releases_the_binned_rows_of_every_fit(delays, monkeypatch):
     grid = Grid(families.forest(weightCol="weight", maxDepth=1), {"numTrees": (1, 2)})
     grid_search.cross_validate(delays, {"forest": grid}, "delayed_recall")
     assert len(released) == 3
+
+
+def test_odd_and_plainly_spelled_categories_get_their_codes_without_a_join(spark, encoder):
+    weathers = ["clear", " CLEAR ", "rainy", "Rainy!", "hail", "", None]
+    rows = [{"delivery_id": number, "weather_condition": weather} for number, weather in enumerate(weathers)]
+    asked = table(spark, "deliveries", rows)
+    coded = encoder.indicators.with_codes(asked)
+    assert "Join" not in plan_of(coded)
+    assert tuples(coded, "delivery_id", "_weather_condition") == list(enumerate([1, 1, 2, 2, 0, 0, 0]))
+    with settings(spark, {DENSE_SLOTS.key: "0"}):
+        assert tuples(encoder.indicators.with_codes(asked)) == tuples(coded)
