@@ -199,3 +199,12 @@ def test_odd_and_plainly_spelled_categories_get_their_codes_without_a_join(spark
     assert tuples(coded, "delivery_id", "_weather_condition") == list(enumerate([1, 1, 2, 2, 0, 0, 0]))
     with settings(spark, {DENSE_SLOTS.key: "0"}):
         assert tuples(encoder.indicators.with_codes(asked)) == tuples(coded)
+
+
+def test_a_reloaded_model_scores_many_orders_without_vectors(spark, encoder, orders, hours, tmp_path, monkeypatch):
+    model, store = families.least_squares().fit(hours), ModelStore(spark, str(tmp_path))
+    expected = tuples(model.transform(encoder.transform(orders)), "delivery_id", "prediction")
+    store.save("hours", Fitted(encoder, {"linear": model}), "regression", {})
+    monkeypatch.setattr(type(model), "transform", stop)
+    found = tuples(store.load("hours").predictions(orders), "delivery_id", "score")
+    assert np.array(found) == pytest.approx(np.array(expected), abs=1e-12)
