@@ -1,5 +1,7 @@
 """The ways in which large tables are prepared, fitted, tuned and scored, against those for small ones."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -11,10 +13,12 @@ from latecast.ml.encoder import OrderEncoder
 from latecast.ml.examples import held_for_fitting
 from latecast.ml.fitted import Fitted, with_output
 from latecast.ml.grid_search import Grid
+from latecast.ml.routes import Routes, sides_of
 from latecast.ml.store import ModelStore
 from latecast.operators import metrics
 from latecast.operators.copies import without_copies
-from latecast.session import BLOCK_ROWS, DENSE_SLOTS, TREE_ROWS
+from latecast.operators.packs import repartition_packed
+from latecast.session import BLOCK_ROWS, BROADCAST_BYTES, DENSE_SLOTS, TREE_ROWS
 from tests.support import pairwise_auc, plan_of, settings, stop, table, tuples
 
 LARGE = {TREE_ROWS.key: "0", BLOCK_ROWS.key: "5000"}
@@ -208,3 +212,55 @@ def test_a_reloaded_model_scores_many_orders_without_vectors(spark, encoder, ord
     monkeypatch.setattr(type(model), "transform", stop)
     found = tuples(store.load("hours").predictions(orders), "delivery_id", "score")
     assert np.array(found) == pytest.approx(np.array(expected), abs=1e-12)
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_packed_rows_reach_the_same_partitions_unchanged(spark):
+    listed = [(number % 40, [None, "", "é"][number % 3], [None, 0.1][number % 2]) for number in range(200)]
+    rows = spark.createDataFrame([*listed, (None, "a", float("inf"))], "id long, name string, value double")
+    found, expected = (
+        [sorted(part, key=str) for part in dealt.rdd.glom().collect()]
+        for dealt in (repartition_packed(rows, 7, "id"), rows.repartition(7, "id"))
+    )
+    assert found == expected
+
+
+def test_training_rows_take_little_disk_on_their_way(spark, encoder, orders):
+    varied = ("delivery_id * 40 + copy AS delivery_id", "round(300 * rand(1), 1) AS distance_km", "copy % 2 AS label")
+    many = orders.coalesce(1).withColumn("copy", F.expr("explode(sequence(0, 39))"))
+    many = many.selectExpr("* EXCEPT (delivery_id, distance_km, label)", *varied)
+    before = shuffle_files(spark)
+    with settings(spark, {TREE_ROWS.key: "0"}), held_for_fitting(encoder, many) as held:
+        assert sum(path.stat().st_size for path in shuffle_files(spark) - before) < 15 * held.count()
+
+
+def test_training_rows_are_laid_out_alike_when_lookups_need_a_shuffle(spark, encoder, orders, hours):
+    with settings(spark, {BROADCAST_BYTES.key: "0"}), held_for_fitting(encoder, orders, "fold") as joined:
+        assert joined.collect() == hours.collect()
+
+
+@pytest.mark.parametrize("count", [5, 3_001, 120_003])
+def test_rows_reach_the_same_leaves_as_bits_and_one_by_one(count):
+    random, children = np.random.default_rng(4), [[-1, -1]]
+    while len(children) < 600:
+        if children[node := random.integers(len(children))][0] < 0:
+            children[node] = (len(children) + random.permutation(2)).tolist()
+            children += [[-1, -1], [-1, -1]]
+    routes = Routes(random.integers(12, size=601), random.integers(1, 4, size=601), np.array(children), 8)
+    codes = random.integers(4, size=(12, count), dtype=np.uint8)
+
+    def leaf(row: np.ndarray, node: int = 0) -> int:
+        while children[node][0] >= 0:
+            value, code = row[routes.input[node]], routes.code[node]
+            node = children[node][int(value >= code if routes.input[node] < routes.numbers else value == code)]
+        return node
+
+    found, chosen = routes.leaves(codes), np.arange(0, count, 2)
+    assert found[-4_000:].tolist() == list(map(leaf, codes.T[-4_000:]))
+    crowded, others, leaves = routes.descend(codes, chosen, sides_of(codes, routes.numbers))
+    assert np.array_equal(np.sort(np.concatenate([others, *crowded.values()])), chosen)
+    assert np.array_equal(found[others], leaves) and all((found[rows] == node).all() for node, rows in crowded.items())
