@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ SUMMARY_VALUES = 2048
 SUMMARY_SCHEMA = "input long, value double, n double"
 UPDATES_PER_CHECKPOINT = 30
 
+# Fits that run side by side take turns at making their blocks, so that only one has a shuffle on disk.
+_making_blocks = Lock()
+
 
 class Splits:
     """All candidate splits, numbered slot by slot of the feature vector."""
@@ -69,10 +73,16 @@ class BinnedRows:
 
         count = min(-(-rows.count() // BLOCK_ROWS.of(self.spark)), inputs.rdd.getNumPartitions())
         self.lanes = lanes = max(1, min(max_lanes, self.spark.sparkContext.defaultParallelism // count))
-        parts = inputs.mapInArrow(partial(_encode, thresholds, sizes), "part long, packed binary").rdd
+        encode = partial(_encode, thresholds, sizes, np.min_scalar_type(len(class_weights)) if class_weights else float)
+        parts = inputs.mapInArrow(encode, "part long, packed binary").rdd
         dealt = parts.flatMap(lambda row: [(row.part % count * lanes + lane, tuple(row)) for lane in range(lanes)])
-        self.blocks = dealt.partitionBy(count * lanes, int).mapPartitions(partial(_as_block, lanes))
+        if lanes > 1 or count < parts.getNumPartitions():
+            dealt = dealt.partitionBy(count * lanes, int)
+        self.blocks = dealt.mapPartitions(partial(_as_block, lanes))
         self._held: list[RDD] = [self.blocks.persist(StorageLevel.MEMORY_AND_DISK)]
+        with _making_blocks:
+            self.blocks.count()
+            self.blocks.cleanShuffleDependencies(blocking=True)
 
     def update(self, change: Callable[[dict], dict]) -> None:
         """Add or replace entries of every block, such as the rows' weights. Takes effect with the next pass."""
@@ -90,7 +100,6 @@ class BinnedRows:
     def __exit__(self, *failure) -> None:
         for blocks in self._held[-3:]:
             blocks.unpersist()
-        self._held[0].cleanShuffleDependencies(blocking=True)
 
 
 def has_input_columns(rows: DataFrame) -> bool:
@@ -159,12 +168,14 @@ def _thresholds(bins: int, summary: pa.Table) -> pa.Table:
     return pa.table({"input": summary["input"][:1], "at": pa.array([midpoints], pa.list_(pa.float64()))})
 
 
-def _encode(thresholds: list, sizes: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(
+    thresholds: list, sizes: list[int], label_type: np.dtype, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A partition's codes and labels as one value."""
     coded, labels = [], []
     for batch in batches:
         coded.append(as_codes(thresholds, sizes, batch.columns))
-        labels.append(batch["label"].to_numpy().copy())
+        labels.append(batch["label"].to_numpy().astype(label_type))
     if coded:
         packed = pickle.dumps((np.hstack(coded), np.hstack(labels)))
         yield pa.record_batch({"part": [batch["part"][0].as_py()], "packed": [packed]})

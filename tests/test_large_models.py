@@ -264,3 +264,19 @@ def test_rows_reach_the_same_leaves_as_bits_and_one_by_one(count):
     crowded, others, leaves = routes.descend(codes, chosen, sides_of(codes, routes.numbers))
     assert np.array_equal(np.sort(np.concatenate([others, *crowded.values()])), chosen)
     assert np.array_equal(found[others], leaves) and all((found[rows] == node).all() for node, rows in crowded.items())
+
+
+def test_binned_rows_keep_no_shuffle_while_they_are_used(spark, delays):
+    with BinnedRows(delays.repartition(2), 32, class_weights=(1.0, 1.0)) as rows:
+        assert [block["label"].nbytes for block in rows.blocks.collect()] == [delays.count()]
+        before = shuffle_files(spark)
+        assert rows.blocks.count() == 1 and shuffle_files(spark) <= before
+        # Lost blocks are made anew, and that has to write their shuffle again.
+        assert rows.blocks.unpersist(blocking=True).count() == 1 and shuffle_files(spark) - before
+
+
+def test_full_partitions_become_blocks_where_they_are(spark, delays, monkeypatch):
+    monkeypatch.setattr(RDD, "partitionBy", stop)
+    with settings(spark, {BLOCK_ROWS.key: "500"}), BinnedRows(delays.repartition(3), 32) as rows:
+        found = [(block["number"], len(block["label"])) for block in rows.blocks.collect()]
+    assert found == [(0, 500), (1, 500), (2, 500)]
