@@ -280,3 +280,18 @@ def test_full_partitions_become_blocks_where_they_are(spark, delays, monkeypatch
     with settings(spark, {BLOCK_ROWS.key: "500"}), BinnedRows(delays.repartition(3), 32) as rows:
         found = [(block["number"], len(block["label"])) for block in rows.blocks.collect()]
     assert found == [(0, 500), (1, 500), (2, 500)]
+
+
+def test_grown_and_reloaded_forests_score_without_being_saved_again(spark, encoder, delays, tmp_path, monkeypatch):
+    model, store = trees.fit_model(families.forest(numTrees=3, maxDepth=3), delays), ModelStore(spark, str(tmp_path))
+    store.save("delay", Fitted(encoder, {"forest": model}), "classification", {})
+    monkeypatch.setattr(type(model), "save", stop)
+    assert_scored_alike(model, delays)
+    assert_scored_alike(store.load("delay").models["forest"], delays)
+
+
+def test_derived_inputs_worked_out_again_are_those_of_the_prediction(encoder, orders, delays, grades):
+    forest = families.forest(numTrees=2, maxDepth=2)
+    model = Fitted(encoder, {two_stage.DELAY: forest.fit(delays), two_stage.SEVERITY: forest.fit(grades)})
+    again = two_stage.with_derived_inputs(model, orders)
+    assert tuples(again) == tuples(two_stage.predict(model, orders), *again.columns)
