@@ -7,7 +7,7 @@ import pytest
 from pyspark import RDD
 from pyspark.sql import functions as F
 
-from latecast.ml import families, grid_search, growing, trees, two_stage
+from latecast.ml import binned_rows, families, grid_search, growing, trees, two_stage
 from latecast.ml.binned_rows import BinnedRows, Splits
 from latecast.ml.encoder import OrderEncoder
 from latecast.ml.examples import held_for_fitting
@@ -15,6 +15,7 @@ from latecast.ml.fitted import Fitted, with_output
 from latecast.ml.grid_search import Grid
 from latecast.ml.routes import Routes, sides_of
 from latecast.ml.store import ModelStore
+from latecast.ml.tally import Tally
 from latecast.operators import metrics
 from latecast.operators.copies import without_copies
 from latecast.operators.packs import repartition_packed
@@ -295,3 +296,27 @@ def test_derived_inputs_worked_out_again_are_those_of_the_prediction(encoder, or
     model = Fitted(encoder, {two_stage.DELAY: forest.fit(delays), two_stage.SEVERITY: forest.fit(grades)})
     again = two_stage.with_derived_inputs(model, orders)
     assert tuples(again) == tuples(two_stage.predict(model, orders), *again.columns)
+
+
+def test_all_step_sizes_are_boosted_in_the_same_passes(hours, monkeypatch):
+    estimator = families.regressors()["boosted_trees"].setParams(maxDepth=2, maxIter=3, featureSubsetStrategy="sqrt")
+    assert_tuned_alike(monkeypatch, hours, Grid(estimator, {"stepSize": (0.3, 0.1)}), "mse", nests=1)
+
+
+def test_a_search_bins_each_fold_once_for_all_its_models(hours, monkeypatch):
+    made, models = calls_of(monkeypatch, binned_rows, "_binned"), families.regressors()
+    grids = {name: Grid(briefly(models[name]), {"maxDepth": (1,)}) for name in ("decision_tree", "boosted_trees")}
+    grid_search.cross_validate(hours, grids, "mse")
+    assert len(made) == 3
+
+
+@pytest.mark.parametrize("classes", [0, 3])
+def test_inputs_added_up_in_bundles_get_their_own_sums(classes):
+    random, sizes, rows = np.random.default_rng(5), [32, 1, 5_000, 256, 7, 4], np.arange(0, 20_000, 2)
+    codes = np.array([random.integers(size, size=20_000) for size in sizes], np.uint16)
+    labels, amounts, width = random.integers(3, size=20_000), random.integers(9, size=len(rows)), classes or 1
+    found = dict(Tally(codes, sizes, labels, classes).sums({0, 1, 2, 4, 5}, rows, [None, amounts]))
+    assert sorted(found) == [0, 1, 2, 4, 5]
+    for column, sums in found.items():
+        key = (codes[column] * width + labels * bool(classes))[rows]
+        assert np.array_equal(sums, [np.bincount(key, part, sizes[column] * width) for part in (None, amounts)])
