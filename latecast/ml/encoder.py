@@ -11,6 +11,7 @@ from latecast.domain import CATEGORIES, ORDER_MEASURES
 from latecast.errors import require_columns
 from latecast.functions.numbers import finite
 from latecast.ml.binned_rows import COLUMNS, LAYOUT
+from latecast.ml.vectors import sparse_vectors
 from latecast.operators.cleaning import SCORING_POLICY, fill_values
 from latecast.operators.encoding import Indicators, Standardiser
 from latecast.operators.features import ENGINEERED, KNOWN_FLAGS, GroupMeans, with_expected_hours, with_row_features
@@ -89,8 +90,9 @@ class OrderEncoder:
 
     def with_features(self, coded: DataFrame) -> DataFrame:
         """Add `features` to many `coded` rows. Whatever can read the columns instead never has the vectors built."""
-        rows = self._assembled(coded)
-        return rows.withMetadata("features", rows.schema["features"].metadata | {COLUMNS: list(INPUT_COLUMNS)})
+        about = self._assembled(coded).schema["features"].metadata | {COLUMNS: list(INPUT_COLUMNS)}
+        vectors = sparse_vectors(NUMERIC_INPUTS, CODES, [self.indicators.sizes[name] for name in CATEGORIES])
+        return coded.select("*", vectors.alias("features", metadata=about))
 
     def save(self, folder: Location) -> None:
         for name, table in (("group_means", self.means.table), ("indicators", self.indicators.table)):

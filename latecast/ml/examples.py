@@ -21,6 +21,8 @@ from latecast.sources.scratch import materialize, releases_scratch
 # MIN_PARTITIONS pieces of MIN_PARTITION_ROWS.
 MIN_PARTITION_ROWS = 2_000
 MIN_PARTITIONS = 8
+# Rows that need no layout stay in their partitions if none is more than so many times as large.
+PARTITION_LEEWAY = 4
 
 
 def labelled(deliveries: DataFrame) -> DataFrame:
@@ -57,8 +59,8 @@ def severity_examples(deliveries: DataFrame, folds: int = 3) -> DataFrame:
 @releases_scratch
 def _examples(deliveries: DataFrame, rows: DataFrame, stratum: str, folds: int) -> DataFrame:
     require_columns(rows, ORDER_INPUTS)
-    columns = dict.fromkeys(["delivery_id", "label", stratum, *ORDER_INPUTS])
-    return split_examples(rows.select(*columns), stratum, folds, deliveries)
+    columns = dict.fromkeys(["delivery_id", "label", stratum, *ORDER_INPUTS, "expected_hours"])
+    return split_examples(with_expected_hours(rows).select(*columns), stratum, folds, deliveries)
 
 
 def train_side(examples: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def train_side(examples: DataFrame) -> DataFrame:
 
 @contextmanager
 def held_for_fitting(
-    encoder: OrderEncoder, rows: DataFrame, *columns: str, inputs: Sequence[str] = INPUT_COLUMNS
+    encoder: OrderEncoder, rows: DataFrame, *columns: str, inputs: Sequence[str] = INPUT_COLUMNS, draws: bool = True
 ) -> Iterator[DataFrame]:
     """Cache `features`, `label` and these columns, in a layout that depends on the rows alone.
 
@@ -75,6 +77,7 @@ def held_for_fitting(
     model the same however the input files were cut. Lost cache blocks are simply recomputed.
     A large table is cached as `inputs`: its input columns, `features`, or both. Vectors that are not
     cached are built as they are read. It is shuffled packed, and if possible before its inputs are derived.
+    For learners without random `draws` it stays where it is, unless its partitions are too large.
     """
     count = rows.count()
     if not count:
@@ -92,6 +95,8 @@ def held_for_fitting(
     if count <= TREE_ROWS.of(rows.sparkSession):
         encoded = in_order(encoder.transform(on_all_cores(rows)).repartition(partitions, "delivery_id"))
         inputs = ["features"]
+    elif encoder.keeps_partitions and not draws and _largest_partition(rows) <= PARTITION_LEEWAY * count / partitions:
+        encoded = encoder.with_features(encoder.coded(rows))
     elif encoder.keeps_partitions:
         encoded = encoder.with_features(in_order(encoder.coded(dealt(with_expected_hours(rows), FILLED_COLUMNS))))
     else:
@@ -106,10 +111,14 @@ def held_for_fitting(
 
 @contextmanager
 def encoded_for_fitting(
-    examples: DataFrame, *columns: str, scaled: bool = False, inputs: Sequence[str] = INPUT_COLUMNS
+    examples: DataFrame, *columns: str, scaled: bool = False, inputs: Sequence[str] = INPUT_COLUMNS, draws: bool = True
 ) -> Iterator[tuple[OrderEncoder, DataFrame]]:
     """Fit the encoder on the train side only, and hold that side, encoded, for the learners."""
     train = train_side(examples)
     encoder = OrderEncoder.fit(train, scaled)
-    with held_for_fitting(encoder, train, *columns, inputs=inputs) as held:
+    with held_for_fitting(encoder, train, *columns, inputs=inputs, draws=draws) as held:
         yield encoder, held
+
+
+def _largest_partition(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]

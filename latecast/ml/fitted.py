@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import ClassificationModel, LinearSVCModel, NaiveBayesModel
+from pyspark.ml.classification import ClassificationModel, LinearSVCModel, LogisticRegression, NaiveBayesModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,7 +115,8 @@ def fit_models(
 
     Spark's iterative learners each cache their own copy of the rows, so on a large table they take turns.
     """
-    with encoded_for_fitting(examples, scaled=scaled) as (encoder, train):
+    draws = not all(isinstance(each, (LogisticRegression, LinearRegression)) for each in estimators.values())
+    with encoded_for_fitting(examples, scaled=scaled, draws=draws) as (encoder, train):
         turn = Lock() if has_input_columns(train) else nullcontext()
 
         def fit(estimator: Estimator) -> tuple[Model, float]:

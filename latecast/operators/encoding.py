@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from latecast import domain
 from latecast.domain import CATEGORIES
 from latecast.functions.delivery import mapped
-from latecast.functions.shapes import computed_once, fan_out
+from latecast.functions.shapes import computed_once
 from latecast.functions.text import folded, slug
 from latecast.operators.joins import lookup_join
 from latecast.operators.profiling import moments, value_counts
@@ -87,7 +87,8 @@ class Indicators:
     def with_codes(self, orders: DataFrame) -> DataFrame:
         """Add `_<category>`, the value's place among the category's indicators from 1; 0 if it is null or unseen."""
         if sum(self.sizes.values()) <= DENSE_SLOTS.of(orders.sparkSession):
-            return orders.select("*", fan_out([self._codes]))
+            # Not from a generator: with a lambda in it, that would be interpreted row by row.
+            return orders.withColumns(self._codes)
         places = {f"_{name}": F.expr(f"zeroifnull(_{name}.index - {start} + 1)") for name, start in self.starts.items()}
         return self.attach(orders).withColumns(places)
 

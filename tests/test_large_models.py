@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from latecast.ml import binned_rows, families, grid_search, growing, trees, two_stage
 from latecast.ml.binned_rows import BinnedRows, Splits
 from latecast.ml.encoder import OrderEncoder
-from latecast.ml.examples import held_for_fitting
+from latecast.ml.examples import delay_examples, held_for_fitting
 from latecast.ml.fitted import Fitted, with_output
 from latecast.ml.grid_search import Grid
 from latecast.ml.routes import Routes, sides_of
@@ -320,3 +320,18 @@ def test_inputs_added_up_in_bundles_get_their_own_sums(classes):
     for column, sums in found.items():
         key = (codes[column] * width + labels * bool(classes))[rows]
         assert np.array_equal(sums, [np.bincount(key, part, sizes[column] * width) for part in (None, amounts)])
+
+
+def test_examples_are_encoded_without_a_generator_or_reading_their_durations_again(spark, encoder):
+    rows = [{"delivery_id": hours, "delayed": "no", "expected_time_hours": f"x.{hours}"} for hours in range(3)]
+    coded = encoder.coded(delay_examples(table(spark, "deliveries", rows)))
+    assert "Generate" not in plan_of(coded) and "RLIKE" not in plan_of(coded, "formatted")
+    assert tuples(coded, "delivery_id", "expected_hours") == [(0, 0.0), (1, 1.0), (2, 2.0)]
+
+
+def test_linear_models_get_the_same_vectors_without_a_shuffle_or_an_assembler(encoder, orders, hours, monkeypatch):
+    monkeypatch.setattr("latecast.ml.examples.repartition_packed", stop)
+    with held_for_fitting(encoder, orders, draws=False) as held:
+        assert "UDF(" not in plan_of(held) and "Sort" not in plan_of(held)
+        found, expected = (rows.select("label", "features") for rows in (held, encoder.transform(orders)))
+        assert dict(found.collect()) == dict(expected.collect())
