@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,17 @@ from latecast.ml.binned_rows import COLUMNS, LAYOUT
 from latecast.ml.vectors import sparse_vectors
 from latecast.operators.cleaning import SCORING_POLICY, fill_values
 from latecast.operators.encoding import Indicators, Standardiser
-from latecast.operators.features import ENGINEERED, KNOWN_FLAGS, GroupMeans, with_expected_hours, with_row_features
-from latecast.session import TREE_ROWS, together
+from latecast.operators.features import (
+    ENGINEERED,
+    KNOWN_FLAGS,
+    ROW_FEATURES,
+    GroupMeans,
+    with_expected_hours,
+    with_row_features,
+)
+from latecast.session import DENSE_SLOTS, TREE_ROWS, releasing_shuffles, together
 from latecast.sources.files import Location
-from latecast.sources.scratch import PLAIN_PARQUET, Sized
+from latecast.sources.scratch import PLAIN_PARQUET, Sized, releases_scratch
 from latecast.sources.tables import with_finite_numbers
 
 # All that a model may know about an order: nothing here is learned only at delivery.
@@ -31,6 +39,8 @@ INPUT_COLUMNS = (*NUMERIC_INPUTS, *CODES)
 # Sorted by these inputs, neighbouring rows take the same paths through a tree. That makes fitting and
 # scoring a forest two to three times faster.
 TREE_ORDER = ("mode_urgency", "weather_severity", "km_per_expected_hr")
+# These follow from other inputs by arithmetic alone, in this order.
+REDUNDANT_INPUTS = ("weight_x_distance", "vehicle_load_strain")
 
 
 @dataclass(frozen=True)
@@ -48,16 +58,17 @@ class OrderEncoder:
         require_columns(rows, FILLED_COLUMNS)
 
         def fills_and_means() -> tuple[dict, GroupMeans]:
-            found = fill_values(rows, [], FILLED_COLUMNS, SCORING_POLICY).collect()
+            found = releases_scratch(fill_values)(rows, [], FILLED_COLUMNS, SCORING_POLICY).collect()
             fills = {name: "" if name in CATEGORIES else 0.0 for name in FILLED_COLUMNS}
             fills |= {
                 row.column_name: row.fill_text if row.column_name in CATEGORIES else row.fill_number for row in found
             }
             return fills, GroupMeans.fit(with_row_features(rows.fillna(fills)))
 
-        (fills, means), indicators = together(
-            train.sparkSession, fills_and_means, lambda: Indicators.fit(rows, drop_first=False)
-        )
+        with releasing_shuffles(train.sparkSession):
+            (fills, means), indicators = together(
+                train.sparkSession, fills_and_means, lambda: Indicators.fit(rows, drop_first=False)
+            )
         encoder = cls(fills, means, indicators)
         return replace(encoder, scaler=Standardiser.fit(encoder.inputs(rows), NUMERIC_INPUTS)) if scaled else encoder
 
@@ -84,6 +95,26 @@ class OrderEncoder:
         rows = self.indicators.with_codes(self.inputs(orders))
         return rows.withColumns({name: self.scaler.scaled(name) for name in NUMERIC_INPUTS}) if self.scaler else rows
 
+    def condensed(self, coded: DataFrame) -> DataFrame:
+        """Unscaled `coded` rows in about half the bytes, for Spark's cache, which never compresses a double.
+
+        Redundant inputs are left out, and a group mean is replaced by its place among the means.
+        """
+        if self.scaler:
+            return coded
+        places = {name: F.array_position(known, F.col(name)).cast("int") for name, known in self._known_means.items()}
+        return coded.drop(*REDUNDANT_INPUTS).withColumns(places)
+
+    def expanded(self, condensed: DataFrame) -> DataFrame:
+        """Exactly the values that were `condensed`."""
+        if self.scaler:
+            return condensed
+        rows = condensed.withColumns({name: known[F.col(name) - 1] for name, known in self._known_means.items()})
+        for name in REDUNDANT_INPUTS:
+            formula, sources = ROW_FEATURES[name]
+            rows = rows.withColumn(name, F.zeroifnull(finite(formula(*sources))))
+        return rows
+
     def transform(self, orders: DataFrame) -> DataFrame:
         """Like `inputs`, with the sparse `features` vector. Every order gets one, in the trained layout."""
         return self._assembled(self.coded(orders)).drop(*CODES)
@@ -110,6 +141,16 @@ class OrderEncoder:
         scaler = settings["scales"] and Standardiser(settings["scales"])
         return cls(settings["fills"], GroupMeans(means), Indicators(indicators, settings["sizes"]), scaler)
 
+    @cached_property
+    def _known_means(self) -> dict[str, Column]:
+        """A constant list of all values that each group mean can take; none if there are too many groups."""
+        table = self.means.table.rows
+        if table.count() > DENSE_SLOTS.of(table.sparkSession):
+            return {}
+        groups = table.select(*[F.zeroifnull(finite(F.col(name))) for name in self.means.features]).collect()
+        listed = ["".join(f", double('{mean}')" for mean in sorted(set(means))) for means in zip(*groups)]
+        return {name: F.expr(f"array(0D{means})") for name, means in zip(self.means.features, listed)}
+
     def _assembled(self, rows: DataFrame) -> DataFrame:
         names = [name for name, size in self.indicators.sizes.items() if size]
         places, parts = [f"_{name}_place" for name in names], [f"_{name}_one_hot" for name in names]

@@ -1,7 +1,8 @@
 """Turning raw history into training examples: one per delivery, with a `label`, a side and a fold."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from latecast.operators.features import with_expected_hours
 from latecast.operators.packs import repartition_packed
 from latecast.operators.sampling import split_stratified
 from latecast.operators.targets import with_targets
-from latecast.session import BLOCK_ROWS, TREE_ROWS, on_all_cores
+from latecast.session import BLOCK_ROWS, TREE_ROWS, on_all_cores, releasing_shuffles
 from latecast.sources.scratch import materialize, releases_scratch
 
 # A training partition holds about BLOCK_ROWS rows at most. Small data is still cut into up to
@@ -56,11 +57,12 @@ def severity_examples(deliveries: DataFrame, folds: int = 3) -> DataFrame:
     return _examples(deliveries, rows.where("delayed_flag = 1 AND label > 0"), "label", folds)
 
 
-@releases_scratch
+@partial(releases_scratch, compact=True)
 def _examples(deliveries: DataFrame, rows: DataFrame, stratum: str, folds: int) -> DataFrame:
     require_columns(rows, ORDER_INPUTS)
     columns = dict.fromkeys(["delivery_id", "label", stratum, *ORDER_INPUTS, "expected_hours"])
-    return split_examples(with_expected_hours(rows).select(*columns), stratum, folds, deliveries)
+    with releasing_shuffles(rows.sparkSession):
+        return split_examples(with_expected_hours(rows).select(*columns), stratum, folds, deliveries)
 
 
 def train_side(examples: DataFrame) -> DataFrame:
@@ -75,8 +77,9 @@ def held_for_fitting(
 
     Spark's learners draw their random numbers by partition and row order, so this is what makes a
     model the same however the input files were cut. Lost cache blocks are simply recomputed.
-    A large table is cached as `inputs`: its input columns, `features`, or both. Vectors that are not
-    cached are built as they are read. It is shuffled packed, and if possible before its inputs are derived.
+    A large table is cached as `inputs`: its input columns, `features`, or both. Input columns alone are cached
+    condensed, and vectors built as they are read. It is shuffled packed, if possible before its inputs are derived,
+    and the packs are released once it is cached.
     For learners without random `draws` it stays where it is, unless its partitions are too large.
     """
     count = rows.count()
@@ -84,10 +87,11 @@ def held_for_fitting(
         raise UnusableInput("there are no rows to fit a model on")
     fewest = min(-(-count // MIN_PARTITION_ROWS), MIN_PARTITIONS)
     partitions = max(-(-count // BLOCK_ROWS.of(rows.sparkSession)), fewest)
+    until_cached = ExitStack()
 
     def dealt(orders: DataFrame, needed: Sequence[str]) -> DataFrame:
         kept = dict.fromkeys(["delivery_id", "label", *columns, *needed])
-        return repartition_packed(orders.select(*kept), partitions, "delivery_id")
+        return repartition_packed(orders.select(*kept), partitions, "delivery_id", until_cached)
 
     def in_order(encoded: DataFrame) -> DataFrame:
         return encoded.sortWithinPartitions(*TREE_ORDER, "delivery_id")
@@ -101,10 +105,12 @@ def held_for_fitting(
         encoded = encoder.with_features(in_order(encoder.coded(dealt(with_expected_hours(rows), FILLED_COLUMNS))))
     else:
         encoded = encoder.with_features(in_order(dealt(encoder.coded(on_all_cores(rows)), INPUT_COLUMNS)))
-    held = encoded.select(*inputs, "label", *columns).persist()
+    encoded = encoded.select(*inputs, "label", *columns)
+    held = (encoded if "features" in inputs else encoder.condensed(encoded)).persist()
     try:
-        held.count()
-        yield held if "features" in inputs else encoder.with_features(held)
+        with until_cached:
+            held.count()
+        yield held if "features" in inputs else encoder.with_features(encoder.expanded(held).select(encoded.columns))
     finally:
         held.unpersist()
 

@@ -1,6 +1,7 @@
 """Shuffling a whole table in a fraction of the disk space that its rows would take."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from itertools import islice
 
 import numpy as np
@@ -18,12 +19,19 @@ BATCHES_AT_ONCE = 25
 MAX_PARTITIONS = 2_000
 
 
-def repartition_packed(rows: DataFrame, partitions: int, key: str) -> DataFrame:
-    """The partitions of `rows.repartition(partitions, key)`. The rows get there as compressed columns."""
+def repartition_packed(rows: DataFrame, partitions: int, key: str, until: ExitStack | None = None) -> DataFrame:
+    """The partitions of `rows.repartition(partitions, key)`. The rows get there as compressed columns.
+
+    The packs leave the disk when `until` closes. Whatever reads the result later has them made anew.
+    """
     if partitions > MAX_PARTITIONS:
         return rows.repartition(partitions, key)
     placed = rows.withColumn("_part", F.pmod(F.hash(key), F.lit(partitions)))
     packs = placed.mapInArrow(_pack, "part int, packed binary").repartitionById(partitions, "part")
+    if until is not None:
+        shuffled = packs.rdd
+        until.callback(shuffled.cleanShuffleDependencies, blocking=True)
+        packs = shuffled.toDF(packs.schema)
     return packs.mapInArrow(_unpack, rows.schema)
 
 

@@ -15,6 +15,8 @@ from latecast.sources.files import Location, OwnFolder
 
 # Without compression and dictionaries, the size of the files is the size of the values in them.
 PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
+# For tables that are as long as the input and stay for a whole job. This version stores ids by their differences.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _folders_of_job: ContextVar[list[OwnFolder] | None] = ContextVar("folders_of_job", default=None)
 
@@ -43,9 +45,9 @@ def _write_scratch(rows: DataFrame, options: dict[str, str]) -> tuple[DataFrame,
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute rows once and cut their lineage, for results that several later jobs read."""
-    return _write_scratch(rows, {})[0]
+    return _write_scratch(rows, COMPACT_PARQUET if compact else {})[0]
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ class Sized:
         return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
 
-def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+def releases_scratch(job: Callable[..., DataFrame], compact: bool = False) -> Callable[..., DataFrame]:
     """Make a job write its result and then remove the intermediate tables that it made on the way."""
 
     @wraps(job)
@@ -109,7 +111,7 @@ def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             rows = job(*arguments, **options)
         finally:
             _folders_of_job.reset(outer)
-        result = materialize(rows)
+        result = materialize(rows, compact)
         for folder in folders:
             folder.discard()
         return result
